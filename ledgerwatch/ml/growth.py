@@ -1,0 +1,194 @@
+"""Growing trees on one shard of training rows, inside a task, from histograms of binned features."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count
+
+import numpy as np
+
+from ledgerwatch.functions.verdicts import CLASSES
+
+MAX_BINS = 64
+
+_MIN_GAIN = 1e-7
+_ROWS_GROWN_TOGETHER = 65_536
+
+Nodes = dict[str, np.ndarray]
+
+
+class Shard:
+    """Training rows whose feature values are replaced by bins. Bins are numbered through all features."""
+
+    def __init__(self, values: np.ndarray, classes: np.ndarray):
+        self.classes, self.n_features = classes, values.shape[1]
+        limits, self.bins = [], np.empty(values.shape, dtype=np.intp)
+        for feature, column in enumerate(values.T):
+            known = np.sort(column[~np.isnan(column)])
+            distinct = np.unique(known)
+            after = np.arange(max(len(distinct) - 1, 0))
+            if len(distinct) > MAX_BINS:
+                quantiles = known[np.arange(1, MAX_BINS) * len(known) // MAX_BINS]
+                after = np.unique(np.minimum(np.searchsorted(distinct, quantiles), after[-1]))
+            cuts = distinct[after] / 2 + distinct[after + 1] / 2
+            own_bin = np.where(np.isnan(column), 0, np.searchsorted(cuts, column))
+            self.bins[:, feature] = sum(map(len, limits)) + own_bin
+            limits.append(np.append(cuts, np.inf))
+        self.limit = np.concatenate(limits)
+        self.feature = np.repeat(np.arange(self.n_features), [len(own) for own in limits])
+        self.first_bin = np.searchsorted(self.feature, np.arange(self.n_features))
+
+    def histogram(self, row: np.ndarray, node: np.ndarray, stats: np.ndarray, n_nodes: int) -> np.ndarray:
+        """Each statistic summed by node and bin."""
+        cell = (self.bins.take(row, axis=0) + (node * len(self.limit))[:, None]).ravel()
+        sums = [np.bincount(cell, stat.repeat(self.n_features), n_nodes * len(self.limit)) for stat in stats]
+        return np.reshape(sums, (len(stats), n_nodes, -1))
+
+
+def _grow(shard: Shard, stats: np.ndarray, max_depth: int | None, gains_of: Callable) -> tuple[Nodes, np.ndarray]:
+    """Grow several trees level by level from ``stats[statistic, tree, row]``.
+
+    ``gains_of(left, right, tree)`` rates a split after every bin from the summed statistics on either side. Returns
+    the nodes, tree by tree, with their summed statistics as ``total``, and the leaf of each tree and row.
+    """
+    _, n_trees, n_rows = stats.shape
+    total, stats = stats.sum(axis=2), stats.reshape(len(stats), -1)
+    counted = stats.any(axis=0)
+    tree, entry = np.arange(n_trees), np.arange(n_trees * n_rows)
+    node, row = np.divmod(entry, n_rows)
+    histogram = shard.histogram(row[counted], node[counted], stats[:, counted], n_trees)
+
+    levels, n_done, leaf = [], 0, node.copy()
+    for depth in count():
+        best, gain = np.zeros(len(tree), dtype=np.intp), np.zeros(len(tree))
+        if depth != max_depth:
+            left = histogram.cumsum(axis=2) - total[:, :, None] * shard.feature
+            gains = gains_of(left, total[:, :, None] - left, tree)
+            best, gain = gains.argmax(axis=1), gains.max(axis=1)
+        splits = gain > _MIN_GAIN
+        first_child = 2 * (np.cumsum(splits) - 1)
+        n_done += len(tree)
+        feature = np.where(splits, shard.feature[best], -1)
+        levels.append((tree, feature, shard.limit[best], n_done + first_child, np.where(splits, gain, 0), total.T))
+        if not splits.any():
+            break
+
+        moving = np.flatnonzero(splits[node])
+        entry, row, node = entry[moving], row[moving], node[moving]
+        node = first_child[node] + (shard.bins.take(row * shard.n_features + feature[node]) > best[node])
+        leaf[entry] = n_done + node
+        left_total = left[:, splits, best[splits]]
+        total = np.stack([left_total, total[:, splits] - left_total], axis=2).reshape(len(stats), -1)
+        tree = tree[splits].repeat(2)
+        if depth + 1 != max_depth:
+            # Only the smaller child is counted; its sibling has the rest of the parent's histogram.
+            smaller = first_child[splits] + np.bincount(node, minlength=len(tree)).reshape(-1, 2).argmin(axis=1)
+            own = np.flatnonzero((smaller[node >> 1] == node) & counted[entry])
+            parents = histogram[:, splits]
+            histogram = shard.histogram(row[own], node[own], stats[:, entry[own]], len(tree))
+            histogram[:, smaller ^ 1] = parents - histogram[:, smaller]
+    return _by_tree(levels, leaf.reshape(n_trees, n_rows))
+
+
+def _by_tree(levels: list[tuple], leaf: np.ndarray) -> tuple[Nodes, np.ndarray]:
+    """Reorder nodes from level by level to tree by tree, and number children within their tree."""
+    tree, feature, threshold, child, gain, total = map(np.concatenate, zip(*levels, strict=True))
+    order, size = np.argsort(tree, kind="stable"), np.bincount(tree)
+    place = np.argsort(order)
+    left = np.where(feature >= 0, place.take(child, mode="clip") - (np.cumsum(size) - size)[tree], -1)
+    right = np.where(feature >= 0, left + 1, -1)
+    nodes = {"feature": feature, "threshold": threshold, "left": left, "right": right, "gain": gain, "total": total}
+    return {"size": size, **{name: values[order] for name, values in nodes.items()}}, place[leaf]
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """A random forest. ``weigh_classes`` weighs classes inversely to their frequency in each tree's sample."""
+
+    n_trees: int = 200
+    max_depth: int | None = 8
+    min_split: int = 2
+    min_leaf: int = 1
+    weigh_classes: bool = False
+
+    @property
+    def max_shards(self) -> int:
+        """Every shard must grow a tree, or its rows would go unused."""
+        return self.n_trees
+
+    def grow(self, shard: Shard, shard_no: int, n_shards: int, random: np.random.Generator) -> Iterator[Nodes]:
+        """This shard's share of the trees, each from a bootstrap sample of the shard."""
+        n_rows, n_own = len(shard.classes), len(range(shard_no, self.n_trees, n_shards))
+        is_class = shard.classes == np.arange(len(CLASSES))[:, None, None]
+        together = max(_ROWS_GROWN_TOGETHER // n_rows, 1)
+        for done in range(0, n_own, together):
+            draws = random.integers(n_rows, size=(min(together, n_own - done), n_rows))
+            stats = is_class * np.array([np.bincount(draw, minlength=n_rows) for draw in draws], dtype=float)
+            yield self._grow_together(shard, stats, random)
+
+    def _grow_together(self, shard: Shard, stats: np.ndarray, random: np.random.Generator) -> Nodes:
+        sizes = stats.sum(axis=2)
+        weight = sizes.sum(axis=0) / np.maximum(sizes, 1) if self.weigh_classes else np.ones_like(sizes)
+        n_tried = max(int(shard.n_features**0.5), 1)
+
+        def gini_gains(left: np.ndarray, right: np.ndarray, tree: np.ndarray) -> np.ndarray:
+            def purity(counts: np.ndarray) -> np.ndarray:
+                mass = counts * weight[:, tree, None]
+                return np.einsum("cnb,cnb->nb", mass, mass) / np.maximum(mass.sum(axis=0), 1)
+
+            n_left, n_right = left.sum(axis=0), right.sum(axis=0)
+            allowed = (np.minimum(n_left, n_right) >= self.min_leaf) & (n_left + n_right >= self.min_split)
+            useless = ~np.logical_or.reduceat(allowed, shard.first_bin, axis=1)
+            tried = (random.random(useless.shape) + useless).argsort(axis=1).argsort(axis=1) < n_tried
+            gains = purity(left) + purity(right) - purity(left[:, :, :1] + right[:, :, :1])
+            return gains * (allowed & tried[:, shard.feature])
+
+        nodes, _ = _grow(shard, stats, self.max_depth, gini_gains)
+        mass = nodes["total"] * weight.T.repeat(nodes["size"], axis=0)
+        shares = mass / mass.sum(axis=1, keepdims=True)
+        return {**nodes, "output": np.zeros_like(nodes["size"]), "cover": nodes["total"].sum(axis=1), "value": shares}
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """Gradient boosting of the softmax loss, with one tree per class and step. Shares are drawn anew for each tree."""
+
+    n_rounds: int = 60
+    max_depth: int = 4
+    learning_rate: float = 0.2
+    row_share: float = 1.0
+    feature_share: float = 1.0
+
+    @property
+    def max_shards(self) -> int:
+        """Every shard adds a full set of trees to the model, and so to the cost of scoring."""
+        return 16
+
+    def grow(self, shard: Shard, shard_no: int, n_shards: int, random: np.random.Generator) -> Iterator[Nodes]:
+        """Boost on this shard. Leaf values are divided by ``n_shards``, so that the model averages the shards."""
+        truth = shard.classes == np.arange(len(CLASSES))[:, None]
+        margin = np.zeros(truth.shape)
+        for _ in range(self.n_rounds):
+            odds = np.exp(margin - margin.max(axis=0))
+            probability = odds / odds.sum(axis=0)
+            stats = np.stack([truth - probability, 2 * probability * (1 - probability)])
+            nodes, leaf = self._grow_step(shard, stats * (random.random(truth.shape) < self.row_share), random)
+            residual, curvature = nodes["total"].T
+            step = self.learning_rate * residual / (curvature + 1)
+            margin += step[leaf]
+            yield {**nodes, "output": np.arange(len(CLASSES)), "cover": curvature, "value": step / n_shards}
+
+    def _grow_step(self, shard: Shard, stats: np.ndarray, random: np.random.Generator) -> tuple[Nodes, np.ndarray]:
+        n_tried = max(int(self.feature_share * shard.n_features), 1)
+        tried = (random.random((len(CLASSES), shard.n_features)).argsort(axis=1) < n_tried)[:, shard.feature]
+
+        def newton_gains(left: np.ndarray, right: np.ndarray, tree: np.ndarray) -> np.ndarray:
+            def fit(sums: np.ndarray) -> np.ndarray:
+                return sums[0] ** 2 / (sums[1] + 1)
+
+            gains = fit(left) + fit(right) - fit(left[:, :, :1] + right[:, :, :1])
+            return gains * ((np.minimum(left[1], right[1]) >= 1) & tried[tree])
+
+        return _grow(shard, stats, self.max_depth, newton_gains)
+
+
+Settings = ForestSettings | BoostSettings

@@ -1,0 +1,87 @@
+"""Training with Spark MLlib, for training sets that are too large to be dealt into shards of limited size.
+
+The fitted trees are converted to the package's own layout, so that scoring and explaining work as for any model.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerwatch.functions.verdicts import CLASSES
+from ledgerwatch.ml.growth import MAX_BINS, BoostSettings, ForestSettings, Settings
+from ledgerwatch.sources.scratch import scratch_path
+
+_DEEPEST_SUPPORTED = 30
+_ROWS_PER_PARTITION = 500_000
+
+# MLlib takes no missing values. One below any real value goes left at every split, as a missing one does in scoring.
+_MISSING = "-1e30D"
+
+
+def _tree_table(model: Model, rows: DataFrame, output: int, value: str, min_split: int = 0) -> DataFrame:
+    """The model's trees, read from its saved nodes. Nodes under ``min_split`` rows, which MLlib lacks, are cut off."""
+    folder = scratch_path(rows.sparkSession)
+    model.save(folder.path)
+    splits = f"leftChild >= 0 AND rawCount >= {min_split}"
+    nodes = rows.sparkSession.read.parquet((folder / "data").path).select("treeID", "nodeData.*")
+    node = f"""struct(
+        id, IF({splits}, split.featureIndex, -1) AS feature, nvl(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold,
+        leftChild AS left, rightChild AS right, DOUBLE(rawCount) AS cover, IF({splits}, gain * rawCount, 0) AS gain,
+        {value} AS value)"""
+    trees = nodes.groupBy("treeID").agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
+    return trees.selectExpr(
+        f"BIGINT(treeID) * {len(CLASSES)} + {output} AS tree_id",
+        f"{output} AS output",
+        *[f"nodes.{name}" for name in ("feature", "threshold", "left", "right", "cover", "gain")],
+        "flatten(nodes.value) AS value",
+    )
+
+
+def _forest(examples: DataFrame, settings: ForestSettings, sizes: Sequence[int], seed: int) -> DataFrame:
+    weights = [sum(sizes) / max(size, 1) if settings.weigh_classes else 1.0 for size in sizes]
+    learner = RandomForestClassifier(
+        numTrees=settings.n_trees,
+        maxDepth=min(settings.max_depth or _DEEPEST_SUPPORTED, _DEEPEST_SUPPORTED),
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy="sqrt",
+        maxBins=MAX_BINS,
+        weightCol="weight",
+        seed=seed,
+    )
+    model = learner.fit(examples.withColumn("weight", F.get(F.lit(weights), "label")))
+    mass = "aggregate(impurityStats, 0D, (total, part) -> total + part)"
+    shares = ", ".join(f"nvl(try_divide(get(impurityStats, {code}), {mass}), 0)" for code in range(len(CLASSES)))
+    return _tree_table(model, examples, 0, f"array({shares})", settings.min_split)
+
+
+def _boosted(examples: DataFrame, settings: BoostSettings, code: int, seed: int) -> DataFrame:
+    """MLlib boosts two classes only, so each class is set against the rest. Its trees sum to the class's log-odds."""
+    learner = GBTClassifier(
+        maxIter=settings.n_rounds,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        maxBins=MAX_BINS,
+        seed=seed,
+    )
+    model = learner.fit(examples.withColumn("label", F.expr(f"INT(label = {code})")))
+    return _tree_table(model, examples, code, f"array(2 * IF(treeID = 0, 1, {settings.learning_rate}D) * prediction)")
+
+
+def fit_trees(rows: DataFrame, settings: Settings, sizes: Sequence[int], seed: int) -> DataFrame:
+    """Fit on rows of ``id``, ``code`` and ``features``, given the number of rows of each class code.
+
+    MLlib's random draws follow the partitioning, so the rows are first laid out by their ids alone.
+    """
+    vector = array_to_vector(F.expr(f"transform(features, value -> nvl(value, {_MISSING}))"))
+    laid_out = rows.repartition(sum(sizes) // _ROWS_PER_PARTITION + 1, "id").sortWithinPartitions("id")
+    examples = laid_out.select(F.col("code").alias("label"), vector.alias("features"))
+    if isinstance(settings, ForestSettings):
+        return _forest(examples, settings, sizes, seed)
+    return reduce(DataFrame.union, [_boosted(examples, settings, code, seed) for code, size in enumerate(sizes) if size])
