@@ -10,10 +10,11 @@ _TIMESTAMP = r"\A(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 _DECIMAL = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+_JSON_TEXT = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_BARE_NAN = rf'\G((?:[^"N]++|"{_JSON_TEXT}")*+)NaN'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "end of line"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+_STRING_MARK = "~"
 
 
 def non_empty(text: Column) -> Column:
@@ -21,10 +22,6 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
-
-
 def strict_timestamp(text: Column) -> Column:
     """A real time written as date, ``T`` or a space, and time, with up to six fraction digits."""
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
@@ -32,7 +29,8 @@ def strict_timestamp(text: Column) -> Column:
 
 def strict_number(text: Column) -> Column:
     """A finite decimal number, with an optional sign and exponent."""
-    return F.when(text.rlike(_DECIMAL), _finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def strict_boolean(text: Column) -> Column:
@@ -52,37 +50,28 @@ def csv_unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def json_object(line: Column, keys: Sequence[str]) -> Column:
-    """The given keys as a struct of variants, or null unless the line is exactly one JSON object.
+def json_values(line: Column, keys: Sequence[str]) -> Column:
+    """A struct of the keys' values as text, or null unless the line is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. The line is therefore parsed as the first element of an
-    array whose second element is the line's own hash: only a lone object leaves that hash in second place.
+    ``from_json`` is lenient in two ways that matter here. It reads 7 and "7" alike, so every string is first given a
+    leading mark, which ``json_string`` takes off again. And it ignores whatever follows the first value, so the line is
+    parsed as the first of a pair whose second is the line's own hash: only a lone object leaves the hash in its place.
     """
-    seal = F.xxhash64(line)
+    seal = F.xxhash64(line).cast("string")
     plain = F.when(line.contains("NaN"), F.regexp_replace(line, _UP_TO_BARE_NAN, "$1null")).otherwise(line)
-    sealed = F.concat(F.lit("[["), plain, F.lit(f',{{"{_END_KEY}":'), seal.cast("string"), F.lit("}]]"))
-    fields = ", ".join(f"`{key}` variant" for key in (*keys, _END_KEY))
-    intact = F.filter(
-        F.from_json(sealed, f"array<array<struct<{fields}>>>", _STRICT_JSON),
-        lambda pair, position: (position == 0) & (F.get(pair, 1)[_END_KEY].try_cast("bigint") == seal),
-    )
-    return F.get(F.get(intact, 0), 0)
+    marked = F.regexp_replace(plain, f'"({_JSON_TEXT})"', f'"{_STRING_MARK}$1"')
+    sealed = F.concat(F.lit('{"pair":['), marked, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    fields = ", ".join(f"`{_STRING_MARK}{key}` string" for key in keys)
+    parsed = F.from_json(sealed, f"pair array<struct<{fields}, seal string>>, damaged string", _STRICT_JSON)
 
+    def lone_object(result: Column) -> Column:
+        first, second = F.get(result["pair"], 0), F.get(result["pair"], 1)
+        intact = result["damaged"].isNull() & first.isNotNull() & (second["seal"] == seal)
+        return F.when(intact, F.struct(*[first[_STRING_MARK + key].alias(key) for key in keys]))
 
-def _json_value(value: Column, json_types: str, spark_type: str) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(rf"\A({json_types})"), value.try_cast(spark_type))
+    return F.transform(F.array(parsed), lone_object)[0]
 
 
 def json_string(value: Column) -> Column:
-    """A variant's text if it is a non-empty JSON string."""
-    return non_empty(_json_value(value, "STRING", "string"))
-
-
-def json_number(value: Column) -> Column:
-    """A variant's value if it is a finite JSON number."""
-    return _finite(_json_value(value, "BIGINT|DECIMAL|DOUBLE", "double"))
-
-
-def json_boolean(value: Column) -> Column:
-    """A variant's value if it is a JSON boolean."""
-    return _json_value(value, "BOOLEAN", "boolean")
+    """The text of one of ``json_values`` if it was a JSON string."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))

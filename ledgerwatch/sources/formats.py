@@ -42,7 +42,11 @@ def writer_for(name: str, rows: DataFrame) -> DataFrameWriter:
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
-def reader_for(name: str, spark: SparkSession) -> DataFrameReader:
-    """A reader of what ``writer_for`` wrote. It fails on a damaged record rather than returning nulls."""
+def reader_for(name: str, spark: SparkSession, foreign: bool = False) -> DataFrameReader:
+    """A reader of what ``writer_for`` wrote. It fails on a damaged record rather than returning nulls.
+
+    A ``foreign`` file may come from another tool, and may end its lines in any way.
+    """
     file_format = _format_of(name)
-    return spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
+    options = {key: value for key, value in _READ_OPTIONS[file_format].items() if not (foreign and key == "lineSep")}
+    return spark.read.format(file_format).options(**options)

@@ -26,18 +26,13 @@ _FIELDS = {
 }
 RECORD_FIELDS = tuple(_FIELDS)
 
-_FROM_CSV = {
+_READERS = {
     "text": parsing.non_empty,
     "time": parsing.strict_timestamp,
     "number": parsing.strict_number,
     "boolean": parsing.strict_boolean,
 }
-_FROM_JSON = {
-    "text": parsing.json_string,
-    "time": lambda value: parsing.strict_timestamp(parsing.json_string(value)),
-    "number": parsing.json_number,
-    "boolean": parsing.json_boolean,
-}
+_QUOTED_IN_JSON = ("text", "time")
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
@@ -57,8 +52,9 @@ def deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _validated(lines: DataFrame, well_formed: Column, values: Mapping[str, Column]) -> DataFrame:
-    typed = lines.withColumns({"_well_formed": well_formed, **values})
+def _validated(lines: DataFrame, well_formed: Column, texts: Mapping[str, Column]) -> DataFrame:
+    values = {name: _READERS[kind](F.col(name)) for name, (_, kind) in _FIELDS.items()}
+    typed = lines.withColumns({"_well_formed": well_formed, **texts}).withColumns(values)
     reason = """CASE WHEN _well_formed IS NOT TRUE THEN 'malformed'
                      WHEN tx_id IS NULL OR ts IS NULL OR payer_id IS NULL THEN 'missing_field' END"""
     return typed.withColumn("reject_reason", F.expr(reason)).selectExpr(
@@ -92,19 +88,21 @@ def parse_csv_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFra
         lookup(lines.where("line_text <> ''"), layouts, "batch_id", "inner")
         .where("line_id <> header_id")
         .withColumn("_fields", parsing.csv_fields(F.col("line_text")))
-        .withColumns({name: parsing.csv_unquote(F.expr(f"get(_fields, _at_{name})")) for name in _FIELDS})
     )
-    values = {name: _FROM_CSV[kind](F.col(name)) for name, (_, kind) in _FIELDS.items()}
-    return _validated(split, F.expr("size(_fields) = _n_fields"), values)
+    texts = {name: parsing.csv_unquote(F.expr(f"get(_fields, _at_{name})")) for name in _FIELDS}
+    return _validated(split, F.expr("size(_fields) = _n_fields"), texts)
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """One row per non-empty JSON line: a record, or a ``reject_reason`` and the line's text."""
     parsed = lines.where("file_type = 'jsonl' AND line_text <> ''").withColumn(
-        "_object", parsing.json_object(F.col("line_text"), [key for key, _ in _FIELDS.values()])
+        "_object", parsing.json_values(F.col("line_text"), [key for key, _ in _FIELDS.values()])
     )
-    values = {name: _FROM_JSON[kind](F.col(f"_object.{key}")) for name, (key, kind) in _FIELDS.items()}
-    return _validated(parsed, F.expr("_object IS NOT NULL"), values)
+    texts = {}
+    for name, (key, kind) in _FIELDS.items():
+        value = F.col(f"_object.{key}")
+        texts[name] = parsing.json_string(value) if kind in _QUOTED_IN_JSON else value
+    return _validated(parsed, F.expr("_object IS NOT NULL"), texts)
 
 
 def parse_chosen_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

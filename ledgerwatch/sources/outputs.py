@@ -93,5 +93,5 @@ class Outputs:
 
     def read_as_text(self, name: str) -> DataFrame:
         """Read a CSV output of unknown layout: text columns, named by its trimmed header."""
-        rows = self.spark.read.csv(self.require(name).path, header=True, escape='"', multiLine=True)
+        rows = reader_for(name, self.spark, foreign=True).load(self.require(name).path)
         return rows.toDF(*[column.strip() for column in rows.columns])
