@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,92 +12,135 @@ from ledgerwatch.functions.verdicts import CLASSES
 MAX_BINS = 64
 
 _MIN_GAIN = 1e-7
-_ROWS_GROWN_TOGETHER = 65_536
+
+# Batch sizes that keep the working arrays in the processor's cache.
+_ROWS_GROWN_TOGETHER = 32_768
+_ROWS_COUNTED_TOGETHER = 1024
+
+# A boosted model may have this many times its nominal number of trees, to make room for more shards.
+_MAX_BOOSTED_GROWTH = 16
 
 Nodes = dict[str, np.ndarray]
 
 
+def _bin_limits(column: np.ndarray) -> np.ndarray:
+    """The upper limits of bins with about equally many rows, each half way between two values that occur."""
+    known = np.sort(column[~np.isnan(column)])
+    distinct = np.unique(known)
+    after = np.arange(max(len(distinct) - 1, 0))
+    if len(distinct) > MAX_BINS:
+        quantiles = known[np.arange(1, MAX_BINS) * len(known) // MAX_BINS]
+        after = np.unique(np.minimum(np.searchsorted(distinct, quantiles), after[-1]))
+    return np.append(distinct[after] / 2 + distinct[after + 1] / 2, np.inf)
+
+
 class Shard:
-    """Training rows whose feature values are replaced by bins. Bins are numbered through all features."""
+    """Training rows whose values are replaced by bins, numbered through all features. Missing is a feature's first."""
 
     def __init__(self, values: np.ndarray, classes: np.ndarray):
         self.classes, self.n_features = classes, values.shape[1]
-        limits, self.bins = [], np.empty(values.shape, dtype=np.intp)
-        for feature, column in enumerate(values.T):
-            known = np.sort(column[~np.isnan(column)])
-            distinct = np.unique(known)
-            after = np.arange(max(len(distinct) - 1, 0))
-            if len(distinct) > MAX_BINS:
-                quantiles = known[np.arange(1, MAX_BINS) * len(known) // MAX_BINS]
-                after = np.unique(np.minimum(np.searchsorted(distinct, quantiles), after[-1]))
-            cuts = distinct[after] / 2 + distinct[after + 1] / 2
-            own_bin = np.where(np.isnan(column), 0, np.searchsorted(cuts, column))
-            self.bins[:, feature] = sum(map(len, limits)) + own_bin
-            limits.append(np.append(cuts, np.inf))
-        self.limit = np.concatenate(limits)
-        self.feature = np.repeat(np.arange(self.n_features), [len(own) for own in limits])
-        self.first_bin = np.searchsorted(self.feature, np.arange(self.n_features))
+        limits = [_bin_limits(column) for column in values.T]
+        self.limit, self.n_bins = np.concatenate(limits), np.array([len(own) for own in limits])
+        self.feature = np.arange(self.n_features).repeat(self.n_bins)
+        self.first_bin = np.cumsum(self.n_bins) - self.n_bins
+        within_feature = np.column_stack(list(map(np.searchsorted, limits, values.T)))
+        self.bins = self.first_bin + np.where(np.isnan(values), 0, within_feature)
 
     def histogram(self, row: np.ndarray, node: np.ndarray, stats: np.ndarray, n_nodes: int) -> np.ndarray:
         """Each statistic summed by node and bin."""
-        cell = (self.bins.take(row, axis=0) + (node * len(self.limit))[:, None]).ravel()
-        sums = [np.bincount(cell, stat.repeat(self.n_features), n_nodes * len(self.limit)) for stat in stats]
-        return np.reshape(sums, (len(stats), n_nodes, -1))
-
-
-def _grow(shard: Shard, stats: np.ndarray, max_depth: int | None, gains_of: Callable) -> tuple[Nodes, np.ndarray]:
+        sums, node_start = np.zeros((len(stats), n_nodes * len(self.limit))), node * len(self.limit)
+        for start in range(0, len(row), _ROWS_COUNTED_TOGETHER):
+            part = slice(start, start + _ROWS_COUNTED_TOGETHER)
+            cells = self.bins.take(row[part], axis=0).ravel() + node_start[part].repeat(self.n_features)
+            for own_sums, stat in zip(sums, stats, strict=True):
+                np.add.at(own_sums, cells, stat[part].repeat(self.n_features))
+        return sums.reshape(len(stats), n_nodes, -1)
+
+
+class _Criterion(NamedTuple):
+    """How a learner rates nodes from their summed statistics, and which features it tries at each."""
+
+    fit: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    may_split: Callable[[np.ndarray], np.ndarray]
+    may_be_leaf: Callable[[np.ndarray], np.ndarray]
+    features_to_try: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def _best_splits(shard: Shard, histogram: np.ndarray, total: np.ndarray, tree: np.ndarray, criterion: _Criterion):
+    """The nodes that gain by a split, and for each the last bin on the left, the gain and the left side's sums."""
+    filled = histogram.any(axis=0)
+    varies = np.add.reduceat(filled, shard.first_bin, axis=1, dtype=np.uint8) > 1
+    cells = np.flatnonzero(filled & criterion.features_to_try(varies, tree).repeat(shard.n_bins, axis=1))
+    node, last_bin = np.divmod(cells, len(shard.limit))
+
+    own = histogram.reshape(len(histogram), -1).take(cells, axis=1)
+    running = own.cumsum(axis=1)
+    starts_feature = np.diff(node * shard.n_features + shard.feature[last_bin], prepend=-1) > 0
+    left = running - (running - own).take(np.maximum.accumulate(np.arange(len(cells)) * starts_feature), axis=1)
+    right = total.take(node, axis=1) - left
+    gain = criterion.fit(left, tree[node]) + criterion.fit(right, tree[node]) - criterion.fit(total, tree)[node]
+    gain *= criterion.may_be_leaf(left) & criterion.may_be_leaf(right)
+
+    highest = np.full(len(tree), _MIN_GAIN)
+    np.maximum.at(highest, node, gain)
+    best = np.flatnonzero(gain == highest[node])
+    best = best[np.diff(node[best], prepend=-1) > 0]
+    return node[best], last_bin[best], gain[best], left[:, best]
+
+
+def _grow(shard: Shard, stats: np.ndarray, entry: np.ndarray, max_depth: int | None, criterion: _Criterion):
     """Grow several trees level by level from ``stats[statistic, tree, row]``.
 
-    ``gains_of(left, right, tree)`` rates a split after every bin from the summed statistics on either side. Returns
-    the nodes, tree by tree, with their summed statistics as ``total``, and the leaf of each tree and row.
+    ``entry`` lists the pairs of tree and row to send down, as flat positions. Returns the nodes tree by tree, with their
+    summed statistics as ``total``, and the leaf of each tree and row.
     """
-    _, n_trees, n_rows = stats.shape
-    total, stats = stats.sum(axis=2), stats.reshape(len(stats), -1)
-    counted = stats.any(axis=0)
-    tree, entry = np.arange(n_trees), np.arange(n_trees * n_rows)
+    n_stats, n_trees, n_rows = stats.shape
+    tree, total, stats = np.arange(n_trees), stats.sum(axis=2), stats.reshape(n_stats, -1)
     node, row = np.divmod(entry, n_rows)
-    histogram = shard.histogram(row[counted], node[counted], stats[:, counted], n_trees)
-
-    levels, n_done, leaf = [], 0, node.copy()
-    for depth in count():
-        best, gain = np.zeros(len(tree), dtype=np.intp), np.zeros(len(tree))
-        if depth != max_depth:
-            left = histogram.cumsum(axis=2) - total[:, :, None] * shard.feature
-            gains = gains_of(left, total[:, :, None] - left, tree)
-            best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        splits = gain > _MIN_GAIN
-        first_child = 2 * (np.cumsum(splits) - 1)
-        n_done += len(tree)
-        feature = np.where(splits, shard.feature[best], -1)
-        levels.append((tree, feature, shard.limit[best], n_done + first_child, np.where(splits, gain, 0), total.T))
-        if not splits.any():
-            break
-
-        moving = np.flatnonzero(splits[node])
-        entry, row, node = entry[moving], row[moving], node[moving]
-        node = first_child[node] + (shard.bins.take(row * shard.n_features + feature[node]) > best[node])
-        leaf[entry] = n_done + node
-        left_total = left[:, splits, best[splits]]
-        total = np.stack([left_total, total[:, splits] - left_total], axis=2).reshape(len(stats), -1)
-        tree = tree[splits].repeat(2)
-        if depth + 1 != max_depth:
-            # Only the smaller child is counted; its sibling has the rest of the parent's histogram.
-            smaller = first_child[splits] + np.bincount(node, minlength=len(tree)).reshape(-1, 2).argmin(axis=1)
-            own = np.flatnonzero((smaller[node >> 1] == node) & counted[entry])
-            parents = histogram[:, splits]
-            histogram = shard.histogram(row[own], node[own], stats[:, entry[own]], len(tree))
-            histogram[:, smaller ^ 1] = parents - histogram[:, smaller]
-    return _by_tree(levels, leaf.reshape(n_trees, n_rows))
+    is_open = criterion.may_split(total)
+    histogram = shard.histogram(row, node, stats.take(entry, axis=1), n_trees)[:, is_open]
+
+    levels, n_nodes, leaf = [], 0, tree.repeat(n_rows)
+    for depth in count(1):
+        found, last_bin, gain, left = _best_splits(shard, histogram, total[:, is_open], tree[is_open], criterion)
+        split, n_nodes = np.flatnonzero(is_open)[found], n_nodes + len(tree)
+        feature, cut, pair = np.full((3, len(tree)), -1)
+        feature[split], cut[split], pair[split] = shard.feature[last_bin], last_bin, np.arange(len(split))
+        levels.append((tree, feature, shard.limit[cut], n_nodes + 2 * pair, np.bincount(split, gain, len(tree)), total.T))
+        if not len(split):
+            return _by_tree(levels, leaf.reshape(n_trees, n_rows))
+
+        if len(split) < len(tree):
+            moving = np.flatnonzero((pair >= 0).take(node))
+            entry, row, node = entry.take(moving), row.take(moving), node.take(moving)
+        goes_right = shard.bins.take(row * shard.n_features + feature.take(node)) > cut.take(node)
+        node = (2 * pair).take(node) + goes_right
+        leaf[entry] = n_nodes + node
+        tree, total = tree[split].repeat(2), np.stack([left, total[:, split] - left], axis=2).reshape(n_stats, -1)
+        is_open = criterion.may_split(total) & (depth != max_depth)
+        histogram = _child_histograms(shard, histogram.take(found, axis=1), is_open, stats, entry, row, node)
+
+
+def _child_histograms(shard: Shard, parents, is_open, stats, entry, row, node) -> np.ndarray:
+    """The open children's histograms. Only the smaller of two is counted; the other has the rest of its parent's."""
+    if not is_open.any():
+        return parents[:, :0]
+    sizes = np.bincount(node, minlength=len(is_open)).reshape(-1, 2)
+    is_smaller = (sizes.argmin(axis=1)[:, None] == np.arange(2)).ravel()
+    own = np.flatnonzero(is_smaller.take(node))
+    smaller = shard.histogram(row.take(own), node.take(own) >> 1, stats.take(entry.take(own), axis=1), len(sizes))
+    place = np.arange(len(is_open)) // 2 + len(sizes) * ~is_smaller
+    return np.concatenate([smaller, parents - smaller], axis=1).take(place[is_open], axis=1)
 
 
 def _by_tree(levels: list[tuple], leaf: np.ndarray) -> tuple[Nodes, np.ndarray]:
     """Reorder nodes from level by level to tree by tree, and number children within their tree."""
     tree, feature, threshold, child, gain, total = map(np.concatenate, zip(*levels, strict=True))
     order, size = np.argsort(tree, kind="stable"), np.bincount(tree)
-    place = np.argsort(order)
-    left = np.where(feature >= 0, place.take(child, mode="clip") - (np.cumsum(size) - size)[tree], -1)
-    right = np.where(feature >= 0, left + 1, -1)
-    nodes = {"feature": feature, "threshold": threshold, "left": left, "right": right, "gain": gain, "total": total}
+    place, splits = np.argsort(order), feature >= 0
+    left = np.where(splits, place.take(child, mode="clip") - (np.cumsum(size) - size)[tree], -1)
+    nodes = {"feature": feature, "threshold": np.where(splits, threshold, 0), "left": left, "right": left + splits}
+    nodes.update(gain=gain, total=total)
     return {"size": size, **{name: values[order] for name, values in nodes.items()}}, place[leaf]
 
 
@@ -128,21 +172,22 @@ class ForestSettings:
     def _grow_together(self, shard: Shard, stats: np.ndarray, random: np.random.Generator) -> Nodes:
         sizes = stats.sum(axis=2)
         weight = sizes.sum(axis=0) / np.maximum(sizes, 1) if self.weigh_classes else np.ones_like(sizes)
-        n_tried = max(int(shard.n_features**0.5), 1)
-
-        def gini_gains(left: np.ndarray, right: np.ndarray, tree: np.ndarray) -> np.ndarray:
-            def purity(counts: np.ndarray) -> np.ndarray:
-                mass = counts * weight[:, tree, None]
-                return np.einsum("cnb,cnb->nb", mass, mass) / np.maximum(mass.sum(axis=0), 1)
 
-            n_left, n_right = left.sum(axis=0), right.sum(axis=0)
-            allowed = (np.minimum(n_left, n_right) >= self.min_leaf) & (n_left + n_right >= self.min_split)
-            useless = ~np.logical_or.reduceat(allowed, shard.first_bin, axis=1)
-            tried = (random.random(useless.shape) + useless).argsort(axis=1).argsort(axis=1) < n_tried
-            gains = purity(left) + purity(right) - purity(left[:, :, :1] + right[:, :, :1])
-            return gains * (allowed & tried[:, shard.feature])
-
-        nodes, _ = _grow(shard, stats, self.max_depth, gini_gains)
+        def purity(counts: np.ndarray, tree: np.ndarray) -> np.ndarray:
+            mass = counts * weight.take(tree, axis=1)
+            return np.einsum("cn,cn->n", mass, mass) / np.maximum(mass.sum(axis=0), 1)
+
+        def some_varying_features(varies: np.ndarray, _: np.ndarray) -> np.ndarray:
+            turn = (random.random(varies.shape) - varies).argsort(axis=1).argsort(axis=1)
+            return turn < int(shard.n_features**0.5)
+
+        gini = _Criterion(
+            fit=purity,
+            may_split=lambda counts: (counts.sum(axis=0) >= self.min_split) & (np.count_nonzero(counts, axis=0) > 1),
+            may_be_leaf=lambda counts: counts.sum(axis=0) >= self.min_leaf,
+            features_to_try=some_varying_features,
+        )
+        nodes, _ = _grow(shard, stats, np.flatnonzero(stats.any(axis=0)), self.max_depth, gini)
         mass = nodes["total"] * weight.T.repeat(nodes["size"], axis=0)
         shares = mass / mass.sum(axis=1, keepdims=True)
         return {**nodes, "output": np.zeros_like(nodes["size"]), "cover": nodes["total"].sum(axis=1), "value": shares}
@@ -152,43 +197,51 @@ class ForestSettings:
 class BoostSettings:
     """Gradient boosting of the softmax loss, with one tree per class and step. Shares are drawn anew for each tree."""
 
-    n_rounds: int = 60
+    n_rounds: int = 120
     max_depth: int = 4
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     row_share: float = 1.0
     feature_share: float = 1.0
 
+    @property
+    def _max_abreast(self) -> int:
+        """How many steps can be taken side by side without together overshooting a full Newton step."""
+        return max(min(int(1 / self.learning_rate), self.n_rounds), 1)
+
     @property
     def max_shards(self) -> int:
-        """Every shard adds a full set of trees to the model, and so to the cost of scoring."""
-        return 16
+        """Shards beyond those that can step side by side add trees to the model, and so to the cost of scoring."""
+        return self._max_abreast * _MAX_BOOSTED_GROWTH
 
     def grow(self, shard: Shard, shard_no: int, n_shards: int, random: np.random.Generator) -> Iterator[Nodes]:
-        """Boost on this shard. Leaf values are divided by ``n_shards``, so that the model averages the shards."""
+        """This shard's share of the steps.
+
+        Shards are random samples of the same rows, so each expects the others to take a step like its own, and moves
+        its margins by all of them together. The model is the mean of the shards' margins.
+        """
+        abreast = min(n_shards, self._max_abreast)
         truth = shard.classes == np.arange(len(CLASSES))[:, None]
         margin = np.zeros(truth.shape)
-        for _ in range(self.n_rounds):
+        for _ in range(shard_no % abreast, self.n_rounds, abreast):
             odds = np.exp(margin - margin.max(axis=0))
             probability = odds / odds.sum(axis=0)
             stats = np.stack([truth - probability, 2 * probability * (1 - probability)])
             nodes, leaf = self._grow_step(shard, stats * (random.random(truth.shape) < self.row_share), random)
             residual, curvature = nodes["total"].T
-            step = self.learning_rate * residual / (curvature + 1)
-            margin += step[leaf]
+            step = abreast * self.learning_rate * residual / (curvature + 1)
+            margin += step.take(leaf)
             yield {**nodes, "output": np.arange(len(CLASSES)), "cover": curvature, "value": step / n_shards}
 
     def _grow_step(self, shard: Shard, stats: np.ndarray, random: np.random.Generator) -> tuple[Nodes, np.ndarray]:
         n_tried = max(int(self.feature_share * shard.n_features), 1)
-        tried = (random.random((len(CLASSES), shard.n_features)).argsort(axis=1) < n_tried)[:, shard.feature]
-
-        def newton_gains(left: np.ndarray, right: np.ndarray, tree: np.ndarray) -> np.ndarray:
-            def fit(sums: np.ndarray) -> np.ndarray:
-                return sums[0] ** 2 / (sums[1] + 1)
-
-            gains = fit(left) + fit(right) - fit(left[:, :, :1] + right[:, :, :1])
-            return gains * ((np.minimum(left[1], right[1]) >= 1) & tried[tree])
-
-        return _grow(shard, stats, self.max_depth, newton_gains)
+        tried = random.random((len(CLASSES), shard.n_features)).argsort(axis=1) < n_tried
+        newton = _Criterion(
+            fit=lambda sums, _: sums[0] ** 2 / (sums[1] + 1),
+            may_split=lambda sums: sums[1] >= 2,
+            may_be_leaf=lambda sums: sums[1] >= 1,
+            features_to_try=lambda varies, tree: varies & tried[tree],
+        )
+        return _grow(shard, stats, np.arange(stats[0].size), self.max_depth, newton)
 
 
 Settings = ForestSettings | BoostSettings

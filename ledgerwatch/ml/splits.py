@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import epoch_micros
 from ledgerwatch.ml import SEED
-from ledgerwatch.operators.running import with_position
+from ledgerwatch.operators.running import row_at, with_position
 from ledgerwatch.operators.slices import Slices
 
 N_FOLDS = 4
 
-# The training slice is the older 80%, or 70% of a table of at most ten rows.
-_N_TRAINING = "IF(n_rows > 10, n_rows * 8 DIV 10, n_rows * 7 DIV 10)"
+
+def training_size(n_rows: int) -> int:
+    """The training slice is the older 80%, or 70% of a table of at most ten rows."""
+    return n_rows * (8 if n_rows > 10 else 7) // 10
 
 
 def temporal_test_rows(records: DataFrame) -> Column:
@@ -20,11 +22,10 @@ def temporal_test_rows(records: DataFrame) -> Column:
     Only the first test row is looked up, so the split can be applied to any table without another shuffle.
     """
     moments = records.select(epoch_micros("ts").alias("at"), "tx_id")
-    ranked = with_position(moments.distinct(), Slices.sample(moments, [], ["at", "tx_id"]))
-    first = ranked.where(f"position = {_N_TRAINING} + 1").collect()
-    if not first:
+    first = row_at(moments.distinct(), Slices.sample(moments, [], ["at", "tx_id"]), lambda n: training_size(n) + 1)
+    if first is None:
         return F.lit(False)
-    start = F.struct(F.lit(first[0].at).cast("long").alias("at"), F.lit(first[0].tx_id).alias("tx_id"))
+    start = F.struct(F.lit(first.at).cast("long").alias("at"), F.lit(first.tx_id).alias("tx_id"))
     return F.struct(epoch_micros("ts").alias("at"), "tx_id") >= start
 
 

@@ -13,9 +13,8 @@ slices, and the same windows give the exact answer:
 """
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,25 +64,28 @@ class Count:
         return " AND ".join([f"coalesce({self.where}, false)", *[f"{name} IS NOT NULL" for name in self.same]])
 
 
-def _span_stand_ins(cut_rows: DataFrame, counts: Sequence[Count], slices: Slices) -> DataFrame:
-    shared = sorted({name for count in counts for name in count.same})
+def _shared_columns(counts: Iterable[Count]) -> list[str]:
+    return sorted({name for count in counts for name in count.same})
 
-    def as_counted_by(count: Count) -> Column:
-        leaves = F.lit(None) if count.within is None else slices.first_reaching(F.expr(f"_at + {count.within + 1}"))
-        return F.struct(
-            F.lit(count.name).alias("_count"),
-            *[F.expr(f"IF({name in count.same}, {name}, NULL) AS {name}") for name in shared],
-            count.column.alias("_weight"),
-            leaves.cast("int").alias("_leaves"),
-        )
-
-    entries = cut_rows.select("payer_id", SLICE, "_at", F.inline(F.array(*map(as_counted_by, counts))))
-    entries = entries.withColumn("_weight", F.expr(f"IF(_leaves = {SLICE}, 0, _weight)"))
-    group = ["payer_id", "_count", *shared]
 
-    copies = entries.where("_weight > 0 AND _leaves IS NOT NULL")
-    copies = copies.selectExpr(*group, f"_leaves AS {SLICE}", "_at", "_weight")
+def _span_stand_ins(cut_rows: DataFrame, counts: Sequence[Count]) -> DataFrame:
+    shared = _shared_columns(counts)
+    group = ["payer_id", "_count_no", *shared]
+    per_count = [
+        ", ".join(
+            [
+                str(number),
+                *[f"IF({name in count.same}, {name}, NULL)" for name in shared],
+                f"IF(_leaves_{count.name} = {SLICE}, 0, {count.name})",
+                f"IF(_leaves_{count.name} > {SLICE} AND {count.name} > 0, _leaves_{count.name}, NULL)",
+            ]
+        )
+        for number, count in enumerate(counts)
+    ]
+    stacked = f"stack({len(counts)}, {', '.join(per_count)}) AS ({', '.join(group[1:])}, _weight, _leaves)"
+    entries = cut_rows.selectExpr("payer_id", SLICE, "_at", stacked)
 
+    copies = entries.where("_leaves IS NOT NULL").selectExpr(*group, f"_leaves AS {SLICE}", "_at", "_weight")
     by_slice = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, 0)
     lasting = (
         entries.selectExpr(*group, f"stack(2, {SLICE}, _weight, 0L, _leaves, 0L, _weight) AS ({SLICE}, _in, _out)")
@@ -93,7 +95,7 @@ def _span_stand_ins(cut_rows: DataFrame, counts: Sequence[Count], slices: Slices
         .select(*group, SLICE, (F.expr("sum(_in - _out)").over(by_slice) - F.col("_in")).alias("_weight"))
         .where("_weight > 0")
     )
-    weights = [f"IF(_count = '{count.name}', _weight, 0) AS {count.name}" for count in counts]
+    weights = [f"IF(_count_no = {number}, _weight, 0) AS {count.name}" for number, count in enumerate(counts)]
     return copies.unionByName(lasting, allowMissingColumns=True).selectExpr("payer_id", *shared, SLICE, "_at", *weights)
 
 
@@ -118,6 +120,26 @@ def _latest_stand_ins(cut_rows: DataFrame, counts: Sequence[Count], order: Seque
     )
 
 
+def _stand_ins(weighted: DataFrame, counts: Sequence[Count], slices: Slices) -> Iterator[DataFrame]:
+    by_time = [count for count in counts if count.among_last is None]
+    by_position = [count for count in counts if count.among_last is not None]
+
+    def slice_that_it_leaves_in(count: Count) -> Column:
+        if count.within is None:
+            return F.expr("INT(NULL)")
+        return F.when(count.column > 0, slices.first_reaching(F.expr(f"_at + {count.within + 1}")))
+
+    cut_rows = weighted.where(slices.key_is_cut()).select(
+        *dict.fromkeys(["payer_id", *slices.order, *_shared_columns(counts), *[count.name for count in counts]]),
+        slices.number().alias(SLICE),
+        *[slice_that_it_leaves_in(count).alias(f"_leaves_{count.name}") for count in by_time],
+    )
+    if by_time:
+        yield _span_stand_ins(cut_rows.distinct(), by_time)
+    if by_position:
+        yield _latest_stand_ins(cut_rows.distinct(), by_position, slices.order)
+
+
 def _count_in_slices(rows: DataFrame, counts: Sequence[Count], ties: Sequence[str]) -> DataFrame:
     """Turn each count's column from the row's own weight into the count. Stand-ins sort before a slice's own rows."""
     for same in sorted({count.same for count in counts}):
@@ -150,23 +172,14 @@ def with_history(
     already made, so the payments are not shuffled again and the join cannot be skewed.
     """
     counts = list(dict.fromkeys(counts))
-    order = ["_at", *ties]
-    at = epoch_micros(time)
-    slices = Slices.sample(payments.withColumn("_at", at), ["payer_id"], order)
-
-    weights = {count.name: F.expr(f"BIGINT({count.counts_row})") for count in counts}
-    rows = payments.distinct().withColumns({"_at": at, "_turn": F.lit(0), **weights})
-    rows = rows.withColumn(SLICE, slices.number())
-    parts = [rows]
-    if slices.has_cuts:
-        cut_rows = rows.where(slices.key_is_cut())
-        if by_time := [count for count in counts if count.among_last is None]:
-            parts.append(_span_stand_ins(cut_rows, by_time, slices))
-        if by_position := [count for count in counts if count.among_last is not None]:
-            parts.append(_latest_stand_ins(cut_rows, by_position, order))
-
-    pooled = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    counted = _count_in_slices(pooled, counts, ties).where("_turn = 0")
+    prepared = {"_at": epoch_micros(time), **{count.name: F.expr(f"BIGINT({count.counts_row})") for count in counts}}
+    weighted = payments.withColumns(prepared)
+    slices = Slices.sample(weighted, ["payer_id"], ["_at", *ties])
+
+    rows = payments.distinct().withColumns(prepared).withColumns({SLICE: slices.number(), "_turn": F.lit(0)})
+    for stand_ins in _stand_ins(weighted, counts, slices) if slices.has_cuts else ():
+        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
+    counted = _count_in_slices(rows, counts, ties).where("_turn = 0")
     if per_payer is not None and slices.has_cuts:
         counted = counted.join(slices.spread(per_payer), ["payer_id", SLICE], "left")
     elif per_payer is not None:

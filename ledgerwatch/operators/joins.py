@@ -1,11 +1,11 @@
 """Joining a large table to a lookup table on a key that may be very frequent."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Iterable[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` so that adaptive execution can always keep the join balanced.
 
     Spark broadcasts ``table`` if its measured size allows. Otherwise it splits the partitions of frequent keys, but

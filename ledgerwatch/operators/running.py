@@ -4,12 +4,12 @@ Each slice is aggregated by a window. What the key's other slices contribute com
 slice, which is small enough to broadcast because the number of cuts is limited.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.slices import SLICE, Slices
@@ -90,3 +90,18 @@ def with_running(rows: DataFrame, slices: Slices, **aggregates: Running) -> Data
 def with_position(rows: DataFrame, slices: Slices) -> DataFrame:
     """Add each row's ``position`` in its key, from 1, and the key's ``n_rows``."""
     return with_running(rows, slices, position=Running("sum", "1"), n_rows=Running("sum", "1", Reach.WHOLE))
+
+
+def row_at(rows: DataFrame, slices: Slices, position_among: Callable[[int], int]) -> Row | None:
+    """The row at one position, from 1, of a table without keys. The position is a function of the number of rows.
+
+    The slices are counted, and only the one that holds the position is sorted.
+    """
+    sizes = sorted(rows.withColumn(SLICE, slices.number()).groupBy(SLICE).count().collect())
+    position = position_among(sum(size for _, size in sizes))
+    for number, size in sizes:
+        if position <= size:
+            place = F.row_number().over(Window.orderBy(*slices.order))
+            return rows.where(slices.number() == number).withColumn("_place", place).where(f"_place = {position}").first()
+        position -= size
+    return None

@@ -11,7 +11,8 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -21,7 +22,9 @@ SLICE = "_slice"
 
 MIN_ROWS_SETTING = "spark.ledgerwatch.minSliceRows"
 DEFAULT_MIN_ROWS = 20_000
-_MIN_SLICE_BUDGET = 1024
+
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 32_768
 _SAMPLED_PER_SLICE = 32
 
 
@@ -43,27 +46,25 @@ class Slices:
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose cuts for ``rows``, which should be cheap to scan.
 
-        The number of cuts is limited by the session's task count, and the sample by 32 rows per cut, whatever the
-        size of the table.
+        A slice is an eighth of a task's fair share of the rows. Whatever the size of the table, there are at most
+        32,768 cuts, drawn from a sample of 32 positions per cut.
         """
         spark = rows.sparkSession
         n_rows = rows.count()
         min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        slice_rows = max(min_rows, n_rows // max(_MIN_SLICE_BUDGET, task_count(spark)))
+        slice_rows = max(min_rows, n_rows // min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES))
         if n_rows <= slice_rows:
             return cls(tuple(keys), tuple(order))
 
         spacing = min(_SAMPLED_PER_SLICE, slice_rows)
-        positions = rows.select(_key_hash(keys).alias("_key"), *order).sample(spacing / slice_rows, seed=0)
-        cuts = (
-            positions.withColumn("_rank", F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
-            .where(f"_rank % {spacing} = 0")
-            .select("_key", "_rank", F.to_json(F.struct("_key", *order)))
-            .collect()
-        )
-        cuts.sort()
-        cuts_json = f"[{','.join(cut[2] for cut in cuts)}]"
-        return cls(tuple(keys), tuple(order), tuple(cut[0] for cut in cuts), cuts_json, positions.schema)
+        positions = rows.select(_key_hash(keys).alias("_key"), *order)
+        sample = positions.sample(spacing / slice_rows, seed=0).toArrow()
+        sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+        hashes = sample["_key"].to_numpy()
+        rank_in_key = np.arange(1, len(hashes) + 1) - np.searchsorted(hashes, hashes)
+        cuts = sample.filter(rank_in_key % spacing == 0)
+        cuts_json = json.dumps(cuts.to_pylist(), default=lambda moment: moment.isoformat())
+        return cls(tuple(keys), tuple(order), tuple(cuts["_key"].to_pylist()), cuts_json, positions.schema)
 
     @property
     def has_cuts(self) -> bool:
@@ -88,12 +89,15 @@ class Slices:
         cuts = F.sort_array(F.from_json(F.lit(self.cuts_json), ArrayType(self.cut_type)))
         position = F.struct(_key_hash(self.keys), *values).cast(self.cut_type.simpleString())
         halving_steps = F.lit([1 << bit for bit in reversed(range(len(self.cut_hashes).bit_length()))])
-        cuts_passed = F.aggregate(
-            halving_steps,
-            F.lit(0),
-            lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-        )
-        return F.when(self.key_is_cut(), cuts_passed + 1).otherwise(0)
+
+        def cuts_passed(own: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                return F.when(F.try_element_at(cuts, passed + step) <= own, passed + step).otherwise(passed)
+
+            return F.aggregate(halving_steps, F.lit(0), advance)
+
+        # Passing the position through an array of one has it computed once rather than at every step of the search.
+        return F.when(self.key_is_cut(), F.transform(F.array(position), cuts_passed)[0] + 1).otherwise(0)
 
     def spread(self, per_key: DataFrame) -> DataFrame:
         """Repeat each key's row for all its slices, so that it joins sliced rows where they already are."""

@@ -1,10 +1,11 @@
-"""A Spark session with the settings that the jobs work best with, and helpers that read a session's size."""
+"""A Spark session with the settings that the jobs work best with, and small helpers around it."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,7 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have when it is bound by computation rather than by bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -33,3 +35,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it costs no task."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import no_rows
 from ledgerwatch.sources.formats import reader_for, writer_for
 from ledgerwatch.sources.location import Location
 
@@ -20,7 +21,7 @@ class AuditTrail:
         """All records, with the ``run_name`` that wrote them and their ``tx_date``."""
         spark, schema = self.folder.spark, f"{self.record_schema}, run_name string, tx_date date, load string"
         if not self.folder.names():
-            return spark.createDataFrame([], schema).drop("load")
+            return no_rows(spark, schema).drop("load")
         return reader_for(".jsonl", spark).schema(schema).load(self.folder.path).drop("load")
 
     def append(self, records: DataFrame, run_name: str) -> None:

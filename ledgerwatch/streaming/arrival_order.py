@@ -45,28 +45,30 @@ def _with_removers_in_group(rows: pa.Table) -> pa.Table:
     return rows
 
 
-def _with_later_slice(cut_rows: DataFrame) -> DataFrame:
-    """For entries that outlast their own slice, set ``later_slice`` to the slice that holds their remover, if any."""
+def _with_guests(cut_rows: DataFrame) -> DataFrame:
+    """The distinct rows. An entry whose remover is in a ``later_slice`` appears again there, marked ``is_guest``."""
     newest = cut_rows.groupBy("payer_id", SLICE).agg(F.max("made").alias("newest"))
     per_payer = newest.groupBy("payer_id").agg(F.expr(f"sort_array(collect_list(struct({SLICE}, newest))) AS slices"))
     later_rows = Window.partitionBy("payer_id", SLICE).orderBy(*map(F.desc, _ARRIVAL_ORDER))
     first_newer = f"get(filter(slices, other -> other.{SLICE} > {SLICE} AND other.newest > kept_until), 0).{SLICE}"
     return (
-        cut_rows.withColumn("newest_later", F.max("made").over(later_rows))
+        cut_rows.distinct()
+        .withColumn("newest_later", F.max("made").over(later_rows))
         .join(F.broadcast(per_payer), "payer_id")
         .withColumn("later_slice", F.expr(f"IF(is_entry AND newest_later <= kept_until, {first_newer}, NULL)"))
-        .select(cut_rows.columns)
+        .withColumn("is_guest", F.expr("explode(IF(later_slice IS NULL, array(false), array(false, true)))"))
+        .withColumn(SLICE, F.expr(f"IF(is_guest, later_slice, {SLICE})"))
+        .drop("newest_later", "slices")
     )
 
 
-def _with_removers(rows: DataFrame) -> DataFrame:
-    """Add each row's remover. An entry that is removed in a later slice appears again there, marked ``is_guest``."""
-    slices, n_tasks = Slices.sample(rows, ["payer_id"], _ARRIVAL_ORDER), task_count(rows.sparkSession)
-    rows = rows.distinct().withColumns({SLICE: slices.number(), "later_slice": F.expr("INT(NULL)"), "is_guest": F.lit(False)})
+def _with_removers(arrivals: DataFrame) -> DataFrame:
+    """Each distinct arrival with its remover, if that is in the same slice, and the guests with theirs."""
+    slices, n_tasks = Slices.sample(arrivals, ["payer_id"], _ARRIVAL_ORDER), task_count(arrivals.sparkSession)
+    sliced = arrivals.withColumn(SLICE, slices.number())
+    rows = sliced.where(~slices.key_is_cut()).distinct().selectExpr("*", "INT(NULL) AS later_slice", "false AS is_guest")
     if slices.has_cuts:
-        routed = _with_later_slice(rows.where(slices.key_is_cut()))
-        guests = routed.where("later_slice IS NOT NULL").withColumns({SLICE: F.col("later_slice"), "is_guest": F.lit(True)})
-        rows = rows.where(~slices.key_is_cut()).union(routed).union(guests)
+        rows = rows.unionByName(_with_guests(sliced.where(slices.key_is_cut())))
     rows = rows.withColumn("group_no", F.expr(f"pmod(xxhash64(payer_id), {4 * n_tasks})"))
     schema = rows.selectExpr("*", *[f"IF(false, {name}, NULL) AS remover_{name}" for name in _ARRIVAL_ORDER]).schema
     return rows.groupBy("group_no", SLICE).applyInArrow(_with_removers_in_group, schema.simpleString())

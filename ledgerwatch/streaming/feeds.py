@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerwatch.session import no_rows
 from ledgerwatch.sources.location import Location
 
 
@@ -57,8 +58,8 @@ class StreamJob:
         """Start or resume, with the arguments of ``DataStreamWriter.trigger``."""
         # A stateful query's own session has adaptive execution turned off. A union takes the session of its left
         # side, so this hands each batch to the caller's session, where skewed joins are split.
-        no_rows = self.stream.sparkSession.createDataFrame([], self.stream.schema).limit(0)
-        writer = self.stream.writeStream.foreachBatch(lambda batch, number: self.process(no_rows.union(batch), number))
+        own = no_rows(self.stream.sparkSession, self.stream.schema)
+        writer = self.stream.writeStream.foreachBatch(lambda batch, number: self.process(own.union(batch), number))
         writer = writer.outputMode("update").option("checkpointLocation", self.checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 

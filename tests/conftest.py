@@ -24,6 +24,23 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="module")
 def small_slices(spark):
     """Cut every key with more than a few rows, as only very frequent keys would be in a large table."""

@@ -32,14 +32,8 @@ def passes(monkeypatch):
     return seen
 
 
-@pytest.fixture
-def tiny_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_components_of_long_chains_and_stars_take_few_passes(spark, passes, tiny_batches):
+def test_components_of_long_chains_and_stars_take_few_passes(spark, passes, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     draw = random.Random(2)
     edges = chain("a", 300) + [("hub", f"spoke{n}") for n in range(200)] + [("loop", "loop")]
     edges += [(f"r{draw.randrange(150)}", f"r{draw.randrange(150)}") for _ in range(90)]

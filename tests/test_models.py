@@ -126,8 +126,9 @@ def test_search_finds_the_setting_that_can_fit_the_labels(examples):
     folds = CrossValidation(examples.where("NOT is_test AND noise < 0.3").dropna(), COLUMNS)
     stump, deep = replace(FOREST, n_trees=1, max_depth=1), replace(FOREST, max_depth=None)
     result = folds.search([stump, deep, deep])
-    assert result.best == 1 and result.fold_f1[1] == result.fold_f1[2]
-    assert max(result.fold_f1[0]) < 0.7 < 0.9 < min(result.fold_f1[1])
+    first, second, third = result.scores.orderBy("trial").collect()
+    assert (first.is_best, second.is_best, third.is_best) == (False, True, False) and second.fold_f1 == third.fold_f1
+    assert max(first.fold_f1) < 0.7 < 0.9 < min(second.fold_f1)
     assert_learned(result.model, examples)
 
 

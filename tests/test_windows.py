@@ -86,7 +86,8 @@ def test_running_aggregates_equal_brute_force(spark):
             assert (row[f"sum_{reach}"], row[f"max_{reach}"]) == ((sum(values), max(values)) if values else (None, None))
 
 
-def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark):
+def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "128"})
     table = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "id")
     slices = Slices.sample(table, ["key"], ["id"])
     largest = table.groupBy("key", slices.number()).count().agg(F.max("count")).first()[0]
