@@ -46,6 +46,6 @@ def likeliest_class() -> Column:
     return name_of_largest(CLASSES, F.array(*PROBABILITIES))
 
 
-def label_by_threshold(name: str, threshold: float) -> Column:
-    """STR_review from a tuned threshold on, and the likeliest class below it."""
-    return F.when(F.col(name) >= threshold, STR_REVIEW).otherwise(likeliest_class())
+def label_by_threshold(threshold: float) -> Column:
+    """STR_review if its probability reaches a tuned threshold, and otherwise the likeliest class."""
+    return F.when(F.col("prob_str") >= threshold, STR_REVIEW).otherwise(likeliest_class())

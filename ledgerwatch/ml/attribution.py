@@ -1,9 +1,9 @@
 """Exact Shapley contributions of each feature to a tree model's output.
 
 Leaving a feature out sends a row down both sides of its splits, in proportion to their cover. A leaf is then reached
-with a probability that is a product over its path's features: 1 or 0 for a known feature, and a share ``z`` of the cover
-for one left out. The Shapley value of such a product is the integral of a polynomial, which Gauss-Legendre quadrature
-gives exactly, so no subsets of features are enumerated.
+with a probability that is a product over its path's features: 1 or 0 for a known feature, and a share ``z`` of the
+cover for one left out. The Shapley value of such a product is the integral of a polynomial, which Gauss-Legendre
+quadrature gives exactly, so no subsets of features are enumerated.
 """
 
 from collections.abc import Callable, Sequence

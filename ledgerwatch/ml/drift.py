@@ -30,7 +30,7 @@ def _transitions(payments: DataFrame, recent_days: int) -> DataFrame:
     kinds = payments.selectExpr("tx_id", "payer_id", "ts", f"{_KIND} AS kind")
     slices = Slices.sample(kinds, ["payer_id"], ["ts", "tx_id"])
     return (
-        with_running(kinds.distinct(), slices, previous=Running("max", "struct(ts, tx_id, kind)", Reach.BEFORE))
+        with_running(kinds, slices, once_per="tx_id", previous=Running("max", "struct(ts, tx_id, kind)", Reach.BEFORE))
         .withColumn("is_recent", F.datediff(F.lit(last_day), F.expr("DATE(ts)")) < recent_days)
         .groupBy("payer_id", F.expr("nvl(previous.kind, 'start') AS previous_kind"), "kind")
         .agg(F.expr("count_if(NOT is_recent) AS earlier"), F.expr("count_if(is_recent) AS recent"))
@@ -39,9 +39,13 @@ def _transitions(payments: DataFrame, recent_days: int) -> DataFrame:
 
 def _surprise(left_out: int) -> str:
     """Bits of surprise at a transition. An earlier one is left out of its own estimate, to be judged like a new one."""
-    everybody = f"(all_of_kind - {left_out} + 1) / (all_payments - {left_out} + {_N_KINDS})"
-    own_mix = f"(own_of_kind - {left_out} + {_PRIOR_WEIGHT} * {everybody}) / (own_payments - {left_out} + {_PRIOR_WEIGHT})"
-    return f"-log2((earlier - {left_out} + {_PRIOR_WEIGHT} * {own_mix}) / (own_after - {left_out} + {_PRIOR_WEIGHT}))"
+
+    def chance(hits: str, total: str, prior: str, prior_weight: int = _PRIOR_WEIGHT) -> str:
+        return f"({hits} - {left_out} + {prior_weight} * {prior}) / ({total} - {left_out} + {prior_weight})"
+
+    everybody = chance("all_of_kind", "all_payments", f"(1 / {_N_KINDS})", _N_KINDS)
+    own_mix = chance("own_of_kind", "own_payments", everybody)
+    return f"-log2({chance('earlier', 'own_after', own_mix)})"
 
 
 def drift_scores(payments: DataFrame, recent_days: int) -> DataFrame:

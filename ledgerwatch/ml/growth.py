@@ -91,8 +91,8 @@ def _best_splits(shard: Shard, histogram: np.ndarray, total: np.ndarray, tree: n
 def _grow(shard: Shard, stats: np.ndarray, entry: np.ndarray, max_depth: int | None, criterion: _Criterion):
     """Grow several trees level by level from ``stats[statistic, tree, row]``.
 
-    ``entry`` lists the pairs of tree and row to send down, as flat positions. Returns the nodes tree by tree, with their
-    summed statistics as ``total``, and the leaf of each tree and row.
+    ``entry`` lists the pairs of tree and row to send down, as flat positions. Returns the nodes tree by tree, with
+    their summed statistics as ``total``, and the leaf of each tree and row.
     """
     n_stats, n_trees, n_rows = stats.shape
     tree, total, stats = np.arange(n_trees), stats.sum(axis=2), stats.reshape(n_stats, -1)
@@ -106,7 +106,8 @@ def _grow(shard: Shard, stats: np.ndarray, entry: np.ndarray, max_depth: int | N
         split, n_nodes = np.flatnonzero(is_open)[found], n_nodes + len(tree)
         feature, cut, pair = np.full((3, len(tree)), -1)
         feature[split], cut[split], pair[split] = shard.feature[last_bin], last_bin, np.arange(len(split))
-        levels.append((tree, feature, shard.limit[cut], n_nodes + 2 * pair, np.bincount(split, gain, len(tree)), total.T))
+        gain = np.bincount(split, gain, len(tree))
+        levels.append((tree, feature, shard.limit[cut], n_nodes + 2 * pair, gain, total.T))
         if not len(split):
             return _by_tree(levels, leaf.reshape(n_trees, n_rows))
 

@@ -51,11 +51,13 @@ def _grow_tree(offered: pa.Table, seed: int) -> pa.Table:
         reached.extend([(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)])
 
     nodes = dict(zip(("feature", "threshold", "left", "right", "cover"), np.array(splits).T, strict=True))
-    unused = np.zeros(len(splits))
-    return pa.table(tree_rows([{**nodes, "size": [len(splits)], "output": [0], "gain": unused, "value": unused}], tree_id))
+    nodes.update(size=[len(splits)], output=[0], gain=np.zeros(len(splits)), value=np.zeros(len(splits)))
+    return pa.table(tree_rows([nodes], tree_id))
 
 
-def fit_isolation_forest(rows: DataFrame, features: Sequence[str], n_trees: int = N_TREES, seed: int = SEED) -> TreeModel:
+def fit_isolation_forest(
+    rows: DataFrame, features: Sequence[str], n_trees: int = N_TREES, seed: int = SEED
+) -> TreeModel:
     """Grow each tree on its own random sample of materialized ``rows`` with a unique ``tx_id`` and no null feature.
 
     One pass offers each tree about twice the rows that it needs, so the shuffle does not grow with the table.

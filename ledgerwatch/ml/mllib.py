@@ -30,7 +30,8 @@ def _tree_table(model: Model, rows: DataFrame, output: int, value: str, min_spli
     splits = f"leftChild >= 0 AND rawCount >= {min_split}"
     nodes = rows.sparkSession.read.parquet((folder / "data").path).select("treeID", "nodeData.*")
     node = f"""struct(
-        id, IF({splits}, split.featureIndex, -1) AS feature, nvl(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold,
+        id, IF({splits}, split.featureIndex, -1) AS feature,
+        nvl(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold,
         leftChild AS left, rightChild AS right, DOUBLE(rawCount) AS cover, IF({splits}, gain * rawCount, 0) AS gain,
         {value} AS value)"""
     trees = nodes.groupBy("treeID").agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
@@ -84,4 +85,5 @@ def fit_trees(rows: DataFrame, settings: Settings, sizes: Sequence[int], seed: i
     examples = laid_out.select(F.col("code").alias("label"), vector.alias("features"))
     if isinstance(settings, ForestSettings):
         return _forest(examples, settings, sizes, seed)
-    return reduce(DataFrame.union, [_boosted(examples, settings, code, seed) for code, size in enumerate(sizes) if size])
+    per_class = [_boosted(examples, settings, code, seed) for code, size in enumerate(sizes) if size]
+    return reduce(DataFrame.union, per_class)

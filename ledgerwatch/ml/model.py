@@ -29,6 +29,8 @@ from ledgerwatch.sources.scratch import materialize
 # Trees are sent to the executors in batches of about this many nodes. A larger model takes several passes.
 MAX_BROADCAST_NODES = 2_000_000
 
+Evaluator = Callable[[TreeBatch], Callable[[np.ndarray], np.ndarray]]
+
 
 class Kind(StrEnum):
     """How a model's sums over trees are to be read."""
@@ -119,9 +121,7 @@ class TreeModel:
             own = ids[batch_no == number]
             yield TreeBatch(self.trees.where(f"tree_id BETWEEN {own[0]} AND {own[-1]}").toArrow().sort_by("tree_id"))
 
-    def sum_over_trees(
-        self, rows: DataFrame, name: str, width: int, evaluator: Callable[[TreeBatch], Callable[[np.ndarray], np.ndarray]]
-    ) -> DataFrame:
+    def sum_over_trees(self, rows: DataFrame, name: str, width: int, evaluator: Evaluator) -> DataFrame:
         """Add an array column of ``width`` numbers that is a sum over the model's trees.
 
         ``evaluator`` turns a batch of trees into a function from a feature matrix to that batch's share of the sum.

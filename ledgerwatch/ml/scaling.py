@@ -51,7 +51,8 @@ def _rail() -> Column:
 def learn_rails(records: DataFrame) -> DataFrame:
     """The distinct ``rail`` values, numbered from 0 by ``rail_index`` in code point order."""
     rails = materialize(records.select(_rail()).distinct())
-    return with_position(rails, Slices.sample(rails, [], ["rail"])).selectExpr("rail", "INT(position - 1) AS rail_index")
+    numbered = with_position(rails, Slices.sample(rails, [], ["rail"]))
+    return numbered.selectExpr("rail", "INT(position - 1) AS rail_index")
 
 
 def with_rail_encoding(payments: DataFrame, rails: DataFrame) -> DataFrame:

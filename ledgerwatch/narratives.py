@@ -82,7 +82,8 @@ _SIGNALS = (
     "concat('The model gives a report a probability of ', format_number(ml_prob_str, 3), ' (', ml_label, ').')",
     "concat('Ensemble score ', format_number(ensemble_prob, 3), '.')",
     "concat('Feature with the largest effect on the boosted model: ', top_feature, '.')",
-    "concat('Payments by this payer in 30 days: ', n_30d, nvl(concat(', worth ', format_number(amount_30d, 2)), ''), '.')",
+    "concat('Payments by this payer in 30 days: ', n_30d, '.')",
+    "concat('Paid by this payer in 30 days: ', format_number(amount_30d, 2), '.')",
     "concat('Last review verdict: ', review_flag, '.')",
 )
 _SUMMARY = """concat(
@@ -122,5 +123,6 @@ def draft_notes(case_files: DataFrame) -> DataFrame:
     note = r"""concat_ws('\n',
         summary, '', 'Key signals:', transform(key_signals, signal -> concat('- ', signal)),
         '', 'Interpretation:', interpretation,
-        '', 'Recommended actions:', transform(recommended_actions, (action, index) -> concat(index + 1, '. ', action)))"""
+        '', 'Recommended actions:',
+        transform(recommended_actions, (action, index) -> concat(index + 1, '. ', action)))"""
     return parts.withColumn("note", F.expr(note))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import DAY, epoch_micros
 from ledgerwatch.operators.running import Reach, Running, with_running
-from ledgerwatch.operators.slices import SLICE, Slices
+from ledgerwatch.operators.slices import SLICE, Slices, without_copies
 
 # Longer than the time between any two timestamps, and short enough to add to one.
 _LONGEST_SPAN = 20_000 * 366 * DAY
@@ -165,20 +165,21 @@ def with_history(
     time: str = "ts",
     ties: Sequence[str] = ("tx_id",),
 ) -> DataFrame:
-    """Each distinct row of ``payments`` with one column per count.
+    """Each payment once, with one column per count. Rows with one ``tx_id`` must be copies of each other.
 
     ``payments`` is sampled for very active payers first, so it should be a scan or a materialized table.
     ``per_payer`` has at most one row per ``payer_id``. It is left-joined on the partitioning that the counts have
     already made, so the payments are not shuffled again and the join cannot be skewed.
     """
     counts = list(dict.fromkeys(counts))
-    prepared = {"_at": epoch_micros(time), **{count.name: F.expr(f"BIGINT({count.counts_row})") for count in counts}}
-    weighted = payments.withColumns(prepared)
+    weights = {count.name: F.expr(f"BIGINT({count.counts_row})") for count in counts}
+    weighted = payments.withColumns({"_at": epoch_micros(time), **weights})
     slices = Slices.sample(weighted, ["payer_id"], ["_at", *ties])
 
-    rows = payments.distinct().withColumns(prepared).withColumns({SLICE: slices.number(), "_turn": F.lit(0)})
+    rows = slices.assign(weighted).withColumn("_turn", F.lit(0))
     for stand_ins in _stand_ins(weighted, counts, slices) if slices.has_cuts else ():
         rows = rows.unionByName(stand_ins, allowMissingColumns=True)
+    rows = without_copies(rows, "tx_id", Window.partitionBy("payer_id", SLICE).orderBy("_at", "_turn", *ties))
     counted = _count_in_slices(rows, counts, ties).where("_turn = 0")
     if per_payer is not None and slices.has_cuts:
         counted = counted.join(slices.spread(per_payer), ["payer_id", SLICE], "left")
@@ -193,18 +194,16 @@ def with_exposure(payments: DataFrame, span: int) -> DataFrame:
     Maxima cannot be subtracted, and subtracting sums of amounts would lose precision. Time is cut into blocks as long
     as the span instead: any span is the end of one block plus the start of the next, and both are running aggregates.
     """
-
-    def in_own_and_next_block(rows: DataFrame) -> DataFrame:
-        doubled = rows.withColumns({"_at": epoch_micros("ts")}).selectExpr("*", "explode(array(0, 1)) AS _shift")
-        return doubled.selectExpr(
-            "*", f"pmod(_at, {span}) AS _offset", f"(_at - pmod(_at, {span})) DIV {span} + _shift AS _block"
-        )
-
-    slices = Slices.sample(in_own_and_next_block(payments), ["payer_id", "_block"], ["_offset", "_shift", "tx_id"])
+    doubled = (
+        payments.withColumns({"_at": epoch_micros("ts"), "_shift": F.expr("explode(array(0, 1))")})
+        .withColumn("_offset", F.expr(f"pmod(_at, {span})"))
+        .withColumn("_block", F.expr(f"(_at - _offset) DIV {span} + _shift"))
+    )
     own, earlier = "IF(_shift = 0, amount, NULL)", "IF(_shift = 1, amount, NULL)"
     halves = with_running(
-        in_own_and_next_block(payments.distinct()),
-        slices,
+        doubled,
+        Slices.sample(doubled, ["payer_id", "_block"], ["_offset", "_shift", "tx_id"]),
+        once_per="tx_id",
         _own_n=Running("sum", "1 - _shift"),
         _own_sum=Running("sum", own),
         _own_max=Running("max", own),

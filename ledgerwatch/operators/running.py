@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.slices import SLICE, Slices
+from ledgerwatch.operators.slices import SLICE, Slices, without_copies
 
 
 class Reach(Enum):
@@ -54,12 +54,9 @@ def _frame(partition: Sequence[str | Column], order: Sequence[str], reach: Reach
     return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
-def _carried(sliced: DataFrame, slices: Slices, aggregates: Mapping[str, Running]) -> DataFrame:
-    totals = (
-        sliced.where(slices.key_is_cut())
-        .groupBy(F.struct(*slices.keys).alias("_carried_key"), F.col(SLICE).alias("_carried_slice"))
-        .agg(*[running.aggregate().alias(name) for name, running in aggregates.items()])
-    )
+def _carried(cut_rows: DataFrame, slices: Slices, aggregates: Mapping[str, Running]) -> DataFrame:
+    per_slice = cut_rows.groupBy(F.struct(*slices.keys).alias("_carried_key"), slices.number().alias("_carried_slice"))
+    totals = per_slice.agg(*[running.aggregate().alias(name) for name, running in aggregates.items()])
     carried = []
     for name, running in aggregates.items():
         reach = Reach.BEFORE if running.reach is Reach.THROUGH else running.reach
@@ -68,17 +65,24 @@ def _carried(sliced: DataFrame, slices: Slices, aggregates: Mapping[str, Running
     return totals.select("_carried_key", "_carried_slice", *carried)
 
 
-def with_running(rows: DataFrame, slices: Slices, **aggregates: Running) -> DataFrame:
-    """Add one column per aggregate, along the keys and order of ``slices``. The order must be unique within a key."""
-    sliced = rows.withColumn(SLICE, slices.number())
+def with_running(rows: DataFrame, slices: Slices, once_per: str | None = None, **aggregates: Running) -> DataFrame:
+    """Add one column per aggregate, along the keys and order of ``slices``.
+
+    The order must be unique within a key, except among copies. Those share the column ``once_per`` and are kept once.
+    """
     partition = [*slices.keys, SLICE]
+    if once_per:
+        sliced = without_copies(slices.assign(rows), once_per, Window.partitionBy(*partition).orderBy(*slices.order))
+    else:
+        sliced = rows.withColumn(SLICE, slices.number())
     result = sliced.withColumns(
         {name: run.aggregate().over(_frame(partition, slices.order, run.reach)) for name, run in aggregates.items()}
     )
     if not slices.has_cuts:
         return result.drop(SLICE)
 
-    carried = _carried(sliced, slices, aggregates)
+    cut_rows = rows.where(slices.key_is_cut())
+    carried = _carried(cut_rows.distinct() if once_per else cut_rows, slices, aggregates)
     same_slice = (F.struct(*slices.keys) == F.col("_carried_key")) & F.expr(f"{SLICE} = _carried_slice")
     return (
         result.join(F.broadcast(carried), same_slice, "left")
@@ -102,6 +106,7 @@ def row_at(rows: DataFrame, slices: Slices, position_among: Callable[[int], int]
     for number, size in sizes:
         if position <= size:
             place = F.row_number().over(Window.orderBy(*slices.order))
-            return rows.where(slices.number() == number).withColumn("_place", place).where(f"_place = {position}").first()
+            numbered = rows.where(slices.number() == number).withColumn("_place", place)
+            return numbered.where(f"_place = {position}").drop("_place").first()
         position -= size
     return None

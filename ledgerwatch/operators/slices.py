@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -32,6 +33,12 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def without_copies(rows: DataFrame, identity: str, in_order: WindowSpec) -> DataFrame:
+    """Drop each row whose ``identity`` column equals that of the row before it."""
+    marked = rows.withColumn("_is_copy", F.lag(identity).over(in_order) == F.col(identity))
+    return marked.where("_is_copy IS NOT TRUE").drop("_is_copy")
+
+
 @dataclass(frozen=True)
 class Slices:
     """The cuts through the frequent keys of one table, in ascending order of key hash and position."""
@@ -41,6 +48,7 @@ class Slices:
     cut_hashes: tuple[int, ...] = ()
     cuts_json: str = "[]"
     cut_type: StructType | None = None
+    has_mass_copies: bool = False
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -62,9 +70,15 @@ class Slices:
         sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
         hashes = sample["_key"].to_numpy()
         rank_in_key = np.arange(1, len(hashes) + 1) - np.searchsorted(hashes, hashes)
-        cuts = sample.filter(rank_in_key % spacing == 0)
-        cuts_json = json.dumps(cuts.to_pylist(), default=lambda moment: moment.isoformat())
-        return cls(tuple(keys), tuple(order), tuple(cuts["_key"].to_pylist()), cuts_json, positions.schema)
+        cuts = sample.filter(rank_in_key % spacing == 0).to_pylist()
+        return cls(
+            tuple(keys),
+            tuple(order),
+            cut_hashes=tuple(cut["_key"] for cut in cuts),
+            cuts_json=json.dumps(cuts, default=lambda moment: moment.isoformat()),
+            cut_type=positions.schema,
+            has_mass_copies=any(cut == following for cut, following in pairwise(cuts)),
+        )
 
     @property
     def has_cuts(self) -> bool:
@@ -79,6 +93,14 @@ class Slices:
         """The row's slice. Numbers never fall along a key's order."""
         return self._number_at([F.col(name) for name in self.order])
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the slice number to rows among which there may be copies.
+
+        Copies land next to each other, where ``without_copies`` drops them without a shuffle of its own. Only a row
+        with enough copies to fill a slice cannot be cut; then all copies are merged beforehand.
+        """
+        return (rows.distinct() if self.has_mass_copies else rows).withColumn(SLICE, self.number())
+
     def first_reaching(self, leading_value: Column) -> Column:
         """The first slice of the row's key that can hold this value, or a greater one, in the first order column."""
         return self._number_at([leading_value, *[F.lit(None)] * (len(self.order) - 1)])

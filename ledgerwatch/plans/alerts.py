@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import MINUTE, micros_between
+from ledgerwatch.functions.times import MINUTE, micros_between, whole_days_between
 from ledgerwatch.operators.history import Count, with_history
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.running import Reach, Running, with_running
 from ledgerwatch.operators.slices import Slices
 from ledgerwatch.rules import Check, builtin, payment_facts
@@ -40,14 +41,31 @@ def reversal_loop_alerts(spark: SparkSession, data_dir: str, min_count: int = 4)
     return alerts.drop("status").withColumn("n_reversed", F.expr("INT(n_reversed)"))
 
 
-def dormant_spike_alerts(spark: SparkSession, data_dir: str, min_days: int = 90, amount_limit: float = 5000.0) -> DataFrame:
+def dormant_spike_alerts(
+    spark: SparkSession, data_dir: str, min_days: int = 90, amount_limit: float = 5000.0
+) -> DataFrame:
     """Find sizeable payments from accounts whose recorded last activity lies at least 90 days back."""
     tables = Tables(spark, data_dir)
-    payments = tables.read("payments", "tx_id", "payer_id", "ts", "amount", where=f"amount > {float(amount_limit)}D")
+    payments = tables.read("payments", "tx_id", "payer_id", "ts", "amount", where=F.col("amount") > amount_limit)
     check = builtin.dormant_spike(min_days, amount_limit)
     return _alerts(payments, check, "days_dormant", tables.read("payer_profiles"))
 
 
+def young_account_alerts(
+    spark: SparkSession, data_dir: str, max_days: int = 90, min_amount: float = 10000.0
+) -> DataFrame:
+    """Find sizeable payments from accounts that were opened less than 90 days before, or on record only afterwards."""
+    tables = Tables(spark, data_dir)
+    payments = tables.read("payments", "tx_id", "payer_id", "ts", "amount", where=F.col("amount") >= min_amount)
+    payers = tables.payers("created_at", "kyc_verified")
+    return (
+        lookup(payments.dropna(), payers, "payer_id", "inner")
+        .select(*payments.columns, whole_days_between("created_at", "ts").alias("account_days"), "kyc_verified")
+        .where(F.col("account_days") < max_days)
+        .distinct()
+    )
+
+
 def arrival_order_velocity(spark: SparkSession, data_dir: str, minutes: int = 10, min_count: int = 5) -> DataFrame:
     """Find the velocity alerts that an engine trusting arrival order misses or wrongly raises.
 
@@ -58,7 +76,7 @@ def arrival_order_velocity(spark: SparkSession, data_dir: str, minutes: int = 10
     payments = Tables(spark, data_dir).read("payments", "tx_id", "payer_id", "ts", "received_at")
     recent, arrival_order = Count(within=minutes * MINUTE), ("received_at", "tx_id")
     slices = Slices.sample(payments, ["payer_id"], arrival_order)
-    clocked = materialize(with_running(payments.distinct(), slices, clock=Running("max", "ts")).drop("ts"))
+    clocked = materialize(with_running(payments, slices, once_per="tx_id", clock=Running("max", "ts")).drop("ts"))
 
     by_arrival = with_history(clocked, [recent], time="clock", ties=arrival_order)
     by_event = with_history(payments.drop("received_at"), [recent])
@@ -92,9 +110,10 @@ def quick_reversal_pairs(spark: SparkSession, data_dir: str, minutes: int = 10)
     """Pair each reversal with the latest payment of the same parties and amount in the ten minutes before it."""
     shared = ["payer_id", "beneficiary_id", "amount"]
     payments = Tables(spark, data_dir).read("payments", "tx_id", "ts", "status", *shared).dropna(subset=shared)
+    slices = Slices.sample(payments, shared, ["ts", "tx_id"])
     last_original = Running("max", "IF(status <=> 'reversed', NULL, struct(ts, tx_id))", Reach.BEFORE)
     return (
-        with_running(payments.distinct(), Slices.sample(payments, shared, ["ts", "tx_id"]), original=last_original)
+        with_running(payments, slices, once_per="tx_id", original=last_original)
         .withColumn("gap_micros", micros_between("original.ts", "ts"))
         .where(f"status = 'reversed' AND gap_micros <= {minutes * MINUTE}")
         .selectExpr("tx_id AS reversal_tx_id", "original.tx_id AS original_tx_id", *shared, "gap_micros")

@@ -18,21 +18,24 @@ BLEND_MODEL, ENSEMBLE_MODEL = "forest", "boosted"
 
 def logged_scores(tables: Tables, model_name: str | None, *columns: str) -> DataFrame:
     """What one model logged, once per payment."""
-    scores = tables.read("model_scores").where(F.col("model_name") == F.lit(model_name))
-    return scores.select("tx_id", *columns).distinct()
+    return tables.by_payment("model_scores", *columns, where=F.col("model_name") == F.lit(model_name))
+
+
+def archive_labels(tables: Tables) -> DataFrame:
+    """Each audit record's label: from its last review, or else from its own flag."""
+    return with_labels(tables.by_payment("audit_archive", "flag"), tables.read("review_flags"), fallback_flag="flag")
 
 
 def labelled_scores(tables: Tables) -> DataFrame:
     """Every model's probabilities for archived payments, with the true ``label`` and the ``predicted`` class."""
-    truth = with_labels(tables.distinct("audit_archive", "flag"), tables.read("review_flags"), fallback_flag="flag")
-    scores = tables.distinct("model_scores", *PROBABILITIES)
-    return scores.join(truth.select("tx_id", "label"), "tx_id").withColumn("predicted", likeliest_class())
+    scores = tables.distinct("model_scores", *PROBABILITIES).withColumn("predicted", likeliest_class())
+    return scores.join(archive_labels(tables).select("tx_id", "label"), "tx_id")
 
 
 def blended(tables: Tables, *columns: str) -> DataFrame:
     """Each audit record's ``score`` and ``columns``, blended with the logged probability into a final flag."""
     probabilities = logged_scores(tables, BLEND_MODEL, "prob_str").withColumnRenamed("prob_str", "ml_prob_str")
-    return with_blended_risk(tables.distinct("audit_archive", *columns, "score").join(probabilities, "tx_id", "left"))
+    return with_blended_risk(tables.by_payment("audit_archive", *columns, "score").join(probabilities, "tx_id", "left"))
 
 
 def ensemble(tables: Tables) -> DataFrame:
@@ -47,7 +50,7 @@ def thresholded(tables: Tables) -> DataFrame:
     """All scores of the model with the best F1, labelled by its tuned threshold. Empty if no model can be judged."""
     thresholds = metrics.best_thresholds(metrics.precision_recall_curve(labelled_scores(tables)))
     model_name, threshold = thresholds.where("chosen").select("model_name", "threshold").first() or (None, None)
-    verdict = label_by_threshold("prob_str", threshold).alias("ml_pred_by_threshold")
+    verdict = label_by_threshold(threshold).alias("ml_pred_by_threshold")
     scores = logged_scores(tables, model_name, "model_name", *PROBABILITIES)
     return scores.select("tx_id", "model_name", F.expr("prob_str AS ml_prob_str"), verdict)
 

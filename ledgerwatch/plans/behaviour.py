@@ -53,7 +53,8 @@ def night_activity_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = Window.partitionBy("payer_id").orderBy("tx_date").rowsBetween(Window.unboundedPreceding, -1)
     n_prior = F.sum("n_day").over(earlier)
     prior = {"n_prior": F.coalesce(n_prior, F.lit(0)), "prior_night_share": F.sum("n_night").over(earlier) / n_prior}
-    return days.withColumns(prior).where("n_night > 0").withColumn("expected_night", F.expr("prior_night_share * n_day"))
+    nights = days.withColumns(prior).where("n_night > 0")
+    return nights.withColumn("expected_night", F.expr("prior_night_share * n_day"))
 
 
 def device_ip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +63,12 @@ def device_ip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = "IF(device_id IS NULL OR ip IS NULL, NULL, struct(ts, tx_id, device_id, ip))"
     slices = Slices.sample(payments, ["payer_id"], ["ts", "tx_id"])
     usage = materialize(
-        with_running(payments.distinct(), slices, previous=Running("max", complete, Reach.BEFORE))
+        with_running(payments, slices, once_per="tx_id", previous=Running("max", complete, Reach.BEFORE))
         .groupBy("payer_id", "device_id", "ip")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(device_id <> previous.device_id AND ip <> previous.ip) AS switches"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(device_id <> previous.device_id AND ip <> previous.ip) AS switches"),
+        )
     )
     devices = usage.groupBy("device_id").agg(F.expr("min(payer_id) < max(payer_id) AS is_shared"))
     return (
@@ -84,7 +88,7 @@ def tier_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the payments above the exact 99th percentile of their payer's risk tier and their rail."""
     tables, group = Tables(spark, data_dir), ["risk_tier", "payment_system"]
     payments = tables.distinct("payments", "payer_id", "payment_system", "amount").dropna(subset=["amount"])
-    tiers = tables.read("payer_profiles").selectExpr("customer_id AS payer_id", "risk_tier")
+    tiers = tables.payers("risk_tier")
     peers = lookup(payments, tiers, "payer_id")
     peers = materialize(peers.select("tx_id", "payer_id", *[null_as(name, "unknown") for name in group], "amount"))
 
@@ -95,15 +99,15 @@ def tier_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         n_peers=Running("sum", "n_equal", Reach.WHOLE),
     )
     limits = ranked.where("(99 * n_peers + 99) DIV 100 BETWEEN last_position - n_equal + 1 AND last_position")
-    compared = lookup(peers, limits.selectExpr(*group, "amount AS amount_limit", "n_peers"), group, "inner")
-    return compared.where("amount > amount_limit").select(*peers.columns, "amount_limit", "n_peers")
+    limits = materialize(limits.selectExpr(*group, "amount AS amount_limit", "n_peers"))
+    return peers.join(limits, group).where("amount > amount_limit").select(*peers.columns, "amount_limit", "n_peers")
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate amount quantiles per rail and identity status, to calibrate the rules' amount limits."""
     tables = Tables(spark, data_dir)
     payments = tables.distinct("payments", "payer_id", "payment_system", "amount").dropna(subset=["amount"])
-    payers = tables.read("payer_profiles").selectExpr("customer_id AS payer_id", "kyc_verified")
+    payers = tables.payers("kyc_verified")
     kyc_state = "CASE kyc_verified WHEN true THEN 'verified' WHEN false THEN 'unverified' ELSE 'unknown' END"
     quantiles = F.percentile_approx("amount", [per_mille / 1000 for per_mille in _PER_MILLE], _QUANTILE_ACCURACY)
     return (

@@ -54,7 +54,8 @@ def triage_score_histogram(
     search: str = "",
 ) -> DataFrame:
     """Give the chart beside the case list: the distribution of scores over all cases that pass the same filters."""
-    return reports.histogram(_open_cases(spark, data_dir, scores_dir).matching(flags, min_score, search), "score", "flag")
+    matches = _open_cases(spark, data_dir, scores_dir).matching(flags, min_score, search)
+    return reports.histogram(matches, "score", "flag")
 
 
 def case_search(
@@ -83,7 +84,7 @@ def _case_files(tables: Tables, escalated: DataFrame, ensemble: DataFrame, expla
         .join(explained.select("tx_id", "top_feature"), "tx_id", "left")
         .join(latest_reviews(tables.read("review_flags")), "tx_id", "left")
     )
-    return lookup(files, tables.read("payer_profiles").selectExpr("customer_id AS payer_id", "customer_name"), "payer_id")
+    return lookup(files, tables.payers("customer_name"), "payer_id")
 
 
 def case_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Preparing what models learn from: features, labels, splits, scaling and class balancing."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 
@@ -10,11 +11,19 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.columns import denoised
 from ledgerwatch.functions.verdicts import NORMAL
 from ledgerwatch.ml import SEED, balancing
-from ledgerwatch.ml.features import DEFAULT_AS_OF, FEATURES, SCORED_FEATURES, build_features, feature_vector
+from ledgerwatch.ml.features import (
+    DEFAULT_AS_OF,
+    FEATURES,
+    SCORED_FEATURES,
+    build_features,
+    feature_vector,
+    screened_features,
+)
 from ledgerwatch.ml.labels import with_class_codes, with_labels
 from ledgerwatch.ml.scaling import Scaler, learn_rails, with_rail_encoding
 from ledgerwatch.ml.splits import temporal_test_rows, with_folds, with_stratified_split
 from ledgerwatch.operators.neighbours import with_neighbours
+from ledgerwatch.plans.archive import archive_labels
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.tables import Tables
@@ -27,6 +36,12 @@ def current_features(tables: Tables, as_of: datetime) -> DataFrame:
     return build_features(tables.read("payments"), tables.read("payer_profiles"), as_of).drop("det_score")
 
 
+def current_scored_features(tables: Tables, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """The same with the screening score as a twelfth feature, and any other screening columns to ``keep``."""
+    profiles, watchlist = tables.read("payer_profiles"), tables.read("watchlist")
+    return screened_features(tables.read("payments"), profiles, watchlist, as_of, keep)
+
+
 def _archive_training_rows(tables: Tables) -> DataFrame:
     """The archive's training slice without incomplete rows, laid out for balancing."""
     archive = tables.read("audit_archive")
@@ -53,15 +68,22 @@ def archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each audit record from its latest review or else its own flag, and encode and weigh the classes."""
-    tables = Tables(spark, data_dir)
-    labelled = with_labels(tables.distinct("audit_archive", "flag"), tables.read("review_flags"), fallback_flag="flag")
-    return with_class_codes(materialize(labelled)).select("tx_id", "label", "label_code", "label_source", "class_weight")
+    coded = with_class_codes(materialize(archive_labels(Tables(spark, data_dir))))
+    return coded.select("tx_id", "label", "label_code", "label_source", "class_weight")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the payments exactly into an older training slice and a newer test slice."""
     payments = Tables(spark, data_dir).read("payments", "tx_id", "ts")
-    return payments.distinct().withColumn("is_test", temporal_test_rows(payments)).selectExpr("tx_id", "ts", _SPLIT)
+    marked = payments.dropDuplicates(["tx_id"]).withColumn("is_test", temporal_test_rows(payments))
+    return marked.selectExpr("tx_id", "ts", _SPLIT)
+
+
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the labels in the training and the test slice, to see how uneven the classes are and whether they shift."""
+    labelled = with_labels(temporal_split(spark, data_dir), Tables(spark, data_dir).read("review_flags"))
+    counts = labelled.groupBy("split", "label").agg(F.expr("count(*) AS n_payments"))
+    return counts.withColumn("share", F.expr("n_payments / sum(n_payments) OVER (PARTITION BY split)"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -106,9 +128,10 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_minority_neighbours(
     spark: SparkSession, data_dir: str, reach: float = 0.5, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Find five near same-class neighbours of every flagged payment, crossing only the nearest borders between cells."""
+    """Find five near same-class neighbours of every flagged payment, looking only into the nearest other cells."""
     tables = Tables(spark, data_dir)
-    flagged = with_labels(current_features(tables, as_of).dropna(), tables.read("review_flags")).where(f"label <> '{NORMAL}'")
+    labelled = with_labels(current_features(tables, as_of).dropna(), tables.read("review_flags"))
+    flagged = labelled.where(F.col("label") != NORMAL)
     points = flagged.select(F.expr("label AS space"), F.expr("tx_id AS id"), feature_vector(FEATURES).alias("features"))
     near = with_neighbours(materialize(points), balancing.OVERSAMPLING_NEIGHBOURS, carry=["features"], reach=reach)
     distance = "sqrt(aggregate(zip_with(features, other.features, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x))"
@@ -130,7 +153,9 @@ def neighbour_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("id AS tx_id", "label", "n_agree", "kept")
 
 
-def balanced_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def balanced_training_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Oversample the minority classes, mark rows that their neighbours contradict, and write the rest for training."""
     pooled = balancing.balance(_archive_training_rows(Tables(spark, data_dir)), seed)
     pooled = materialize(pooled.select("row_id", "is_synthetic", "label", "features", "kept"))

@@ -46,7 +46,7 @@ def rule_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons = tables.read("audit_archive").selectExpr("tx_id", "array_distinct(array_compact(reasons)) AS reasons")
     return (
         reasons.where("size(reasons) > 0")
-        .distinct()
+        .dropDuplicates(["tx_id"])
         .join(latest_reviews(tables.read("review_flags")), "tx_id", "left")
         .join(logged_scores(tables, ENSEMBLE_MODEL, "prob_str"), "tx_id", "left")
         .withColumn("reason", F.explode("reasons"))

@@ -22,7 +22,10 @@ def candidate_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def audit_trail_append(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_run_before: datetime = datetime(2025, 1, 20, 12)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_run_before: datetime = datetime(2025, 1, 20, 12),
 ) -> DataFrame:
     """Load the archive into an append-only trail in two overlapping runs, and give the trail's daily manifest."""
     archive = Tables(spark, data_dir).read("audit_archive")

@@ -1,8 +1,12 @@
-"""Taking in deliveries, checking payments, and keeping stored tables current."""
+"""Taking in deliveries, checking payments, and keeping stored tables current.
+
+Deliveries come from the table ``inbox_lines`` or, if a job is given ``inbox_dir``, from the files in that folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.errors import MissingInputError
 from ledgerwatch.functions.times import arrived_late
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.plans.rule_runs import publish_audit
@@ -36,27 +40,34 @@ def _load(parsed: DataFrame, out: Outputs) -> DataFrame:
     return parsed.drop("rejected_text")
 
 
-def _delivered_records(tables: Tables, out: Outputs) -> DataFrame:
+def _lines(tables: Tables, inbox_dir: str | None) -> DataFrame:
+    return inbox.lines_of_files(tables.spark, inbox_dir) if inbox_dir else tables.read("inbox_lines")
+
+
+def _delivered_records(lines: DataFrame, out: Outputs) -> DataFrame:
     """Read each delivery's chosen file, quarantine its bad lines, and return the last record of each payment."""
-    lines = tables.read("inbox_lines")
     parsed = materialize(inbox.parse_chosen_lines(lines, inbox.deliveries(lines)))
     out.write(QUARANTINE, inbox.rejected_lines(parsed))
     return inbox.latest_records(parsed)
 
 
-def inbox_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def inbox_csv_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Read delivered CSV files with differing headers into typed records, and quarantine bad lines."""
-    return _load(inbox.parse_csv_lines(Tables(spark, data_dir).read("inbox_lines")), Outputs(spark, out_dir))
+    return _load(inbox.parse_csv_lines(_lines(Tables(spark, data_dir), inbox_dir)), Outputs(spark, out_dir))
 
 
-def inbox_jsonl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def inbox_jsonl_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Read delivered JSON-lines files into typed records, and quarantine bad lines."""
-    return _load(inbox.parse_json_lines(Tables(spark, data_dir).read("inbox_lines")), Outputs(spark, out_dir))
+    return _load(inbox.parse_json_lines(_lines(Tables(spark, data_dir), inbox_dir)), Outputs(spark, out_dir))
 
 
-def inbox_source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbox_source_choice(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> DataFrame:
     """Show which file of each delivery is read, CSV before JSON lines, and reconcile what was read from it."""
-    lines = Tables(spark, data_dir).read("inbox_lines")
+    lines = _lines(Tables(spark, data_dir), inbox_dir)
     files = inbox.deliveries(lines)
     read = (
         inbox.parse_chosen_lines(lines, files)
@@ -76,25 +87,32 @@ def inbox_to_candidates(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    inbox_dir: str | None = None,
     config_path: str = DEFAULT_CONFIG_PATH,
     sanctioned_suffix: str = "7",
 ) -> DataFrame:
     """Run the rule engine from delivered files to the candidate list: choose, parse, validate, score and export."""
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
     engine = RuleEngine(RuleConfig.from_yaml(config_path))
-    records = materialize(_delivered_records(tables, out).select(*inbox.RECORD_FIELDS))
+    lines = _lines(tables, inbox_dir)
+    if lines.isEmpty():
+        raise MissingInputError(f"there is no delivered file to score in {inbox_dir or data_dir}")
+    records = materialize(_delivered_records(lines, out).select(*inbox.RECORD_FIELDS))
     audit = engine.audit(records, tables.read("payer_profiles"), id_ends_with(sanctioned_suffix))
     return candidates(publish_audit(audit, out))
 
 
-def inbox_upsert_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def inbox_upsert_payments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Merge delivered payments and corrections into the stored payment table.
 
     A record replaces a stored row only if its line is later, so deliveries may be applied twice or in any order.
     """
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
-    records = _delivered_records(tables, out)
-    initial = tables.distinct("payments", *PAYMENT_FIELDS[1:]).selectExpr("*", "BIGINT(NULL) AS line_id", "'kept' AS origin")
+    records = _delivered_records(_lines(tables, inbox_dir), out)
+    payments = tables.read("payments", *PAYMENT_FIELDS).distinct()
+    initial = payments.selectExpr("*", "BIGINT(NULL) AS line_id", "'kept' AS origin")
     table = KeyedTable(out.folder / "payments", initial.schema, ["tx_id"])
     if not table.exists():
         table.upsert(initial)
@@ -131,15 +149,12 @@ def payment_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
     tables = Tables(spark, data_dir)
     tables.validate("payments")
     tables.validate("payer_profiles")
-    payers = tables.read("payer_profiles").selectExpr(
-        "customer_id AS payer_id", "kyc_verified", "last_active", "true AS has_profile"
-    )
+    payers = tables.payers("kyc_verified", "last_active").withColumn("has_profile", F.lit(True))
     payments = tables.read("payments").groupBy(*PAYMENT_FIELDS, arrived_late().alias("is_late")).count()
     tests = {"repeated_row": "count > 1", **_DEFECTS}
-    failed = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
-    checked = materialize(
-        lookup(payments, payers, "payer_id").selectExpr("tx_id", "count", f"array_compact(array({failed})) AS failed_checks")
-    )
+    failed = [F.when(F.expr(test), name) for name, test in tests.items()]
+    checked = lookup(payments, payers, "payer_id").withColumn("failed_checks", F.array_compact(F.array(*failed)))
+    checked = materialize(checked.select("tx_id", "count", "failed_checks"))
     Outputs(spark, out_dir).write("failed_payments.jsonl", checked.where("size(failed_checks) > 0").drop("count"))
 
     rows = ["struct('repeated_row' AS check_name, nvl(sum(count), 0) AS n_checked, nvl(sum(count - 1), 0) AS n_failed)"]

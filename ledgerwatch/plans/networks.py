@@ -52,7 +52,7 @@ def rtgs_corridors(spark: SparkSession, data_dir: str, small_amount: float = 200
         F.expr("sum(amount) AS total_amount"),
         F.expr("max(amount) AS max_amount"),
     )
-    tiers = tables.read("payer_profiles").selectExpr("customer_id AS payer_id", "risk_tier")
+    tiers = tables.payers("risk_tier")
     payers = payments.groupBy("payer_id").agg(F.expr("count(*) AS n_of_payer")).join(tiers, "payer_id", "left")
     measures = ("n_payments", "n_small", "total_amount", "max_amount", "n_payments / n_of_payer AS payer_share")
     return lookup(corridors, payers, "payer_id").selectExpr("payer_id", "beneficiary_id", "risk_tier", *measures)
@@ -85,6 +85,7 @@ def approx_counterparties(spark: SparkSession, data_dir: str, out_dir: str | Non
         payments.selectExpr("DATE(ts) AS tx_date", sides)
         .groupBy("party_id", "direction", "tx_date")
         .agg(F.expr("count(*) AS n_payments"), F.expr(f"theta_sketch_agg(xxhash64(other), {_SKETCH_BITS}) AS sketch"))
+        .sortWithinPartitions("tx_date")
     )
     return estimate_counterparties(Outputs(spark, out_dir).write("counterparty_summaries.parquet", summaries))
 

@@ -26,14 +26,16 @@ def compliance_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 def escalation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross rule flags, model labels and final flags, to show what the blend drops and what only the model raises."""
     verdicts = archive.blended(Tables(spark, data_dir), "flag").withColumnRenamed("flag", "rule_flag")
-    counts = verdicts.groupBy(null_as("rule_flag"), null_as("ml_label"), "final_flag").agg(F.expr("count(*) AS n_payments"))
+    route = (null_as("rule_flag"), null_as("ml_label"), "final_flag")
+    counts = verdicts.groupBy(*route).agg(F.expr("count(*) AS n_payments"))
     of_rule_flag = F.sum("n_payments").over(Window.partitionBy("rule_flag"))
     return counts.withColumn("share_of_rule_flag", F.col("n_payments") / of_rule_flag)
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each reason appears in the audit archive, most frequent first."""
-    return reports.reason_counts(Tables(spark, data_dir).distinct("audit_archive", "reasons", where="size(reasons) > 0"))
+    with_reasons = Tables(spark, data_dir).distinct("audit_archive", "reasons", where="size(reasons) > 0")
+    return reports.reason_counts(with_reasons)
 
 
 def volume_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,11 @@ def flag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         Tables(spark, data_dir)
         .distinct("audit_archive", *group, "amount", "score")
         .groupBy(*map(null_as, group))
-        .agg(F.expr("count(*) AS n_payments"), F.expr("nvl(sum(amount), 0) AS total_amount"), F.expr("avg(score) AS mean_score"))
+        .agg(
+            F.expr("count(*) AS n_payments"),
+            F.expr("nvl(sum(amount), 0) AS total_amount"),
+            F.expr("avg(score) AS mean_score"),
+        )
     )
     share = F.col("n_payments") / F.sum("n_payments").over(Window.partitionBy("risk_tier", "payment_system"))
     return counts.select(*group, "n_payments", share.alias("share"), "total_amount", "mean_score")

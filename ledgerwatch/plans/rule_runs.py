@@ -50,7 +50,9 @@ def rule_engine_audit(
     """Score every payment by the configured rules, and write the full audit trail and the candidate list."""
     engine = RuleEngine(RuleConfig.from_yaml(config_path))
     audit = publish_audit(engine.audit_records(_facts(Tables(spark, data_dir), engine)), Outputs(spark, out_dir))
-    return audit.selectExpr("tx_id", "ts", "payer_id", "beneficiary_id", "score", "flag", "rules_triggered.name AS rules")
+    return audit.selectExpr(
+        "tx_id", "ts", "payer_id", "beneficiary_id", "score", "flag", "rules_triggered.name AS rules"
+    )
 
 
 def row_rule_details(spark: SparkSession, data_dir: str, config_path: str = DEFAULT_CONFIG_PATH) -> DataFrame:

@@ -9,11 +9,11 @@ from ledgerwatch.functions.columns import denoised, list_as_text, name_of_larges
 from ledgerwatch.functions.verdicts import CLASSES, PROBABILITIES, label_of_probability
 from ledgerwatch.ml.attribution import N_EXPLAINED, attribution_summary, explanation_table, with_contributions
 from ledgerwatch.ml.blending import BLEND_COLUMNS
-from ledgerwatch.ml.features import DEFAULT_AS_OF, FEATURES, SCORED_FEATURES, build_features, screened_features
+from ledgerwatch.ml.features import DEFAULT_AS_OF, FEATURES, SCORED_FEATURES, build_features
 from ledgerwatch.ml.isolation import with_anomaly_scores
 from ledgerwatch.ml.model import Kind, TreeModel
 from ledgerwatch.plans import archive
-from ledgerwatch.plans.datasets import current_features
+from ledgerwatch.plans.datasets import current_features, current_scored_features
 from ledgerwatch.sources import outputs
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.tables import Tables
@@ -40,7 +40,7 @@ def stored_boosted_scoring(
     """Screen all payments, and give their features and screening score to the saved boosted model."""
     tables = Tables(spark, data_dir)
     model = archive.saved_boosted_model(tables)
-    features = screened_features(tables.read("payments"), tables.read("payer_profiles"), tables.read("watchlist"), as_of)
+    features = current_scored_features(tables, as_of)
     predicted = name_of_largest(CLASSES, F.expr("transform(outputs, margin -> round(margin, 9))")).alias("predicted")
     predictions = model.with_probabilities(features).select("tx_id", "det_score", *PROBABILITIES, predicted)
     return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
@@ -57,7 +57,7 @@ def stored_anomaly_scoring(spark: SparkSession, data_dir: str, as_of: datetime =
 def thresholded_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the better logged model's tuned threshold to all its scores, overriding the likeliest class."""
     tables = Tables(spark, data_dir)
-    scored = archive.thresholded(tables).join(tables.distinct("audit_archive", "score"), "tx_id", "left")
+    scored = archive.thresholded(tables).join(tables.by_payment("audit_archive", "score"), "tx_id", "left")
     predictions = scored.withColumn("det_score", F.expr("DOUBLE(nvl(score, 0))")).drop("score")
     return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
 

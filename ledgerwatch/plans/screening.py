@@ -76,7 +76,7 @@ def starter_kyc_screen(
     """The simplest check: flag payments above a limit from senders whose identity is not verified."""
     tables = Tables(spark, data_dir)
     payments = tables.distinct("payments", "ts", "payer_id", "beneficiary_id", "amount", "payment_system")
-    senders = tables.read("payer_profiles").selectExpr("customer_id AS payer_id", "kyc_verified")
+    senders = tables.payers("kyc_verified")
     flagged = (F.expr("NOT kyc_verified") & (F.col("amount") > amount_limit)).eqNullSafe(True)
     verdicts = lookup(payments, senders, "payer_id").select(
         F.expr("struct(tx_id, ts, payer_id AS sender, beneficiary_id AS receiver, amount, payment_system) AS tx"),
@@ -85,4 +85,6 @@ def starter_kyc_screen(
         F.when(flagged, "non-kyc large amount").otherwise("").alias("reason"),
     )
     stored = Outputs(spark, out_dir).write("kyc_verdicts.jsonl", verdicts)
-    return stored.select("tx.tx_id", "tx.sender", "tx.receiver", "tx.amount", "sender.kyc_verified", "flagged", "reason")
+    return stored.select(
+        "tx.tx_id", "tx.sender", "tx.receiver", "tx.amount", "sender.kyc_verified", "flagged", "reason"
+    )

@@ -1,3 +1,5 @@
 SELECT final_flag, bin_no, bin_no / 30 AS bin_low, (bin_no + 1) / 30 AS bin_high, count(*) AS n_payments
-FROM (SELECT final_flag, greatest(least(floor(round(30 * combined_score, 9)), 29), 0)::INT AS bin_no FROM {blended_risk})
+FROM (
+    SELECT final_flag, greatest(least(floor(round(30 * combined_score, 9)), 29), 0)::INT AS bin_no FROM {blended_risk}
+)
 GROUP BY final_flag, bin_no

@@ -36,7 +36,8 @@ def reason_counts(audit: DataFrame) -> DataFrame:
 def verdict_shares(layers: Mapping[str, DataFrame]) -> DataFrame:
     """The count and share of each verdict in each layer. A layer is a table whose only column is the verdict."""
     named = [rows.toDF("verdict").withColumn("layer", F.lit(layer)) for layer, rows in layers.items()]
-    counts = reduce(DataFrame.union, named).fillna("none").groupBy("layer", "verdict").agg(F.expr("count(*) AS n_payments"))
+    verdicts = reduce(DataFrame.union, named).fillna("none")
+    counts = verdicts.groupBy("layer", "verdict").agg(F.expr("count(*) AS n_payments"))
     totals = counts.withColumn("n_layer", F.sum("n_payments").over(Window.partitionBy("layer")))
     return totals.withColumn("share", F.expr("n_payments / n_layer"))
 

@@ -66,9 +66,8 @@ class RuleEngine:
 
     def flag(self, score: str = "score") -> Column:
         """The flag that the score in the named column earns."""
-        config = self.config
-        rungs = [(config.str_threshold, STR), (config.high_risk_threshold, HIGH_RISK), (config.medium_threshold, MEDIUM)]
-        return ladder(F.col(score), rungs, LOW)
+        cutoffs = (self.config.str_threshold, self.config.high_risk_threshold, self.config.medium_threshold)
+        return ladder(F.col(score), list(zip(cutoffs, (STR, HIGH_RISK, MEDIUM), strict=True)), LOW)
 
     def hit_names(self) -> Column:
         """The names of the hits, in rule order."""
@@ -96,7 +95,9 @@ class RuleEngine:
             F.lit(ENGINE_VERSION).alias("engine_version"),
         )
 
-    def evaluate(self, payments: DataFrame, profiles: DataFrame | None = None, sanctions: Sanctions = None) -> DataFrame:
+    def evaluate(
+        self, payments: DataFrame, profiles: DataFrame | None = None, sanctions: Sanctions = None
+    ) -> DataFrame:
         """Each distinct payment with its facts, ``score``, ``flag`` and ``rules``."""
         return self.judge(payment_facts(payments, self.history, profiles, sanctions))
 

@@ -57,6 +57,10 @@ class IncrementalAudit:
             .join(stored, "tx_id", "left")
             .where("NOT (score <=> old_score AND flag <=> old_flag)")
             .selectExpr(
-                "tx_id", f"nvl(first_run, {run}) AS first_run", "nvl(first_score, score) AS first_score", "score", "flag"
+                "tx_id",
+                f"nvl(first_run, {run}) AS first_run",
+                "nvl(first_score, score) AS first_score",
+                "score",
+                "flag",
             )
         )

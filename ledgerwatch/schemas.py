@@ -31,6 +31,7 @@ TABLES = {
 RECORD_KEYS = {"payments": ("tx_id",), "audit_archive": ("tx_id",), "model_scores": ("tx_id", "model_name")}
 
 SCREENING_AUDIT = TABLES["audit_archive"] + ", last_active timestamp_ntz"
+SCREENING_SUMMARY = SCREENING_AUDIT.replace("reasons array<string>", "reasons string")
 
 RULE_AUDIT = """
     tx_id string, ts timestamp_ntz, payer_id string, beneficiary_id string, amount double, payment_system string,

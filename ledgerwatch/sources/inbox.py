@@ -3,14 +3,20 @@
 Lines are parsed one by one, so a single huge file spreads over as many tasks as any other input.
 """
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.errors import InvalidInputError, MissingInputError
 from ledgerwatch.functions import parsing
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.ranking import last_per_key
+from ledgerwatch.operators.running import with_position
+from ledgerwatch.operators.slices import Slices
+from ledgerwatch.sources.location import Location
+from ledgerwatch.sources.scratch import materialize
 
 # Each record column with its name in a delivery and its kind.
 _FIELDS = {
@@ -34,22 +40,55 @@ _READERS = {
 }
 _QUOTED_IN_JSON = ("text", "time")
 
+_FILE_NAME = r"(\d{0,8})\.(csv|jsonl)$"
+_MAX_FILE_LINES = 40_000_000_000
+
+
+def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.csv`` and ``.jsonl`` files in a folder as a table of lines.
+
+    A file's delivery is the number of up to eight digits that its name ends in, as in ``payments-20250430.csv``, or 0
+    without one. Line ids rise with the delivery and within each file, and stay the same from run to run.
+    """
+    numbered = {}
+    for name in Location(spark, folder).names():
+        if parts := re.search(_FILE_NAME, name):
+            other = numbered.setdefault((int(parts[1] or 0), parts[2]), name)
+            if other != name:
+                raise InvalidInputError(f"{other} and {name} in {folder} belong to the same delivery")
+    if not numbered:
+        raise MissingInputError(f"no .csv or .jsonl file in {folder}")
+
+    def from_name(group: int) -> Column:
+        return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)
+
+    lines = materialize(
+        spark.read.text(folder, pathGlobFilter="*.{csv,jsonl}").select(
+            F.concat(F.lit("0"), from_name(1)).cast("long").alias("batch_id"),
+            from_name(2).alias("file_type"),
+            F.expr("_metadata.file_block_start AS block"),
+            F.expr("monotonically_increasing_id() AS turn"),
+            F.expr("value AS line_text"),
+        )
+    )
+    in_order = with_position(lines, Slices.sample(lines, ["batch_id", "file_type"], ["block", "turn"]))
+    line_id = f"(2 * batch_id + INT(file_type = 'jsonl')) * {_MAX_FILE_LINES} + position AS line_id"
+    return materialize(in_order.selectExpr(line_id, "batch_id", "file_type", "line_text"))
+
 
 def deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery: the file to read, CSV before JSON lines, whether there is another, and the CSV header."""
+    """One row per delivery: the file to read, CSV before JSON lines, whether there is another, and the CSV header.
+
+    The result is materialized, so that Spark knows its size and can join it to the lines without shuffling them.
+    """
     csv_line = "IF(file_type = 'csv', line_id, NULL)"
     files = lines.groupBy("batch_id").agg(
         F.expr(f"min({csv_line}) AS header_id"),
         F.expr(f"min_by(line_text, {csv_line}) AS header"),
         F.expr("bool_or(file_type = 'jsonl') AS has_jsonl"),
     )
-    return files.selectExpr(
-        "batch_id",
-        "IF(header_id IS NULL, 'jsonl', 'csv') AS chosen_type",
-        "header_id IS NOT NULL AND has_jsonl AS has_fallback",
-        "header_id",
-        "header",
-    )
+    choice = ("nvl2(header_id, 'csv', 'jsonl') AS chosen_type", "header_id IS NOT NULL AND has_jsonl AS has_fallback")
+    return materialize(files.selectExpr("batch_id", *choice, "header_id", "header"))
 
 
 def _validated(lines: DataFrame, well_formed: Column, texts: Mapping[str, Column]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerwatch import schemas
 from ledgerwatch.errors import MissingInputError
@@ -34,16 +34,24 @@ class Tables:
         """Fail unless the stored table has every declared column with the declared type."""
         require_columns(self.spark.read.parquet(self._existing_path(name)), schemas.TABLES[name], f"table {name}")
 
-    def read(self, name: str, *columns: str, where: str | None = None) -> DataFrame:
+    def read(self, name: str, *columns: str, where: str | Column | None = None) -> DataFrame:
         """The stored rows, repeats included, with NaN amounts as null.
 
         ``where`` is applied to the stored values, so that all of it can be pushed into the scan.
         """
         rows = self.spark.read.schema(schemas.TABLES[name]).parquet(self._existing_path(name))
-        if where:
+        if where is not None:
             rows = rows.where(where)
         return rows.select(*[nan_as_null(c) if c == "amount" else c for c in columns or rows.columns])
 
     def distinct(self, name: str, *columns: str, where: str | None = None) -> DataFrame:
         """Each record once, as its key and ``columns``. Copies are merged before the shuffle."""
         return self.read(name, *schemas.RECORD_KEYS[name], *columns, where=where).distinct()
+
+    def by_payment(self, name: str, *columns: str, where: str | Column | None = None) -> DataFrame:
+        """One record per ``tx_id``, left partitioned by it, so that a join on ``tx_id`` needs no further shuffle."""
+        return self.read(name, "tx_id", *columns, where=where).dropDuplicates(["tx_id"])
+
+    def payers(self, *columns: str) -> DataFrame:
+        """Columns of the payer profiles, keyed by ``payer_id`` like the payments."""
+        return self.read("payer_profiles", "customer_id", *columns).withColumnRenamed("customer_id", "payer_id")

@@ -66,7 +66,8 @@ def _with_removers(arrivals: DataFrame) -> DataFrame:
     """Each distinct arrival with its remover, if that is in the same slice, and the guests with theirs."""
     slices, n_tasks = Slices.sample(arrivals, ["payer_id"], _ARRIVAL_ORDER), task_count(arrivals.sparkSession)
     sliced = arrivals.withColumn(SLICE, slices.number())
-    rows = sliced.where(~slices.key_is_cut()).distinct().selectExpr("*", "INT(NULL) AS later_slice", "false AS is_guest")
+    uncut = sliced.where(~slices.key_is_cut()).distinct()
+    rows = uncut.selectExpr("*", "INT(NULL) AS later_slice", "false AS is_guest")
     if slices.has_cuts:
         rows = rows.unionByName(_with_guests(sliced.where(slices.key_is_cut())))
     rows = rows.withColumn("group_no", F.expr(f"pmod(xxhash64(payer_id), {4 * n_tasks})"))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch import schemas
 from ledgerwatch.errors import InvalidInputError
 from ledgerwatch.functions.columns import first_present, with_defaults
 from ledgerwatch.sources import outputs
@@ -84,3 +85,17 @@ def first_page(cases: DataFrame, n_rows: int = PAGE_ROWS) -> DataFrame:
     cases, size = materialize_and_measure(cases, n=F.count("*"))
     row_no = F.row_number().over(Window.orderBy("ts", "tx_id")).alias("row_no")
     return cases.orderBy("ts", "tx_id").limit(n_rows).select(row_no, "*", F.expr(f"{size['n']}L AS n_matches"))
+
+
+def explanation_panel(out: Outputs, n_rows: int = 20) -> DataFrame | None:
+    """The explanations with the largest contributions, or None if no explanations have been written."""
+    if not out.has(outputs.EXPLANATIONS):
+        return None
+    return out.read(outputs.EXPLANATIONS, schemas.EXPLANATIONS).orderBy(F.desc("mean_abs_shap"), "tx_id").limit(n_rows)
+
+
+def audit_panel(out: Outputs, n_rows: int = 50) -> DataFrame | None:
+    """The oldest records of the rule engine's audit trail, or None if it has not been written."""
+    if not out.has(outputs.RULE_AUDIT):
+        return None
+    return out.read(outputs.RULE_AUDIT, schemas.RULE_AUDIT).orderBy("ts", "tx_id").limit(n_rows)

@@ -56,7 +56,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def payment(number: int, **fields) -> dict:
     """A payment on which no rule fires, unless ``fields`` say otherwise."""
-    harmless = {"payer_id": "C1", "beneficiary_id": "B1", "amount": 12.5, "payment_system": "UPI", "status": "completed"}
+    harmless = {
+        "payer_id": "C1", "beneficiary_id": "B1", "amount": 12.5, "payment_system": "UPI", "status": "completed"
+    }
     return {"tx_id": f"TX{number:04d}", "ts": NOON, "received_at": fields.get("ts", NOON), **harmless, **fields}
 
 
@@ -90,7 +92,9 @@ def awkward_payments(n_rows: int = 450, seed: int = 1, prefix: str = "TX") -> li
     return rows
 
 
-def random_tree(draw: random.Random, features: tuple[str, ...], n_outputs: int, depth: int, cover: int = 256) -> list[dict]:
+def random_tree(
+    draw: random.Random, features: tuple[str, ...], n_outputs: int, depth: int, cover: int = 256
+) -> list[dict]:
     """The nodes of a tree that splits at random, at values that occur in the made-up payments."""
     nodes = [{"cover": cover, "depth": 0}]
     for node in nodes:
@@ -110,12 +114,17 @@ def _model_trees(draw: random.Random) -> list[dict]:
     trees = [("saved_forest", None, random_tree(draw, FEATURES, 3, 5)) for _ in range(5)]
     trees += [("saved_isolation", None, random_tree(draw, FEATURES, 0, 8)) for _ in range(5)]
     trees += [("saved_boosted", name, random_tree(draw, SCORED_FEATURES, 1, 4)) for name in (*CLASSES * 5, None)]
-    return [{"tree_id": n, "model_name": model, "class_name": name, "nodes": nodes} for n, (model, name, nodes) in enumerate(trees)]
+    return [
+        {"tree_id": n, "model_name": model, "class_name": name, "nodes": nodes}
+        for n, (model, name, nodes) in enumerate(trees)
+    ]
 
 
 def _rule_configs() -> list[dict]:
     def rule(name: str, **params: float | None) -> dict:
-        return {"rule_name": name, "params": [{"param": key, "setting": value} for key, value in params.items()] or None}
+        return {
+            "rule_name": name, "params": [{"param": key, "setting": value} for key, value in params.items()] or None
+        }
 
     wide = [
         rule("velocity", velocity_count_window_minutes=1440.5, velocity_tx_count_threshold=2.5, weight=None),
@@ -139,7 +148,9 @@ def _rule_configs() -> list[dict]:
 
 def inbox_lines(*files: tuple[int, str, list[str]]) -> list[dict]:
     """The lines of files given as (delivery, type, texts), numbered in that order."""
-    lines = [{"batch_id": batch, "file_type": kind, "line_text": text} for batch, kind, texts in files for text in texts]
+    lines = [
+        {"batch_id": batch, "file_type": kind, "line_text": text} for batch, kind, texts in files for text in texts
+    ]
     return [{"line_id": number, **line} for number, line in enumerate(lines)]
 
 
@@ -180,6 +191,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             "customer_name": draw.choice([' "Zoë" ', None]),
             "kyc_verified": [False, True, None][number % 3],
             "risk_tier": ["high", "low", "HIGH", "", None][number % 5],
+            "created_at": idle_since[number % 4],
             "last_active": idle_since[number % 4],
         }
         for number, payer in enumerate([HOT_PAYER, *_PAYERS[:-2], "never pays"])
@@ -202,18 +214,27 @@ def awkward_tables() -> dict[str, list[dict]]:
             risk = draw.choice([0.0, 0.0, 0.25, 1 / 3, 0.4, 0.5, 0.65, 1.0, round(draw.random(), 2)])
             normal = draw.choice([0.0, (1 - risk) / 2, 1 - risk])
             shares = {"prob_normal": normal, "prob_str": risk, "prob_suspicious": 1 - risk - normal}
-            scores.append({"tx_id": tx_id, "model_name": model, **shares, "anomaly_raw": draw.choice([-0.2, 0.1, 0.37, None])})
+            scores.append(
+                {"tx_id": tx_id, "model_name": model, **shares, "anomaly_raw": draw.choice([-0.2, 0.1, 0.37, None])}
+            )
 
     known = [row["tx_id"] for row in payments] + list(archived) + ["TX unknown"]
     reviews = [
-        {"flag_id": number, "tx_id": draw.choice(known), "flag": draw.choice(_FLAGS), "flagged_at": NOON + draw.choice(_GAPS)}
+        {
+            "flag_id": number,
+            "tx_id": draw.choice(known),
+            "flag": draw.choice(_FLAGS),
+            "flagged_at": NOON + draw.choice(_GAPS),
+        }
         for number in range(700)
     ]
     listed = [("B7", "sanctions"), ("B7", "pep"), ("B7", "pep"), ("C9", None), ("absent", "pep"), (None, "pep")]
     return {
         "payments": payments,
         "payer_profiles": profiles,
-        "watchlist": [{"entry_id": n, "entity_id": entity, "list_type": kind} for n, (entity, kind) in enumerate(listed)],
+        "watchlist": [
+            {"entry_id": n, "entity_id": entity, "list_type": kind} for n, (entity, kind) in enumerate(listed)
+        ],
         "inbox_lines": _deliveries(draw),
         "review_flags": reviews,
         "audit_archive": archive,

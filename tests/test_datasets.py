@@ -30,7 +30,9 @@ def true_labels(data_dir, condition="true"):
 def test_absent_columns_get_the_defaults_of_nulls(spark):
     bare = spark.createDataFrame([(made_up.NOON, "C1", 2000.0)] * 2, "ts timestamp_ntz, payer_id string, amount double")
     rows = build_features(bare).orderBy("tx_id").collect()
-    assert [(r.is_kyc, r.ps_upi, r.days_dormant, r.det_score, r.velocity_10m) for r in rows] == [(0, 1, 999, 0, 1), (0, 1, 999, 0, 2)]
+    assert [
+        (r.is_kyc, r.ps_upi, r.days_dormant, r.det_score, r.velocity_10m) for r in rows
+    ] == [(0, 1, 999, 0, 1), (0, 1, 999, 0, 2)]
 
 
 def test_dormancy_is_measured_at_the_given_time(spark, tmp_path):
@@ -122,7 +124,9 @@ def test_stratified_split_is_exact_and_ignores_row_order(spark, awkward_dir, res
     tested = Counter(row["label"] for row in rows if row["split"] == "test")
     assert tested == {label: round(size / 5) for label, size in Counter(row["label"] for row in rows).items()}
     older = true_labels(awkward_dir, "split = 'train'")
-    assert sum(row["tx_id"] in older for row in rows if row["split"] == "test") / tested.total() == pytest.approx(0.8, abs=0.15)
+    assert sum(
+        row["tx_id"] in older for row in rows if row["split"] == "test"
+    ) / tested.total() == pytest.approx(0.8, abs=0.15)
     assert_same_rows(rows_of(datasets.stratified_split(spark, reshuffled_dir)), rows)
 
 

@@ -25,12 +25,18 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 
 HEADER = "tx_id,timestamp,payer_id,amount,kyc_verified,status"
 CSV_LINE = 'T1,2025-03-09T02:30:00.5,"C,""1""",-1.5e3,TRUE, done'
-JSON_LINE = '{"tx_id": "T1", "timestamp": "2025-03-09 02:30:00", "payer_id": "C\\u00e9 NaN", "amount": 15, "status": NaN}'
+JSON_LINE = (
+    '{"tx_id": "T1", "timestamp": "2025-03-09 02:30:00", "payer_id": "C\\u00e9 NaN", "amount": 15, "status": NaN}'
+)
 
-TIMES = ["2025-02-30 10:00:00", "2024-02-29T23:59:59.999999", "2025-01-01T24:00:00", "2025-01-01 10:00:60", "2025-01-01"]
+TIMES = [
+    "2025-02-30 10:00:00", "2024-02-29T23:59:59.999999", "2025-01-01T24:00:00", "2025-01-01 10:00:60", "2025-01-01"
+]
 TIMES += ["2025-1-1 10:00:00", "2025-01-01T10:00:00Z", "2025-01-01T10:00:00.1234567", "0000-01-01 00:00:00", ""]
 TIMES += ["0001-01-01 00:00:00", "1582-10-10 00:00:00", " 2025-01-01 10:00:00"]
-NUMBERS = ["1.", ".5", "+3", "1e999", "1E-2", "nan", "NaN", "Infinity", "0x10", "1d", " 1", "1_0", "01", "9" * 50, "-0.10"]
+NUMBERS = [
+    "1.", ".5", "+3", "1e999", "1E-2", "nan", "NaN", "Infinity", "0x10", "1d", " 1", "1_0", "01", "9" * 50, "-0.10"
+]
 NUMBERS += ['"7"', "true", "null", "[1]", '{"a": 1, "a": 2}', "0.1234567890123456789012345678901234567890"]
 
 
@@ -110,7 +116,9 @@ def read_files(data_dir):
             if record and None in (record["tx_id"], record["ts"], record["payer_id"]):
                 reason = "missing_field"
             fields = dict.fromkeys(RECORD_FIELDS) if reason else record
-            parsed[batch_id, kind].append({"line_id": line["line_id"], "batch_id": batch_id, "reject_reason": reason, **fields})
+            parsed[batch_id, kind].append(
+                {"line_id": line["line_id"], "batch_id": batch_id, "reject_reason": reason, **fields}
+            )
     return parsed
 
 
@@ -129,7 +137,9 @@ def damaged(line, draw, n_lines=1500):
         text = line
         for _ in range(draw.randrange(1, 4)):
             at = draw.choice([0, len(text), draw.randrange(len(text) + 1), draw.randrange(len(text) + 1)])
-            text = text[:at] + draw.choice([*'",{}[]:\\ \tN0e.-\'\u2028', "", '""', "NaN", "]]", "{}"]) + text[at + draw.randrange(2) :]
+            text = text[:at] + draw.choice(
+                [*'",{}[]:\\ \tN0e.-\'\u2028', "", '""', "NaN", "]]", "{}"]
+            ) + text[at + draw.randrange(2) :]
         yield text
 
 
@@ -137,11 +147,17 @@ def damaged(line, draw, n_lines=1500):
 def hostile_dir(spark, tmp_path_factory):
     draw = random.Random(3)
     csv_lines = [f"T1,{time},C1,1,true," for time in TIMES] + [f"T1,{TIMES[1]},C1,{number},yes," for number in NUMBERS]
-    csv_lines += [CSV_LINE + "x" * 200_000, f'T1,{TIMES[1]},C1,1,False,"' + 'a""' * 50_000 + '"', " ", ",,,,,", '"","",,,,']
+    csv_lines += [
+        CSV_LINE + "x" * 200_000, f'T1,{TIMES[1]},C1,1,False,"' + 'a""' * 50_000 + '"', " ", ",,,,,", '"","",,,,'
+    ]
     start = JSON_LINE[:-1]
     json_lines = [f'{start}, "timestamp": "{time}"}}' for time in TIMES]
-    json_lines += [f'{start}, "{key}": {value}}}' for key in ("amount", "tx_id", "kyc_verified", "x") for value in NUMBERS]
-    json_lines += [JSON_LINE * 2, f"{JSON_LINE},{JSON_LINE}", f"[{JSON_LINE}]", f"{JSON_LINE}],[{JSON_LINE}", "null", "7", " "]
+    json_lines += [
+        f'{start}, "{key}": {value}}}' for key in ("amount", "tx_id", "kyc_verified", "x") for value in NUMBERS
+    ]
+    json_lines += [
+        JSON_LINE * 2, f"{JSON_LINE},{JSON_LINE}", f"[{JSON_LINE}]", f"{JSON_LINE}],[{JSON_LINE}", "null", "7", " "
+    ]
     json_lines += [JSON_LINE.replace("tx_id", "TX_ID"), f'{start}, "note": "' + '\\"NaN' * 50_000 + '", "x": NaN}']
     lines = made_up.inbox_lines(
         (1, "csv", [HEADER, CSV_LINE, *csv_lines, *damaged(CSV_LINE, draw)]),
@@ -161,7 +177,9 @@ def test_lines_are_read_or_quarantined(spark, request, tmp_path, data, kind, job
 
     texts = {line["line_id"]: line["line_text"] for line in run_sql(data_dir, "FROM inbox_lines")}
     quarantined = spark.read.json(str(tmp_path / ingestion.QUARANTINE)).collect()
-    rejected = {row["line_id"]: (row["reject_reason"], texts[row["line_id"]]) for row in expected if row["reject_reason"]}
+    rejected = {
+        row["line_id"]: (row["reject_reason"], texts[row["line_id"]]) for row in expected if row["reject_reason"]
+    }
     assert {row.line_id: (row.reject_reason, row.line_text) for row in quarantined} == rejected
     assert pq.read_table(tmp_path / "records.parquet").num_rows == len(expected) - len(rejected)
 
@@ -186,7 +204,10 @@ def test_source_choice(spark, awkward_dir):
 
 
 def test_upsert_gives_one_table_in_any_order_of_deliveries(spark, awkward_dir, tmp_path):
-    stored = {row["tx_id"]: {**row, "line_id": None, "origin": "kept"} for row in run_sql(awkward_dir, plain_sql("distinct_payments"))}
+    stored = {
+        row["tx_id"]: {**row, "line_id": None, "origin": "kept"}
+        for row in run_sql(awkward_dir, plain_sql("distinct_payments"))
+    }
     for tx_id, record in winners(awkward_dir).items():
         stored[tx_id] = {**record, "origin": "updated" if tx_id in stored else "inserted"}
     expected = [{name: row[name] for name in (*PAYMENT_FIELDS, "line_id", "origin")} for row in stored.values()]
@@ -200,7 +221,9 @@ def test_upsert_gives_one_table_in_any_order_of_deliveries(spark, awkward_dir, t
 
 
 def test_deliveries_are_scored_like_a_table_of_their_last_records(spark, awkward_dir, tmp_path):
-    records = made_up.arrow_table(made_up.TABLES["audit_archive"] + ", last_active timestamp_ntz", list(winners(awkward_dir).values()))
+    records = made_up.arrow_table(
+        made_up.TABLES["audit_archive"] + ", last_active timestamp_ntz", list(winners(awkward_dir).values())
+    )
     pq.write_table(records, tmp_path / "records.parquet")
     verdicts = plain_sql("rule_verdicts").replace(
         plain_sql("payment_facts"),
@@ -218,7 +241,30 @@ def test_deliveries_are_scored_like_a_table_of_their_last_records(spark, awkward
     assert counts == {"audits": records.num_rows, "candidates": len(expected)}
 
 
+def test_real_files_keep_their_line_order_across_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    corrections = [f"T1,2025-01-01 10:00:00,C1,{amount},true,completed" for amount in range(300)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "payments-9.csv").write_text("\r\n".join([HEADER, *corrections]), "utf-8-sig")
+    (tmp_path / "in" / "payments-9.jsonl").write_text(JSON_LINE)
+    (tmp_path / "in" / "payments-99991231.jsonl").write_text(JSON_LINE.replace("T1", "T2"))
+    data_dir, inbox_dir = made_up.write_tables(tmp_path), str(tmp_path / "in")
+
+    loaded = ingestion.inbox_csv_load(spark, data_dir, inbox_dir=inbox_dir)
+    assert [row.amount for row in loaded.orderBy("line_id").collect()] == list(range(300))
+    merged = ingestion.inbox_upsert_payments(spark, data_dir, inbox_dir=inbox_dir)
+    assert dict(merged.select("tx_id", "amount").collect()) == {"T1": 299, "T2": 15}
+
+    (tmp_path / "in" / "other-09.csv").write_text(HEADER)
+    with pytest.raises(InvalidInputError, match="same delivery"):
+        ingestion.inbox_csv_load(spark, data_dir, inbox_dir=inbox_dir)
+
+
 def test_missing_inbox_is_named(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="no .csv or .jsonl file"):
+        ingestion.inbox_to_candidates(spark, str(tmp_path), inbox_dir=str(tmp_path))
+    with pytest.raises(MissingInputError, match="no delivered file"):
+        ingestion.inbox_to_candidates(spark, made_up.write_tables(tmp_path / "empty"))
     with pytest.raises(MissingInputError, match="inbox_lines"):
         ingestion.inbox_to_candidates(spark, str(tmp_path))
 

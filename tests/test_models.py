@@ -36,16 +36,22 @@ def examples(spark):
     random = np.random.default_rng(0)
     size, shade, noise = random.random((3, 7000))
     missing = random.random(len(size)) < 0.05
-    label = np.where(missing | (size < 0.05), CLASSES[1], np.where((size > 0.6) & (shade > 0.5), CLASSES[2], CLASSES[0]))
+    label = np.where(
+        missing | (size < 0.05), CLASSES[1], np.where((size > 0.6) & (shade > 0.5), CLASSES[2], CLASSES[0])
+    )
     columns = {"size": np.where(missing, None, size), "shade": shade, "noise": noise, "constant": 1.0, "label": label}
-    table = pd.DataFrame(columns).assign(tx_id=lambda rows: "TX" + rows.index.astype(str), is_test=lambda rows: rows.index >= 6000)
+    table = pd.DataFrame(columns).assign(
+        tx_id=lambda rows: "TX" + rows.index.astype(str), is_test=lambda rows: rows.index >= 6000
+    )
     schema = "size double, shade double, noise double, constant double, label string, tx_id string, is_test boolean"
     return materialize(spark.createDataFrame(table.values.tolist(), schema))
 
 
 @pytest.fixture(scope="module")
 def models(examples):
-    return {settings: training.train(examples.where("NOT is_test"), COLUMNS, settings) for settings in (FOREST, BOOSTED)}
+    return {
+        settings: training.train(examples.where("NOT is_test"), COLUMNS, settings) for settings in (FOREST, BOOSTED)
+    }
 
 
 def predictions(model, rows):
@@ -69,7 +75,7 @@ def test_held_out_accuracy(models, examples, settings):
 @pytest.mark.parametrize("settings", [replace(FOREST, min_split=10), replace(BOOSTED, n_rounds=3)])
 def test_mllib_takes_over_beyond_the_shard_limit(examples, monkeypatch, settings):
     monkeypatch.setattr(training, "MAX_SHARD_ROWS", 10)
-    monkeypatch.setattr(training, "_grow_on_shards", None)
+    monkeypatch.setattr(training, "_grow_on_shard", None)
     assert_learned(training.train(examples.where("NOT is_test"), COLUMNS, settings), examples)
 
 
@@ -147,7 +153,9 @@ def independent_path_lengths(points, sample, random, depth=0):
 def test_isolation_scores_agree_with_an_independent_forest(spark, tiny_dir):
     features = pd.DataFrame(run_sql(tiny_dir, plain_sql("payment_features"))).set_index("tx_id").astype(float).fillna(0)
     points, random = features.to_numpy(), np.random.default_rng(9)
-    paths = np.mean([independent_path_lengths(points, random.permutation(points)[:256], random) for _ in range(200)], axis=0)
+    paths = np.mean(
+        [independent_path_lengths(points, random.permutation(points)[:256], random) for _ in range(200)], axis=0
+    )
 
     rows = spark.createDataFrame(features.reset_index().values.tolist(), ["tx_id", *FEATURES])
     scores = with_own_anomaly_scores(rows, FEATURES).toArrow().to_pandas().set_index("tx_id").loc[features.index]
@@ -171,7 +179,9 @@ def expected_output(nodes, row, known, at=0):
     if node["feature"] in known:
         value = row[node["feature"]]
         return expected_output(nodes, row, known, left if value is None or value <= node["threshold"] else right)
-    return sum(nodes[side]["cover"] * expected_output(nodes, row, known, side) for side in (left, right)) / node["cover"]
+    return sum(
+        nodes[side]["cover"] * expected_output(nodes, row, known, side) for side in (left, right)
+    ) / node["cover"]
 
 
 def shapley_by_subsets(trees, row):
@@ -196,14 +206,21 @@ def true_contributions(awkward_dir):
 def test_explanations_are_exact_shapley_values(spark, awkward_dir, true_contributions):
     top = run_sql(awkward_dir, f"FROM ({plain_sql('ensemble_scores')}) ORDER BY ensemble_prob DESC, tx_id LIMIT 200")
     sizes = true_contributions[true_contributions.index.isin([row["tx_id"] for row in top])].abs()
-    expected = sizes.assign(top_feature=sizes.idxmax(axis=1), mean_abs_shap=sizes.mean(axis=1)).reset_index(names="tx_id")
+    expected = sizes.assign(
+        top_feature=sizes.idxmax(axis=1), mean_abs_shap=sizes.mean(axis=1)
+    ).reset_index(names="tx_id")
     assert_same_rows(rows_of(scoring.explain_top_risks(spark, awkward_dir)), expected.to_dict("records"))
 
 
 def summary_of(contributions):
     sizes = contributions.abs()
     n_top = sizes.idxmax(axis=1).value_counts().reindex(SCORED_FEATURES, fill_value=0)
-    columns = {"mean_abs_shap": sizes.mean(), "max_abs_shap": sizes.max(), "n_raising": (contributions > 0).sum(), "n_top": n_top}
+    columns = {
+        "mean_abs_shap": sizes.mean(),
+        "max_abs_shap": sizes.max(),
+        "n_raising": (contributions > 0).sum(),
+        "n_top": n_top,
+    }
     return pd.DataFrame(columns).reset_index(names="feature").to_dict("records")
 
 
@@ -224,5 +241,7 @@ def test_without_logged_scores_the_model_ranks_for_itself(spark, tmp_path):
 def test_contributions_of_trained_models_add_up_to_their_output(models, examples, settings):
     model = models[settings]
     explained = model.with_probabilities(with_contributions(examples.where("is_test"), model)).collect()
-    rest = [(row.prob_str if model.kind is Kind.FOREST else row.outputs[1]) - sum(row.contributions) for row in explained]
+    rest = [
+        (row.prob_str if model.kind is Kind.FOREST else row.outputs[1]) - sum(row.contributions) for row in explained
+    ]
     assert np.ptp(rest) < 1e-7 < np.ptp([row.prob_str for row in explained])

@@ -18,7 +18,9 @@ def all_pairs(features):
     """For each id, all other ids by (rounded distance, id)."""
     ids, matrix = list(features), np.array(list(features.values()), dtype=float)
     return {
-        own: sorted(pair for pair in zip(np.linalg.norm(matrix - vector, axis=1).round(6), ids, strict=True) if pair[1] != own)
+        own: sorted(
+            pair for pair in zip(np.linalg.norm(matrix - vector, axis=1).round(6), ids, strict=True) if pair[1] != own
+        )
         for own, vector in zip(ids, matrix, strict=True)
     }
 
@@ -32,7 +34,10 @@ def test_search_is_exact_across_cells_with_ties_copies_and_outliers(spark):
         "three rows": random.random((3, 3)),
         "alone": np.zeros((1, 3)),
     }
-    features = {space: {f"é{n}" if n % 2 else str(n): row for n, row in enumerate(rows.tolist())} for space, rows in spaces.items()}
+    features = {
+        space: {f"é{n}" if n % 2 else str(n): row for n, row in enumerate(rows.tolist())}
+        for space, rows in spaces.items()
+    }
     rows = [(space, name, vector) for space, named in features.items() for name, vector in named.items()]
     points = spark.createDataFrame(rows, "space string, id string, features array<double>")
     result = with_neighbours(points, 5, min_cell_rows=25).collect()
@@ -46,7 +51,8 @@ def test_search_is_exact_across_cells_with_ties_copies_and_outliers(spark):
 def test_approximate_neighbours_are_true_distances_and_mostly_nearest(spark, tiny_dir):
     flagged = run_sql(
         tiny_dir,
-        f"""SELECT f.*, label FROM ({plain_sql("payment_features")}) f JOIN ({plain_sql("stream_latest_flags")}) USING (tx_id)
+        f"""SELECT f.*, label FROM ({plain_sql("payment_features")}) f
+            JOIN ({plain_sql("stream_latest_flags")}) USING (tx_id)
             WHERE label <> 'Normal' AND log_amount IS NOT NULL""",
     )
     found = defaultdict(list)
@@ -67,7 +73,9 @@ def test_approximate_neighbours_are_true_distances_and_mostly_nearest(spark, tin
 
 def test_half_reach_loses_few_neighbours_even_with_tiny_cells(spark):
     features = dict(zip(map(str, range(800)), np.random.default_rng(6).normal(size=(800, 4)).tolist(), strict=True))
-    points = spark.createDataFrame([("", *item) for item in features.items()], "space string, id string, features array<double>")
+    points = spark.createDataFrame(
+        [("", *item) for item in features.items()], "space string, id string, features array<double>"
+    )
     truth, result = all_pairs(features), with_neighbours(points, 5, reach=0.5, min_cell_rows=40).collect()
     assert np.mean([[other.distance <= truth[row.id][4][0] for other in row.neighbours] for row in result]) >= 0.9
 
@@ -82,7 +90,9 @@ def test_synthetic_rows_fill_the_classes_between_true_neighbours(spark, tiny_dir
     assert sorted((row["label"], row["sample_no"]) for row in synthetic) == sorted(wanted)
     for row in synthetic:
         base, neighbour = (np.array(training[row[name]]["features"]) for name in ("base_tx_id", "neighbour_tx_id"))
-        assert (row["base_tx_id"], row["neighbour_tx_id"]) in pairs and training[row["base_tx_id"]]["label"] == row["label"]
+        assert (
+            row["base_tx_id"], row["neighbour_tx_id"]
+        ) in pairs and training[row["base_tx_id"]]["label"] == row["label"]
         assert 0 <= row["gap"] < 1 and row["features"] == pytest.approx(base + row["gap"] * (neighbour - base))
     assert np.mean([row["gap"] for row in synthetic]) == pytest.approx(0.5, abs=0.06)
     assert len({row["base_tx_id"] for row in synthetic}) >= 0.9 * len({base for base, _ in pairs})
@@ -91,13 +101,18 @@ def test_synthetic_rows_fill_the_classes_between_true_neighbours(spark, tiny_dir
 
 def test_balanced_set_keeps_the_rows_that_their_neighbours_confirm(spark, awkward_dir, tmp_path):
     pooled = {row["row_id"]: row for row in rows_of(datasets.balanced_training_set(spark, awkward_dir, str(tmp_path)))}
-    real = [{"tx_id": name, "label": row["label"], "features": row["features"]} for name, row in pooled.items() if not row["is_synthetic"]]
+    real = [
+        {"tx_id": name, "label": row["label"], "features": row["features"]}
+        for name, row in pooled.items() if not row["is_synthetic"]
+    ]
     assert_same_rows(real, run_sql(awkward_dir, plain_sql("training_rows")))
     assert len(set(Counter(row["label"] for row in pooled.values()).values())) == 1
 
     nearest = all_pairs({(row["is_synthetic"], name): row["features"] for name, row in pooled.items()})
     for (_, name), others in nearest.items():
-        assert pooled[name]["kept"] == all(pooled[other[1]]["label"] == pooled[name]["label"] for _, other in others[:3])
+        assert pooled[name]["kept"] == all(
+            pooled[other[1]]["label"] == pooled[name]["label"] for _, other in others[:3]
+        )
     assert pq.read_table(tmp_path / "training_set.parquet").num_rows == sum(row["kept"] for row in pooled.values())
 
 

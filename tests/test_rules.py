@@ -32,7 +32,9 @@ EDGES = {
     "listed beneficiary": ([{"beneficiary_id": "B7"}], {}, ["sanctions"]),
     "five in exactly ten minutes": ([{}] * 4 + [{"ts": NOON + timedelta(minutes=10)}], {}, ["velocity"]),
     "five in a moment more": ([{}] * 4 + [{"ts": NOON + timedelta(minutes=10) + MICROSECOND}], {}, []),
-    "large after six small": ([*SMALL_AND_SLOW, {"ts": NOON + timedelta(days=1), "amount": 90000.5}], {}, ["structuring"]),
+    "large after six small": (
+        [*SMALL_AND_SLOW, {"ts": NOON + timedelta(days=1), "amount": 90000.5}], {}, ["structuring"]
+    ),
     "sixth goes elsewhere": ([*SMALL_AND_SLOW[:5], {**SMALL_AND_SLOW[5], "beneficiary_id": "B2"}], {}, []),
     "no beneficiary": ([{**fields, "beneficiary_id": None} for fields in SMALL_AND_SLOW], {}, []),
     "idle for ninety days": ([{"amount": 5000.01}], {"last_active": NOON - timedelta(days=90)}, ["dormant_spike"]),
@@ -83,11 +85,15 @@ def test_flag_cutoffs(spark):
 
 
 def test_settings_replace_defaults_and_optional_columns_may_be_absent(spark):
-    rules = {"velocity": {"velocity_tx_count_threshold": 3}, "high_value": {"high_value_threshold": 1000}, "sanctions": {}}
+    rules = {
+        "velocity": {"velocity_tx_count_threshold": 3}, "high_value": {"high_value_threshold": 1000}, "sanctions": {}
+    }
     rows = [(f"TX{minute}", NOON + timedelta(minutes=minute), "C7", 2000.0) for minute in (0, 2, 3)]
     payments = spark.createDataFrame(rows, "tx_id string, ts timestamp_ntz, payer_id string, amount double")
     result = RuleEngine(RuleConfig(rules)).evaluate(payments).orderBy("tx_id").collect()
-    assert [(row.score, row.rules) for row in result] == [(80, ["high_value"])] * 2 + [(120, ["velocity", "high_value"])]
+    assert [
+        (row.score, row.rules) for row in result
+    ] == [(80, ["high_value"])] * 2 + [(120, ["velocity", "high_value"])]
 
 
 def test_a_caller_adds_a_history_rule_and_a_vectorized_sanctions_test(spark):

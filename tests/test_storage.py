@@ -24,7 +24,20 @@ def failing(rows):
 
 @pytest.mark.parametrize("name", ["rows.csv", "rows.jsonl", "rows.parquet"])
 def test_every_value_survives_a_round_trip(spark, tmp_path, name):
-    texts = [" padded ", "a,b", '"quoted"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "#hash", "ழ🙂", "", None, "null"]
+    texts = [
+        " padded ",
+        "a,b",
+        '"quoted"',
+        "back\\slash\\",
+        '\\"',
+        "two\nlines",
+        "cr\r\nlf\r",
+        "#hash",
+        "ழ🙂",
+        "",
+        None,
+        "null",
+    ]
     times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999999), None]
     amounts = [0.1 + 0.2, 1e300, -5e-324, None]
     rows = [(text, n, times[n % 4], amounts[n % 4], text) for n, text in enumerate(texts)]

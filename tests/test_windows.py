@@ -56,7 +56,9 @@ def test_simultaneous_payments_are_cut_and_counted_by_id(spark):
     payments = made_up.frame(spark, "payments", [made_up.payment(number) for number in range(200)])
     recent = Count(within=MINUTE)
     assert Slices.sample(payments, ["payer_id"], ["ts", "tx_id"]).has_cuts
-    assert [row[recent.name] for row in with_history(payments, [recent]).orderBy("tx_id").collect()] == list(range(1, 201))
+    assert [
+        row[recent.name] for row in with_history(payments, [recent]).orderBy("tx_id").collect()
+    ] == list(range(1, 201))
 
 
 def test_exposure_is_not_disturbed_by_a_huge_amount_that_has_left_the_span(spark):
@@ -83,7 +85,9 @@ def test_running_aggregates_equal_brute_force(spark):
         places = {"before": range(at), "through": range(at + 1), "after": range(at + 1, 400), "whole": range(400)}
         for reach, covered in places.items():
             values = [value for key, n, value in rows if key == row["key"] and n in covered and value is not None]
-            assert (row[f"sum_{reach}"], row[f"max_{reach}"]) == ((sum(values), max(values)) if values else (None, None))
+            assert (row[f"sum_{reach}"], row[f"max_{reach}"]) == (
+                (sum(values), max(values)) if values else (None, None)
+            )
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, configure):
