@@ -20,13 +20,12 @@ def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
         (kind,) = set(get_args(kind)) - {NoneType}
     many = get_origin(kind) is Sequence
     kind = get_args(kind)[0] if many else kind
-    parser.add_argument(
-        f"--{setting.name.replace('_', '-')}",
-        type=datetime.fromisoformat if kind is datetime else kind,
-        nargs="*" if many else None,
-        default=setting.default,
-        help="default: %(default)s",
-    )
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    else:
+        reading = {"type": datetime.fromisoformat if kind is datetime else kind, "nargs": "*" if many else None}
+    option = f"--{setting.name.replace('_', '-')}"
+    parser.add_argument(option, default=setting.default, help="default: %(default)s", **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:

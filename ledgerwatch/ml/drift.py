@@ -55,6 +55,7 @@ def drift_scores(payments: DataFrame, recent_days: int) -> DataFrame:
     ``oddest_transition`` names the most surprising recent step.
     """
     transitions = materialize(_transitions(payments, recent_days))
+    # There are forty kinds, which limits both this table and the rows that any one payer can have.
     everybody = transitions.groupBy("kind").agg(F.expr("sum(earlier) AS all_of_kind"))
     everybody = everybody.withColumn("all_payments", F.expr("sum(all_of_kind) OVER ()"))
     own = {"own_payments": [], "own_of_kind": ["kind"], "own_after": ["previous_kind"]}

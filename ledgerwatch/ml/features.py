@@ -49,7 +49,7 @@ def feature_columns(as_of: datetime) -> list[Column]:
     values = {
         "amount": F.expr("DOUBLE(amount)"),
         "log_amount": F.log1p("amount"),
-        "hour": F.hour("ts"),
+        "hour": F.expr("nvl(hour(ts), 0)"),
         "is_kyc": F.expr("INT(kyc_verified IS TRUE)"),
         **{f"ps_{rail.lower()}": F.expr(f"INT(nvl(payment_system, '{DEFAULT_RAIL}') = '{rail}')") for rail in RAILS},
         "is_round_1000": F.expr("INT((amount % 1000 = 0) IS TRUE)"),

@@ -14,7 +14,6 @@ from ledgerwatch.ml.blending import min_max_scaled
 from ledgerwatch.ml.features import feature_vector
 from ledgerwatch.ml.model import Kind, TreeModel
 from ledgerwatch.ml.trees import TREE_SCHEMA, TreeBatch, tree_rows
-from ledgerwatch.session import task_count
 from ledgerwatch.sources.scratch import materialize, materialize_and_measure
 
 N_TREES = 200
@@ -70,7 +69,7 @@ def fit_isolation_forest(
         rows.where(f"{draw} < {offers_per_row / copies}")
         .select("tx_id", feature_vector(features).alias("features"), F.expr(f"explode(sequence(1, {copies})) AS copy"))
         .selectExpr("tx_id", "features", f"({first_tree} + copy) % {n_trees} AS tree_id")
-        .repartition(min(task_count(rows.sparkSession), n_trees), "tree_id")
+        .repartition(min(rows.sparkSession.sparkContext.defaultParallelism, n_trees), "tree_id")
         .groupBy("tree_id")
         .applyInArrow(lambda offered: _grow_tree(offered, seed), TREE_SCHEMA)
     )

@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from ledgerwatch.sources.location import Location
 from ledgerwatch.sources.scratch import materialize
 
 # Trees are sent to the executors in batches of about this many nodes. A larger model takes several passes.
-MAX_BROADCAST_NODES = 2_000_000
+MAX_BROADCAST_NODES = 1_000_000
 
 Evaluator = Callable[[TreeBatch], Callable[[np.ndarray], np.ndarray]]
 
@@ -41,6 +41,10 @@ class Kind(StrEnum):
     ISOLATION = "isolation"
 
 
+def _class_outputs(batch: TreeBatch) -> Callable[[np.ndarray], np.ndarray]:
+    return partial(batch.sum_of_leaves, n_outputs=len(CLASSES))
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A table of trees with what is needed to apply it. ``classes`` are those seen in training, in class order."""
@@ -146,14 +150,11 @@ class TreeModel:
                 result = result.withColumn(name, F.expr(f"zip_with({name}, _share, (a, b) -> a + b)")).drop("_share")
         return rows.withColumn(name, F.lit([0.0] * width)) if result is None else result
 
-    def with_outputs(self, rows: DataFrame, n_outputs: int = len(CLASSES)) -> DataFrame:
-        """Add ``outputs``: summed class shares for a forest, class margins for a boosted model."""
-        return self.sum_over_trees(
-            rows, "outputs", n_outputs, lambda batch: lambda matrix: batch.sum_of_leaves(matrix, n_outputs)
-        )
-
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add ``outputs`` and the three class probabilities. A class unseen in training has probability 0."""
+        """Add the three class probabilities. A class unseen in training has probability 0.
+
+        They come from ``outputs``, which is added too: a forest's summed class shares, or a boosted model's margins.
+        """
         seen = {CLASSES.index(name): f"outputs[{CLASSES.index(name)}]" for name in self.classes}
         if len(seen) == 1:
             strength, total = dict.fromkeys(seen, "1D"), "1D"
@@ -165,7 +166,8 @@ class TreeModel:
             strength = {index: link.format(margin) for index, margin in seen.items()}
             total = " + ".join(strength.values())
         shares = [f"least({strength.get(index, '0D')} / ({total}), 1D)" for index in range(len(CLASSES))]
-        return self.with_outputs(rows).withColumns(dict(zip(PROBABILITIES, map(F.expr, shares), strict=True)))
+        summed = self.sum_over_trees(rows, "outputs", len(CLASSES), _class_outputs)
+        return summed.withColumns(dict(zip(PROBABILITIES, map(F.expr, shares), strict=True)))
 
     @property
     def risk_class(self) -> str:

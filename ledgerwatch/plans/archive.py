@@ -7,9 +7,9 @@ from ledgerwatch.functions.verdicts import PROBABILITIES, label_by_threshold, li
 from ledgerwatch.ml import metrics
 from ledgerwatch.ml.attribution import N_EXPLAINED, riskiest_payments, with_contributions
 from ledgerwatch.ml.blending import ENSEMBLE_COLUMNS, min_max_scaled, with_blended_risk, with_ensemble
-from ledgerwatch.ml.features import SCORED_FEATURES, build_features, features_of
+from ledgerwatch.ml.features import build_features, features_of
 from ledgerwatch.ml.labels import with_labels
-from ledgerwatch.ml.model import Kind, TreeModel
+from ledgerwatch.ml.model import TreeModel
 from ledgerwatch.sources.tables import Tables
 
 # The logged models whose scores enter the blend and the ensemble.
@@ -55,14 +55,11 @@ def thresholded(tables: Tables) -> DataFrame:
     return scores.select("tx_id", "model_name", F.expr("prob_str AS ml_prob_str"), verdict)
 
 
-def saved_boosted_model(tables: Tables) -> TreeModel:
-    """The saved boosted model, which also uses the screening score."""
-    return TreeModel.from_table(tables.read("model_trees"), "saved_boosted", Kind.BOOSTED, SCORED_FEATURES)
-
-
-def top_risk_contributions(tables: Tables, scores: DataFrame | None, n_payments: int = N_EXPLAINED) -> DataFrame:
+def top_risk_contributions(
+    tables: Tables, model: TreeModel, scores: DataFrame | None, n_payments: int = N_EXPLAINED
+) -> DataFrame:
     """Feature contributions for the riskiest payments by ensemble ``scores`` or, without any, by the model itself."""
-    model, archive = saved_boosted_model(tables), tables.read("audit_archive")
+    archive = tables.read("audit_archive")
     if scores is None:
         riskiest = riskiest_payments(model.with_risk(build_features(archive)), "ml_prob_str", n_payments)
     else:

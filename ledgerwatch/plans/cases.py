@@ -11,9 +11,11 @@ from ledgerwatch.functions.verdicts import STR
 from ledgerwatch.ml.attribution import with_contributions
 from ledgerwatch.ml.features import build_features
 from ledgerwatch.ml.labels import latest_reviews
+from ledgerwatch.ml.model import Kind
 from ledgerwatch.operators.history import with_exposure
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.plans import archive
+from ledgerwatch.plans.saved_models import saved_model
 from ledgerwatch.plans.scoring import publish_combined_risk
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.scratch import materialize
@@ -91,7 +93,8 @@ def case_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble a file for every escalated payment: reasons, model signals, last review and the payer's last 30 days."""
     tables = Tables(spark, data_dir)
     ensemble = archive.ensemble(tables)
-    files = _case_files(tables, _escalated(tables), ensemble, archive.top_risk_contributions(tables, ensemble))
+    explained = archive.top_risk_contributions(tables, saved_model(tables, Kind.BOOSTED), ensemble)
+    files = _case_files(tables, _escalated(tables), ensemble, explained)
     signals = ("reasons", "combined_score", "ensemble_prob", "top_feature", "review_flag")
     return files.select("tx_id", "payer_id", "customer_name", *signals, "n_30d", "amount_30d")
 
@@ -101,6 +104,6 @@ def case_narrative_drafts(spark: SparkSession, data_dir: str, out_dir: str | Non
     tables = Tables(spark, data_dir)
     escalated = materialize(_escalated(tables))
     features = build_features(tables.read("audit_archive")).join(escalated, "tx_id", "left_semi")
-    explained = with_contributions(features, archive.saved_boosted_model(tables))
+    explained = with_contributions(features, saved_model(tables, Kind.BOOSTED))
     notes = narratives.draft_notes(_case_files(tables, escalated, archive.ensemble(tables), explained))
     return Outputs(spark, out_dir).write("case_notes.jsonl", notes)

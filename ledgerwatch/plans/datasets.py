@@ -52,8 +52,9 @@ def _archive_training_rows(tables: Tables) -> DataFrame:
 
 
 def _one_row_per_neighbour(rows: DataFrame) -> DataFrame:
-    ranked = rows.selectExpr("*", "posexplode(neighbours) AS (place, neighbour)")
-    return ranked.selectExpr("*", "id AS tx_id", "place + 1 AS neighbour_rank", "neighbour.id AS neighbour_tx_id")
+    return rows.selectExpr("id", "label", "posexplode(neighbours) AS (place, neighbour)").selectExpr(
+        "id AS tx_id", "label", "place + 1 AS neighbour_rank", "neighbour.id AS neighbour_tx_id", "neighbour.distance"
+    )
 
 
 def payment_features(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -121,8 +122,7 @@ def rail_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five exact nearest same-class neighbours of every minority-class training row."""
-    pairs = _one_row_per_neighbour(balancing.minority_neighbours(_archive_training_rows(Tables(spark, data_dir))))
-    return pairs.select("tx_id", "label", "neighbour_rank", "neighbour_tx_id", "neighbour.distance")
+    return _one_row_per_neighbour(balancing.minority_neighbours(_archive_training_rows(Tables(spark, data_dir))))
 
 
 def approx_minority_neighbours(
@@ -131,13 +131,9 @@ def approx_minority_neighbours(
     """Find five near same-class neighbours of every flagged payment, looking only into the nearest other cells."""
     tables = Tables(spark, data_dir)
     labelled = with_labels(current_features(tables, as_of).dropna(), tables.read("review_flags"))
-    flagged = labelled.where(F.col("label") != NORMAL)
-    points = flagged.select(F.expr("label AS space"), F.expr("tx_id AS id"), feature_vector(FEATURES).alias("features"))
-    near = with_neighbours(materialize(points), balancing.OVERSAMPLING_NEIGHBOURS, carry=["features"], reach=reach)
-    distance = "sqrt(aggregate(zip_with(features, other.features, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x))"
-    unrounded = f"sort_array(transform(neighbours, other -> struct({distance} AS distance, other.id AS id)))"
-    pairs = _one_row_per_neighbour(near.withColumn("neighbours", F.expr(unrounded)))
-    return pairs.selectExpr("tx_id", "space AS label", "neighbour_rank", "neighbour_tx_id", "neighbour.distance")
+    flagged = labelled.where(F.col("label") != NORMAL).withColumn("features", feature_vector(FEATURES))
+    points = materialize(flagged.selectExpr("label AS space", "tx_id AS id", "label", "features"))
+    return _one_row_per_neighbour(with_neighbours(points, balancing.OVERSAMPLING_NEIGHBOURS, reach=reach))
 
 
 def minority_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Scoring and explaining with saved models and logged scores, without any training."""
+"""Scoring and explaining with saved models and logged scores, without any training.
+
+A job takes its model from the table ``model_trees`` or, given ``model_dir``, from what a training job saved there.
+"""
 
 from datetime import datetime
 
@@ -9,48 +12,55 @@ from ledgerwatch.functions.columns import denoised, list_as_text, name_of_larges
 from ledgerwatch.functions.verdicts import CLASSES, PROBABILITIES, label_of_probability
 from ledgerwatch.ml.attribution import N_EXPLAINED, attribution_summary, explanation_table, with_contributions
 from ledgerwatch.ml.blending import BLEND_COLUMNS
-from ledgerwatch.ml.features import DEFAULT_AS_OF, FEATURES, SCORED_FEATURES, build_features
+from ledgerwatch.ml.features import DEFAULT_AS_OF, build_features
 from ledgerwatch.ml.isolation import with_anomaly_scores
 from ledgerwatch.ml.model import Kind, TreeModel
 from ledgerwatch.plans import archive
 from ledgerwatch.plans.datasets import current_features, current_scored_features
+from ledgerwatch.plans.saved_models import saved_model
 from ledgerwatch.sources import outputs
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.tables import Tables
 
 
-def saved_forest(tables: Tables) -> TreeModel:
-    """The saved random forest."""
-    return TreeModel.from_table(tables.read("model_trees"), "saved_forest", Kind.FOREST, FEATURES)
+def _scored_payments(tables: Tables, model: TreeModel, as_of: datetime, screened: bool) -> DataFrame:
+    screened = screened or "det_score" in model.features
+    return model.with_probabilities((current_scored_features if screened else current_features)(tables, as_of))
 
 
 def stored_forest_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Score all payments with the saved forest, and label them by the fixed probability ladder."""
+    """Score all payments with a saved forest, and label them by the fixed probability ladder."""
     tables = Tables(spark, data_dir)
-    scored = saved_forest(tables).with_probabilities(current_features(tables, as_of))
+    scored = _scored_payments(tables, saved_model(tables, Kind.FOREST, model_dir), as_of, screened=False)
     predictions = scored.select("tx_id", *PROBABILITIES, label_of_probability("prob_str").alias("ml_label"))
     return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
 
 
 def stored_boosted_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Screen all payments, and give their features and screening score to the saved boosted model."""
+    """Screen all payments, and give their features and screening score to a saved boosted model."""
     tables = Tables(spark, data_dir)
-    model = archive.saved_boosted_model(tables)
-    features = current_scored_features(tables, as_of)
+    scored = _scored_payments(tables, saved_model(tables, Kind.BOOSTED, model_dir), as_of, screened=True)
     predicted = name_of_largest(CLASSES, F.expr("transform(outputs, margin -> round(margin, 9))")).alias("predicted")
-    predictions = model.with_probabilities(features).select("tx_id", "det_score", *PROBABILITIES, predicted)
+    predictions = scored.select("tx_id", "det_score", *PROBABILITIES, predicted)
     return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
 
 
 def stored_anomaly_scoring(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Score all payments with the saved isolation forest, and scale the scores to the range 0 to 1."""
     tables = Tables(spark, data_dir)
-    forest = TreeModel.from_table(tables.read("model_trees"), "saved_isolation", Kind.ISOLATION, FEATURES)
-    scored = with_anomaly_scores(current_features(tables, as_of), forest)
+    scored = with_anomaly_scores(current_features(tables, as_of), saved_model(tables, Kind.ISOLATION))
     return scored.select("tx_id", "mean_path", "raw_score", denoised(F.col("anom_score")).alias("anom_score"))
 
 
@@ -80,26 +90,36 @@ def blended_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publish_combined_risk(Tables(spark, data_dir), Outputs(spark, out_dir)).select("tx_id", *BLEND_COLUMNS)
 
 
-def _top_risks(tables: Tables, n_payments: int) -> DataFrame:
+def _top_risks(tables: Tables, model: TreeModel, n_payments: int) -> DataFrame:
     scores = archive.ensemble(tables) if tables.has("model_scores") else None
-    return archive.top_risk_contributions(tables, scores, n_payments)
+    return archive.top_risk_contributions(tables, model, scores, n_payments)
 
 
 def explain_top_risks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_payments: int = N_EXPLAINED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    n_payments: int = N_EXPLAINED,
 ) -> DataFrame:
     """Explain the 200 riskiest archived payments feature by feature, under the saved boosted model."""
-    explanations = explanation_table(_top_risks(Tables(spark, data_dir), n_payments), SCORED_FEATURES)
+    tables = Tables(spark, data_dir)
+    model = saved_model(tables, Kind.BOOSTED, model_dir)
+    explanations = explanation_table(_top_risks(tables, model, n_payments), model.features)
     return Outputs(spark, out_dir).write(outputs.EXPLANATIONS, explanations)
 
 
-def top_risk_attribution(spark: SparkSession, data_dir: str, n_payments: int = N_EXPLAINED) -> DataFrame:
+def top_risk_attribution(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n_payments: int = N_EXPLAINED
+) -> DataFrame:
     """Summarize which features drive the 200 riskiest archived payments, for the supervisory report."""
-    return attribution_summary(_top_risks(Tables(spark, data_dir), n_payments), SCORED_FEATURES)
+    tables = Tables(spark, data_dir)
+    model = saved_model(tables, Kind.BOOSTED, model_dir)
+    return attribution_summary(_top_risks(tables, model, n_payments), model.features)
 
 
-def global_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_attribution(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Explain every archived payment under the saved boosted model, and summarize which features drive risk."""
     tables = Tables(spark, data_dir)
-    model = archive.saved_boosted_model(tables)
+    model = saved_model(tables, Kind.BOOSTED, model_dir)
     return attribution_summary(with_contributions(build_features(tables.read("audit_archive")), model), model.features)

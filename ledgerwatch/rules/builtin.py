@@ -1,5 +1,6 @@
 """The ten built-in suspicion rules. Parameter names are the setting names of a configuration."""
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import HOUR, MINUTE, whole_days_between
@@ -12,6 +13,10 @@ BUILTIN_RULES = RuleRegistry()
 REVERSAL_LOOKBACK = 20
 
 
+def _text(*parts: str | Column) -> Column:
+    return F.concat_ws("", *map(F.lit, parts))
+
+
 @BUILTIN_RULES.register("high_value", weight=80)
 def high_value(high_value_threshold: float = 100000.0) -> Check:
     """The amount is large in itself."""
@@ -45,7 +50,7 @@ def sanctions() -> Check:
 def velocity(velocity_count_window_minutes: float = 10, velocity_tx_count_threshold: float = 5) -> Check:
     """The payer made many payments within minutes."""
     recent = Count(within=velocity_count_window_minutes * MINUTE)
-    reason = F.format_string(f"%s txs in {velocity_count_window_minutes}m", recent.name)
+    reason = _text(recent.column, f" txs in {velocity_count_window_minutes}m")
     return Check(recent.column >= velocity_tx_count_threshold, reason, {"count": recent.column}, (recent,))
 
 
@@ -59,7 +64,7 @@ def structuring(
         within=structuring_window_hours * HOUR,
         same=("beneficiary_id",),
     )
-    reason = F.format_string(f"%s small txs to %s in {structuring_window_hours}h", small.name, "beneficiary_id")
+    reason = _text(small.column, " small txs to ", F.col("beneficiary_id"), f" in {structuring_window_hours}h")
     return Check(small.column >= structuring_split_count, reason, {"count": small.column}, (small,))
 
 
@@ -68,7 +73,7 @@ def dormant_spike(dormant_spike_days: float = 90, dormant_trigger_amount: float
     """An account that has long been idle sends a sizeable amount."""
     idle_days = whole_days_between("last_active", "ts")
     fires = (F.col("amount") > dormant_trigger_amount) & (idle_days >= dormant_spike_days)
-    return Check(fires, F.format_string("dormant %s days then spike", idle_days), {"days_dormant": idle_days})
+    return Check(fires, _text("dormant ", idle_days, " days then spike"), {"days_dormant": idle_days})
 
 
 @BUILTIN_RULES.register("time_of_day", weight=20)
@@ -78,7 +83,7 @@ def time_of_day(
     """The payment was made at night. Both hours are inclusive, and the range does not wrap around midnight."""
     hour = F.hour("ts")
     fires = hour.between(unusual_start_hour, unusual_end_hour) & (F.col("amount") >= time_of_day_min_amount)
-    return Check(fires, F.format_string("tx at unusual hour %s", hour), {"hour": hour})
+    return Check(fires, _text("tx at unusual hour ", hour), {"hour": hour})
 
 
 @BUILTIN_RULES.register("round_number", weight=15)
@@ -93,5 +98,5 @@ def round_number(round_multiple: float = 1000) -> Check:
 def reversal_loop(reversal_loop_count: float = 4) -> Check:
     """Many of the payer's latest payments were reversed."""
     reversals = Count("status = 'reversed'", among_last=REVERSAL_LOOKBACK)
-    reason = F.format_string("%s reversals in recent history", reversals.name)
+    reason = _text(reversals.column, " reversals in recent history")
     return Check(reversals.column >= reversal_loop_count, reason, {"rev_count": reversals.column}, (reversals,))

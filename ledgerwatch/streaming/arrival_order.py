@@ -47,6 +47,7 @@ def _with_removers_in_group(rows: pa.Table) -> pa.Table:
 
 def _with_guests(cut_rows: DataFrame) -> DataFrame:
     """The distinct rows. An entry whose remover is in a ``later_slice`` appears again there, marked ``is_guest``."""
+    # One value per slice, and the number of slices is limited.
     newest = cut_rows.groupBy("payer_id", SLICE).agg(F.max("made").alias("newest"))
     per_payer = newest.groupBy("payer_id").agg(F.expr(f"sort_array(collect_list(struct({SLICE}, newest))) AS slices"))
     later_rows = Window.partitionBy("payer_id", SLICE).orderBy(*map(F.desc, _ARRIVAL_ORDER))

@@ -34,11 +34,18 @@ class Feed:
             self.deliver(rows.where(position.between(start, min(start + width - 1, last))), number)
             yield number
 
-    def stream(self) -> DataFrame:
-        """The deliveries as a stream, with the declared schema."""
+    def stream(self, state_partitions: int | None = None) -> DataFrame:
+        """The deliveries as a stream, with the declared schema.
+
+        Operator state is split into ``state_partitions``, or else the session's shuffle partitions. Spark cannot merge
+        small ones later, and every one is committed in every batch.
+        """
         self.folder.make_folder()
-        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder.path)
+        session = self.folder.spark
+        if state_partitions:
+            session = session.newSession()
+            session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+        return session.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.folder.path)
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,7 @@ class StreamJob:
         """Start or resume, with the arguments of ``DataStreamWriter.trigger``."""
         # A stateful query's own session has adaptive execution turned off. A union takes the session of its left
         # side, so this hands each batch to the caller's session, where skewed joins are split.
-        own = no_rows(self.stream.sparkSession, self.stream.schema)
+        own = no_rows(self.checkpoint.spark, self.stream.schema)
         writer = self.stream.writeStream.foreachBatch(lambda batch, number: self.process(own.union(batch), number))
         writer = writer.outputMode("update").option("checkpointLocation", self.checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()

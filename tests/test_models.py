@@ -228,7 +228,7 @@ def test_attribution_summaries(spark, awkward_dir, true_contributions):
     assert_same_rows(rows_of(scoring.global_attribution(spark, awkward_dir)), summary_of(true_contributions))
     top = run_sql(awkward_dir, f"FROM ({plain_sql('ensemble_scores')}) ORDER BY ensemble_prob DESC, tx_id LIMIT 30")
     riskiest = true_contributions[true_contributions.index.isin([row["tx_id"] for row in top])]
-    assert_same_rows(rows_of(scoring.top_risk_attribution(spark, awkward_dir, 30)), summary_of(riskiest))
+    assert_same_rows(rows_of(scoring.top_risk_attribution(spark, awkward_dir, n_payments=30)), summary_of(riskiest))
 
 
 def test_without_logged_scores_the_model_ranks_for_itself(spark, tmp_path):

@@ -14,12 +14,14 @@ from tests import made_up
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
-def all_pairs(features):
+def all_pairs(features, decimals=12):
     """For each id, all other ids by (rounded distance, id)."""
     ids, matrix = list(features), np.array(list(features.values()), dtype=float)
     return {
         own: sorted(
-            pair for pair in zip(np.linalg.norm(matrix - vector, axis=1).round(6), ids, strict=True) if pair[1] != own
+            pair for pair in zip(
+                np.linalg.norm(matrix - vector, axis=1).round(decimals), ids, strict=True
+            ) if pair[1] != own
         )
         for own, vector in zip(ids, matrix, strict=True)
     }
@@ -40,9 +42,9 @@ def test_search_is_exact_across_cells_with_ties_copies_and_outliers(spark):
     }
     rows = [(space, name, vector) for space, named in features.items() for name, vector in named.items()]
     points = spark.createDataFrame(rows, "space string, id string, features array<double>")
-    result = with_neighbours(points, 5, min_cell_rows=25).collect()
+    result = with_neighbours(points, 5, decimals=6, min_cell_rows=25).collect()
 
-    expected = {space: all_pairs(named) for space, named in features.items()}
+    expected = {space: all_pairs(named, decimals=6) for space, named in features.items()}
     assert len(result) == len(rows)
     for row in result:
         assert [other.id for other in row.neighbours] == [name for _, name in expected[row.space][row.id][:5]]
@@ -77,7 +79,9 @@ def test_half_reach_loses_few_neighbours_even_with_tiny_cells(spark):
         [("", *item) for item in features.items()], "space string, id string, features array<double>"
     )
     truth, result = all_pairs(features), with_neighbours(points, 5, reach=0.5, min_cell_rows=40).collect()
-    assert np.mean([[other.distance <= truth[row.id][4][0] for other in row.neighbours] for row in result]) >= 0.9
+    assert np.mean(
+        [[other.distance <= truth[row.id][4][0] + 1e-9 for other in row.neighbours] for row in result]
+    ) >= 0.9
 
 
 def test_synthetic_rows_fill_the_classes_between_true_neighbours(spark, tiny_dir):
