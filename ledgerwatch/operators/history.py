@@ -69,6 +69,7 @@ def _shared_columns(counts: Iterable[Count]) -> list[str]:
 
 
 def _span_stand_ins(cut_rows: DataFrame, counts: Sequence[Count]) -> DataFrame:
+    """The ``copies`` of payments that leave a span during a slice, and the number ``lasting`` throughout it."""
     shared = _shared_columns(counts)
     group = ["payer_id", "_count_no", *shared]
     per_count = [
@@ -100,6 +101,7 @@ def _span_stand_ins(cut_rows: DataFrame, counts: Sequence[Count]) -> DataFrame:
 
 
 def _latest_stand_ins(cut_rows: DataFrame, counts: Sequence[Count], order: Sequence[str]) -> DataFrame:
+    """The last payments before each slice. They all take the time of the very last, to sort after other stand-ins."""
     depth = max(count.among_last for count in counts)
     names = [count.name for count in counts]
     newest_first = Window.partitionBy("payer_id", SLICE).orderBy(*map(F.desc, order))
@@ -127,7 +129,8 @@ def _stand_ins(weighted: DataFrame, counts: Sequence[Count], slices: Slices) ->
     def slice_that_it_leaves_in(count: Count) -> Column:
         if count.within is None:
             return F.expr("INT(NULL)")
-        return F.when(count.column > 0, slices.first_reaching(F.expr(f"_at + {count.within + 1}")))
+        expiry = {"_at": F.expr(f"_at + {count.within + 1}"), "_turn": F.lit(-1)}
+        return F.when(count.column > 0, slices.number(expiry))
 
     cut_rows = weighted.where(slices.key_is_cut()).select(
         *dict.fromkeys(["payer_id", *slices.order, *_shared_columns(counts), *[count.name for count in counts]]),
@@ -158,6 +161,31 @@ def _count_in_slices(rows: DataFrame, counts: Sequence[Count], ties: Sequence[st
     return rows
 
 
+def _sample_slices(weighted: DataFrame, counts: Sequence[Count], ties: Sequence[str]) -> Slices:
+    """Cuts that spread the stand-ins as well as the payments, even where a whole burst leaves a span at once.
+
+    Half of the sample is moved to the moment at which it leaves a span, just ahead of the payments made then.
+    """
+    spans = [count.within + 1 for count in counts if count.within is not None]
+    shifts = F.lit([0] * max(len(spans), 1) + spans)
+    shift = F.get(shifts, F.pmod(F.hash("tx_id"), F.size(shifts)))
+    positions = weighted.withColumns({"_at": F.col("_at") + shift, "_turn": F.when(shift > 0, -1).otherwise(0)})
+    return Slices.sample(positions, ["payer_id"], ["_at", "_turn", *ties])
+
+
+def slice_history(
+    payments: DataFrame, counts: Sequence[Count], time: str = "ts", ties: Sequence[str] = ("tx_id",)
+) -> tuple[DataFrame, Slices]:
+    """All rows that the windows see, with their slice, and the slices. Only the payments have ``_turn`` 0."""
+    weights = {count.name: F.expr(f"BIGINT({count.counts_row})") for count in counts}
+    weighted = payments.withColumns({"_at": epoch_micros(time), "_turn": F.lit(0), **weights})
+    slices = _sample_slices(weighted, counts, ties)
+    rows = slices.assign(weighted)
+    for stand_ins in _stand_ins(weighted, counts, slices) if slices.has_cuts else ():
+        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
+    return rows, slices
+
+
 def with_history(
     payments: DataFrame,
     counts: Iterable[Count],
@@ -172,14 +200,8 @@ def with_history(
     already made, so the payments are not shuffled again and the join cannot be skewed.
     """
     counts = list(dict.fromkeys(counts))
-    weights = {count.name: F.expr(f"BIGINT({count.counts_row})") for count in counts}
-    weighted = payments.withColumns({"_at": epoch_micros(time), **weights})
-    slices = Slices.sample(weighted, ["payer_id"], ["_at", *ties])
-
-    rows = slices.assign(weighted).withColumn("_turn", F.lit(0))
-    for stand_ins in _stand_ins(weighted, counts, slices) if slices.has_cuts else ():
-        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
-    rows = without_copies(rows, "tx_id", Window.partitionBy("payer_id", SLICE).orderBy("_at", "_turn", *ties))
+    rows, slices = slice_history(payments, counts, time, ties)
+    rows = without_copies(rows, "tx_id", Window.partitionBy("payer_id", SLICE).orderBy(*slices.order))
     counted = _count_in_slices(rows, counts, ties).where("_turn = 0")
     if per_payer is not None and slices.has_cuts:
         counted = counted.join(slices.spread(per_payer), ["payer_id", SLICE], "left")

@@ -8,7 +8,7 @@ positions drawn from a sample. The cuts decide only how the work is spread, neve
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -89,10 +89,6 @@ class Slices:
         """Whether the row belongs to a key that is cut."""
         return _key_hash(self.keys).isin(sorted(set(self.cut_hashes)))
 
-    def number(self) -> Column:
-        """The row's slice. Numbers never fall along a key's order."""
-        return self._number_at([F.col(name) for name in self.order])
-
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number to rows among which there may be copies.
 
@@ -101,13 +97,14 @@ class Slices:
         """
         return (rows.distinct() if self.has_mass_copies else rows).withColumn(SLICE, self.number())
 
-    def first_reaching(self, leading_value: Column) -> Column:
-        """The first slice of the row's key that can hold this value, or a greater one, in the first order column."""
-        return self._number_at([leading_value, *[F.lit(None)] * (len(self.order) - 1)])
+    def number(self, moved: Mapping[str, Column] | None = None) -> Column:
+        """The row's slice, or the one that it would be in with some order columns ``moved`` to other values.
 
-    def _number_at(self, values: Sequence[Column]) -> Column:
+        Numbers never fall along a key's order.
+        """
         if not self.has_cuts:
             return F.lit(0)
+        values = [(moved or {}).get(name, name) for name in self.order]
         cuts = F.sort_array(F.from_json(F.lit(self.cuts_json), ArrayType(self.cut_type)))
         position = F.struct(_key_hash(self.keys), *values).cast(self.cut_type.simpleString())
         halving_steps = F.lit([1 << bit for bit in reversed(range(len(self.cut_hashes).bit_length()))])

@@ -32,14 +32,18 @@ def scratch_path(spark: SparkSession) -> Location:
     return _session_scratch(spark).unused_child("table")
 
 
+def store(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as stored."""
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result.
 
     This cuts lineage like ``checkpoint``, and later steps also get column pruning and true sizes for join planning.
     """
-    path = scratch_path(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_path(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import DAY, epoch_micros
@@ -18,9 +18,15 @@ from ledgerwatch.operators.running import Running, with_running
 from ledgerwatch.operators.slices import SLICE, Slices
 from ledgerwatch.session import concurrently, task_count
 from ledgerwatch.sources.location import Location
+from ledgerwatch.sources.scratch import store
 from ledgerwatch.streaming.stores import StreamState
 
+MAX_GUESTS = 500_000
+
+# Ordinary payers are matched in bundles, because a Python call per payer would cost more than the matching.
+_BUNDLES_PER_TASK = 4
 _ARRIVAL_ORDER = ("batch_no", "received", "tx_id")
+_REMOVER = tuple(f"remover_{name}" for name in _ARRIVAL_ORDER)
 
 
 def _next_above(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -45,35 +51,41 @@ def _with_removers_in_group(rows: pa.Table) -> pa.Table:
     return rows
 
 
-def _with_guests(cut_rows: DataFrame) -> DataFrame:
-    """The distinct rows. An entry whose remover is in a ``later_slice`` appears again there, marked ``is_guest``."""
+def _with_removers(rows: DataFrame, *group: str) -> DataFrame:
+    """Add each row's remover, if that is in the same group."""
+    schema = rows.selectExpr("*", *[f"{name} AS remover_{name}" for name in _ARRIVAL_ORDER]).schema
+    return rows.groupBy(*group).applyInArrow(_with_removers_in_group, schema.simpleString())
+
+
+def _with_later_slice(unmatched: DataFrame, cut_rows: DataFrame) -> DataFrame:
+    """Add ``later_slice``, the first later slice of the entry's payer that holds a remover for it, if any does."""
     # One value per slice, and the number of slices is limited.
     newest = cut_rows.groupBy("payer_id", SLICE).agg(F.max("made").alias("newest"))
     per_payer = newest.groupBy("payer_id").agg(F.expr(f"sort_array(collect_list(struct({SLICE}, newest))) AS slices"))
-    later_rows = Window.partitionBy("payer_id", SLICE).orderBy(*map(F.desc, _ARRIVAL_ORDER))
     first_newer = f"get(filter(slices, other -> other.{SLICE} > {SLICE} AND other.newest > kept_until), 0).{SLICE}"
-    return (
-        cut_rows.distinct()
-        .withColumn("newest_later", F.max("made").over(later_rows))
-        .join(F.broadcast(per_payer), "payer_id")
-        .withColumn("later_slice", F.expr(f"IF(is_entry AND newest_later <= kept_until, {first_newer}, NULL)"))
-        .withColumn("is_guest", F.expr("explode(IF(later_slice IS NULL, array(false), array(false, true)))"))
-        .withColumn(SLICE, F.expr(f"IF(is_guest, later_slice, {SLICE})"))
-        .drop("newest_later", "slices")
-    )
+    joined = unmatched.join(F.broadcast(per_payer), "payer_id", "left")
+    return joined.withColumn("later_slice", F.expr(first_newer)).drop("slices")
 
 
-def _with_removers(arrivals: DataFrame) -> DataFrame:
-    """Each distinct arrival with its remover, if that is in the same slice, and the guests with theirs."""
-    slices, n_tasks = Slices.sample(arrivals, ["payer_id"], _ARRIVAL_ORDER), task_count(arrivals.sparkSession)
-    sliced = arrivals.withColumn(SLICE, slices.number())
-    uncut = sliced.where(~slices.key_is_cut()).distinct()
-    rows = uncut.selectExpr("*", "INT(NULL) AS later_slice", "false AS is_guest")
-    if slices.has_cuts:
-        rows = rows.unionByName(_with_guests(sliced.where(slices.key_is_cut())))
-    rows = rows.withColumn("group_no", F.expr(f"pmod(xxhash64(payer_id), {4 * n_tasks})"))
-    schema = rows.selectExpr("*", *[f"IF(false, {name}, NULL) AS remover_{name}" for name in _ARRIVAL_ORDER]).schema
-    return rows.groupBy("group_no", SLICE).applyInArrow(_with_removers_in_group, schema.simpleString())
+def _removed_in_later_slices(unmatched: DataFrame, cut_rows: DataFrame) -> DataFrame:
+    """Match entries as guests of their ``later_slice``. A slice with many guests receives them part by part."""
+    host = ["payer_id", SLICE]
+    guests = unmatched.where("later_slice IS NOT NULL").withColumn(SLICE, F.col("later_slice"))
+    parts = F.broadcast(guests.groupBy(*host).agg(F.expr(f"CEIL(count(*) / {MAX_GUESTS}) AS n_parts")))
+    guests = guests.join(parts, host).withColumn("part", F.expr("pmod(xxhash64(tx_id), n_parts)"))
+    hosts = cut_rows.join(parts, host).withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+    together = guests.unionByName(hosts, allowMissingColumns=True).drop(*_REMOVER)
+    return _with_removers(together, *host, "part").where("later_slice IS NOT NULL")
+
+
+def _with_list_length(arrivals: DataFrame, removed: DataFrame) -> DataFrame:
+    key = ["payer_id", "beneficiary_id"]
+    events = arrivals.where("beneficiary_id IS NOT NULL").selectExpr(
+        *key, "ts", *_ARRIVAL_ORDER, "true AS is_arrival", "INT(is_entry) AS change"
+    )
+    removals = removed.groupBy(*key, *_REMOVER).count().selectExpr(*key, "NULL", *_REMOVER, "false", "-count")
+    slices = Slices.sample(events.union(removals), key, [*_ARRIVAL_ORDER, "is_arrival"])
+    return with_running(events.union(removals), slices, n_small=Running("sum", "change")).where("is_arrival")
 
 
 class ArrivalOrderLists:
@@ -105,27 +117,28 @@ class ArrivalOrderLists:
             (epoch_micros("ts") + self.span).alias("kept_until"),
             is_entry.eqNullSafe(True).alias("is_entry"),
         )
-        matched = _with_removers(new.union(before.table("entries", like=new)))
-
         notes = before.notes if last_tx_id is None else {"last_tx_id": last_tx_id}
         with self.state.advancing(number, notes) as snapshot:
-            matched.write.parquet((snapshot / "matched").path)
-            matched = arrivals.sparkSession.read.schema(matched.schema).parquet((snapshot / "matched").path)
-            remaining = matched.where("is_entry AND remover_tx_id IS NULL AND later_slice IS NULL")
+            rows, removed, remaining = self._match(new.union(before.table("entries", like=new)), snapshot)
             concurrently(
                 arrivals.sparkSession,
-                lambda: self.emit(self._with_list_length(matched).where(f"batch_no = {number}"), number),
-                lambda: remaining.select(new.columns).write.parquet((snapshot / "entries").path),
+                lambda: self.emit(_with_list_length(rows, removed).where(f"batch_no = {number}"), number),
+                lambda: store(remaining.select(new.columns), snapshot / "entries"),
             )
 
     @staticmethod
-    def _with_list_length(matched: DataFrame) -> DataFrame:
-        key = ["payer_id", "beneficiary_id"]
-        arrivals = matched.where("NOT is_guest AND beneficiary_id IS NOT NULL").selectExpr(
-            *key, "ts", *_ARRIVAL_ORDER, "true AS is_arrival", "INT(is_entry) AS change"
-        )
-        remover = [f"remover_{name}" for name in _ARRIVAL_ORDER]
-        removals = matched.where("is_entry AND remover_tx_id IS NOT NULL").groupBy(*key, *remover).count()
-        events = arrivals.union(removals.selectExpr(*key, "NULL", *remover, "false", "-count"))
-        slices = Slices.sample(events, key, [*_ARRIVAL_ORDER, "is_arrival"])
-        return with_running(events, slices, n_small=Running("sum", "change")).where("is_arrival")
+    def _match(listed: DataFrame, folder: Location) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The distinct rows, the entries among them that have a remover, and the entries that remain."""
+        slices = Slices.sample(listed, ["payer_id"], _ARRIVAL_ORDER)
+        bundle = F.expr(f"pmod(xxhash64(payer_id), {_BUNDLES_PER_TASK * task_count(listed.sparkSession)})")
+        sliced = listed.distinct().withColumns({SLICE: slices.number(), "bundle": bundle})
+        rows = store(_with_removers(sliced, "bundle", SLICE), folder / "matched")
+        removed = rows.where("is_entry AND remover_tx_id IS NOT NULL")
+        unmatched = rows.where("is_entry AND remover_tx_id IS NULL")
+        if not slices.has_cuts:
+            return rows, removed, unmatched
+
+        cut_rows = rows.where(slices.key_is_cut())
+        unmatched = _with_later_slice(unmatched, cut_rows)
+        later = store(_removed_in_later_slices(unmatched, cut_rows), folder / "matched_later")
+        return rows, removed.union(later.select(removed.columns)), unmatched.where("later_slice IS NULL")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import DAY, MINUTE
-from ledgerwatch.operators.history import Count, with_exposure, with_history
+from ledgerwatch.operators.history import Count, slice_history, with_exposure, with_history
 from ledgerwatch.operators.running import Reach, Running, with_running
-from ledgerwatch.operators.slices import Slices
+from ledgerwatch.operators.slices import SLICE, Slices
 from tests import made_up
 from tests.compare import rows_of
 
@@ -98,6 +98,26 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark, configure):
     assert largest < 1000
 
 
+@pytest.mark.parametrize("micros_apart", [0, 1000])
+def test_no_slice_receives_a_whole_burst_as_stand_ins(spark, configure, micros_apart):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    burst = spark.range(60_000).selectExpr(
+        "STRING(id) AS tx_id",
+        "'C1' AS payer_id",
+        "STRING(id % 5000) AS beneficiary_id",
+        f"TIMESTAMP_NTZ'2025-03-01' + INTERVAL {micros_apart} MICROSECONDS * id AS ts",
+    )
+    rows, _ = slice_history(burst, [Count(within=10 * MINUTE), Count(within=DAY, same=("beneficiary_id",))])
+    sizes = [size for _, size in rows.groupBy(SLICE).count().collect()]
+    assert max(sizes) < sum(sizes) / 64
+
+
+def test_a_payment_repeated_very_often_is_merged_before_the_shuffle(spark):
+    rows = [made_up.payment(number) for number in range(200)] + [made_up.payment(77)] * 2000
+    sliced, _ = slice_history(made_up.frame(spark, "payments", rows), [Count()])
+    assert sliced.where("tx_id = 'TX0077'").count() == 1
+
+
 def test_contradictory_counts_are_refused():
     with pytest.raises(ValueError, match="among_last"):
         Count(within=MINUTE, among_last=5)
