@@ -31,9 +31,14 @@ def label_of_flag(flag: Column) -> Column:
     return F.when(flag == STR, STR_REVIEW).when(flag.isin(HIGH_RISK, MEDIUM), SUSPICIOUS).otherwise(NORMAL)
 
 
-def label_of_probability(name: str) -> Column:
+def label_of_probability(probability: Column) -> Column:
     """The label that a model's probability of STR_review earns on the fixed ladder."""
-    return ladder(F.round(name, SCORE_DECIMALS), [(0.65, STR_REVIEW), (0.4, SUSPICIOUS)], NORMAL)
+    return ladder(probability, [(0.65, STR_REVIEW), (0.4, SUSPICIOUS)], NORMAL)
+
+
+def label_of_vote() -> Column:
+    """The same for a forest's ``prob_str``, rounded first so that the order in which trees were added cannot matter."""
+    return label_of_probability(F.round("prob_str", SCORE_DECIMALS))
 
 
 def label_of_ensemble(name: str) -> Column:

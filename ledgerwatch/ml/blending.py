@@ -37,7 +37,7 @@ def with_blended_risk(rows: DataFrame) -> DataFrame:
     probability = F.col("ml_prob_str")
     blended = rows.withColumns(
         {
-            "ml_label": F.when(probability.isNotNull(), label_of_probability("ml_prob_str")),
+            "ml_label": F.when(probability.isNotNull(), label_of_probability(probability)),
             "ml_prob_str": F.coalesce(probability, F.lit(0.0)),
             "norm_det": F.expr(f"nvl(score, 0) / {FULL_RULE_SCORE}"),
         }

@@ -3,13 +3,18 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_KEY_HASH = "_key_hash"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Iterable[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` so that adaptive execution can always keep the join balanced.
 
-    Spark broadcasts ``table`` if its measured size allows. Otherwise it splits the partitions of frequent keys, but
-    only where both sides come straight from a shuffle made for the join. A table that was just aggregated by the key
-    would skip that shuffle and so prevent the split; rebalancing it first rules that out.
+    Spark broadcasts ``table`` if its size allows. Otherwise it splits the partitions of frequent keys, but not if the
+    join shares its partitioning with a step before or after it, such as a grouping by the same key. Joining on the key
+    and its hash matches the same rows, and gives the join a partitioning of its own. Key types must be equal.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import denoised, list_as_text, name_of_largest
-from ledgerwatch.functions.verdicts import CLASSES, PROBABILITIES, label_of_probability
+from ledgerwatch.functions.verdicts import CLASSES, PROBABILITIES, label_of_vote
 from ledgerwatch.ml.attribution import N_EXPLAINED, attribution_summary, explanation_table, with_contributions
 from ledgerwatch.ml.blending import BLEND_COLUMNS
 from ledgerwatch.ml.features import DEFAULT_AS_OF, build_features
@@ -38,7 +38,7 @@ def stored_forest_scoring(
     """Score all payments with a saved forest, and label them by the fixed probability ladder."""
     tables = Tables(spark, data_dir)
     scored = _scored_payments(tables, saved_model(tables, Kind.FOREST, model_dir), as_of, screened=False)
-    predictions = scored.select("tx_id", *PROBABILITIES, label_of_probability("prob_str").alias("ml_label"))
+    predictions = scored.select("tx_id", *PROBABILITIES, label_of_vote().alias("ml_label"))
     return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
 
 

@@ -56,7 +56,7 @@ def sanctions_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payments with a listed payer or beneficiary, and the kinds of list that matched."""
     tables = Tables(spark, data_dir)
     listed = tables.read("watchlist").groupBy("entity_id").agg(F.collect_set("list_type").alias("lists"))
-    payments = tables.read("payments", "tx_id", "payer_id", "beneficiary_id")
+    payments = tables.distinct("payments", "payer_id", "beneficiary_id")
     for side in ("payer", "beneficiary"):
         payments = lookup(payments, listed.toDF(f"{side}_id", f"{side}_lists"), f"{side}_id")
     hits = payments.selectExpr(
@@ -67,7 +67,7 @@ def sanctions_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         "beneficiary_lists IS NOT NULL AS beneficiary_listed",
         "sort_array(array_union(nvl(payer_lists, array()), nvl(beneficiary_lists, array()))) AS list_types",
     )
-    return hits.where("payer_listed OR beneficiary_listed").distinct()
+    return hits.where("payer_listed OR beneficiary_listed")
 
 
 def starter_kyc_screen(

@@ -25,8 +25,8 @@ points AS (
         WHEN rule_name = 'sanctions' AND sanctioned THEN coalesce(s['weight'], 100)
         WHEN rule_name = 'velocity' AND n >= coalesce(s['velocity_tx_count_threshold'], 5)
             THEN coalesce(s['weight'], 40)
-        WHEN rule_name = 'structuring' AND coalesce(n, 0) >= coalesce(s['structuring_split_count'], 6)
-            THEN coalesce(s['weight'], 50)
+        WHEN rule_name = 'structuring' AND beneficiary_id IS NOT NULL
+            AND coalesce(n, 0) >= coalesce(s['structuring_split_count'], 6) THEN coalesce(s['weight'], 50)
         WHEN rule_name = 'dormant_spike' AND idle_days >= coalesce(s['dormant_spike_days'], 90)
             AND amount > coalesce(s['dormant_trigger_amount'], 5000) THEN coalesce(s['weight'], 45)
         WHEN rule_name = 'time_of_day' AND amount >= coalesce(s['time_of_day_min_amount'], 1000)

@@ -65,7 +65,8 @@ def structuring(
         same=("beneficiary_id",),
     )
     reason = _text(small.column, " small txs to ", F.col("beneficiary_id"), f" in {structuring_window_hours}h")
-    return Check(small.column >= structuring_split_count, reason, {"count": small.column}, (small,))
+    fires = F.expr("beneficiary_id IS NOT NULL") & (small.column >= structuring_split_count)
+    return Check(fires, reason, {"count": small.column}, (small,))
 
 
 @BUILTIN_RULES.register("dormant_spike", weight=45)

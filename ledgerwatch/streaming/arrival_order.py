@@ -21,7 +21,7 @@ from ledgerwatch.sources.location import Location
 from ledgerwatch.sources.scratch import store
 from ledgerwatch.streaming.stores import StreamState
 
-MAX_GUESTS = 500_000
+MAX_GUESTS = 100_000
 
 # Ordinary payers are matched in bundles, because a Python call per payer would cost more than the matching.
 _BUNDLES_PER_TASK = 4

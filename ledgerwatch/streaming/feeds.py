@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,19 @@ from ledgerwatch.session import no_rows
 from ledgerwatch.sources.location import Location
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` was seen before, in any batch.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task, so copies are first thinned out where they are read.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder of numbered deliveries. A delivery appears all at once, so a micro-batch never sees part of one."""
@@ -26,13 +41,14 @@ class Feed:
             with delivery.publishing() as draft:
                 rows.write.parquet(draft.path)
 
-    def backfill(self, rows: DataFrame, position: Column, n_deliveries: int) -> Iterator[int]:
-        """Land stored rows as deliveries of ascending ``position``, a whole number, and pause after each."""
+    def backfill(self, rows: DataFrame, position: Column, n_deliveries: int, in_between: Callable[[], None]) -> None:
+        """Land stored rows as deliveries of ascending ``position``, which is a whole number."""
         first, last = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
         width = (last - first) // n_deliveries + 1
         for number, start in enumerate(range(first, last + 1, width)):
-            self.deliver(rows.where(position.between(start, min(start + width - 1, last))), number)
-            yield number
+            if number:
+                in_between()
+            self.deliver(rows.where(position.between(start, start + width - 1)), number)
 
     def stream(self, state_partitions: int | None = None) -> DataFrame:
         """The deliveries as a stream, with the declared schema.
@@ -50,16 +66,13 @@ class Feed:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its micro-batches, and how to read the result so far.
-
-    ``close`` declares the stream ended and settles whatever still waits for later arrivals.
-    """
+    """A stream, what to do with each of its micro-batches and at its end, and how to read the result so far."""
 
     stream: DataFrame
     checkpoint: Location
     process: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    close: Callable[[], None] = lambda: None
+    at_end: Callable[[], None] = lambda: None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, with the arguments of ``DataStreamWriter.trigger``."""
@@ -73,3 +86,8 @@ class StreamJob:
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def close(self) -> None:
+        """Catch up for the last time, and settle whatever still waits for later arrivals."""
+        self.catch_up()
+        self.at_end()
