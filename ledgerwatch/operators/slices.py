@@ -29,8 +29,8 @@ _MAX_SLICES = 32_768
 _SAMPLED_PER_SLICE = 32
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"
 
 
 def without_copies(rows: DataFrame, identity: str, in_order: WindowSpec) -> DataFrame:
@@ -65,7 +65,7 @@ class Slices:
             return cls(tuple(keys), tuple(order))
 
         spacing = min(_SAMPLED_PER_SLICE, slice_rows)
-        positions = rows.select(_key_hash(keys).alias("_key"), *order)
+        positions = rows.selectExpr(f"{_key_hash(keys)} AS _key", *order)
         sample = positions.sample(spacing / slice_rows, seed=0).toArrow()
         sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
         hashes = sample["_key"].to_numpy()
@@ -87,7 +87,8 @@ class Slices:
 
     def key_is_cut(self) -> Column:
         """Whether the row belongs to a key that is cut."""
-        return _key_hash(self.keys).isin(sorted(set(self.cut_hashes)))
+        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted(set(self.cut_hashes)))
+        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})" if hashes else "false")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number to rows among which there may be copies.
@@ -106,7 +107,7 @@ class Slices:
             return F.lit(0)
         values = [(moved or {}).get(name, name) for name in self.order]
         cuts = F.sort_array(F.from_json(F.lit(self.cuts_json), ArrayType(self.cut_type)))
-        position = F.struct(_key_hash(self.keys), *values).cast(self.cut_type.simpleString())
+        position = F.struct(F.expr(_key_hash(self.keys)), *values).cast(self.cut_type.simpleString())
         halving_steps = F.lit([1 << bit for bit in reversed(range(len(self.cut_hashes).bit_length()))])
 
         def cuts_passed(own: Column) -> Column:
@@ -123,6 +124,7 @@ class Slices:
         bounds: dict[str, list[int]] = {}
         for passed, key_hash in enumerate(self.cut_hashes, start=1):
             bounds.setdefault(str(key_hash), [passed, passed])[1] = passed + 1
-        own = F.from_json(F.lit(json.dumps(bounds)), "map<string, array<int>>")[_key_hash(self.keys).cast("string")]
+        by_hash = F.from_json(F.lit(json.dumps(bounds)), "map<string, array<int>>")
+        own = by_hash[F.expr(f"STRING({_key_hash(self.keys)})")]
         numbers = F.when(self.key_is_cut(), F.sequence(own[0], own[1])).otherwise(F.array(F.lit(0)))
         return per_key.withColumn(SLICE, F.explode(numbers))

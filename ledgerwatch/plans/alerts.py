@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import MINUTE, micros_between, whole_days_between
+from ledgerwatch.functions.times import DAY, MINUTE, micros_between, whole_days_between
 from ledgerwatch.operators.history import Count, with_history
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.running import Reach, Running, with_running
@@ -51,6 +51,21 @@ def dormant_spike_alerts(
     return _alerts(payments, check, "days_dormant", tables.read("payer_profiles"))
 
 
+def reactivation_bursts(spark: SparkSession, data_dir: str, silent_days: int = 14, min_count: int = 3) -> DataFrame:
+    """Find payments that are their payer's third within a day, when the payer is back from two weeks of silence.
+
+    Unlike the dormancy rule, this reads the silence from the payments, so a stale profile cannot hide or fake it.
+    """
+    payments = Tables(spark, data_dir).read("payments", "tx_id", "payer_id", "ts")
+    in_burst, since_silence_began, ever = Count(within=DAY), Count(within=(silent_days + 1) * DAY), Count()
+    n_earlier = ever.column - in_burst.column
+    return (
+        with_history(payments, [in_burst, since_silence_began, ever])
+        .where((in_burst.column >= min_count) & (since_silence_began.column == in_burst.column) & (n_earlier > 0))
+        .select(*payments.columns, in_burst.column.alias("n_in_day"), n_earlier.alias("n_earlier"))
+    )
+
+
 def young_account_alerts(
     spark: SparkSession, data_dir: str, max_days: int = 90, min_amount: float = 10000.0
 ) -> DataFrame:

@@ -23,13 +23,13 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 @cache
-def _session_scratch(spark: SparkSession) -> Location:
-    return shared_folder(spark).new_temporary_child("ledgerwatch-scratch")
+def _own_scratch(shared: Location) -> Location:
+    return shared.new_temporary_child("ledgerwatch-scratch")
 
 
 def scratch_path(spark: SparkSession) -> Location:
     """An unused path whose content is kept until the application ends."""
-    return _session_scratch(spark).unused_child("table")
+    return _own_scratch(shared_folder(spark)).unused_child("table")
 
 
 def store(rows: DataFrame, folder: Location) -> DataFrame:

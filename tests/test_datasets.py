@@ -30,9 +30,8 @@ def true_labels(data_dir, condition="true"):
 def test_absent_columns_get_the_defaults_of_nulls(spark):
     bare = spark.createDataFrame([(made_up.NOON, "C1", 2000.0)] * 2, "ts timestamp_ntz, payer_id string, amount double")
     rows = build_features(bare).orderBy("tx_id").collect()
-    assert [
-        (r.is_kyc, r.ps_upi, r.days_dormant, r.det_score, r.velocity_10m) for r in rows
-    ] == [(0, 1, 999, 0, 1), (0, 1, 999, 0, 2)]
+    assert {(row.is_kyc, row.ps_upi, row.days_dormant, row.det_score) for row in rows} == {(0, 1, 999, 0)}
+    assert [row.velocity_10m for row in rows] == [1, 2]
 
 
 def test_dormancy_is_measured_at_the_given_time(spark, tmp_path):

@@ -58,7 +58,6 @@ def test_routes_through_chains_cycles_and_ties(spark, passes):
         spark.createDataFrame(edges, "source string, destination string"),
         spark.createDataFrame([(node,) for node in targets], "node string"),
     ).collect()
-    assert sorted(
-        (node, (hops, target)) for node, hops, target in result
-    ) == sorted(breadth_first(edges, targets).items())
+    expected = [(node, *route) for node, route in breadth_first(edges, targets).items()]
+    assert sorted(result) == sorted(expected)
     assert len(passes) < 25

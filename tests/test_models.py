@@ -79,6 +79,17 @@ def test_mllib_takes_over_beyond_the_shard_limit(examples, monkeypatch, settings
     assert_learned(training.train(examples.where("NOT is_test"), COLUMNS, settings), examples)
 
 
+@pytest.mark.parametrize("n_shards", [4, 14])
+def test_sharded_boosting_stays_close_to_sequential_boosting(examples, monkeypatch, n_shards):
+    def probabilities(count):
+        monkeypatch.setattr(training, "shard_count", lambda _: count)
+        model = training.train(examples.where("NOT is_test"), COLUMNS, BoostSettings(40, 3, 0.1))
+        assert model.n_trees == 3 * 40 * max(count, 10) // 10
+        return predictions(model, examples)[list(PROBABILITIES)].to_numpy()
+
+    assert np.abs(probabilities(n_shards) - probabilities(1)).mean() < 0.02
+
+
 def test_trees_obey_their_settings(examples):
     settings = ForestSettings(n_trees=7, max_depth=None, min_split=40, min_leaf=15)
     trees = training.train(examples, ("noise", "shade"), settings).trees.collect()

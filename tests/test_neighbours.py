@@ -17,14 +17,11 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 def all_pairs(features, decimals=12):
     """For each id, all other ids by (rounded distance, id)."""
     ids, matrix = list(features), np.array(list(features.values()), dtype=float)
-    return {
-        own: sorted(
-            pair for pair in zip(
-                np.linalg.norm(matrix - vector, axis=1).round(decimals), ids, strict=True
-            ) if pair[1] != own
-        )
-        for own, vector in zip(ids, matrix, strict=True)
-    }
+    ranked = {}
+    for own, vector in zip(ids, matrix, strict=True):
+        distances = np.linalg.norm(matrix - vector, axis=1).round(decimals)
+        ranked[own] = sorted(pair for pair in zip(distances, ids, strict=True) if pair[1] != own)
+    return ranked
 
 
 def test_search_is_exact_across_cells_with_ties_copies_and_outliers(spark):
@@ -94,9 +91,8 @@ def test_synthetic_rows_fill_the_classes_between_true_neighbours(spark, tiny_dir
     assert sorted((row["label"], row["sample_no"]) for row in synthetic) == sorted(wanted)
     for row in synthetic:
         base, neighbour = (np.array(training[row[name]]["features"]) for name in ("base_tx_id", "neighbour_tx_id"))
-        assert (
-            row["base_tx_id"], row["neighbour_tx_id"]
-        ) in pairs and training[row["base_tx_id"]]["label"] == row["label"]
+        assert (row["base_tx_id"], row["neighbour_tx_id"]) in pairs
+        assert training[row["base_tx_id"]]["label"] == row["label"]
         assert 0 <= row["gap"] < 1 and row["features"] == pytest.approx(base + row["gap"] * (neighbour - base))
     assert np.mean([row["gap"] for row in synthetic]) == pytest.approx(0.5, abs=0.06)
     assert len({row["base_tx_id"] for row in synthetic}) >= 0.9 * len({base for base, _ in pairs})

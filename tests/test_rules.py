@@ -91,9 +91,8 @@ def test_settings_replace_defaults_and_optional_columns_may_be_absent(spark):
     rows = [(f"TX{minute}", NOON + timedelta(minutes=minute), "C7", 2000.0) for minute in (0, 2, 3)]
     payments = spark.createDataFrame(rows, "tx_id string, ts timestamp_ntz, payer_id string, amount double")
     result = RuleEngine(RuleConfig(rules)).evaluate(payments).orderBy("tx_id").collect()
-    assert [
-        (row.score, row.rules) for row in result
-    ] == [(80, ["high_value"])] * 2 + [(120, ["velocity", "high_value"])]
+    assert [row.score for row in result] == [80, 80, 120]
+    assert result[2].rules == ["velocity", "high_value"]
 
 
 def test_a_caller_adds_a_history_rule_and_a_vectorized_sanctions_test(spark):

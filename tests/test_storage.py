@@ -1,14 +1,20 @@
 """Outputs, upsert tables and the audit trail: round trips, reruns and stops."""
 
+import json
+from collections import Counter
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerwatch.errors import MissingInputError
+from ledgerwatch.functions.columns import list_as_text
+from ledgerwatch.plans.ingestion import last_active_refresh, payment_quality_report
 from ledgerwatch.plans.rule_runs import incremental_rule_scoring, rule_engine_audit
-from ledgerwatch.schemas import TABLES
+from ledgerwatch.plans.screening import screening_audit
+from ledgerwatch.schemas import SCREENING_AUDIT, SCREENING_SUMMARY, TABLES
 from ledgerwatch.sources.audit_trail import AuditTrail
 from ledgerwatch.sources.keyed_table import KeyedTable
 from ledgerwatch.sources.location import Location
@@ -68,6 +74,44 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).path.removeprefix("file:") in name for name in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_screening_writes_its_log_and_summaries(spark, awkward_dir, tmp_path):
+    audit = screening_audit(spark, awkward_dir, str(tmp_path)).collect()
+    out = Outputs(spark, str(tmp_path))
+    as_json = out.read("screening_audit.jsonl", SCREENING_AUDIT).withColumn("reasons", list_as_text("reasons"))
+    assert_same_rows(rows_of(out.read("screening_summary.csv", SCREENING_SUMMARY)), rows_of(as_json))
+
+    hits = [(row.reason, int(row.n_hits)) for row in out.read_as_text("reason_counts.csv").collect()]
+    reasons = Counter(reason for row in audit for reason in row.reasons)
+    assert hits == sorted(reasons.items(), key=lambda hit: (-hit[1], hit[0]))
+    assert sum(int(cell) for row in out.read_as_text("hourly_volume.csv").collect() for cell in row[1:]) == len(audit)
+    counts = {"without_profile": sum(row.payer_id in ("C8", "C9") for row in audit), **Counter(r.flag for r in audit)}
+    assert json.loads((tmp_path / "screening_counts.json").read_text()) == counts
+
+
+def test_quality_report_lists_each_failing_payment(spark, tmp_path):
+    payments = [made_up.payment(1), made_up.payment(2, amount=made_up.NAN, status="Done"), *[made_up.payment(3)] * 2]
+    profiles = [{"customer_id": "C1", "kyc_verified": True}]
+    data_dir = made_up.write_tables(tmp_path, payments=payments, payer_profiles=profiles)
+    payment_quality_report(spark, data_dir, data_dir)
+    failed = spark.read.json(f"{data_dir}/failed_payments.jsonl").select("tx_id", "failed_checks")
+    assert dict(failed.collect()) == {"TX0002": ["missing_amount", "unknown_status"], "TX0003": ["repeated_row"]}
+
+
+def test_last_activity_never_moves_back(spark, tmp_path):
+    for days in (5, 2):
+        payments = [made_up.payment(days, ts=made_up.NOON + timedelta(days=days))]
+        result = last_active_refresh(
+            spark, made_up.write_tables(tmp_path / str(days), payments=payments), str(tmp_path)
+        )
+        assert [row.last_active for row in result.collect()] == [made_up.NOON + timedelta(days=5)]
+
+
 def test_upserts_survive_stops_and_compaction(spark, folder):
     schema, expected = "key int, value int", {}
     table = KeyedTable(folder / "table", schema, ["key"], compact_after=3)

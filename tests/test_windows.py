@@ -56,9 +56,8 @@ def test_simultaneous_payments_are_cut_and_counted_by_id(spark):
     payments = made_up.frame(spark, "payments", [made_up.payment(number) for number in range(200)])
     recent = Count(within=MINUTE)
     assert Slices.sample(payments, ["payer_id"], ["ts", "tx_id"]).has_cuts
-    assert [
-        row[recent.name] for row in with_history(payments, [recent]).orderBy("tx_id").collect()
-    ] == list(range(1, 201))
+    counted = with_history(payments, [recent]).orderBy("tx_id").collect()
+    assert [row[recent.name] for row in counted] == list(range(1, 201))
 
 
 def test_exposure_is_not_disturbed_by_a_huge_amount_that_has_left_the_span(spark):
