@@ -59,13 +59,14 @@ def payment_facts(
     history: Iterable[Count] = (),
     profiles: DataFrame | None = None,
     sanctions: Sanctions = None,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Add the ``history`` counts, ``kyc_verified``, ``risk_tier``, ``last_active``, ``has_profile`` and ``sanctioned``.
 
     A payment's own ``kyc_verified`` and ``risk_tier`` columns, if it has them, are used in place of the profile's. Its
     own ``last_active`` is used unless it is null. Without ``sanctions`` nobody is sanctioned.
 
-    Repeated rows count once. A stream, which can have no ``history``, keeps its repeats for the caller to drop.
+    Repeated rows count once. A caller who has already dropped them saves a shuffle by clearing ``has_copies``.
     """
     history = list(history)
     watchlist = sanctions if isinstance(sanctions, DataFrame) else None
@@ -75,7 +76,7 @@ def payment_facts(
     if history:
         facts = with_history(facts, history, per_payer)
     else:
-        facts = facts if facts.isStreaming else facts.distinct()
+        facts = facts.distinct() if has_copies else facts
         facts = facts if per_payer is None else lookup(facts, per_payer, "payer_id")
 
     if watchlist is not None:

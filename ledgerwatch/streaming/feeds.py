@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerwatch.errors import InvalidInputError
 from ledgerwatch.session import no_rows
 from ledgerwatch.sources.location import Location
 
@@ -42,25 +43,35 @@ class Feed:
                 rows.write.parquet(draft.path)
 
     def backfill(self, rows: DataFrame, position: Column, n_deliveries: int, in_between: Callable[[], None]) -> None:
-        """Land stored rows as deliveries of ascending ``position``, which is a whole number."""
-        first, last = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+        """Land stored rows as deliveries of ascending ``position``, which is a whole number.
+
+        A stopped backfill can be repeated. One of other rows is refused, because its deliveries would be skipped.
+        """
+        first, last, n_rows = (value or 0 for value in rows.agg(F.min(position), F.max(position), F.count("*")).first())
+        plan, recorded = f"{n_rows} rows from {first} to {last} in {n_deliveries} deliveries", self.folder / "_backfill"
+        if not recorded.exists():
+            with recorded.publishing() as draft:
+                draft.write_text(plan)
+        elif recorded.read_text() != plan:
+            raise InvalidInputError(f"{self.folder} holds another backfill; use a new output folder")
+
         width = (last - first) // n_deliveries + 1
         for number, start in enumerate(range(first, last + 1, width)):
             if number:
                 in_between()
             self.deliver(rows.where(position.between(start, start + width - 1)), number)
 
-    def stream(self, state_partitions: int | None = None) -> DataFrame:
+    def stream(self, max_state_partitions: int | None = None) -> DataFrame:
         """The deliveries as a stream, with the declared schema.
 
-        Operator state is split into ``state_partitions``, or else the session's shuffle partitions. Spark cannot merge
-        small ones later, and every one is committed in every batch.
+        Operator state is split like a shuffle, unless that would exceed ``max_state_partitions``. Spark cannot merge
+        small state partitions, and commits every one in every batch.
         """
         self.folder.make_folder()
         session = self.folder.spark
-        if state_partitions:
+        if max_state_partitions and max_state_partitions < int(session.conf.get("spark.sql.shuffle.partitions")):
             session = session.newSession()
-            session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+            session.conf.set("spark.sql.shuffle.partitions", max_state_partitions)
         return session.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.folder.path)
 
 
