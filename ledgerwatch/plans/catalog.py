@@ -26,7 +26,6 @@ from ledgerwatch.plans import (
 )
 
 _MODULES = (
-    end_to_end,
     ingestion,
     screening,
     rule_runs,
@@ -34,13 +33,14 @@ _MODULES = (
     behaviour,
     networks,
     datasets,
-    training,
     scoring,
     evaluation,
     reporting,
     cases,
     exports,
     streams,
+    training,
+    end_to_end,
 )
 _SQL = files("ledgerwatch.plans") / "sql"
 
