@@ -1,65 +1,83 @@
 """Connected groups and shortest routes over tables of edges. Every pass is stored, so lineage stays short."""
 
-from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.sources.scratch import materialize, materialize_and_measure
+from ledgerwatch.sources.scratch import materialize, materialize_and_measure, release
+
+EDGES_PER_TASK = 1_000_000
 
 # Routes around a cycle double in length with each pass. No shortest route is this long.
 _LONGEST_ROUTE = 2**31 - 1
 
 
-def _leaders_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node in a batch of edges, the node of lowest rank that those edges connect it to."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-        ranks = np.empty(len(ends.dictionary), dtype=np.int64)
-        ranks[ends.indices] = np.concatenate([batch["rank_a"], batch["rank_b"]])
-        by_rank = np.argsort(ranks)
-        edges = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+def lowest_connected(n_nodes: int, edges: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and a 2 x n array of edges, the lowest node that each is connected to."""
+    leader = np.arange(n_nodes)
+    while ((roots := leader[edges])[0] != roots[1]).any():
+        np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
+def _leaders_of_part(edges: pa.Table) -> pa.Table:
+    """For each node of these edges, the node of lowest rank that they connect it to."""
 
-        leader = np.arange(len(ranks))
-        while ((roots := leader[edges])[0] != roots[1]).any():
-            np.minimum.at(leader, roots.max(axis=0), roots.min(axis=0))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-        nodes = ends.dictionary.take(by_rank)
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader), "rank": ranks[by_rank][leader]})
+    def both_ends(prefix: str) -> pa.Array:
+        return pa.concat_arrays([*edges[f"{prefix}a"].chunks, *edges[f"{prefix}b"].chunks])
 
+    ends = both_ends("").dictionary_encode()
+    ranks = both_ends("rank_").take(np.unique(ends.indices, return_index=True)[1])
+    by_rank = pc.sort_indices(ranks).to_numpy()
+    leader = by_rank[lowest_connected(len(ranks), np.argsort(by_rank)[ends.indices].reshape(2, -1))]
+    nodes = ends.dictionary
+    return pa.table({"node": nodes.take(by_rank), "leader": nodes.take(leader), "rank": ranks.take(leader)})
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that an undirected edge ``(a, b)`` joins to another a ``leader``, shared by its component.
 
-    Each pass ranks the nodes at random, moves every node to the lowest-ranked one that it is seen to be connected to,
-    and contracts the graph. A constant share of the nodes goes in each pass, so the number of passes grows with the
-    logarithm of a component's size and not with the length of its chains.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Give each ``node`` that an undirected edge ``(a, b)`` joins to another a ``leader``, its component's smallest.
+
+    Each pass deals the edges into parts of ``edges_per_task``, ranks the nodes at random, moves every node to the
+    lowest-ranked one that some part connects it to, and contracts the graph. A constant share of the nodes goes in each
+    pass, so the number of passes grows with the logarithm of a component's size and not with the length of its chains.
     """
-    passes = []
+    node_type = dict(edges.dtypes)["a"]
+    passes, spent = [], []
     while True:
         edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, size = materialize_and_measure(edges, n=F.count("*"))
-        if not size["n"]:
+        release(*spent)
+        spent = [edges]
+        n_parts = max(ceil(size["n"] / edges_per_task), 1)
+        ranks = {f"rank_{end}": F.xxhash64(F.lit(len(passes)), end) if n_parts > 1 else F.col(end) for end in "ab"}
+        ranked = edges.withColumns({**ranks, "part": F.pmod(F.xxhash64("a", "b"), n_parts)})
+        schema = f"node {node_type}, leader {node_type}, rank {dict(ranked.dtypes)['rank_a']}"
+        leaders = ranked.groupBy("part").applyInArrow(_leaders_of_part, schema)
+        if n_parts == 1:
             break
-        leaders = materialize(
-            edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(len(passes)), end) for end in "ab"})
-            .mapInArrow(_leaders_per_batch, "node string, leader string, rank long")
-            .groupBy("node")
-            .agg(F.min_by("leader", "rank").alias("leader"))
-        )
+        leaders = materialize(leaders.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
         passes.append(leaders)
         for end in "ab":
-            edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-
-    result = passes.pop() if passes else edges.selectExpr("a AS node", "b AS leader")
-    for leaders in reversed(passes):
-        final = result.selectExpr("node AS leader", "leader AS final_leader")
-        result = lookup(leaders, final, "leader").selectExpr("node", "coalesce(final_leader, leader) AS leader")
+            moved = lookup(edges, leaders.withColumnRenamed("node", end), end, "inner")
+            edges = moved.drop(end).withColumnRenamed("leader", end)
+
+    result = materialize(leaders.drop("rank"))
+    if passes:
+        spent.append(result)
+        for leaders in reversed(passes):
+            final = result.selectExpr("node AS leader", "leader AS final_leader")
+            result = lookup(leaders, final, "leader").selectExpr("node", "coalesce(final_leader, leader) AS leader")
+        smallest = result.groupBy("leader").agg(F.min("node").alias("smallest"))
+        result = materialize(lookup(result, smallest, "leader").selectExpr("node", "smallest AS leader"))
+    release(*spent, *passes)
     return result
 
 
@@ -115,9 +133,13 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
         .selectExpr("source", "IF(target IS NULL, destination, NULL) AS via", "1L AS length", "target")
     )
     reached = [targets.selectExpr("node", "0 AS hops", "node AS target")]
+    spent = []
     while True:
         routes, known = materialize_and_measure(routes, shortest=F.expr("min(IF(via IS NULL, length, NULL))"))
+        release(*spent)
+        spent = [routes]
         if known["shortest"] is None:
+            release(routes)
             return reduce(DataFrame.unionByName, reached)
         nodes = materialize(_summarize_routes(routes, known["shortest"]))
         settled = nodes.where("settled AND best IS NOT NULL")

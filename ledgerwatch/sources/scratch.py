@@ -3,12 +3,15 @@
 import re
 import tempfile
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerwatch.errors import MissingInputError
 from ledgerwatch.sources.location import Location
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -43,7 +46,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage like ``checkpoint``, and later steps also get column pruning and true sizes for join planning.
     """
-    return store(rows, scratch_path(rows.sparkSession))
+    folder = scratch_path(rows.sparkSession)
+    stored = store(rows, folder)
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -51,3 +57,9 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     observation = Observation()
     stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     return stored, observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove_own()

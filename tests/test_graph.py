@@ -32,19 +32,21 @@ def passes(monkeypatch):
     return seen
 
 
-def test_components_of_long_chains_and_stars_take_few_passes(spark, passes, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+@pytest.mark.parametrize("edges_per_task", [16, graph.EDGES_PER_TASK])
+def test_components_of_long_chains_and_stars_take_few_passes(spark, passes, edges_per_task):
     draw = random.Random(2)
     edges = chain("a", 300) + [("hub", f"spoke{n}") for n in range(200)] + [("loop", "loop")]
     edges += [(f"r{draw.randrange(150)}", f"r{draw.randrange(150)}") for _ in range(90)]
     draw.shuffle(edges)
     members = defaultdict(set)
-    for node, leader in graph.connected_components(spark.createDataFrame(edges * 2, "a string, b string")).collect():
+    table = spark.createDataFrame(edges * 2, "a string, b string")
+    for node, leader in graph.connected_components(table, edges_per_task).collect():
         members[leader].add(node)
 
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]
     assert sum(map(len, members.values())) == len({a for a, _ in both_ways})
     assert all(nodes == set(breadth_first(both_ways, [min(nodes)])) for nodes in members.values())
+    assert all(leader == min(nodes) for leader, nodes in members.items())
     assert len(passes) < 15
 
 
