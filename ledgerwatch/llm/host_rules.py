@@ -32,7 +32,7 @@ class Rules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_symbol_percent: int = 50
+    max_symbol_percent: int = 25
     max_dup_line_percent: int = 50
     max_host_failure_rate: float = 0.5
 
