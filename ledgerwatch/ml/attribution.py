@@ -7,10 +7,9 @@ quadrature gives exactly, so no subsets of features are enumerated.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import denoised, name_of_largest
@@ -50,7 +49,7 @@ def _explainer(batch: TreeBatch, output: int, n_features: int, scale: float) ->
     adds_to_output = (column >= 0) & (column < batch.value.shape[1])
     roots = batch.roots[adds_to_output[batch.roots]]
     if not len(roots):
-        return np.zeros_like
+        return lambda rows: np.zeros((len(rows), n_features + 1))
     leaves, paths = _leaf_paths(batch, roots, n_features)
     value = batch.value[leaves, column[leaves]] * scale
 
@@ -58,6 +57,7 @@ def _explainer(batch: TreeBatch, output: int, n_features: int, scale: float) ->
     n_slots = max(on_path.sum(axis=1).max(), 1)
     feature = np.argsort(~on_path, axis=1, kind="stable")[:, :n_slots]
     low, high, share = np.take_along_axis(paths, feature[:, :, None], axis=1).transpose(2, 0, 1)[..., None]
+    base_value = value @ paths[:, :, 2].prod(axis=1)
     nodes, weights = np.polynomial.legendre.leggauss((n_slots + 1) // 2)
 
     def explain(rows: np.ndarray) -> np.ndarray:
@@ -74,21 +74,36 @@ def _explainer(batch: TreeBatch, output: int, n_features: int, scale: float) ->
                 others += factor.prod(axis=1, keepdims=True) * (weight * value[own, None, None]) / factor
             for target, effect in zip(feature[own].ravel(), (change * others).reshape(-1, len(rows)), strict=True):
                 contributions[target] += effect
-        return contributions.T
+        return np.column_stack([contributions.T, np.full(len(rows), base_value)])
 
     return explain
 
 
-def with_contributions(rows: DataFrame, model: TreeModel) -> DataFrame:
-    """Add the signed ``contributions`` of the features to the model's risk class, and the ``top_feature`` by size.
+def with_shapley_values(rows: DataFrame, model: TreeModel, classes: Sequence[str]) -> DataFrame:
+    """Add a struct column per class, of that name, with the signed ``contributions`` and the ``base_value``.
 
-    They explain a forest's probability, or a boosted model's margin, and sum to its distance from the training mean.
+    They explain a forest's probability, or a boosted model's margin, and add up to it. The base value is that output
+    with every feature left out.
     """
-    n_features = len(model.features)
+    width = len(model.features) + 1
     scale = 1 / max(model.n_trees, 1) if model.kind is Kind.FOREST else 1.0
-    explainer = partial(_explainer, output=CLASSES.index(model.risk_class), n_features=n_features, scale=scale)
-    explained = model.sum_over_trees(rows, "contributions", n_features, explainer)
-    explained = explained.withColumn("contributions", F.transform("contributions", lambda value: denoised(value)))
+
+    def explainer(batch: TreeBatch) -> Callable[[np.ndarray], np.ndarray]:
+        per_class = [_explainer(batch, CLASSES.index(name), width - 1, scale) for name in classes]
+        return lambda matrix: np.hstack([explain(matrix) for explain in per_class])
+
+    def explanation(start: int) -> Column:
+        contributions = F.transform(F.slice("_shapley", start + 1, width - 1), lambda value: denoised(value))
+        return F.struct(contributions.alias("contributions"), F.get("_shapley", start + width - 1).alias("base_value"))
+
+    summed = model.sum_over_trees(rows, "_shapley", width * len(classes), explainer)
+    return summed.withColumns({name: explanation(at * width) for at, name in enumerate(classes)}).drop("_shapley")
+
+
+def with_contributions(rows: DataFrame, model: TreeModel, class_name: str | None = None) -> DataFrame:
+    """Add ``contributions``, ``base_value`` and the ``top_feature`` by size, for a class or the model's risk class."""
+    name = class_name or model.risk_class
+    explained = with_shapley_values(rows, model, [name]).select(*rows.columns, f"{name}.*")
     sizes = F.expr("transform(contributions, value -> abs(value))")
     return explained.withColumn("top_feature", name_of_largest(model.features, sizes))
 

@@ -23,11 +23,12 @@ from ledgerwatch.functions.verdicts import CLASSES, PROBABILITIES, STR_REVIEW, S
 from ledgerwatch.ml.features import feature_vector
 from ledgerwatch.ml.scaling import Scaler
 from ledgerwatch.ml.trees import TREE_SCHEMA, TreeBatch
+from ledgerwatch.session import broadcast_model
 from ledgerwatch.sources.location import Location
 from ledgerwatch.sources.scratch import materialize
 
-# Trees are sent to the executors in batches of about this many nodes. A larger model takes several passes.
-MAX_BROADCAST_NODES = 1_000_000
+# A model of up to this many nodes, about 200 MB, is broadcast whole. A larger one takes a pass per batch of trees.
+MAX_BROADCAST_NODES = 3_000_000
 
 Evaluator = Callable[[TreeBatch], Callable[[np.ndarray], np.ndarray]]
 
@@ -133,11 +134,11 @@ class TreeModel:
         vector = F.array(*map(self.scaler.scaled, self.features)) if self.scaler else feature_vector(self.features)
 
         def share_of(batch: TreeBatch) -> Column:
-            evaluate = evaluator(batch)
+            evaluate = broadcast_model(rows.sparkSession, evaluator(batch))
 
             @F.arrow_udf("array<double>")
             def over_trees(features: pa.Array) -> pa.Array:
-                return rows_to_lists(evaluate(to_matrix(features)))
+                return rows_to_lists(evaluate.value(to_matrix(features)))
 
             return over_trees(vector)
 

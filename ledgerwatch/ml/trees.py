@@ -1,6 +1,7 @@
 """The stored layout of decision trees, and their evaluation on a batch of rows inside a task."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,21 @@ def tree_rows(parts: Sequence[Mapping[str, np.ndarray]], first_id: int) -> dict[
     return columns
 
 
+class Part(NamedTuple):
+    """The trees with these ids, read no deeper than ``max_depth`` nor below a node of less than ``min_cover``."""
+
+    ids: range = range(-(2**63), 2**63 - 1)
+    max_depth: int | None = None
+    min_cover: float = 0
+
+
 class TreeBatch:
     """Some trees of one model, with all their nodes in flat arrays. A leaf is its own child."""
 
     def __init__(self, trees: pa.Table):
         nodes = {name: trees[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in _NODE_TYPES}
         sizes = trees["feature"].combine_chunks().value_lengths().to_numpy()
-        self.roots = np.cumsum(sizes) - sizes
+        self.ids, self.roots = trees["tree_id"].to_numpy(), np.cumsum(sizes) - sizes
         self.output = np.repeat(trees["output"].to_numpy(), sizes)
         self.is_leaf = nodes["feature"] < 0
         self.feature = np.maximum(nodes["feature"], 0).astype(np.intp)
@@ -67,16 +76,19 @@ class TreeBatch:
             yield level
             level = self.children[level[~self.is_leaf[level]]].ravel()
 
-    def sum_of_leaves(self, rows: np.ndarray, n_outputs: int) -> np.ndarray:
+    def sum_of_leaves(self, rows: np.ndarray, n_outputs: int, part: Part = Part()) -> np.ndarray:
         """For each row and output, the sum of the values of the leaves that the row reaches."""
         n_rows, width = len(rows), self.value.shape[1]
         by_feature, row_numbers = np.ascontiguousarray(rows.T).ravel(), np.arange(n_rows)
         column_start, children = self.feature * n_rows, self.children.ravel()
-        heights, outputs = np.maximum.reduceat(self.depth, self.roots), self.output[self.roots]
+        if part.min_cover:
+            children = np.where(self.cover.repeat(2) < part.min_cover, np.arange(len(children)) // 2, children)
+        heights, outputs = np.maximum.reduceat(self.depth, self.roots).clip(0, part.max_depth), self.output[self.roots]
+        in_part = (self.ids >= part.ids.start) & (self.ids < part.ids.stop)
 
         sums = np.zeros((n_rows, n_outputs))
-        for output in np.unique(outputs):
-            own = np.flatnonzero(outputs == output)
+        for output in np.unique(outputs[in_part]):
+            own = np.flatnonzero(in_part & (outputs == output))
             for trees in np.array_split(own, min(len(own), -(-len(own) * n_rows // _WALK_SIZE))):
                 node = np.repeat(self.roots[trees, None], n_rows, axis=1)
                 for _ in range(heights[trees].max()):

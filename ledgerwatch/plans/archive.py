@@ -60,8 +60,6 @@ def top_risk_contributions(
 ) -> DataFrame:
     """Feature contributions for the riskiest payments by ensemble ``scores`` or, without any, by the model itself."""
     archive = tables.read("audit_archive")
-    if scores is None:
-        riskiest = riskiest_payments(model.with_risk(build_features(archive)), "ml_prob_str", n_payments)
-    else:
-        riskiest = riskiest_payments(scores, "ensemble_prob", n_payments)
+    riskiest = [] if scores is None else riskiest_payments(scores, "ensemble_prob", n_payments)
+    riskiest = riskiest or riskiest_payments(model.with_risk(build_features(archive)), "ml_prob_str", n_payments)
     return with_contributions(features_of(archive, riskiest), model)

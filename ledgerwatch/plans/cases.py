@@ -1,12 +1,14 @@
 """The analyst's and the investigator's work: case lists, searches, case files and draft notes."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch import narratives, reports, triage
-from ledgerwatch.functions.times import DAY
+from ledgerwatch import narratives, reports, schemas, triage
+from ledgerwatch.functions.times import DAY, epoch_micros
 from ledgerwatch.functions.verdicts import STR
 from ledgerwatch.ml.attribution import with_contributions
 from ledgerwatch.ml.features import build_features
@@ -15,19 +17,24 @@ from ledgerwatch.ml.model import Kind
 from ledgerwatch.operators.history import with_exposure
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.plans import archive
+from ledgerwatch.plans.rule_runs import rule_engine_audit
 from ledgerwatch.plans.saved_models import saved_model
-from ledgerwatch.plans.scoring import publish_combined_risk
+from ledgerwatch.plans.scoring import explain_top_risks
+from ledgerwatch.sources import outputs
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.tables import Tables
 
+AUDIT_PAGE_ROWS, EXPLANATION_PAGE_ROWS = 50, 20
+
 _EXAMPLE_SEARCHES = (" tx0001000001 ", "C000000102", "105", " ")
 
 
 def _open_cases(spark: SparkSession, data_dir: str, scores_dir: str | None) -> triage.Cases:
-    scores = Outputs(spark, scores_dir)
+    scores, shown = Outputs(spark, scores_dir), ("ts", "payer_id", "risk_tier")
     if scores_dir is None:
-        publish_combined_risk(Tables(spark, data_dir), scores)
+        blended = archive.blended(Tables(spark, data_dir), *shown)
+        scores.write(outputs.COMBINED_RISK, blended.select("tx_id", *shown, "combined_score", "final_flag"))
     return triage.Cases.open(scores)
 
 
@@ -73,6 +80,68 @@ def case_search(
     return cases.select(search_no, "tx_id", "payer_id", "combined_score", "final_flag")
 
 
+def audit_history_pages(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, page_no: int | None = None
+) -> DataFrame:
+    """Page through the rule engine's stored audit trail, oldest first, with every fired rule's reason.
+
+    The trail is that in ``run_dir``; without one, the engine is run first. ``page_no`` picks one page of 50 rows.
+    """
+    out = Outputs(spark, run_dir)
+    if run_dir is None:
+        rule_engine_audit(spark, data_dir, out.folder.path)
+    hits = [f"rules_triggered.{part}" for part in ("name AS rules", "score AS rule_scores", "reason AS reasons")]
+    records = triage.stored_or_empty(out, outputs.RULE_AUDIT, schemas.RULE_AUDIT)
+    trail = records.selectExpr("tx_id", "ts", "payer_id", "score", "flag", *hits)
+    return triage.paged(trail, [epoch_micros("ts"), F.col("tx_id")], AUDIT_PAGE_ROWS, page_no)
+
+
+def explanation_pages(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, page_no: int | None = None
+) -> DataFrame:
+    """Page through stored explanations, those with the largest contributions first.
+
+    They are those in ``run_dir``; without one, the archive's top risks are explained first. A page has 20 rows.
+    """
+    out = Outputs(spark, run_dir)
+    if run_dir is None:
+        explain_top_risks(spark, data_dir, out.folder.path)
+    explanations = triage.stored_or_empty(out, outputs.EXPLANATIONS, schemas.EXPLANATIONS)
+    return triage.paged(explanations, [0 - F.col("mean_abs_shap"), F.col("tx_id")], EXPLANATION_PAGE_ROWS, page_no)
+
+
+def payment_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    tx_ids: Sequence[str] | None = None,
+    final_flags: Sequence[str] | None = None,
+    risk_tiers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Open any archived payments, by id, final flag or risk tier, with their rule hits, model signals and reviews.
+
+    A payment must pass every filter that is given. Only those that do are explained, from their payers' histories.
+    """
+    tables, fields = Tables(spark, data_dir), ("payer_id", "ts", "risk_tier")
+    chosen, records = archive.blended(tables, *fields, "reasons"), tables.read("audit_archive")
+    filters = {"tx_id": tx_ids, "final_flag": final_flags, "risk_tier": risk_tiers}
+    if given := [F.col(name).isin(list(values)) for name, values in filters.items() if values is not None]:
+        chosen = materialize(chosen.where(reduce(and_, given)))
+        records = materialize(lookup(records, chosen.select("payer_id").distinct(), "payer_id", "left_semi"))
+    opened = chosen.join(build_features(records).drop("ts"), "tx_id")
+
+    forest = archive.logged_scores(tables, archive.BLEND_MODEL, "prob_str").withColumnRenamed("prob_str", "prob_forest")
+    verdicts = F.expr("sort_array(collect_list(struct(flag_id, nvl(flag, 'none') AS flag))).flag AS verdicts")
+    signals = ("combined_score", "final_flag", "prob_forest", "model_prob AS prob_boosted", "ensemble_prob")
+    explanation = ("ensemble_pred", "top_feature", "nvl(verdicts, array()) AS review_history")
+    return (
+        with_contributions(opened, saved_model(tables, Kind.BOOSTED))
+        .join(forest, "tx_id", "left")
+        .join(archive.ensemble(tables), "tx_id", "left")
+        .join(tables.read("review_flags").groupBy("tx_id").agg(verdicts), "tx_id", "left")
+        .selectExpr("tx_id", *fields, "score", "reasons", *signals, *explanation)
+    )
+
+
 def _escalated(tables: Tables) -> DataFrame:
     fields = ("ts", "payer_id", "beneficiary_id", "amount", "payment_system", "reasons")
     return archive.blended(tables, *fields).where(F.col("final_flag") == STR)
@@ -106,4 +175,4 @@ def case_narrative_drafts(spark: SparkSession, data_dir: str, out_dir: str | Non
     features = build_features(tables.read("audit_archive")).join(escalated, "tx_id", "left_semi")
     explained = with_contributions(features, saved_model(tables, Kind.BOOSTED))
     notes = narratives.draft_notes(_case_files(tables, escalated, archive.ensemble(tables), explained))
-    return Outputs(spark, out_dir).write("case_notes.jsonl", notes)
+    return Outputs(spark, out_dir).publish("case_notes.jsonl", notes)

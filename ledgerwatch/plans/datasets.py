@@ -115,7 +115,7 @@ def standardized_features(spark: SparkSession, data_dir: str, out_dir: str | Non
 def rail_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save the archive's payment rails, and one-hot encode current payments with that frozen list."""
     tables = Tables(spark, data_dir)
-    rails = Outputs(spark, out_dir).write("rails.parquet", learn_rails(tables.read("audit_archive")))
+    rails = Outputs(spark, out_dir).publish("rails.parquet", learn_rails(tables.read("audit_archive")))
     encoded = with_rail_encoding(tables.distinct("payments", "payment_system"), rails)
     return encoded.select("tx_id", "rail", "rail_index", "one_hot")
 

@@ -18,7 +18,9 @@ from ledgerwatch.sources.tables import Tables
 def candidate_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the flagged audit records as CSV, with their reasons as text, and return what the files hold."""
     flagged = candidates(Tables(spark, data_dir).read("audit_archive"), list_as_text("reasons").alias("reasons_text"))
-    return Outputs(spark, out_dir).write(outputs.CANDIDATES, flagged.distinct().replace("", None))
+    out = Outputs(spark, out_dir)
+    out.write(outputs.CANDIDATES, flagged.distinct().replace("", None))
+    return out.read(outputs.CANDIDATES, flagged.schema)
 
 
 def audit_trail_append(

@@ -20,7 +20,7 @@ def compliance_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
         "ensemble_pred": archive.ensemble(tables).select("ensemble_pred"),
     }
     figures = reports.verdict_shares(layers).sortWithinPartitions("layer", "verdict")
-    return Outputs(spark, out_dir).write("compliance_summary.csv", figures)
+    return Outputs(spark, out_dir).publish("compliance_summary.csv", figures)
 
 
 def escalation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

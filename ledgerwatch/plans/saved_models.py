@@ -1,10 +1,16 @@
 """Where jobs find saved models, and where they put new ones."""
 
+from pyspark.sql import DataFrame
+
+from ledgerwatch import schemas
+from ledgerwatch.functions.verdicts import STR_REVIEW
+from ledgerwatch.ml.attribution import explanation_table, riskiest_payments, with_contributions
 from ledgerwatch.ml.features import FEATURES, SCORED_FEATURES
 from ledgerwatch.ml.model import Kind, TreeModel
 from ledgerwatch.sources import outputs
 from ledgerwatch.sources.location import Location
 from ledgerwatch.sources.outputs import Outputs
+from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.tables import Tables
 
 # The name and features of each kind's model in the table ``model_trees``.
@@ -28,3 +34,23 @@ def publish_model(model: TreeModel, out: Outputs) -> TreeModel:
     with out.replacing(outputs.MODEL) as folder:
         model.save(folder)
     return TreeModel.load(out.require(outputs.MODEL))
+
+
+def stored_score(out: Outputs, name: str, score: str) -> DataFrame:
+    """``tx_id`` and one score from a run's CSV output, whatever other columns it has."""
+    return out.read_as_text(name).selectExpr("tx_id", f"DOUBLE({score}) AS {score}")
+
+
+def explain_stored_run(out: Outputs) -> tuple[TreeModel, DataFrame]:
+    """Write the explanations of a run's riskiest payments, from the model, examples and scores that it stored.
+
+    They are ranked by the ensemble scores or, if the run has none, by its predictions.
+    """
+    model = TreeModel.load(out.folder / outputs.MODEL)
+    scores = {outputs.ENSEMBLE_SCORES: "ensemble_prob", outputs.PREDICTIONS: "ml_prob_str"}
+    source = out.first_available(list(scores))
+    riskiest = riskiest_payments(stored_score(out, source, scores[source]), scores[source])
+    examples = out.read(outputs.EXAMPLES, schemas.EXAMPLES).select("tx_id", *model.features)
+    explained = materialize(with_contributions(examples.where(examples["tx_id"].isin(riskiest)), model, STR_REVIEW))
+    out.write(outputs.EXPLANATIONS, explanation_table(explained, model.features))
+    return model, explained

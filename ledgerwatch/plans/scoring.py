@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import denoised, list_as_text, name_of_largest
 from ledgerwatch.functions.verdicts import CLASSES, PROBABILITIES, label_of_vote
-from ledgerwatch.ml.attribution import N_EXPLAINED, attribution_summary, explanation_table, with_contributions
+from ledgerwatch.ml.attribution import (
+    N_EXPLAINED,
+    attribution_summary,
+    explanation_table,
+    riskiest_payments,
+    with_contributions,
+    with_shapley_values,
+)
 from ledgerwatch.ml.blending import BLEND_COLUMNS
-from ledgerwatch.ml.features import DEFAULT_AS_OF, build_features
+from ledgerwatch.ml.features import DEFAULT_AS_OF, build_features, feature_vector
 from ledgerwatch.ml.isolation import with_anomaly_scores
 from ledgerwatch.ml.model import Kind, TreeModel
 from ledgerwatch.plans import archive
@@ -39,7 +46,7 @@ def stored_forest_scoring(
     tables = Tables(spark, data_dir)
     scored = _scored_payments(tables, saved_model(tables, Kind.FOREST, model_dir), as_of, screened=False)
     predictions = scored.select("tx_id", *PROBABILITIES, label_of_vote().alias("ml_label"))
-    return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
+    return Outputs(spark, out_dir).publish(outputs.PREDICTIONS, predictions)
 
 
 def stored_boosted_scoring(
@@ -54,7 +61,7 @@ def stored_boosted_scoring(
     scored = _scored_payments(tables, saved_model(tables, Kind.BOOSTED, model_dir), as_of, screened=True)
     predicted = name_of_largest(CLASSES, F.expr("transform(outputs, margin -> round(margin, 9))")).alias("predicted")
     predictions = scored.select("tx_id", "det_score", *PROBABILITIES, predicted)
-    return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
+    return Outputs(spark, out_dir).publish(outputs.PREDICTIONS, predictions)
 
 
 def stored_anomaly_scoring(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -69,25 +76,21 @@ def thresholded_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
     tables = Tables(spark, data_dir)
     scored = archive.thresholded(tables).join(tables.by_payment("audit_archive", "score"), "tx_id", "left")
     predictions = scored.withColumn("det_score", F.expr("DOUBLE(nvl(score, 0))")).drop("score")
-    return Outputs(spark, out_dir).write(outputs.PREDICTIONS, predictions)
+    return Outputs(spark, out_dir).publish(outputs.PREDICTIONS, predictions)
 
 
 def ensemble_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the logged classifier probability with the scaled anomaly score into one risk score and verdict."""
-    return Outputs(spark, out_dir).write(outputs.ENSEMBLE_SCORES, archive.ensemble(Tables(spark, data_dir)))
+    return Outputs(spark, out_dir).publish(outputs.ENSEMBLE_SCORES, archive.ensemble(Tables(spark, data_dir)))
 
 
-def publish_combined_risk(tables: Tables, out: Outputs) -> DataFrame:
-    """Write every audit record together with its blended verdict."""
+def blended_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blend each audit record's rule score with its logged model probability into the final flag."""
+    tables = Tables(spark, data_dir)
     fields = tables.read("audit_archive").columns
     records = archive.blended(tables, *[name for name in fields if name not in ("tx_id", "score")])
     flat = records.select(*fields, *BLEND_COLUMNS).withColumn("reasons", list_as_text("reasons"))
-    return out.write(outputs.COMBINED_RISK, flat)
-
-
-def blended_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Blend each audit record's rule score with its logged model probability into the final flag."""
-    return publish_combined_risk(Tables(spark, data_dir), Outputs(spark, out_dir)).select("tx_id", *BLEND_COLUMNS)
+    return Outputs(spark, out_dir).publish(outputs.COMBINED_RISK, flat).select("tx_id", *BLEND_COLUMNS)
 
 
 def _top_risks(tables: Tables, model: TreeModel, n_payments: int) -> DataFrame:
@@ -106,7 +109,7 @@ def explain_top_risks(
     tables = Tables(spark, data_dir)
     model = saved_model(tables, Kind.BOOSTED, model_dir)
     explanations = explanation_table(_top_risks(tables, model, n_payments), model.features)
-    return Outputs(spark, out_dir).write(outputs.EXPLANATIONS, explanations)
+    return Outputs(spark, out_dir).publish(outputs.EXPLANATIONS, explanations)
 
 
 def top_risk_attribution(
@@ -123,3 +126,18 @@ def global_attribution(spark: SparkSession, data_dir: str, model_dir: str | None
     tables = Tables(spark, data_dir)
     model = saved_model(tables, Kind.BOOSTED, model_dir)
     return attribution_summary(with_contributions(build_features(tables.read("audit_archive")), model), model.features)
+
+
+def signed_contributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give each archived payment's signed contributions to every class, beside its feature values."""
+    tables = Tables(spark, data_dir)
+    model = saved_model(tables, Kind.BOOSTED, model_dir)
+    columns = dict(zip(CLASSES, ("shap_normal", "shap_str", "shap_suspicious"), strict=True))
+    per_feature = F.arrays_zip(
+        F.lit(list(model.features)).alias("feature"),
+        feature_vector(model.features).alias("feature_value"),
+        *[F.col(f"{name}.contributions").alias(column) for name, column in columns.items()],
+    )
+    is_top_risk = F.col("tx_id").isin(riskiest_payments(archive.ensemble(tables), "ensemble_prob"))
+    explained = with_shapley_values(build_features(tables.read("audit_archive")), model, CLASSES)
+    return explained.select("tx_id", F.inline(per_feature), is_top_risk.alias("is_top_risk"))

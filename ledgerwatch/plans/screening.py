@@ -84,7 +84,7 @@ def starter_kyc_screen(
         flagged.alias("flagged"),
         F.when(flagged, "non-kyc large amount").otherwise("").alias("reason"),
     )
-    stored = Outputs(spark, out_dir).write("kyc_verdicts.jsonl", verdicts)
+    stored = Outputs(spark, out_dir).publish("kyc_verdicts.jsonl", verdicts)
     return stored.select(
         "tx.tx_id", "tx.sender", "tx.receiver", "tx.amount", "sender.kyc_verified", "flagged", "reason"
     )

@@ -23,7 +23,7 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     # With a null marker that no text equals, an empty field is still null, but a quoted one stays an empty string.
-    "csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "nullValue": "\uffff"},
+    "csv": {**_CSV, "mode": "FAILFAST", "enforceSchema": "false", "nullValue": "\uffff"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
@@ -42,11 +42,18 @@ def writer_for(name: str, rows: DataFrame) -> DataFrameWriter:
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
-def reader_for(name: str, spark: SparkSession, foreign: bool = False) -> DataFrameReader:
+def reader_for(name: str, spark: SparkSession, foreign: bool = False, multi_line: bool = True) -> DataFrameReader:
     """A reader of what ``writer_for`` wrote. It fails on a damaged record rather than returning nulls.
 
-    A ``foreign`` file may come from another tool, and may end its lines in any way.
+    A ``foreign`` file may come from another tool, and may end its lines in any way. A CSV file can be split among
+    tasks only without ``multi_line``, that is if no field holds a line break.
     """
     file_format = _format_of(name)
     options = {key: value for key, value in _READ_OPTIONS[file_format].items() if not (foreign and key == "lineSep")}
-    return spark.read.format(file_format).options(**options)
+    return spark.read.format(file_format).options(**options, multiLine=multi_line and file_format == "csv")
+
+
+def has_broken_fields(name: str, spark: SparkSession, path: str) -> bool:
+    """Whether a CSV field at ``path`` holds a line break, which leaves a line with an odd number of quotes."""
+    is_odd = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return _format_of(name) == "csv" and not spark.read.text(path).where(is_odd).isEmpty()

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from ledgerwatch.errors import MissingInputError
 from ledgerwatch.session import concurrently
-from ledgerwatch.sources.formats import reader_for, writer_for
+from ledgerwatch.sources.formats import has_broken_fields, reader_for, writer_for
 from ledgerwatch.sources.location import Location
-from ledgerwatch.sources.scratch import shared_folder
+from ledgerwatch.sources.scratch import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,7 @@ SCREENING_SUMMARY = "screening_summary.csv"
 RULE_AUDIT = "rule_audit.jsonl"
 CANDIDATES = "candidates.csv"
 MODEL = "model"
+EXAMPLES = "examples.parquet"
 PREDICTIONS = "predictions.csv"
 ENSEMBLE_SCORES = "ensemble_scores.csv"
 COMBINED_RISK = "combined_risk.csv"
@@ -60,11 +61,19 @@ class Outputs:
                 target.move_to((self.folder / "_superseded").unused_child(name))
         log.info("wrote %s", target)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and return them as read back from the files."""
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` in the format that the name ends in."""
         with self.replacing(name) as draft:
             writer_for(name, rows).save(draft.path)
-        return self.read(name, rows.schema)
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them, computed once and never parsed back from text."""
+        if name.endswith(".parquet"):
+            self.write(name, rows)
+            return self.read(name, rows.schema)
+        rows = materialize(rows)
+        self.write(name, rows)
+        return rows
 
     def write_all(self, outputs: Mapping[str, DataFrame]) -> None:
         """Write several independent outputs at the same time."""
@@ -82,7 +91,9 @@ class Outputs:
 
     def read(self, name: str, schema: str | StructType) -> DataFrame:
         """Read an output with a declared schema."""
-        return reader_for(name, self.spark).schema(schema).load(self.require(name).path)
+        path = self.require(name).path
+        reader = reader_for(name, self.spark, multi_line=has_broken_fields(name, self.spark, path))
+        return reader.schema(schema).load(path)
 
     def first_available(self, names: Sequence[str]) -> str:
         """The first of ``names`` that has been written."""
@@ -93,5 +104,6 @@ class Outputs:
 
     def read_as_text(self, name: str) -> DataFrame:
         """Read a CSV output of unknown layout: text columns, named by its trimmed header."""
-        rows = reader_for(name, self.spark, foreign=True).load(self.require(name).path)
+        path = self.require(name).path
+        rows = reader_for(name, self.spark, True, has_broken_fields(name, self.spark, path)).load(path)
         return rows.toDF(*[column.strip() for column in rows.columns])

@@ -30,6 +30,12 @@ class Tables:
         """Whether the folder holds this table."""
         return self._location(name).exists()
 
+    def version(self, *names: str) -> str:
+        """A digest of the names, sizes and times of some tables' files, which changes whenever the tables do."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listed = files.load([self._existing_path(name) for name in names])
+        return str(listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def validate(self, name: str) -> None:
         """Fail unless the stored table has every declared column with the declared type."""
         require_columns(self.spark.read.parquet(self._existing_path(name)), schemas.TABLES[name], f"table {name}")

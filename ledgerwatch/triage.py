@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch import schemas
 from ledgerwatch.errors import InvalidInputError
 from ledgerwatch.functions.columns import first_present, with_defaults
+from ledgerwatch.operators.running import with_position
+from ledgerwatch.operators.slices import Slices
+from ledgerwatch.session import no_rows
 from ledgerwatch.sources import outputs
 from ledgerwatch.sources.outputs import Outputs
-from ledgerwatch.sources.scratch import materialize_and_measure
+from ledgerwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +47,10 @@ class Cases:
 
     @classmethod
     def from_rows(cls, scored: DataFrame, source: str) -> Cases:
-        """Pick the flag and score columns that ``scored`` has. Other absent columns are null."""
+        """Pick the flag and score columns that ``scored`` has. Other absent columns are null.
+
+        The typed columns are materialized, so that text is parsed once however many views follow.
+        """
         flag, score = first_present(scored, FLAG_COLUMNS), first_present(scored, SCORE_COLUMNS)
         if flag is None:
             raise InvalidInputError(f"{source} has none of the flag columns {', '.join(FLAG_COLUMNS)}")
@@ -57,7 +62,7 @@ class Cases:
             f"nanvl(TRY_CAST({score or 'NULL'} AS DOUBLE), NULL) AS score",
             f"{flag} AS flag",
         )
-        return cls(rows, source, score is not None)
+        return cls(materialize(rows), source, score is not None)
 
     @classmethod
     def open(cls, out: Outputs) -> Cases:
@@ -82,20 +87,25 @@ class Cases:
 
 def first_page(cases: DataFrame, n_rows: int = PAGE_ROWS) -> DataFrame:
     """The oldest cases, numbered by ``row_no``, each with the number of all cases as ``n_matches``."""
-    cases, size = materialize_and_measure(cases, n=F.count("*"))
     row_no = F.row_number().over(Window.orderBy("ts", "tx_id")).alias("row_no")
-    return cases.orderBy("ts", "tx_id").limit(n_rows).select(row_no, "*", F.expr(f"{size['n']}L AS n_matches"))
-
-
-def explanation_panel(out: Outputs, n_rows: int = 20) -> DataFrame | None:
-    """The explanations with the largest contributions, or None if no explanations have been written."""
-    if not out.has(outputs.EXPLANATIONS):
-        return None
-    return out.read(outputs.EXPLANATIONS, schemas.EXPLANATIONS).orderBy(F.desc("mean_abs_shap"), "tx_id").limit(n_rows)
-
-
-def audit_panel(out: Outputs, n_rows: int = 50) -> DataFrame | None:
-    """The oldest records of the rule engine's audit trail, or None if it has not been written."""
-    if not out.has(outputs.RULE_AUDIT):
-        return None
-    return out.read(outputs.RULE_AUDIT, schemas.RULE_AUDIT).orderBy("ts", "tx_id").limit(n_rows)
+    return cases.orderBy("ts", "tx_id").limit(n_rows).select(row_no, "*", F.expr(f"{cases.count()}L AS n_matches"))
+
+
+def stored_or_empty(out: Outputs, name: str, schema: str) -> DataFrame:
+    """An output for a view. One that has not been written is reported, and shown as empty."""
+    if out.has(name):
+        return out.read(name, schema)
+    log.warning("there is no %s in %s yet", name, out.folder)
+    return no_rows(out.spark, schema)
+
+
+def paged(rows: DataFrame, order: Sequence[Column], page_rows: int, page_no: int | None = None) -> DataFrame:
+    """All rows, or one page, with ``row_no`` and ``page_no`` in front. ``order`` ascends, and must be unique."""
+    keys = {f"_order_{place}": value for place, value in enumerate(order)}
+    keyed = materialize(rows.withColumns(keys))
+    numbered = with_position(keyed, Slices.sample(keyed, [], list(keys))).selectExpr(
+        "position AS row_no", f"(position - 1) DIV {page_rows} + 1 AS page_no", *rows.columns
+    )
+    if page_no is None:
+        return numbered
+    return numbered.where(F.col("page_no") == page_no).orderBy("row_no").limit(page_rows)

@@ -13,13 +13,15 @@ from ledgerwatch.functions.verdicts import CLASSES, PROBABILITIES, likeliest_cla
 from ledgerwatch.ml import model as model_module
 from ledgerwatch.ml import training
 from ledgerwatch.ml.attribution import with_contributions
-from ledgerwatch.ml.features import FEATURES, SCORED_FEATURES
-from ledgerwatch.ml.growth import BoostSettings, ForestSettings
+from ledgerwatch.ml.features import FEATURES, SCORED_FEATURES, feature_vector
 from ledgerwatch.ml.isolation import unfinished_path, with_own_anomaly_scores
 from ledgerwatch.ml.model import Kind, TreeModel
 from ledgerwatch.ml.scaling import Scaler
 from ledgerwatch.ml.search import BOOST_GRID, FOREST_GRID, CrossValidation, boost_trials, forest_trials
-from ledgerwatch.plans import scoring
+from ledgerwatch.ml.training import BoostSettings, Examples, ForestSettings
+from ledgerwatch.ml.trees import TreeBatch
+from ledgerwatch.ml.trials import fit_boosted, fit_forests
+from ledgerwatch.plans import cases, scoring
 from ledgerwatch.plans.catalog import plain_sql
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.tables import Tables
@@ -32,7 +34,7 @@ FOREST, BOOSTED = ForestSettings(n_trees=21, max_depth=6, weigh_classes=True), B
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    """Rows whose label follows two features; a missing size marks a rare class. There are enough for two shards."""
+    """Rows whose label follows two features; a missing size marks a rare class."""
     random = np.random.default_rng(0)
     size, shade, noise = random.random((3, 7000))
     missing = random.random(len(size)) < 0.05
@@ -72,32 +74,79 @@ def test_held_out_accuracy(models, examples, settings):
     assert_learned(models[settings], examples)
 
 
-@pytest.mark.parametrize("settings", [replace(FOREST, min_split=10), replace(BOOSTED, n_rounds=3)])
-def test_mllib_takes_over_beyond_the_shard_limit(examples, monkeypatch, settings):
-    monkeypatch.setattr(training, "MAX_SHARD_ROWS", 10)
-    monkeypatch.setattr(training, "_grow_on_shard", None)
-    assert_learned(training.train(examples.where("NOT is_test"), COLUMNS, settings), examples)
+@pytest.mark.parametrize("n_rows", [300, 6000])
+def test_the_model_has_its_settings_at_every_size(examples, n_rows):
+    forest = training.train(examples, COLUMNS, replace(FOREST, n_trees=5), max_rows=n_rows).trees.collect()
+    assert [tree.cover[0] for tree in forest] == [pytest.approx(n_rows, rel=0.2)] * 5
 
+    def second_round(rate):
+        trees = training.train(examples, COLUMNS, BoostSettings(2, 2, rate), max_rows=n_rows).trees.collect()
+        assert sorted((tree.output, tree.cover[0]) for tree in trees) == sorted((code % 3, n_rows) for code in range(6))
+        return np.array(max(trees).value)
 
-@pytest.mark.parametrize("n_shards", [4, 14])
-def test_sharded_boosting_stays_close_to_sequential_boosting(examples, monkeypatch, n_shards):
-    def probabilities(count):
-        monkeypatch.setattr(training, "shard_count", lambda _: count)
-        model = training.train(examples.where("NOT is_test"), COLUMNS, BoostSettings(40, 3, 0.1))
-        assert model.n_trees == 3 * 40 * max(count, 10) // 10
-        return predictions(model, examples)[list(PROBABILITIES)].to_numpy()
+    assert second_round(0.3) == pytest.approx(3 * second_round(0.1))
 
-    assert np.abs(probabilities(n_shards) - probabilities(1)).mean() < 0.02
+
+def splits_of(tree, node=0, depth=0):
+    if tree.feature[node] >= 0:
+        yield depth, tree.cover[node], tree.cover[tree.left[node]], tree.cover[tree.right[node]]
+        for child in (tree.left[node], tree.right[node]):
+            yield from splits_of(tree, child, depth + 1)
 
 
 def test_trees_obey_their_settings(examples):
     settings = ForestSettings(n_trees=7, max_depth=None, min_split=40, min_leaf=15)
     trees = training.train(examples, ("noise", "shade"), settings).trees.collect()
     assert len(trees) == 7
-    for tree in trees:
-        splits = [node for node, feature in enumerate(tree.feature) if feature >= 0]
-        assert len(splits) > 30 and min(tree.cover) >= 15 and min(tree.cover[node] for node in splits) >= 40
-        assert all(tree.cover[node] == tree.cover[tree.left[node]] + tree.cover[tree.right[node]] for node in splits)
+    for splits in (list(splits_of(tree)) for tree in trees):
+        assert len(splits) > 30
+        assert all(cover == left + right >= 40 and min(left, right) >= 15 for _, cover, left, right in splits)
+
+
+@pytest.fixture(scope="module")
+def drawn(examples):
+    vectors = examples.withColumn("features", feature_vector(COLUMNS)).withColumnRenamed("tx_id", "id")
+    return Examples.draw(vectors, max_rows=500, seed=1)
+
+
+def test_forests_that_share_trees_keep_their_own_settings(drawn):
+    trials = [ForestSettings(2, None, 60), ForestSettings(5, 2, 2), ForestSettings(3, 4, 2, min_leaf=20)]
+    table, parts = fit_forests(drawn, trials, seed=1)
+    trees, batch = table.collect(), TreeBatch(table.toArrow())
+    points = np.random.default_rng(2).random((50, len(COLUMNS)))
+
+    def vote(tree, point, settings):
+        node = 0
+        for _ in range(settings.max_depth or 30):
+            if tree.feature[node] >= 0 and tree.cover[node] >= settings.min_split:
+                node = (tree.left if point[tree.feature[node]] <= tree.threshold[node] else tree.right)[node]
+        assert tree.cover[node] >= settings.min_leaf
+        return np.array(tree.value[3 * node : 3 * node + 3])
+
+    assert len(trees) == 8
+    for settings, part in zip(trials, parts, strict=True):
+        own = [tree for tree in trees if tree.tree_id in part.ids]
+        expected = np.array([sum(vote(tree, point, settings) for tree in own) for point in points])
+        assert len(own) == settings.n_trees and batch.sum_of_leaves(points, 3, part) == pytest.approx(expected)
+
+
+def test_every_boosting_round_fits_the_residuals_of_all_rounds_before_it(drawn):
+    table, (_, part) = fit_boosted(drawn, [BOOSTED, BoostSettings(6, 2, 0.25)], seed=1)
+    trees = table.where(table.tree_id >= part.ids.start).toArrow().sort_by("tree_id")
+    rows = drawn.rows.collect()
+    points, truth = np.array([row.features for row in rows], float), np.eye(3)[[row.code for row in rows]]
+    assert len(trees) == 18
+
+    margins = np.zeros(truth.shape)
+    for start in range(0, 18, 3):
+        batch, shares = TreeBatch(trees.slice(start, 3)), np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+        steps = batch.sum_of_leaves(points, 3)
+        assert batch.depth.max() == 2
+        for step, residual, share in zip(steps.T, (truth - shares).T, shares.T, strict=True):
+            for value in set(step):
+                curvature = (2 * share * (1 - share))[step == value].sum()
+                assert value == pytest.approx(0.25 * residual[step == value].sum() / (curvature + 1))
+        margins += steps
 
 
 @pytest.mark.parametrize("settings", [FOREST, BOOSTED])
@@ -242,10 +291,55 @@ def test_attribution_summaries(spark, awkward_dir, true_contributions):
     assert_same_rows(rows_of(scoring.top_risk_attribution(spark, awkward_dir, n_payments=30)), summary_of(riskiest))
 
 
-def test_without_logged_scores_the_model_ranks_for_itself(spark, tmp_path):
-    data_dir = made_up.write_tables(tmp_path, **made_up.awkward_tables())
+def test_signed_contributions_for_every_class(spark, awkward_dir):
+    top = run_sql(awkward_dir, f"FROM ({plain_sql('ensemble_scores')}) ORDER BY ensemble_prob DESC, tx_id LIMIT 200")
+    trees, expected = run_sql(awkward_dir, "FROM model_trees"), []
+    for row in run_sql(awkward_dir, plain_sql("archive_features")):
+        values = [shapley_by_subsets([t["nodes"] for t in trees if t["class_name"] == name], row) for name in CLASSES]
+        is_top = any(risk["tx_id"] == row["tx_id"] for risk in top)
+        expected += [(row["tx_id"], f, row[f], *[own[f] for own in values], is_top) for f in SCORED_FEATURES]
+    found = sorted(map(tuple, scoring.signed_contributions(spark, awkward_dir).collect()))
+    assert found == [pytest.approx(row, abs=1e-9) for row in sorted(expected)]
+
+
+def test_any_payment_can_be_looked_up(spark, awkward_dir, true_contributions):
+    expected = run_sql(
+        awkward_dir,
+        f"""SELECT tx_id, payer_id, ts, risk_tier, score, reasons, combined_score, final_flag,
+                (SELECT max(prob_str) FROM model_scores WHERE tx_id = a.tx_id AND model_name = 'forest') AS prob_forest,
+                model_prob AS prob_boosted, ensemble_prob, ensemble_pred, NULL AS top_feature,
+                ARRAY(SELECT coalesce(flag, 'none') FROM review_flags WHERE tx_id = a.tx_id ORDER BY flag_id)
+                    AS review_history
+            FROM ({plain_sql("distinct_archive")}) a JOIN ({plain_sql("blended_risk")}) USING (tx_id)
+            LEFT JOIN ({plain_sql("ensemble_scores")}) USING (tx_id)""",
+    )
+    expected = [{**row, "top_feature": true_contributions.loc[row["tx_id"]].abs().idxmax()} for row in expected]
+    assert_same_rows(rows_of(cases.payment_lookup(spark, awkward_dir)), expected)
+
+    ids, flags, tiers = [row["tx_id"] for row in expected[::2]], ["Medium", "High-Risk"], ["low", ""]
+    passing = [row for row in expected[::2] if row["final_flag"] in flags and row["risk_tier"] in tiers]
+    assert_same_rows(rows_of(cases.payment_lookup(spark, awkward_dir, [*ids, "unknown"], flags, tiers)), passing)
+    assert passing and cases.payment_lookup(spark, awkward_dir, tx_ids=["unknown"]).isEmpty()
+
+
+def test_without_ensemble_scores_the_model_ranks_for_itself(spark, tmp_path):
+    tables = made_up.awkward_tables()
+    tables["model_scores"] = [row for row in tables["model_scores"] if row["model_name"] != "boosted"]
+    data_dir = made_up.write_tables(tmp_path, **tables)
+
+    def risk(row):
+        margins = dict.fromkeys(CLASSES, 0)
+        for tree in tables["model_trees"]:
+            if tree["class_name"]:
+                margins[tree["class_name"]] += expected_output(stored[tree["tree_id"]], row, SCORED_FEATURES)
+        return np.exp(margins["STR_review"]) / np.exp(list(margins.values())).sum()
+
+    stored = {row["tree_id"]: row["nodes"] for row in run_sql(data_dir, "FROM model_trees")}
+    ranked = sorted((-risk(row), row["tx_id"]) for row in run_sql(data_dir, plain_sql("archive_features")))
+    without_rows = {row.tx_id for row in scoring.explain_top_risks(spark, data_dir, n_payments=7).collect()}
     (tmp_path / "model_scores.parquet").unlink()
-    assert scoring.explain_top_risks(spark, data_dir, n_payments=7).count() == 7
+    without_table = {row.tx_id for row in scoring.explain_top_risks(spark, data_dir, n_payments=7).collect()}
+    assert without_rows == without_table == {tx_id for _, tx_id in ranked[:7]}
 
 
 @pytest.mark.parametrize("settings", [FOREST, BOOSTED])
@@ -256,3 +350,4 @@ def test_contributions_of_trained_models_add_up_to_their_output(models, examples
         (row.prob_str if model.kind is Kind.FOREST else row.outputs[1]) - sum(row.contributions) for row in explained
     ]
     assert np.ptp(rest) < 1e-7 < np.ptp([row.prob_str for row in explained])
+    assert [row.base_value for row in explained] == pytest.approx(rest, abs=1e-7)
