@@ -3,6 +3,8 @@
 Each payer has a list of small payments. An entry leaves the list for good when a payment arrives that was made more
 than a day after it. Instead of replaying the list, each entry's *remover* is looked up: the first later arrival of its
 payer that is so much newer. The list's length at any arrival is then a running sum of entries and removals.
+
+The state is a log of entries and of the ids of removed ones. A batch reads it only for the payers in the batch.
 """
 
 from collections.abc import Callable
@@ -18,7 +20,7 @@ from ledgerwatch.operators.running import Running, with_running
 from ledgerwatch.operators.slices import SLICE, Slices
 from ledgerwatch.session import concurrently, task_count
 from ledgerwatch.sources.location import Location
-from ledgerwatch.sources.scratch import store
+from ledgerwatch.sources.scratch import materialize, release, store
 from ledgerwatch.streaming.stores import StreamState
 
 MAX_GUESTS = 100_000
@@ -88,6 +90,10 @@ def _with_list_length(arrivals: DataFrame, removed: DataFrame) -> DataFrame:
     return with_running(events.union(removals), slices, n_small=Running("sum", "change")).where("is_arrival")
 
 
+def _without(entries: DataFrame, removed: DataFrame) -> DataFrame:
+    return entries.join(removed, "tx_id", "left_anti")
+
+
 class ArrivalOrderLists:
     """Hands every payment to ``emit`` on arrival, with ``n_small``: its payer's listed payments to its beneficiary."""
 
@@ -118,21 +124,33 @@ class ArrivalOrderLists:
             is_entry.eqNullSafe(True).alias("is_entry"),
         )
         notes = before.notes if last_tx_id is None else {"last_tx_id": last_tx_id}
-        with self.state.advancing(number, notes) as snapshot:
-            rows, removed, remaining = self._match(new.union(before.table("entries", like=new)), snapshot)
+        removal = new.select("payer_id", "tx_id")
+        scratch = [payers := materialize(new.select("payer_id").distinct())]
+        own_lists = _without(before.rows_of(payers, "entries", new), before.rows_of(payers, "removed", removal))
+        scratch.append(listed := materialize(new.union(own_lists)))
+        rows, removed, remaining = self._match(listed, scratch)
+
+        entries = remaining.where(f"batch_no = {number}").select(new.columns)
+        gone = removed.where(f"batch_no < {number}").select(removal.columns)
+        if before.needs_compaction:
+            all_gone, gone = gone.union(before.table("removed", removal)), gone.limit(0)
+            entries = entries.union(_without(before.table("entries", new), all_gone))
+        with self.state.advancing(number, notes, before.needs_compaction) as part:
             concurrently(
                 arrivals.sparkSession,
                 lambda: self.emit(_with_list_length(rows, removed).where(f"batch_no = {number}"), number),
-                lambda: store(remaining.select(new.columns), snapshot / "entries"),
+                lambda: store(entries, part / "entries"),
+                lambda: store(gone, part / "removed"),
             )
+        release(*scratch)
 
     @staticmethod
-    def _match(listed: DataFrame, folder: Location) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _match(listed: DataFrame, scratch: list[DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The distinct rows, the entries among them that have a remover, and the entries that remain."""
         slices = Slices.sample(listed, ["payer_id"], _ARRIVAL_ORDER)
         bundle = F.expr(f"pmod(xxhash64(payer_id), {_BUNDLES_PER_TASK * task_count(listed.sparkSession)})")
         sliced = listed.distinct().withColumns({SLICE: slices.number(), "bundle": bundle})
-        rows = store(_with_removers(sliced, "bundle", SLICE), folder / "matched")
+        scratch.append(rows := materialize(_with_removers(sliced, "bundle", SLICE)))
         removed = rows.where("is_entry AND remover_tx_id IS NOT NULL")
         unmatched = rows.where("is_entry AND remover_tx_id IS NULL")
         if not slices.has_cuts:
@@ -140,5 +158,5 @@ class ArrivalOrderLists:
 
         cut_rows = rows.where(slices.key_is_cut())
         unmatched = _with_later_slice(unmatched, cut_rows)
-        later = store(_removed_in_later_slices(unmatched, cut_rows), folder / "matched_later")
+        scratch.append(later := materialize(_removed_in_later_slices(unmatched, cut_rows)))
         return rows, removed.union(later.select(removed.columns)), unmatched.where("later_slice IS NULL")

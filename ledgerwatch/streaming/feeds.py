@@ -11,9 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerwatch.errors import InvalidInputError
-from ledgerwatch.session import no_rows
+from ledgerwatch.session import configured, no_rows
 from ledgerwatch.sources.location import Location
 
+# Ids are remembered for good, so Spark's own state must live on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:
     """Drop rows whose ``key`` was seen before, in any batch.
@@ -47,8 +54,9 @@ class Feed:
 
         A stopped backfill can be repeated. One of other rows is refused, because its deliveries would be skipped.
         """
-        first, last, n_rows = (value or 0 for value in rows.agg(F.min(position), F.max(position), F.count("*")).first())
-        plan, recorded = f"{n_rows} rows from {first} to {last} in {n_deliveries} deliveries", self.folder / "_backfill"
+        digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))
+        first, last, content = (value or 0 for value in rows.agg(F.min(position), F.max(position), digest).first())
+        plan, recorded = f"rows with digest {content} in {n_deliveries} deliveries", self.folder / "_backfill"
         if not recorded.exists():
             with recorded.publishing() as draft:
                 draft.write_text(plan)
@@ -92,7 +100,8 @@ class StreamJob:
         own = no_rows(self.checkpoint.spark, self.stream.schema)
         writer = self.stream.writeStream.foreachBatch(lambda batch, number: self.process(own.union(batch), number))
         writer = writer.outputMode("update").option("checkpointLocation", self.checkpoint.path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with configured(self.stream.sparkSession, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
