@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.times import DAY, epoch_micros
 from ledgerwatch.operators.running import Reach, Running, with_running
 from ledgerwatch.operators.slices import SLICE, Slices, without_copies
+from ledgerwatch.sources.scratch import materialize
 
 # Longer than the time between any two timestamps, and short enough to add to one.
 _LONGEST_SPAN = 20_000 * 366 * DAY
@@ -137,10 +138,11 @@ def _stand_ins(weighted: DataFrame, counts: Sequence[Count], slices: Slices) ->
         slices.number().alias(SLICE),
         *[slice_that_it_leaves_in(count).alias(f"_leaves_{count.name}") for count in by_time],
     )
+    cut_rows = materialize(cut_rows.distinct())
     if by_time:
-        yield _span_stand_ins(cut_rows.distinct(), by_time)
+        yield _span_stand_ins(cut_rows, by_time)
     if by_position:
-        yield _latest_stand_ins(cut_rows.distinct(), by_position, slices.order)
+        yield _latest_stand_ins(cut_rows, by_position, slices.order)
 
 
 def _count_in_slices(rows: DataFrame, counts: Sequence[Count], ties: Sequence[str]) -> DataFrame:

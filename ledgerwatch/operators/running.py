@@ -1,4 +1,4 @@
-"""Running sums and maxima along each key's order, exact however large a key is.
+"""Running sums and extremes along each key's order, exact however large a key is.
 
 Each slice is aggregated by a window. What the key's other slices contribute comes from a table with one row per
 slice, which is small enough to broadcast because the number of cuts is limited.
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.slices import SLICE, Slices, without_copies
+from ledgerwatch.sources.scratch import materialize
+
+MAX_SORTED_ROWS = 1_000_000
 
 
 class Reach(Enum):
@@ -26,9 +29,9 @@ class Reach(Enum):
 
 @dataclass(frozen=True)
 class Running:
-    """The sum or maximum of a SQL expression. Nulls are skipped, and an aggregate over nothing is null."""
+    """The sum, minimum or maximum of a SQL expression. Nulls are skipped, and over nothing it is null."""
 
-    function: Literal["sum", "max"]
+    function: Literal["sum", "min", "max"]
     value: str
     reach: Reach = Reach.THROUGH
 
@@ -40,8 +43,8 @@ class Running:
         """Merge the result within a slice with what was carried in from the key's other slices."""
         if self.reach is Reach.WHOLE:
             return F.coalesce(carried, own_slice)
-        if self.function == "max":
-            return F.greatest(own_slice, carried)
+        if self.function != "sum":
+            return (F.greatest if self.function == "max" else F.least)(own_slice, carried)
         return F.expr(f"coalesce({own_slice} + {carried}, {own_slice}, {carried})")
 
 
@@ -99,14 +102,17 @@ def with_position(rows: DataFrame, slices: Slices) -> DataFrame:
 def row_at(rows: DataFrame, slices: Slices, position_among: Callable[[int], int]) -> Row | None:
     """The row at one position, from 1, of a table without keys. The position is a function of the number of rows.
 
-    The slices are counted, and only the one that holds the position is sorted.
+    The slices are counted, and the one that holds the position is cut again until it is small enough to sort.
     """
     sizes = sorted(rows.withColumn(SLICE, slices.number()).groupBy(SLICE).count().collect())
     position = position_among(sum(size for _, size in sizes))
     for number, size in sizes:
         if position <= size:
-            place = F.row_number().over(Window.orderBy(*slices.order))
-            numbered = rows.where(slices.number() == number).withColumn("_place", place)
+            own = rows.where(slices.number() == number)
+            if size > MAX_SORTED_ROWS and len(sizes) > 1:
+                own = materialize(own)
+                return row_at(own, Slices.sample(own, [], slices.order), lambda _: position)
+            numbered = own.withColumn("_place", F.row_number().over(Window.orderBy(*slices.order)))
             return numbered.where(f"_place = {position}").drop("_place").first()
         position -= size
     return None

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import DAY, MINUTE, micros_between, whole_days_between
+from ledgerwatch.operators.episodes import with_episodes
 from ledgerwatch.operators.history import Count, with_history
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.running import Reach, Running, with_running
@@ -52,17 +53,25 @@ def dormant_spike_alerts(
 
 
 def reactivation_bursts(spark: SparkSession, data_dir: str, silent_days: int = 14, min_count: int = 3) -> DataFrame:
-    """Find payments that are their payer's third within a day, when the payer is back from two weeks of silence.
+    """Find payments that are at least their payer's third within a day of returning from two weeks of silence.
 
     Unlike the dormancy rule, this reads the silence from the payments, so a stale profile cannot hide or fake it.
     """
     payments = Tables(spark, data_dir).read("payments", "tx_id", "payer_id", "ts")
-    in_burst, since_silence_began, ever = Count(within=DAY), Count(within=(silent_days + 1) * DAY), Count()
-    n_earlier = ever.column - in_burst.column
+    is_burst = f"episode.gap IS NOT NULL AND at - episode.at <= {DAY} AND n_in_episode >= {min_count}"
+    bursts = with_episodes(payments, silent_days * DAY).where(is_burst)
+    return bursts.selectExpr(*payments.columns, "n_in_episode AS n_in_day", "episode.n_earlier")
+
+
+def dormancy_returns(spark: SparkSession, data_dir: str, silent_days: int = 90) -> DataFrame:
+    """List every return from 90 days of silence in last year's payments, with what the payer sent on the first day."""
+    payments = Tables(spark, data_dir).read("payment_history", "payment_id", "payer_id", "ts", "amount")
+    episodes = with_episodes(payments, silent_days * DAY, "payment_id")
+    silence = F.expr(f"episode.gap DIV {DAY} AS silent_days")
     return (
-        with_history(payments, [in_burst, since_silence_began, ever])
-        .where((in_burst.column >= min_count) & (since_silence_began.column == in_burst.column) & (n_earlier > 0))
-        .select(*payments.columns, in_burst.column.alias("n_in_day"), n_earlier.alias("n_earlier"))
+        episodes.where(f"episode.gap IS NOT NULL AND at - episode.at <= {DAY}")
+        .groupBy(F.expr("episode.id AS payment_id"), "payer_id", F.expr("episode.ts AS ts"), silence)
+        .agg(F.expr("count(*) AS n_first_day"), F.expr("sum(amount) AS amount_first_day"))
     )
 
 

@@ -5,7 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.graph import connected_components, nearest_targets
+from ledgerwatch.functions.times import HOUR
+from ledgerwatch.functions.verdicts import STR
+from ledgerwatch.ml.labels import latest_reviews
+from ledgerwatch.operators.flows import with_onward_transfers
+from ledgerwatch.operators.graph import connected_components, diffuse, nearest_targets
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.scratch import materialize
@@ -87,7 +91,7 @@ def approx_counterparties(spark: SparkSession, data_dir: str, out_dir: str | Non
         .agg(F.expr("count(*) AS n_payments"), F.expr(f"theta_sketch_agg(xxhash64(other), {_SKETCH_BITS}) AS sketch"))
         .sortWithinPartitions("tx_date")
     )
-    return estimate_counterparties(Outputs(spark, out_dir).write("counterparty_summaries.parquet", summaries))
+    return estimate_counterparties(Outputs(spark, out_dir).publish("counterparty_summaries.parquet", summaries))
 
 
 def linked_payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +123,50 @@ def watchlist_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = nearest_targets(steps, _listed_ids(tables, "node"))
     payers = reached.join(steps.selectExpr("source AS node").distinct(), "node", "left_semi")
     return payers.selectExpr("node AS payer_id", "hops", "target AS nearest_listed_id")
+
+
+def network_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the risk of listed and reported accounts to their counterparties, by the money between them.
+
+    A listed party's own risk is 1, and any other's is the share of its payments that reviewers reported. Its network
+    risk is half its own and half the weighted mean of its neighbours' network risks, to within 0.005% or 5e-10.
+    """
+    tables = Tables(spark, data_dir)
+    corridors = materialize(
+        tables.by_payment("payments", "payer_id", "beneficiary_id", "amount")
+        .join(latest_reviews(tables.read("review_flags")), "tx_id", "left")
+        .groupBy("payer_id", "beneficiary_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("review_flag") == STR).alias("n_reported"),
+            F.expr("sum(IF(amount > 0, amount, NULL)) AS weight"),
+        )
+    )
+    sides = corridors.selectExpr(
+        "*", "stack(2, payer_id, beneficiary_id, nullif(beneficiary_id, payer_id), payer_id) AS (node, neighbour)"
+    ).where("node IS NOT NULL")
+    parties = (
+        sides.groupBy("node")
+        .agg(F.expr("sum(n_reported) / sum(n) AS reported"))
+        .join(_listed_ids(tables, "node").withColumn("listed", F.lit(1.0)), "node", "left")
+        .selectExpr("node", "nvl(listed, reported) AS own")
+    )
+    paid = sides.where("node <> neighbour AND weight > 0")
+    edges = materialize(paid.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+    return diffuse(parties, edges, relative_error=5e-5, absolute_error=5e-10).selectExpr(
+        "node AS party_id", "n_neighbours", "own AS own_risk", "least(greatest(value, 0), 1) AS network_risk"
+    )
+
+
+def pass_through_flows(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Set each incoming transfer against what its recipient sent on within a day, to show mules and rapid dispersion.
+
+    A transfer is a payment of a positive amount to somebody else that was neither blocked nor reversed.
+    """
+    moved = "amount > 0 AND beneficiary_id <> payer_id AND (status IS NULL OR status NOT IN ('blocked', 'reversed'))"
+    payment = ("tx_id", "ts", "payer_id")
+    transfers = Tables(spark, data_dir).read("payments", *payment, "beneficiary_id", "amount", where=moved).dropna()
+    onward = ("n_onward", "n_beneficiaries", "amount_out", "amount_out / amount AS out_ratio")
+    return with_onward_transfers(transfers, hours * HOUR).selectExpr(
+        *payment, "beneficiary_id AS account_id", "amount AS amount_in", *onward, "first_onward_tx_id", "gap_micros"
+    )

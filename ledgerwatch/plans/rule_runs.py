@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import reports
+from ledgerwatch.functions.times import HOUR
 from ledgerwatch.functions.verdicts import CANDIDATE_FLAGS
+from ledgerwatch.operators.episodes import with_episodes
+from ledgerwatch.operators.running import with_position
+from ledgerwatch.operators.slices import Slices
 from ledgerwatch.rules import (
     BUILTIN_RULES,
     DEFAULT_CONFIG_PATH,
@@ -23,9 +29,12 @@ from ledgerwatch.rules.facts import PAYMENT_FIELDS
 from ledgerwatch.rules.incremental import IncrementalAudit
 from ledgerwatch.sources import outputs
 from ledgerwatch.sources.outputs import Outputs
-from ledgerwatch.sources.scratch import materialize_and_measure
+from ledgerwatch.sources.scratch import materialize, materialize_and_measure
 from ledgerwatch.sources.tables import Tables
 
+# Configurations become expressions in a query plan, which must stay small.
+CONFIGS_PER_PASS = 100
+
 _SINGLE_PAYMENT_RULES = ("high_value", "non_kyc_large", "rtgs_small", "time_of_day", "round_number")
 
 
@@ -112,13 +121,7 @@ def plugin_rule_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("tx_id", "score", "flag", "rules")
 
 
-def config_backtest(spark: SparkSession, data_dir: str, config_path: str = DEFAULT_CONFIG_PATH) -> DataFrame:
-    """Replay all payments under every stored configuration, and show how flags would move against the standard one.
-
-    All configurations are evaluated in one pass, and share the history counts that they have in common.
-    """
-    tables, standard = Tables(spark, data_dir), RuleEngine(RuleConfig.from_yaml(config_path))
-    stored = RuleConfig.all_from_table(tables.read("rule_configs"))
+def _replay(tables: Tables, standard: RuleEngine, stored: Sequence[RuleConfig]) -> DataFrame:
     trials = {f"score_{number}": RuleEngine(config) for number, config in enumerate(stored)}
     scores = {"score": standard.score(), **{name: engine.score() for name, engine in trials.items()}}
     outcomes = [
@@ -139,6 +142,46 @@ def config_backtest(spark: SparkSession, data_dir: str, config_path: str = DEFAU
     )
 
 
+def config_backtest(spark: SparkSession, data_dir: str, config_path: str = DEFAULT_CONFIG_PATH) -> DataFrame:
+    """Replay all payments under every stored configuration, and show how flags would move against the standard one.
+
+    A hundred configurations are evaluated in one pass, and share the history counts that they have in common.
+    """
+    tables, standard = Tables(spark, data_dir), RuleEngine(RuleConfig.from_yaml(config_path))
+    groups = batched(RuleConfig.all_from_table(tables.read("rule_configs")), CONFIGS_PER_PASS)
+    first = _replay(tables, standard, next(groups, ()))
+    return reduce(DataFrame.union, (materialize(_replay(tables, standard, group)) for group in groups), first)
+
+
+def alert_case_queue(
+    spark: SparkSession, data_dir: str, hours: int = 24, config_path: str = DEFAULT_CONFIG_PATH
+) -> DataFrame:
+    """Merge each payer's run of rule alerts into one case, and rank the cases, the worst first.
+
+    A case goes on for as long as the next alert follows within a day.
+    """
+    engine = RuleEngine(RuleConfig.from_yaml(config_path))
+    alerts = engine.judge(_facts(Tables(spark, data_dir), engine)).where(F.col("flag").isin(*CANDIDATE_FLAGS))
+    alerts = materialize(alerts.select("tx_id", "payer_id", "ts", "amount", "score", "rules"))
+    fired = [F.when(F.bool_or(F.array_contains("rules", rule.name)), rule.name) for rule in engine.rules]
+    cases = materialize(
+        with_episodes(alerts, hours * HOUR + 1)
+        .groupBy(F.expr("episode.id AS case_id"), "payer_id")
+        .agg(
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(ts) AS last_ts"),
+            F.expr("count(*) AS n_alerts"),
+            F.expr("sum(amount) AS total_amount"),
+            F.expr("max(score) AS max_score"),
+            F.sort_array(F.array_compact(F.array(*fired).cast("array<string>"))).alias("rules"),
+        )
+    )
+    ranked = cases.withColumns({"mildness": -F.col("max_score"), "brevity": -F.col("n_alerts")})
+    return with_position(ranked, Slices.sample(ranked, [], ["mildness", "brevity", "case_id"])).select(
+        *cases.columns[:-1], engine.flag("max_score").alias("flag"), "rules", F.expr("position AS priority")
+    )
+
+
 def rule_indicator_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_path: str = DEFAULT_CONFIG_PATH
 ) -> DataFrame:
@@ -149,4 +192,4 @@ def rule_indicator_totals(
     ]
     version = F.lit(engine.config.version).alias("rule_config_version")
     log = _facts(Tables(spark, data_dir), engine).select("tx_id", version, *indicators)
-    return reports.indicator_totals(Outputs(spark, out_dir).write("rule_indicators.parquet", log))
+    return reports.indicator_totals(Outputs(spark, out_dir).publish("rule_indicators.parquet", log))

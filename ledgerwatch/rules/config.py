@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,9 +13,6 @@ from ledgerwatch.errors import InvalidInputError, MissingInputError
 
 DEFAULT_CONFIG_PATH = str(Path(__file__).with_name("default_rules.yml"))
 
-# Configurations become expressions in a query plan, so a table of them is read into memory, up to this many.
-MAX_STORED_CONFIGS = 1000
-
 _CUTOFFS = ("str_threshold", "high_risk_threshold", "medium_threshold")
 
 
@@ -53,18 +50,8 @@ class RuleConfig:
             raise InvalidInputError(f"rule configuration {path} is not valid YAML: {error}") from error
 
     @classmethod
-    def all_from_table(cls, rule_configs: DataFrame) -> list[RuleConfig]:
-        """Read every version in a ``rule_configs`` table."""
-        rows = rule_configs.take(MAX_STORED_CONFIGS + 1)
-        if len(rows) > MAX_STORED_CONFIGS:
-            raise InvalidInputError(f"more than {MAX_STORED_CONFIGS} rule configurations; replay them in parts")
-        return [
-            cls.from_mapping(
-                {
-                    **row.asDict(),
-                    "version": row.config_version,
-                    "rules": {rule.rule_name: dict(filter(None, rule.params or ())) for rule in row.rule_list if rule},
-                }
-            )
-            for row in rows
-        ]
+    def all_from_table(cls, rule_configs: DataFrame) -> Iterator[RuleConfig]:
+        """Read every version in a ``rule_configs`` table, a partition at a time."""
+        for row in rule_configs.toLocalIterator():
+            rules = {rule.rule_name: dict(filter(None, rule.params or ())) for rule in row.rule_list if rule}
+            yield cls.from_mapping({**row.asDict(), "version": row.config_version, "rules": rules})

@@ -20,7 +20,8 @@ class IncrementalAudit:
     """Scores newly received payments, and rescores only the payers who made them.
 
     How far the input was read is published together with each run's rows, so a run that is repeated, after it stopped
-    or after it finished, leaves the same table.
+    or after it finished, leaves the same table. So is the number of rows read: if payments land behind the mark, the
+    next run notices, and finds them by their ids.
     """
 
     def __init__(self, folder: Location, engine: RuleEngine, profiles: DataFrame | None, sanctions: Sanctions):
@@ -29,25 +30,33 @@ class IncrementalAudit:
 
     def run(self, payments: DataFrame, received_before: datetime | None = None) -> None:
         """Take in the unread ``payments`` that were received before a moment, or all of them."""
-        if received_before is None:
-            newest = payments.agg(F.max("received_at")).first()[0] or datetime.min
-            received_before = newest + timedelta(microseconds=1)
         progress = self.table.progress()
-        read_before = datetime.fromisoformat(progress["read_before"]) if progress else None
-        if read_before and received_before <= read_before:
+        read_before = datetime.fromisoformat(progress["read_before"]) if progress else datetime.min
+        is_past_mark = F.expr(f"received_at >= {timestamp_sql(read_before)}")
+        newest, n_behind_mark = payments.agg(F.max("received_at"), F.count_if(~is_past_mark)).first()
+        has_stragglers = n_behind_mark != progress.get("n_read", 0)
+        if received_before is None:
+            received_before = max((newest or datetime.min) + timedelta(microseconds=1), read_before)
+        elif received_before < read_before:
+            return
+        if progress and received_before == read_before and not has_stragglers:
             return
 
         run = progress.get("run", 0) + 1
         known = payments.where(f"received_at < {timestamp_sql(received_before)}")
-        rows = self._changes(known, read_before, run) if read_before else self._first_rows(known)
-        self.table.upsert(rows, {"run": run, "read_before": received_before.isoformat()})
+        if not progress:
+            rows = self._first_rows(known)
+        elif has_stragglers:
+            rows = self._changes(known, known.join(self.table.read(), "tx_id", "left_anti"), run)
+        else:
+            rows = self._changes(known, known.where(is_past_mark), run)
+        self.table.upsert(rows, {"run": run, "read_before": received_before.isoformat(), "n_read": known.count()})
 
     def _first_rows(self, known: DataFrame) -> DataFrame:
         scored = self.engine.evaluate(known.drop("received_at"), self.profiles, self.sanctions)
         return scored.selectExpr("tx_id", "1 AS first_run", "score AS first_score", "score", "flag")
 
-    def _changes(self, known: DataFrame, read_before: datetime, run: int) -> DataFrame:
-        unread = known.where(f"received_at >= {timestamp_sql(read_before)}")
+    def _changes(self, known: DataFrame, unread: DataFrame, run: int) -> DataFrame:
         touched = unread.groupBy("payer_id").agg(F.min("ts").alias("changed_from"))
         histories = materialize(lookup(known.drop("received_at"), touched, "payer_id", "inner"))
         stored = self.table.read().withColumnsRenamed({"score": "old_score", "flag": "old_flag"})

@@ -4,6 +4,9 @@ TABLES = {
     "payments": """
         tx_id string, ts timestamp_ntz, payer_id string, beneficiary_id string, amount double, payment_system string,
         device_id string, ip string, status string, meta string, received_at timestamp_ntz""",
+    "payment_history": """
+        payment_id bigint, ts timestamp_ntz, payer_id string, beneficiary_id string, amount double,
+        payment_system string, status string""",
     "payer_profiles": """
         customer_id string, customer_name string, kyc_verified boolean, risk_tier string,
         created_at timestamp_ntz, last_active timestamp_ntz""",

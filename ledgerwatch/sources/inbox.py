@@ -40,19 +40,21 @@ _READERS = {
 }
 _QUOTED_IN_JSON = ("text", "time")
 
-_FILE_NAME = r"(\d{0,8})\.(csv|jsonl)$"
+_FILE_NAME = r"([0-9]*)\.(csv|jsonl)$"
 _MAX_FILE_LINES = 40_000_000_000
 
 
 def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.csv`` and ``.jsonl`` files in a folder as a table of lines.
 
-    A file's delivery is the number of up to eight digits that its name ends in, as in ``payments-20250430.csv``, or 0
-    without one. Line ids rise with the delivery and within each file, and stay the same from run to run.
+    A file's delivery is the number that its name ends in, as in ``payments-20250430120000.csv``, or 0 without one.
+    Line ids rise with the delivery and within each file, and stay the same when later deliveries are added.
     """
     numbered = {}
     for name in Location(spark, folder).names():
         if parts := re.search(_FILE_NAME, name):
+            if int(parts[1] or 0) >= 2**63:
+                raise InvalidInputError(f"the delivery number of {name} in {folder} does not fit 64 bits")
             other = numbered.setdefault((int(parts[1] or 0), parts[2]), name)
             if other != name:
                 raise InvalidInputError(f"{other} and {name} in {folder} belong to the same delivery")
@@ -72,8 +74,11 @@ def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     in_order = with_position(lines, Slices.sample(lines, ["batch_id", "file_type"], ["block", "turn"]))
-    line_id = f"(2 * batch_id + INT(file_type = 'jsonl')) * {_MAX_FILE_LINES} + position AS line_id"
-    return materialize(in_order.selectExpr(line_id, "batch_id", "file_type", "line_text"))
+    ranks = [(*file, rank) for rank, file in enumerate(sorted(numbered))]
+    files = spark.createDataFrame(ranks, "batch_id long, file_type string, file_no long")
+    numbered_lines = lookup(in_order, materialize(files), ["batch_id", "file_type"], "inner")
+    line_id = f"file_no * {_MAX_FILE_LINES} + position AS line_id"
+    return materialize(numbered_lines.selectExpr(line_id, "batch_id", "file_type", "line_text"))
 
 
 def deliveries(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerwatch.sources.audit_trail import AuditTrail
 from ledgerwatch.sources.keyed_table import KeyedTable
 from ledgerwatch.sources.location import Location
 from ledgerwatch.sources.outputs import Outputs
-from ledgerwatch.sources.scratch import materialize, shared_folder
+from ledgerwatch.sources.scratch import materialize, release, shared_folder
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -48,7 +48,9 @@ def test_every_value_survives_a_round_trip(spark, tmp_path, name):
     amounts = [0.1 + 0.2, 1e300, -5e-324, None]
     rows = [(text, n, times[n % 4], amounts[n % 4], text) for n, text in enumerate(texts)]
     written = spark.createDataFrame(rows, "first string, n int, ts timestamp_ntz, amount double, last string")
-    stored = Outputs(spark, str(tmp_path)).write(name, written)
+    out = Outputs(spark, str(tmp_path))
+    out.write(name, written)
+    stored = out.read(name, written.schema)
     assert [tuple(row.values()) for row in stored.orderBy("n").toArrow().to_pylist()] == rows
 
 
@@ -58,7 +60,8 @@ def test_an_output_is_replaced_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped on purpose"):
         out.write("numbers.csv", failing(spark.range(9)))
     assert out.read("numbers.csv", "id long").count() == 5
-    assert out.write("numbers.csv", spark.range(2)).count() == 2
+    out.write("numbers.csv", spark.range(2))
+    assert out.read("numbers.csv", "id long").count() == 2
     with pytest.raises(MissingInputError, match="others.csv"):
         out.read("others.csv", "id long")
 
@@ -160,3 +163,29 @@ def test_a_late_payment_revises_a_stored_verdict_once(spark, tmp_path):
         assert_matches_sql(result, data_dir, "incremental_rule_scoring")
     snapshot, changes = sorted((tmp_path / "audit_table").glob("0*"))
     assert (spark.read.parquet(str(snapshot)).count(), spark.read.parquet(str(changes)).count()) == (5, 2)
+
+
+def test_payments_that_land_behind_the_read_mark_are_scored(spark, tmp_path):
+    payments = [made_up.payment(n) for n in range(1, 4)]
+    for landed in ([], [made_up.payment(4)], [made_up.payment(0, received_at=datetime(2025, 3, 1))]):
+        payments += landed
+        data_dir = made_up.write_tables(tmp_path / "data", payments=payments)
+        result = incremental_rule_scoring(spark, data_dir, str(tmp_path), earlier_runs=[])
+    expected = [(3, 0, 0), (1, 0, 0), (1, 0, 0), (1, 0, 0), (2, 0, 40)]
+    assert [(row.first_run, row.first_score, row.score) for row in sorted(result.collect())] == expected
+
+
+def test_csv_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    out = Outputs(spark, str(tmp_path))
+    for text, is_split in (('"a, ""b"""', True), ('"a\nb"', False)):
+        (tmp_path / "foreign.csv").write_text("n,text\r\n" + "".join(f"{n},{text}\r\n" for n in range(1000)))
+        rows = out.read_as_text("foreign.csv")
+        assert (rows.rdd.getNumPartitions() > 1) == is_split and rows.distinct().count() == 1000
+
+
+def test_released_tables_leave_no_files(spark):
+    table = materialize(spark.range(3))
+    file = Location(spark, table.inputFiles()[0])
+    release(table)
+    assert not file.parent.exists()
