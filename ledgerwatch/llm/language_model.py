@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import rows_to_lists, to_matrix
 from ledgerwatch.llm.log_bilinear import LogBilinear
-from ledgerwatch.llm.shards import SHARD_BYTES, Occurrences, Shards, broadcast_model, look_up_counts, pack, unpack
+from ledgerwatch.llm.shards import SHARD_BYTES, Occurrences, Shards, look_up_counts, pack, unpack
 from ledgerwatch.llm.text import Words, string_hashes
+from ledgerwatch.session import broadcast_model
 
 _END = np.uint64(1)
 _RARE = np.uint64(0)

@@ -6,7 +6,6 @@ row of arrays, a *parcel*, which spares the cost that Spark has per row.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
@@ -15,12 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import to_lists
 from ledgerwatch.llm.text import ROW_BYTES, flat, runs
+from ledgerwatch.session import configured
 from ledgerwatch.sources.scratch import materialize
 
 SHARD_BYTES = 2**23
@@ -30,26 +29,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize ``rows``, and let Spark drop the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
-
-@dataclass(frozen=True)
-class _WithItsCode:
-    value: object
-
-    def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.value),)
-
-
-def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size together with its class, so that executors need no copy of this package."""
-    return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
 def pack(addresses: np.ndarray, **fields: np.ndarray | pa.Array | int) -> pa.Table:

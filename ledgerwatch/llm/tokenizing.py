@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import to_lists
 from ledgerwatch.llm.piece_lattice import PieceModel, parse_model
-from ledgerwatch.llm.shards import broadcast_model
 from ledgerwatch.llm.text import bounded_slices, flat, text_slices
-from ledgerwatch.session import task_count
+from ledgerwatch.session import broadcast_model, task_count
 
 CHUNK_CHARS = 2**14
 
