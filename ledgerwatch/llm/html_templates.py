@@ -6,8 +6,9 @@
    the other classes, each occurrence lying in a single gap of an outer one. An invalid class is split by element, and
    the parts are tried again.
 3. Valid classes are the template. Their text is boilerplate, and the gaps between their tokens are *slots*.
-4. The article is the innermost slot that holds most of the host's remaining text. Slots that hold mostly links, and
-   those that the markup itself names as menus, adverts, comments and the like, count for nothing.
+4. The article is the innermost slot that holds most of the host's remaining text, or the title and a good share. Slots
+   of mostly links, repeated records that follow the text, and what the markup itself names as menus, adverts, comments
+   and the like count for nothing.
 
 Where a host has too few pages for a template, slots are weighed by the page's own text.
 """
@@ -28,7 +29,7 @@ from ledgerwatch.llm.text import text_function
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.scratch import release
 
-_MAIN_SHARE = 0.6
+_MAIN_SHARE, _TITLED_SHARE = 0.5, 0.25
 _LINK_SHARE = 0.5
 
 _SUMMARY = """sequence array<long>,
@@ -36,11 +37,12 @@ _SUMMARY = """sequence array<long>,
 
 
 class _Part(NamedTuple):
-    """A template token. For an element: its mean characters of prose per page, and the share of links in its text."""
+    """A template token. For an element: its mean prose per page, its text's share of links, and whether it repeats."""
 
     token: int
     prose: float
     link_share: float
+    repeats: bool
 
 
 def _prose(page: Page, runs: list[Run]) -> Counter:
@@ -134,28 +136,58 @@ def _orders(hosts: pa.Array, sequences: pa.Array, candidates: pa.Array) -> pa.Ar
     return pa.array(found, pa.list_(pa.struct([("name", pa.int64()), ("pattern", pa.int64())])))
 
 
+def _inside(page: Page, outer: set[Element]) -> set[Element]:
+    inside = set(outer)
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _without_trailing_records(page: Page, free: list[Run], template: dict[int, _Part]) -> list[Run]:
+    """Drop what follows the text in repeated elements that have several fields and no heading, as comments do."""
+    boxes = [element for element in page.elements if element.tag in ("article", "div", "li") and element.children]
+    counts = Counter(box.role for box in boxes)
+    boxes = {box for box in boxes if counts[box.role] > 1 or (box.role in template and template[box.role].repeats)}
+    if not boxes:
+        return free
+    fields, box_of = defaultdict(set), {}
+    for element in page.elements:
+        box_of[element] = box_of.get(element.parent) or (element if element in boxes else None)
+    for run in page.runs:
+        fields[box_of[run.element]].add(run.element.role)
+    headed = {box_of[run.element] for run in free if run.element.tag in HEADINGS}
+    records = {box for box in boxes - headed if len(fields[box]) > 1}
+
+    text = [(len(run.text), at) for at, run in enumerate(free) if box_of[run.element] not in records]
+    _, longest = max((entry for entry in text if free[entry[1]].element.tag not in HEADINGS), default=(0, len(free)))
+    return [run for at, run in enumerate(free) if at < longest or box_of[run.element] not in records]
+
+
 def _article(page: Page, free: list[Run], template: dict[int, _Part]) -> list[Element]:
     """The elements from the page's root down to the slot that holds the article."""
     own, n_runs = _prose(page, free), page.totals(Counter(run.element for run in free))
     own_by_role, with_fixed = _by_role(own), _by_role(_prose(page, page.runs))
     marked = page.totals(Counter(element for element in n_runs if element.tag in ("article", "main")))
+    titled = page.totals(Counter(element.parent for element in n_runs if element.tag == "h1"))
 
     def weight(role: int) -> float:
-        if role not in template:
-            return own_by_role[role]
-        return max(template[role].prose - (with_fixed[role] - own_by_role[role]), 0)
+        """A slot's mean prose on this host, less the share of it that is boilerplate on this page."""
+        return own_by_role[role] * (template[role].prose / max(with_fixed[role], 1) if role in template else 1)
 
     path = [page.elements[0]]
     while (here := path[-1]).tag != "article" and (filled := [child for child in here.children if child in n_runs]):
-        chosen = max(filled, key=lambda child: (child in marked, weight(child.role), own[child]))
         roles = Counter(child.role for child in filled)
-        loose = own[here] - sum(own[child] for child in filled)
+        total = max(sum(map(weight, roles)) + own[here] - sum(own[child] for child in filled), 1)
+        shares = {child: weight(child.role) / total for child in filled}
+        with_title = {child for child in filled if n_runs[child] > titled[child] > 0 and shares[child] >= _TITLED_SHARE}
+        chosen = max(filled, key=lambda child: (child in marked, child in with_title, shares[child], own[child]))
+        is_certain = chosen in marked or chosen in with_title
         has_paragraphs = any(child.tag in PROSE and child.tag != "h1" for child in filled)
-        if has_paragraphs and (any(child.tag == "h1" for child in filled) or (here.parent and chosen not in marked)):
+        if has_paragraphs and (any(child.tag == "h1" for child in filled) or (here.parent and not is_certain)):
             break
         is_slot = chosen.tag not in PROSE and roles[chosen.role] == 1 and (chosen.is_named or n_runs[chosen] > 1)
-        has_most = weight(chosen.role) >= _MAIN_SHARE * (sum(map(weight, roles)) + loose)
-        if chosen not in marked and not (is_slot and has_most):
+        if chosen.is_header or not (chosen in marked or (is_slot and (is_certain or shares[chosen] >= _MAIN_SHARE))):
             break
         path.append(chosen)
     return path
@@ -172,7 +204,7 @@ def main_text(html: str, template: dict[int, _Part]) -> str:
     chars, link_chars = _chars_by_role(page.runs)
 
     def is_content(element: Element) -> bool:
-        if element.is_furniture or (element.is_header and element.in_article and element.tag not in HEADINGS):
+        if element.is_furniture or (element.is_header and element.tag not in HEADINGS):
             return False
         if element.tag == "h1" or _is_authored(element):
             return True
@@ -181,13 +213,12 @@ def main_text(html: str, template: dict[int, _Part]) -> str:
 
     content = [run for run in page.runs if is_content(run.element)]
     free = [run for run in content if run.token not in template or _is_authored(run.element)]
+    free = _without_trailing_records(page, free, template)
     path = _article(page, free, template)
-    inside = {path[-1]}
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
+    inside = _inside(page, {path[-1]})
     if not any(element.tag == "h1" for element in inside):
-        inside.update(child for element in path for child in element.children if child.tag == "h1")
+        beside = {child for element in path for child in element.children}
+        inside.update(e for e in page.elements if e.tag == "h1" and (e in beside or e.parent.parent is path[-1].parent))
     return " ".join(run.text for run in free if run.element in inside)
 
 
@@ -224,6 +255,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
             F.expr("count(*) AS support"),
             F.expr("bit_xor(xxhash64(page, n)) AS whole"),
             F.expr("avg(prose) AS prose"),
+            F.expr("max(n) > 1 AS repeats"),
             F.expr("sum(link_chars) / greatest(sum(chars), 1) AS link_share"),
         )
         .where(F.col("support") >= min_pages)
@@ -233,7 +265,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         .where(F.col("support") >= min_share * F.col("count"))
         .withColumn("split", F.xxhash64("whole", "element"))
         .groupBy("host")
-        .agg(F.expr("collect_list(struct(token, element, whole, split, prose, link_share)) AS candidates"))
+        .agg(F.expr("collect_list(struct(token, element, whole, split, prose, link_share, repeats)) AS candidates"))
     )
 
     orders = F.arrow_udf(_orders, "array<struct<name: long, pattern: long>>")("host", "sequence", "candidates")
@@ -247,7 +279,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         .agg(F.collect_list("name").alias("valid"))
     )
     parts = """transform(filter(candidates, c -> array_contains(valid, c.whole) OR array_contains(valid, c.split)),
-                         c -> struct(c.token AS token, c.prose AS prose, c.link_share AS link_share)) AS parts"""
+                         c -> struct(c.token, c.prose, c.link_share, c.repeats)) AS parts"""
     templates = settle(candidates.join(valid, "host").selectExpr("host", parts))
     release(summaries, candidates)
     return templates

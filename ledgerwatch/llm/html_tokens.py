@@ -71,7 +71,6 @@ class Element:
     is_furniture: bool = False
     is_suspect: bool = False
     is_header: bool = False
-    in_article: bool = False
     children: list[Element] = field(default_factory=list)
     n_nameless: int = 0
 
@@ -122,7 +121,9 @@ class Page:
             self._skipped_depth += (tag == self._skipped_tag) * (-1 if is_end else 1)
         elif tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
-        elif not is_end and (attributes or tag in _FURNITURE) and tag not in _VOID and tag not in ("html", "body"):
+        elif is_end or tag in _VOID or tag in ("html", "body") or self._open["pre"]:
+            pass
+        elif attributes or tag in _FURNITURE:
             words, is_hidden = _described(attributes)
             if (tag in _FURNITURE or is_hidden or not _FURNITURE_WORDS.isdisjoint(words)) and attributes[-1:] != "/":
                 self._skipped_tag, self._skipped_depth, self._skipped_in = tag, 1, self._current
@@ -144,7 +145,6 @@ class Page:
             is_furniture=is_hidden or tag in _FURNITURE,
             is_suspect=tag == "form" or not _FURNITURE_WORDS.isdisjoint(words),
             is_header=tag == "header" or "header" in words,
-            in_article=parent.in_article or tag in ("article", "main"),
         )
         parent.children.append(element)
         self.elements.append(element)
@@ -178,19 +178,21 @@ class Page:
 
     def _settle_furniture(self) -> None:
         """Clear suspects that wrap the page's main part, such as ``has-sidebar``, and pass furniture on downwards."""
-        chars = Counter()
+        prose = Counter()
         for run in self.runs:
-            chars[run.element] += len(run.text) - run.link_chars
-        chars = self.totals(chars)
+            prose[run.element] += (len(run.text) - run.link_chars) * (run.element.tag not in HEADINGS)
+        prose = self.totals(prose)
         titles, mains = (self.totals(Counter(e for e in self.elements if e.tag == tag)) for tag in ("h1", "main"))
         articles = self.totals(Counter(e for e in titles if e.tag == "article"))
         for element in self.elements[1:]:
-            parent = element.parent
-            element.is_header |= parent.is_header and parent.in_article
-            if element.is_suspect or (element.is_header and not element.in_article and element.tag != "h1"):
-                has_most = element in titles and 2 * chars[element] > chars[self.elements[0]]
-                element.is_furniture |= not (has_most or element in mains or element in articles)
-            element.is_furniture |= parent.is_furniture
+            if element.is_suspect or element.is_header:
+                has_most = element in titles and 2 * prose[element] > prose[self.elements[0]]
+                is_wrapper = has_most or element in mains or element in articles
+                is_site_header = element.is_header and element.parent is self.elements[0] and element.tag != "h1"
+                element.is_furniture |= (element.is_suspect or is_site_header) and not is_wrapper
+                element.is_header &= not is_wrapper
+            element.is_furniture |= element.parent.is_furniture
+            element.is_header |= element.parent.is_header
 
 
 def _described(attributes: str) -> tuple[list[str], bool]:

@@ -19,6 +19,9 @@ LAYOUTS = {
         <div class=c>Tell your friends about us</div></div><div class=d>{notice} {notice}</div><div class=e>{aside}</div>""",
     "tables.example": """<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{aside}</tr>
         <tr><td colspan=3>{notice}</table>""",
+    "talkative.example": """<div class=k><div class=l><header><h1>{title}</h1></header>{paragraphs}</div>
+        <div class=m><h3>Said about {title}</h3>{replies}</div><div class=n><p>{aside}<p>{aside} {aside}</div></div>""",
+    "inline.example": "<div class=o><h2>{title}</h2>{paragraphs}{replies}</div><div class=q>{aside}</div>",
     "flat.example": "<body><p>Welcome to our site</p><h1>{title}</h1>{paragraphs}<p>{notice}</p>",
     "named.example": """<header><h1>Site</h1><nav>{links}</nav></header><div class="wrap has-sidebar"><main><article>
         <header><h1>{title}</h1><div>by {aside}</div></header><div class=entry>{paragraphs}
@@ -36,6 +39,7 @@ def site_page(draw, layout):
         notice=prose(random.Random(0), 200),
         aside=prose(draw, 8),
         comment=prose(draw, 300),
+        replies="".join(f"<div class=r>{prose(draw, 2)}<p>{prose(draw, 99)}</div>" for _ in range(draw.randrange(4))),
     )
     return page, " ".join([title, *paragraphs])
 
@@ -83,6 +87,9 @@ def test_classes_must_be_ordered_and_nested():
         ("</div><ul><li>one<li>two</ul><div hidden>no</div><p style='display: none'>no", "one two"),
         ("<form><nav>menu</nav><div><h1>T</h1><p>whole page in a form</p></div></form>", "T whole page in a form"),
         ("<div class=post><h1>T</h1><div class=body><p>one<p>two</div></div>", "T one two"),
+        ("<div class=post><header><h1>T</h1>by me</header><div class=body><p>one<p>two</div></div>", "T one two"),
+        ("<h1>T</h1><p>intro" + "<div class=part><h2>S</h2><p>text</div>" * 2, "T intro S text S text"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<nav>only a menu</nav>", ""),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("<p>long</p>" * 50_000, " ".join(["long"] * 50_000), id="long"),
