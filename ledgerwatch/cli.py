@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -28,11 +28,11 @@ def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
     parser.add_argument(option, default=setting.default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="ledgerwatch", description="Payment monitoring on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="ledgerwatch", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -43,10 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and return the exit code."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_path = JOBS[arguments.pop("job")], arguments.pop("result")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, result_path = jobs[arguments.pop("job")], arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     try:

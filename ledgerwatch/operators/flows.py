@@ -16,7 +16,7 @@ def with_onward_transfers(transfers: DataFrame, span: int) -> DataFrame:
 
     Time is cut into blocks as long as the span, so a span is the end of one block and the start of the next. An
     account's payments are laid over both blocks by their offset, and either half is then a running aggregate. A payment
-    adds a beneficiary unless the span also holds the account's previous payment to it, so that one takes the count back.
+    adds a beneficiary unless the span also holds the account's previous payment to it, which takes the count back.
     """
     timed = transfers.withColumn("at", epoch_micros("ts"))
     parties = timed.selectExpr("stack(2, payer_id, true, beneficiary_id, false) AS (account_id, pays)")

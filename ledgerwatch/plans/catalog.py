@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,14 +45,22 @@ _MODULES = (
 )
 _SQL = files("ledgerwatch.plans") / "sql"
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules that need just a session and a data folder, by name."""
+
+    def required(function: Callable) -> list[str]:
+        return [name for name, given in inspect.signature(function).parameters.items() if given.default is given.empty]
+
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and not name.startswith("_") and required(function) == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def jobs_with_sql() -> list[str]:

@@ -265,7 +265,8 @@ def test_a_later_delivery_wins_however_long_its_number(spark, tmp_path):
     for number, amount in ((20250430120000, 1), (20250501080000, 2)):
         (tmp_path / "in" / f"payments-{number}.csv").write_text(f"{HEADER}\nT1,2025-01-01 10:00:00,C1,{amount},true,x")
     data_dir, inbox_dir = made_up.write_tables(tmp_path), str(tmp_path / "in")
-    assert [row.amount for row in ingestion.inbox_upsert_payments(spark, data_dir, inbox_dir=inbox_dir).collect()] == [2]
+    merged = ingestion.inbox_upsert_payments(spark, data_dir, inbox_dir=inbox_dir)
+    assert [row.amount for row in merged.collect()] == [2]
 
     (tmp_path / "in" / f"payments-{10**19}.csv").write_text(HEADER)
     with pytest.raises(InvalidInputError, match="64 bits"):

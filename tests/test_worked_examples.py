@@ -66,7 +66,11 @@ def test_class_metrics(run):
 
 def test_precision_and_recall_with_a_tie_and_without_positives(run):
     assert [row[1:] for row in run(evaluation.pr_curve, **SCORED)] == close_to(
-        (1, 0.1, 5, 2, 0.4, 1), (2, 0.2, 4, 2, 0.5, 1), (3, 0.5, 3, 2, 2 / 3, 1), (4, 0.9, 1, 1, 1, 0.5), (5, None, 0, 0, 1, 0)
+        (1, 0.1, 5, 2, 0.4, 1),
+        (2, 0.2, 4, 2, 0.5, 1),
+        (3, 0.5, 3, 2, 2 / 3, 1),
+        (4, 0.9, 1, 1, 1, 0.5),
+        (5, None, 0, 0, 1, 0),
     )
     without = [(1, 0.1, 2, 0, 0, 1), (2, 0.3, 1, 0, 0, 1), (3, None, 0, 0, 1, 0)]
     assert [row[1:] for row in run(evaluation.pr_curve, **ALL_NORMAL)] == without
@@ -123,7 +127,8 @@ def test_outliers_lie_strictly_above_the_99th_of_100_places(run):
     payments = [payment(n, amount=float(n)) for n in range(1, 202)]
     payments += [payment(300 + n, amount=float(min(n, 98)), payer_id="C2", payment_system=None) for n in range(100)]
     profiles = [{"customer_id": "C1", "risk_tier": "low"}]
-    assert run(behaviour.tier_amount_outliers, payments=[*payments, payment(0, amount=NAN)], payer_profiles=profiles) == [
+    payments.append(payment(0, amount=NAN))
+    assert run(behaviour.tier_amount_outliers, payments=payments, payer_profiles=profiles) == [
         ("TX0200", "C1", "low", "UPI", 200, 199, 201),
         ("TX0201", "C1", "low", "UPI", 201, 199, 201),
     ]
@@ -187,7 +192,8 @@ def test_every_return_from_dormancy_is_listed_with_its_first_day(run):
 def test_alerts_within_a_day_of_each_other_are_one_case(run):
     later = NOON + 3 * DAY + MICROSECOND
     payments = [payment(n, ts=NOON + n * DAY, amount=100_000.5) for n in range(3)] + [payment(3, ts=later - HOUR)]
-    payments += [payment(4, ts=later, amount=100_000.0, payment_system="RTGS"), payment(5, payer_id="C2", amount=1e5 + 1)]
+    payments += [payment(4, ts=later, amount=100_000.0, payment_system="RTGS")]
+    payments += [payment(5, payer_id="C2", amount=100_001.0)]
     assert run(rule_runs.alert_case_queue, payments=payments * 2) == [
         ("TX0000", "C1", NOON, NOON + 2 * DAY, 3, 300_001.5, 80, "High-Risk", ["high_value"], 2),
         ("TX0004", "C1", later, later, 1, 100_000, 125, "STR", ["high_value", "round_number", "rtgs_small"], 1),
@@ -221,7 +227,8 @@ def test_onward_transfers_are_those_of_the_next_24_hours(run):
 def test_network_risk_equals_the_solution_of_the_linear_system(run):
     tables = made_up.awkward_tables()
     tables["payments"] += [payment(1000 + n, payer_id=f"L{n}", beneficiary_id=f"L{n + 1}") for n in range(25)]
-    tables["payments"] += [payment(2000, payer_id="L0", beneficiary_id="B7"), payment(2001, payer_id="alone", amount=0.0)]
+    tables["payments"] += [payment(2000, payer_id="L0", beneficiary_id="B7")]
+    tables["payments"] += [payment(2001, payer_id="alone", amount=0.0)]
     flags = {row["tx_id"]: row["flag"] for row in tables["review_flags"]}
     reported, weights = defaultdict(list), Counter()
     for row in {row["tx_id"]: row for row in tables["payments"]}.values():
