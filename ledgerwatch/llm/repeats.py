@@ -199,7 +199,9 @@ class _Search:
         by_form = np.append(np.zeros(forms.max(initial=0) + 1, np.int64), -1)
         by_form[numbers] = bits
         lost = by_form[forms] & ((1 << n_windows.astype(np.int64)) - 1)
-        doc_ids, versions, starts, lost = (values[lost != 0] for values in (doc_ids, versions, starts, lost))
+        in_order = np.lexsort((starts, versions, doc_ids))
+        losing = in_order[lost[in_order] != 0]
+        doc_ids, versions, starts, lost = (values[losing] for values in (doc_ids, versions, starts, lost))
 
         # A fragment has no more windows than a window has bytes, so those that it loses cover one span.
         begins = starts.astype(np.int64) + np.bitwise_count((lost & -lost) - 1)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerwatch.llm import jobs
+from ledgerwatch.llm import jobs, repeats
 from ledgerwatch.llm.collection_index import build_index
 from ledgerwatch.llm.repeats import bytes_outside, text_outside, with_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, edited, numbered, prose, stored_texts, table
@@ -68,6 +68,14 @@ def test_spans_equal_those_of_all_windows(spark, length, crowded_from):
     assert all(row.kept == without(row.text, expected[row.doc_id]) for row in rows)
 
 
+def test_stored_fragments_may_come_back_in_any_order(spark, configure, monkeypatch):
+    monkeypatch.setattr(repeats, "_FRAGMENTS_PER_ROW", 20)
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    text = prose(random.Random(5), 500)
+    found = dict(with_repeated_spans(numbered(spark, [text, text])).select("doc_id", "repeated").collect())
+    assert found == {0: [], 1: [(0, len(text.encode()))]}
+
+
 def test_sample_documents(spark, small_dir):
     texts = stored_texts(small_dir)
     expected = []
@@ -79,7 +87,8 @@ def test_sample_documents(spark, small_dir):
 
 def test_text_loses_whole_characters(spark):
     marked = with_repeated_spans(numbered(spark, ["ä12345é", "Ĥ12345èx", None]), 6)
-    assert dict(marked.select("doc_id", text_outside("text", "repeated")).collect()) == {0: "ä12345é", 1: "x", 2: None}
+    kept = marked.select("doc_id", text_outside("text", "repeated"))
+    assert dict(kept.collect()) == {0: "ä12345é", 1: "x", 2: None}
 
 
 def test_missing_and_repeated_ids_and_clashing_columns(spark):
