@@ -181,7 +181,7 @@ def jaccard_components(
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
     ``component_id`` is the smallest ``doc_id`` that links lead to, and ``class_id`` the smallest with an equal set.
-    Only enough links to connect each group are verified, so a group of near copies costs time in proportion to its size.
+    Only enough links to connect each group are verified, so time grows in proportion to a group of near copies.
 
     A null or blank text links with nothing. So does a row without ``doc_id``, whose ids are null. Rows with one
     ``doc_id`` are in one component. Other columns are ignored. The last two parameters only shape the work.

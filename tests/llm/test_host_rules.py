@@ -51,7 +51,8 @@ def test_prior_is_recovered_from_beta_binomial_counts(spark):
     draw = np.random.default_rng(14)
     sizes = draw.integers(1, 200, 5000)
     counts = zip(sizes.tolist(), draw.binomial(sizes, draw.beta(3, 12, 5000)).tolist(), strict=True)
-    assert beta_prior(table(spark, list(counts), "host_docs long, host_failures long")) == pytest.approx((0.2, 15), 0.08)
+    hosts = table(spark, list(counts), "host_docs long, host_failures long")
+    assert beta_prior(hosts) == pytest.approx((0.2, 15), rel=0.08)
 
 
 def test_large_bad_hosts_go_and_small_unlucky_ones_stay(spark):

@@ -16,7 +16,8 @@ PAGES = "page_id long, url string, html string"
 LAYOUTS = {
     # Nothing in this markup says what is boilerplate. Only the comparison of pages can tell.
     "plain.example": """<div class=a>{links}</div><div class=b><h1>{title}</h1><p>{notice}</p>{paragraphs}
-        <div class=c>Tell your friends about us</div></div><div class=d>{notice} {notice}</div><div class=e>{aside}</div>""",
+        <div class=c>Tell your friends about us</div></div><div class=d>{notice} {notice}</div>
+        <div class=e>{aside}</div>""",
     "tables.example": """<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{aside}</tr>
         <tr><td colspan=3>{notice}</table>""",
     "talkative.example": """<div class=k><div class=l><header><h1>{title}</h1></header>{paragraphs}</div>

@@ -22,7 +22,8 @@ def speech(language, n_syllables, seed=0):
 @pytest.fixture(scope="module")
 def tagger(spark):
     rows = [(n, speech(language, 80, n), language) for n in range(1, 30) for language in SYLLABLES]
-    return fit_tagger(table(spark, [*rows, (None, "abc", None), (0, None, "none"), (0, "1", "none")], LABELLED), n_steps=80)
+    rows += [(None, "abc", None), (0, None, "none"), (0, "1", "none")]
+    return fit_tagger(table(spark, rows, LABELLED), n_steps=80)
 
 
 def test_gradient_equals_finite_differences():
@@ -62,7 +63,8 @@ def test_spans_follow_a_change_of_language(spark, tagger):
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, tagger):
-    rows = [(1, None, "up"), (2, "", "up"), (3, "12 !?😀", "up"), *[(None, speech("down", 20), "up")] * 2, (4, "漢", None)]
+    rows = [(1, None, "up"), (2, "", "up"), (3, "12 !?😀", "up"), *[(None, speech("down", 20), "up")] * 2]
+    rows.append((4, "漢", None))
     docs = table(spark, rows, LABELLED).selectExpr("*", "1 AS lang_pred", "'x' AS score")
     found = with_language(docs, tagger).collect()
     assert [(row.lang_pred, row.score) for row in found[:3]] == [("und", 0)] * 3

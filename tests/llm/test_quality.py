@@ -32,7 +32,8 @@ def test_held_out_sample_documents(spark, small_dir):
     assert len(rows) == len(stored(small_dir))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.95
+        tested = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.95
 
 
 def test_blocks_give_the_vote_of_a_plain_search(model):

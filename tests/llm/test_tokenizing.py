@@ -72,7 +72,7 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, library, chunk_chars):
     texts = [*ODD_TEXTS, prose(draw, 2000), prose(draw, 300).replace(" ", ""), "a" * 777, "=" * 300, " " * 210 + "x"]
     texts += ["".join(draw.choices("th e  \n😀𝔘漢=-", k=length)) for length in (63, 64, 95, 96, 127, 500, 909)]
     encoded = Tokenizer(spark).encode(numbered(spark, texts), chunk_chars)
-    assert dict(encoded.collect()) == {n: text if text is None else library.encode(text) for n, text in enumerate(texts)}
+    assert dict(encoded.collect()) == dict(enumerate(text if text is None else library.encode(text) for text in texts))
 
 
 def test_unigram_chunks_find_the_likeliest_path(spark, unigram_path):
