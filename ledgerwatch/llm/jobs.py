@@ -41,11 +41,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, and tell whether decoding its ids gives the text back."""
-    tokenizer = Tokenizer(spark, model_path)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("digest"))
-    round_trip = F.xxhash64(tokenizer.decode("token_ids")) == F.col("digest")
-    n_tokens = F.expr("bigint(nvl(array_size(token_ids), 0)) AS n_tokens")
-    return tokenizer.encode(docs).select("doc_id", n_tokens, "token_ids", round_trip.alias("round_trip"))
+    encoded = Tokenizer(spark, model_path).encode(read_table(spark, data_dir, "documents"), verify=True)
+    return encoded.selectExpr("doc_id", "bigint(nvl(array_size(token_ids), 0)) AS n_tokens", "token_ids", "round_trip")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ and the one finite path is the encoding.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,11 +22,13 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ledgerwatch.errors import InvalidInputError
 from ledgerwatch.functions.arrays import to_lists
-from ledgerwatch.llm.text import binaries, bytes_of, offsets_of, ramps
+from ledgerwatch.llm.text import binaries, bounded_slices, bytes_of, offsets_of, ramps
 
 # SentencePiece writes a space as this character. Here both are a plain space.
 _SPACE_MARK = "▁"
 
+_LATTICE_BYTES = 2**18
+_REMEMBERED_PAIRS = 2_097_143
 _CODE_BITS = 21
 _SEPARATOR = 2**_CODE_BITS - 1
 
@@ -34,7 +37,7 @@ _UNKNOWN_PENALTY = 10.0
 
 
 class _Paths(NamedTuple):
-    """Per slot, the weight and the last piece of the best path to it. A string has a start slot and one per character."""
+    """Per slot, the weight and last piece of the best path to it. A string has a start slot and one per character."""
 
     starts: np.ndarray
     best: np.ndarray
@@ -43,7 +46,7 @@ class _Paths(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary with byte fallback. ``unknown`` stands for any character that is no piece, and for a path's start."""
+    """A vocabulary with byte fallback. ``unknown`` stands for a character that is no piece, and a path's start."""
 
     spellings: list[str]
     ids: dict[str, int]
@@ -57,7 +60,11 @@ class PieceModel:
     trie_edges: pd.Index
     trie_pieces: np.ndarray
     lengths: np.ndarray
-    _may_follow: dict[int, bool] = field(default_factory=dict)
+
+    @cached_property
+    def _recent_pairs(self) -> np.ndarray:
+        """A cache of ``_stay_apart``. A slot holds the number of a pair of pieces, and the answer in its lowest bit."""
+        return np.full(_REMEMBERED_PAIRS, -1)
 
     @property
     def longest(self) -> int:
@@ -84,13 +91,14 @@ class PieceModel:
         """The weight of each piece after the piece ``before`` it."""
         if not self.is_bpe:
             return self.scores[pieces]
-        codes, pairs = pd.factorize(before.astype(np.int64) * len(self.spellings) + pieces)
-        known, pairs = self._may_follow, pairs.tolist()
-        if len(known) > 2**20:
-            known.clear()
-        for pair in set(pairs).difference(known):
-            known[pair] = self._stay_apart(*(self.spellings[piece] for piece in divmod(pair, len(self.spellings))))
-        return np.where(np.fromiter(map(known.__getitem__, pairs), bool, len(pairs)), 0.0, -np.inf)[codes]
+        pairs = before.astype(np.int64) * len(self.spellings) + pieces
+        answers = self._recent_pairs[pairs % _REMEMBERED_PAIRS]
+        if len(missed := np.flatnonzero(answers >> 1 != pairs)):
+            new, codes = np.unique(pairs[missed], return_inverse=True)
+            left, right = ([self.spellings[piece] for piece in side] for side in np.divmod(new, len(self.spellings)))
+            found = 2 * new + np.fromiter(map(self._stay_apart, left, right), bool, len(new))
+            self._recent_pairs[new % _REMEMBERED_PAIRS], answers[missed] = found, found[codes]
+        return np.array([-np.inf, 0.0])[answers & 1]
 
     def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The end slot and the piece of every edge, the shortest first, from walking the trie at all slots at once."""
@@ -150,7 +158,8 @@ class PieceModel:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = binaries(content, bounds).view(pa.string()).dictionary_encode()
-        per_word = self._backtrace(words.dictionary).take(words.indices)
+        batches = list(bounded_slices(np.diff(bytes_of(words.dictionary)[1]), _LATTICE_BYTES)) or [slice(0)]
+        per_word = pa.concat_arrays([self._backtrace(words.dictionary[some]) for some in batches]).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(bounds, offsets)), per_word.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:

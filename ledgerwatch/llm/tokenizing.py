@@ -16,19 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import to_lists
 from ledgerwatch.llm.piece_lattice import PieceModel, parse_model
-from ledgerwatch.llm.text import bounded_slices, flat, text_slices
+from ledgerwatch.llm.text import bounded_slices, flat, struct_of, text_function, text_slices
 from ledgerwatch.session import broadcast_model, task_count
 
 CHUNK_CHARS = 2**14
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
-_BATCH_BYTES = 2**22
 _BATCH_IDS = 2**20
 _WORD_END = re.compile("(?<=[^ ]) ")
 
@@ -110,30 +110,34 @@ class Tokenizer:
         self._longest = model.longest
         self._shared: Broadcast = broadcast_model(spark, model)
 
-    def encode(self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-        """Replace ``text`` by ``token_ids``. Every row and every other column stays, but for one of that name.
+    def encode(self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS, verify: bool = False) -> DataFrame:
+        """Replace ``text`` by ``token_ids``, and with ``verify`` add ``round_trip``: whether they decode to the text.
 
-        A null text gives null, and an empty one no ids. Bytes that are not UTF-8 count as U+FFFD. The result does not
-        depend on ``chunk_chars``, except in which of several equally good paths of a unigram model it takes.
+        A null text gives nulls, and an empty one no ids. Bytes that are not UTF-8 count as U+FFFD. Every row and every
+        column of another name stays. The result does not depend on ``chunk_chars``, except in which of several equally
+        good paths of a unigram model it takes.
         """
         if chunk_chars < 2 * self._longest:
             raise ValueError(f"a chunk needs at least {2 * self._longest} characters")
-        shared = self._shared
+        shared, added = self._shared, ["token_ids", "round_trip"] if verify else ["token_ids"]
 
         def encode_whole(texts: pa.Array) -> pa.Array:
-            model, texts = shared.value, texts.fill_null("")
-            batches = text_slices(texts, _BATCH_BYTES)
-            return pa.concat_arrays([model.encode(model.normalize(texts[rows])) for rows in batches])
+            ids = shared.value.encode(shared.value.normalize(texts))
+            return struct_of(token_ids=ids, round_trip=pc.equal(shared.value.decode(ids) if verify else None, texts))
 
-        docs, text = docs.drop("token_ids"), F.make_valid_utf8("text")
+        docs, text = docs.drop(*added), F.make_valid_utf8("text")
         is_long = (F.octet_length("text") > 2 * chunk_chars).eqNullSafe(True)
-        whole = F.when(F.col("text").isNotNull(), F.arrow_udf(encode_whole, "array<int>")(text))
-        short = docs.where(~is_long).withColumn("token_ids", whole).drop("text")
+        short = (
+            docs.where(~is_long)
+            .withColumn("token_ids", text_function(encode_whole, "token_ids array<int>, round_trip boolean")(text))
+            .withColumns({name: F.when(F.col("text").isNotNull(), F.col(f"token_ids.{name}")) for name in added})
+        )
 
-        long = docs.where(is_long)
-        encoded = self._encode_in_chunks(long.select(F.sha2("text", 256).alias("key"), text.alias("text")), chunk_chars)
-        keyed = long.withColumn("text", F.sha2("text", 256))
-        return short.unionByName(keyed.join(encoded.withColumnRenamed("key", "text"), "text").drop("text"))
+        long, key = docs.where(is_long), F.sha2(text, 256)
+        encoded = self._encode_in_chunks(long.select(key.alias("key"), text.alias("text")), chunk_chars)
+        checked = encoded.withColumn("round_trip", F.sha2(self.decode("token_ids"), 256) == F.col("key"))
+        long = long.withColumn("text", key).join(checked.select(F.col("key").alias("text"), *added), "text")
+        return short.unionByName(long).drop("text")
 
     def _encode_in_chunks(self, texts: DataFrame, chunk_chars: int) -> DataFrame:
         """The ``token_ids`` of each distinct ``key``, from its ``text``."""
@@ -162,9 +166,7 @@ class Tokenizer:
                     )
                     yield some.select(["key", "chunk"]).append_column("backs", backs).append_column("matrix", matrix)
 
-        def backtrace(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value.encode(texts[rows]) for rows in text_slices(texts, _BATCH_BYTES)])
-
+        backtrace = text_function(lambda own: shared.value.encode(own), "array<int>")
         chunks = (
             texts.distinct()
             .mapInArrow(split, "key string, chunk long, start long, end long, text string")
@@ -176,7 +178,7 @@ class Tokenizer:
         own_text = F.expr("substring(text, start - early + 1, end - short - (start - early))")
         return (
             chunks.join(cuts, ["key", "chunk"])
-            .select("key", "chunk", F.arrow_udf(backtrace, "array<int>")(own_text).alias("ids"))
+            .select("key", "chunk", backtrace(own_text).alias("ids"))
             .groupBy("key")
             .agg(F.expr("flatten(sort_array(collect_list(struct(chunk, ids))).ids) AS token_ids"))
         )
