@@ -31,6 +31,7 @@ from ledgerwatch.sources.scratch import materialize
 _WORD_TERMS = 768
 _FORM_TERMS = 512
 _BLOCK_ROWS = 256
+_POWER_STEPS = 12
 
 # The kinds of byte that a word's form tells apart at its start and its end. All other bytes are one more kind.
 _BYTE_KINDS = (
@@ -74,6 +75,17 @@ def term_shares(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts.astype(np.float32) / np.maximum(words.counts(), 1).astype(np.float32)[:, None])
 
 
+def latent_space(terms: np.ndarray, rank: int) -> np.ndarray:
+    """An orthonormal basis for the first ``rank`` right singular vectors, or all there are, by subspace iteration."""
+    gram, basis = (terms.T @ terms).astype(np.float64), np.random.default_rng(0).normal(size=(terms.shape[1], rank))
+    for _ in range(_POWER_STEPS):
+        basis = gram @ basis
+        sizes, turn = np.linalg.eigh(basis.T @ basis)
+        is_spanned = sizes > 1e-12 * sizes[-1]
+        basis = basis @ (turn[:, is_spanned] / np.sqrt(sizes[is_spanned]))
+    return basis.astype(np.float32)
+
+
 @dataclass(frozen=True)
 class NeighbourVote:
     """Labelled unit vectors in a latent space, and the projection of term shares into that space."""
@@ -128,8 +140,7 @@ def fit_neighbour_vote(
         return NeighbourVote(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), n_neighbours)
 
     terms = to_matrix(sample["terms"])
-    _, right_vectors = np.linalg.eigh(terms.T @ terms)
-    projection = np.ascontiguousarray(right_vectors[:, -min(rank, len(terms)) :])
+    projection = latent_space(terms, rank)
     return NeighbourVote(projection, _unit(terms @ projection), sample["label"].to_numpy(), n_neighbours)
 
 

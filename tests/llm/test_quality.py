@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerwatch.llm import jobs
-from ledgerwatch.llm.quality import fit_neighbour_vote, term_shares, with_quality_score
+from ledgerwatch.llm.quality import fit_neighbour_vote, latent_space, term_shares, with_quality_score
 from tests.llm.corpus import numbered, prose, stored, table
 
 LABELS = "doc_id long, quality int"
@@ -36,6 +36,13 @@ def test_held_out_sample_documents(spark, small_dir):
         assert np.mean([row.predicted == label for row in tested]) > 0.95
 
 
+def test_latent_space_keeps_as_much_as_the_singular_vectors(small_dir):
+    terms = term_shares(stored(small_dir)["text"])
+    basis, singular_values = latent_space(terms, 64), np.linalg.svdvals(terms)
+    assert basis.T @ basis == pytest.approx(np.eye(64), abs=1e-4)
+    assert ((terms @ basis) ** 2).sum() == pytest.approx((singular_values[:64] ** 2).sum(), rel=1e-3)
+
+
 def test_blocks_give_the_vote_of_a_plain_search(model):
     draw = random.Random(19)
     texts = pa.array([f"{sample_text(draw, True, n % 40)} {sample_text(draw, False, 20)}" for n in range(600)])
