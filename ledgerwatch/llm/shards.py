@@ -22,14 +22,17 @@ from ledgerwatch.llm.text import ROW_BYTES, flat, runs
 from ledgerwatch.session import configured
 from ledgerwatch.sources.scratch import materialize
 
-SHARD_BYTES = 2**23
+SHARD_BYTES = 6 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows``, and let Spark drop the shuffle files that led to them at once."""
-    with configured(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    """Materialize ``rows`` tightly compressed, and let Spark drop the shuffle files that led to them at once."""
+    with configured(rows.sparkSession, _SPARING_DISK):
         return materialize(rows)
 
 
