@@ -83,7 +83,7 @@ def latent_space(terms: np.ndarray, rank: int) -> np.ndarray:
         sizes, turn = np.linalg.eigh(basis.T @ basis)
         is_spanned = sizes > 1e-12 * sizes[-1]
         basis = basis @ (turn[:, is_spanned] / np.sqrt(sizes[is_spanned]))
-    return basis.astype(np.float32)
+    return basis
 
 
 @dataclass(frozen=True)
