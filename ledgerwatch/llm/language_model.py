@@ -20,16 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.arrays import rows_to_lists, to_matrix
 from ledgerwatch.llm.log_bilinear import LogBilinear
-from ledgerwatch.llm.shards import SHARD_BYTES, Occurrences, Shards, look_up_counts, pack, unpack
-from ledgerwatch.llm.text import Words, string_hashes
+from ledgerwatch.llm.shards import SHARD_BYTES, Occurrences, Shards, look_up_counts
+from ledgerwatch.llm.text import Words, bytes_of, string_hashes
 from ledgerwatch.session import broadcast_model
 
 _END = np.uint64(1)
 _RARE = np.uint64(0)
-_WEIGHTS_PER_PARCEL = 2**14
-_AVERAGED_PER_TASK = 2**22
+_COPIES_PER_TASK = 16
+_COPY_SCHEMA = "address long, n_tokens long, weights binary"
 
 
 @dataclass(frozen=True)
@@ -109,28 +108,33 @@ def _untrained(counts: DataFrame, settings: Settings) -> _Model:
     return _Model(n_tokens, n_distinct, np.append(top["key"].to_numpy().view(np.uint64), _RARE)[order], network)
 
 
+def _copy(rows: pa.Table, n_tokens: int, weights: np.ndarray) -> pa.Table:
+    return pa.table({"address": rows["address"][:1], "n_tokens": [n_tokens], "weights": [weights.tobytes()]})
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    weights, sizes = bytes_of(copies["weights"])[0].view(np.float32).reshape(len(copies), -1), copies["n_tokens"]
+    return _copy(copies, sum(sizes.to_pylist()), np.average(weights, 0, sizes.to_numpy()).astype(np.float32))
+
+
 def _after_round(model: _Model, shards: Shards, rate: float, seed: list[int]) -> _Model:
-    """Train a copy per shard, and average them by their numbers of tokens, a stretch of the weights per task."""
+    """Train a copy per shard, and average the copies by their numbers of tokens, up a tree of tasks."""
     shared = broadcast_model(shards.rows.sparkSession, model)
-    stretch = max(min(_WEIGHTS_PER_PARCEL, _AVERAGED_PER_TASK // shards.count), 1)
 
     def train(shard: pa.Table) -> pa.Table:
         tokens = _Tokens.of(shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"])
         network, symbols = shared.value.network, shared.value.symbols(tokens)
         draw = np.random.default_rng([*seed, shard["address"][0].as_py()])
-        weights = network.trained(network.contexts(symbols, tokens.lengths), symbols, rate, draw)
-        return pack(np.arange(len(weights)) // stretch, weights=weights, n_tokens=len(symbols))
-
-    def average(copies: pa.Table) -> pa.Table:
-        mean = np.average(to_matrix(copies["weights"]), axis=0, weights=copies["n_tokens"].to_numpy(), keepdims=True)
-        return pa.table({"address": copies["address"][:1], "weights": rows_to_lists(mean.astype(np.float32))})
-
-    trained = shards.apply(train, "address long, weights array<float>, n_tokens long")
-    averaged = trained.groupBy("address").applyInArrow(average, "address long, weights array<float>").toArrow()
+        contexts = network.contexts(symbols, tokens.lengths)
+        return _copy(shard, len(symbols), network.trained(contexts, symbols, rate, draw))
+
+    copies, n_copies = shards.apply(train, _COPY_SCHEMA), shards.count
+    while n_copies > 1:
+        merged = copies.withColumn("address", F.expr(f"address DIV {_COPIES_PER_TASK}")).groupBy("address")
+        copies, n_copies = merged.applyInArrow(_average, _COPY_SCHEMA), ceil(n_copies / _COPIES_PER_TASK)
+    averaged = copies.collect()
     shared.destroy()
-    if not len(averaged):
-        return model
-    (vector,) = unpack(averaged.sort_by("address"), "weights")
+    vector = np.frombuffer(averaged[0].weights, np.float32) if averaged else model.network.weights.flat()
     return replace(model, network=replace(model.network, weights=model.network.weights.shaped(vector)))
 
 
