@@ -95,7 +95,7 @@ class Page:
         self._parts, self._link_chars, self._in_link = [], 0, False
         self._skipped_tag, self._skipped_depth, self._skipped_in = "", 0, None
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         for at in range(0, len(parts), 5):
             if parts[at] and not self._skipped_depth:
                 self._parts.append(text := unescape(parts[at]))

@@ -27,7 +27,9 @@ from ledgerwatch.llm.text import binaries, bounded_slices, bytes_of, offsets_of,
 # SentencePiece writes a space as this character. Here both are a plain space.
 _SPACE_MARK = "▁"
 
-_LATTICE_BYTES = 2**18
+# A lattice is built for about this much text at a time.
+LATTICE_BYTES = 2**18
+
 _REMEMBERED_PAIRS = 2_097_143
 _CODE_BITS = 21
 _SEPARATOR = 2**_CODE_BITS - 1
@@ -158,7 +160,7 @@ class PieceModel:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = binaries(content, bounds).view(pa.string()).dictionary_encode()
-        batches = list(bounded_slices(np.diff(bytes_of(words.dictionary)[1]), _LATTICE_BYTES)) or [slice(0)]
+        batches = list(bounded_slices(np.diff(bytes_of(words.dictionary)[1]), LATTICE_BYTES)) or [slice(0)]
         per_word = pa.concat_arrays([self._backtrace(words.dictionary[some]) for some in batches]).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(bounds, offsets)), per_word.values)
 

@@ -10,6 +10,7 @@ between known states, and is backtraced where it lies, without a shuffle.
 import os
 import re
 from collections.abc import Iterator
+from functools import cache, partial
 from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import to_lists
-from ledgerwatch.llm.piece_lattice import PieceModel, parse_model
+from ledgerwatch.llm.piece_lattice import LATTICE_BYTES, PieceModel, parse_model
 from ledgerwatch.llm.text import bounded_slices, flat, struct_of, text_function, text_slices
 from ledgerwatch.session import broadcast_model, task_count
 
@@ -58,18 +59,22 @@ def transfer_matrix(model: PieceModel, text: str, start: int, end: int) -> tuple
         # Whole words inside the chunk add the same to every path.
         last = len(text[: text.rindex(" ", 0, end)].rstrip(" "))
         text, end = text[: first.start()] + text[last:], end - (last - first.start())
-    entries = _State(*np.array(_states(model, text, start)).T)
-    paths = model.best_paths(pa.array([text[after:end] for after in entries.end]), entries.piece)
     is_last = end == len(text)
     exits = _State(*np.array([(end, end, model.unknown)] if is_last else _states(model, text, end)).T)
 
-    slots = (paths.starts[:-1] - entries.end)[:, None] + exits.start
-    matrix = paths.best[slots]
-    if not is_last:
-        matrix += model.edge_weights(paths.last[slots].ravel(), np.tile(exits.piece, len(slots))).reshape(slots.shape)
-    if start == 0:
-        matrix += model.edge_weights(np.full(len(slots), model.unknown), entries.piece)[:, None]
-    return start - entries.start, matrix
+    def rows_of(entries: _State) -> np.ndarray:
+        paths = model.best_paths(pa.array([text[after:end] for after in entries.end]), entries.piece)
+        slots = (paths.starts[:-1] - entries.end)[:, None] + exits.start
+        rows = paths.best[slots]
+        if not is_last:
+            rows += model.edge_weights(paths.last[slots].ravel(), np.tile(exits.piece, len(rows))).reshape(rows.shape)
+        if start == 0:
+            rows += model.edge_weights(np.full(len(rows), model.unknown), entries.piece)[:, None]
+        return rows
+
+    states = _states(model, text, start)
+    groups = batched(states, LATTICE_BYTES // len(text) + 1)
+    return start - np.array(states)[:, 0], np.vstack([rows_of(_State(*np.array(group).T)) for group in groups])
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -158,8 +163,9 @@ class Tokenizer:
             nothing = (np.zeros(1, np.int64), np.zeros((1, 1)))
             for batch in batches:
                 for some in (batch[rows] for rows in text_slices(batch["text"])):
+                    solve = cache(partial(transfer_matrix, shared.value))
                     chunks = some.select(["text", "start", "end"]).to_pylist()
-                    found = [transfer_matrix(shared.value, **chunk) if chunk["text"] else nothing for chunk in chunks]
+                    found = [solve(**chunk) if chunk["text"] else nothing for chunk in chunks]
                     backs, matrix = (
                         to_lists(np.concatenate(arrays, axis=None), [array.size for array in arrays])
                         for arrays in zip(*found, strict=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 VOCABULARY = [a + b + c for a in "bdfgklmnprst" for b in "aeiouäé" for c in ("", "n", "ro", "lit", "ß")]
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "two words", "\x00", "a b c", "😀 漢字", "12 34 !!"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "two words", "\x00", "a\u00a0b c", "😀 漢字", "12 34 !!"]
 
 
 def prose(draw: random.Random, n_words: int) -> str:

@@ -42,7 +42,7 @@ def assert_mixed(rows, documents):
 
 
 def test_capped_sources_pass_their_excess_on(spark):
-    sources = ["Z"] * 900 + ["a"] * 70 + ["é"] * 2 + ["😀"] * 40 + ["￿"] * 5 + [None] * 30
+    sources = ["Z"] * 900 + ["a"] * 70 + ["é"] * 2 + ["😀"] * 40 + ["\uffff"] * 5 + [None] * 30
     documents = [(n, "w\t" * (n % 9), source) for n, source in enumerate(sources)] + [(-1, None, "empty")]
     rows = jobs.standard_mix(table(spark, documents, DOCS)).collect()
     assert_mixed(rows, documents)
