@@ -35,9 +35,9 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Submit independent Spark actions at the same time, or so many ``at_once``, and return their results in order."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
