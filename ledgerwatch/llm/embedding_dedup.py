@@ -7,7 +7,10 @@ their second-nearest axis. Vectors that meet in a bucket are compared exactly, t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 from math import ceil, log
 
 import numpy as np
@@ -21,7 +24,7 @@ from ledgerwatch.llm.text import scramble
 from ledgerwatch.llm.tiles import apply_to_tiles, in_tiles, random_block, with_block_count
 from ledgerwatch.operators.graph import connected_components, lowest_connected
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.sources.scratch import materialize_and_measure, release
+from ledgerwatch.sources.scratch import release
 
 _ROTATION_ROUNDS = 3
 _LEAST_WIDTH = 32
@@ -29,6 +32,9 @@ _BUCKETS_PER_VECTOR = 64
 _TRIAL_PAIRS = 2000
 _VALUES_PER_STEP = 2**17
 
+# The probes of all tables outweigh the vectors several times, so only those of a few tables are on disk at once.
+_TABLES_PER_PASS = 4
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The unscaled Walsh-Hadamard transform of each column, whose length must be a power of two."""
@@ -70,25 +76,25 @@ class CrossPolytopeHash:
         one, aside = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, max(dimension, 2)))
         one = _unit(one)
         aside = _unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
-        a, b = table.buckets(one), table.buckets(threshold * one + (1 - threshold**2) ** 0.5 * aside)
+        a, b = (table.buckets(side, [0]) for side in (one, threshold * one + (1 - threshold**2) ** 0.5 * aside))
         found = np.clip(((a[:, :1] == b) | (b[:, :1] == a)).any(axis=1).mean(), 1 / _TRIAL_PAIRS, 0.9)
         return replace(table, n_tables=ceil(log(1 - recall) / log(1 - found)))
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+    def buckets(self, vectors: np.ndarray, tables: Sequence[int]) -> np.ndarray:
         """Per vector and table its own bucket, then the probed ones. Vectors of other lengths share none of them."""
         n, dimension = vectors.shape
         width = _padded_width(dimension)
         padded = np.zeros((width, 1, n), np.float32)
         padded[:dimension, 0] = _unit(vectors).T
         shape = (self.n_tables, _ROTATION_ROUNDS, width, self.n_hashes, 1)
-        tables = []
-        for table, rounds in enumerate(np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)):
+        rounds, found = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape), []
+        for table in tables:
             rotated = padded
-            for signs in rounds:
+            for signs in rounds[table]:
                 rotated = hadamard(rotated * signs)
             first_hash = (dimension * self.n_tables + table) * self.n_hashes
-            tables.append(self._probes(rotated, first_hash))
-        return np.concatenate(tables).T.view(np.int64)
+            found.append(self._probes(rotated, first_hash))
+        return np.concatenate(found).T.view(np.int64)
 
     def _probes(self, rotated: np.ndarray, first_hash: int) -> np.ndarray:
         closeness, names, sizes = np.abs(rotated), [], []
@@ -103,17 +109,17 @@ class CrossPolytopeHash:
         least_certain = np.argsort(sizes[0] - sizes[1], axis=0)[: self.n_probes - 1]
         return np.concatenate([home, home + np.take_along_axis(names[1] - names[0], least_certain, 0)])
 
-    def column(self, embedding: str) -> Column:
+    def column(self, embedding: str, tables: Sequence[int]) -> Column:
         """``buckets`` for a column of finite, non-zero vectors."""
 
         def hash_batch(vectors: pa.Array) -> pa.Array:
             lengths = vectors.value_lengths().to_numpy()
-            buckets = np.empty((len(vectors), self.n_tables * self.n_probes), np.int64)
+            buckets = np.empty((len(vectors), len(tables) * self.n_probes), np.int64)
             for length in np.unique(lengths).tolist():
                 alike = np.flatnonzero(lengths == length)
                 n_steps = ceil(len(alike) * _padded_width(length) * self.n_hashes / _VALUES_PER_STEP)
                 for rows in np.array_split(alike, min(n_steps, len(alike))):
-                    buckets[rows] = self.buckets(to_matrix(vectors.take(rows)))
+                    buckets[rows] = self.buckets(to_matrix(vectors.take(rows)), tables)
             return rows_to_lists(buckets)
 
         return F.arrow_udf(hash_batch, "array<long>")(embedding)
@@ -144,17 +150,31 @@ def _verify(tile: pa.RecordBatch, threshold: float) -> dict[str, np.ndarray]:
     return {"form": tile["form"].to_numpy()[found], "n_links": n_links[found], "a": ids[found], "b": ids[reaches]}
 
 
-def _leaders(forms: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """For each distinct vector that meets another in a bucket, the leaders of those buckets."""
-    probes = forms.select("form", "vec_id", F.posexplode(hashing.column("embedding")).alias("probe", "bucket"))
+def _meetings(forms: DataFrame, hashing: CrossPolytopeHash, tables: Sequence[int]) -> DataFrame:
+    """Each ``form`` with the ``leader`` of every bucket of these tables in which it meets another."""
+    probes = forms.select("form", "vec_id", F.posexplode(hashing.column("embedding", tables)).alias("probe", "bucket"))
     probes = settle(probes.selectExpr("form", "bucket", f"IF(probe % {hashing.n_probes} = 0, vec_id, NULL) AS at_home"))
     buckets = probes.groupBy("bucket").agg(F.min("at_home").alias("leader"), F.count("*").alias("size"))
     met = lookup(probes, buckets.where("size > 1 AND leader IS NOT NULL"), "bucket", "inner")
-    leaders = settle(met.groupBy("form").agg(F.collect_set("leader").alias("leaders")).join(forms, "form"))
+    meetings = settle(met.select("form", "leader").distinct())
     release(probes)
+    return meetings
+
+
+def _leaders(forms: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+    """For each distinct vector that meets another in a bucket, the leaders of those buckets."""
+    passes = [_meetings(forms, hashing, tables) for tables in batched(range(hashing.n_tables), _TABLES_PER_PASS)]
+    met = reduce(DataFrame.union, passes)
+    leaders = settle(met.groupBy("form").agg(F.collect_set("leader").alias("leaders")).join(forms, "form"))
+    release(*passes)
     return leaders
 
 
+def _digest() -> Column:
+    """A 128-bit hash of ``embedding``, by which equal vectors find each other without being shuffled."""
+    return F.struct(*[F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")]).alias("digest")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999, block_rows: int = 512
 ) -> DataFrame:
@@ -176,15 +196,14 @@ def near_duplicate_vectors(
            AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
     ).eqNullSafe(True)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    forms, sizes = materialize_and_measure(
+    forms = settle(
         rows.where(is_usable)
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        .withColumn("form", F.monotonically_increasing_id()),
-        n=F.count("*"),
-        dimension=F.avg(F.size("embedding")),
+        .withColumn("form", F.monotonically_increasing_id())
     )
-    hashing = CrossPolytopeHash.tuned(sizes["n"], round(sizes["dimension"] or 1), threshold, recall)
+    n_forms, dimension = forms.select(F.count("*"), F.avg(F.size("embedding"))).first()
+    hashing = CrossPolytopeHash.tuned(n_forms, round(dimension or 1), threshold, recall)
 
     candidates = _leaders(forms, hashing)
     members = with_block_count(candidates.withColumns({"leader": F.explode("leaders"), "weight": F.lit(1)}), block_rows)
@@ -197,8 +216,9 @@ def near_duplicate_vectors(
     verdicts = (
         forms.join(links.groupBy("form").agg(F.sum("n_links").alias("n_links")), "form", "left")
         .join(connected_components(links).withColumnRenamed("node", "vec_id"), "vec_id", "left")
-        .selectExpr("embedding", "nvl(n_links, 0) + copies - 1 AS n_links", "nvl(leader, vec_id) AS component_id")
+        .withColumn("digest", _digest())
+        .selectExpr("digest", "nvl(n_links, 0) + copies - 1 AS n_links", "nvl(leader, vec_id) AS component_id")
     )
-    linkable = lookup(rows.where(is_usable), verdicts, "embedding").select("vec_id", "n_links", "component_id")
+    linkable = lookup(rows.where(is_usable).select("vec_id", _digest()), verdicts, "digest").drop("digest")
     others = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linkable.union(others).withColumn("kept", F.expr("vec_id <=> component_id"))

@@ -79,5 +79,10 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     assert Counter(map(tuple, result.collect())) == alone + Counter({(20, 2, 20, True): 1, (21, 2, 20, False): 2})
 
 
+def test_zeros_of_either_sign_make_equal_vectors(spark):
+    result = near_duplicate_vectors(table(spark, [(1, [1.0, -0.0]), (2, [1.0, 0.0]), (3, [-0.0, 1.0])], VECTORS))
+    assert sorted(map(tuple, result.collect())) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(table(spark, [], VECTORS)).collect() == []
