@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ _SPACE_MARK = "▁"
 LATTICE_BYTES = 2**18
 
 _REMEMBERED_PAIRS = 2_097_143
+_REMEMBERED_WORD_BYTES = 2**21
 _CODE_BITS = 21
 _SEPARATOR = 2**_CODE_BITS - 1
 
@@ -46,6 +48,65 @@ class _Paths(NamedTuple):
     last: np.ndarray
 
 
+class _Step(NamedTuple):
+    """A moment in the merging of a spelling: its first and last part, and the score of the merge that comes next."""
+
+    first: str
+    last: str
+    score: float
+
+
+class _Merging:
+    """BPE's rule: merge the best-scoring neighbours, the leftmost of equals, again and again."""
+
+    def __init__(self, scores: dict[str, float]):
+        self._scores, self._histories = scores, {}
+
+    def _history(self, spelling: str) -> list[_Step]:
+        if spelling not in self._histories:
+            parts, steps = list(spelling) or [""], []
+            while not steps or steps[-1].score > -inf:
+                scores = [self._scores.get(a + b, -inf) for a, b in pairwise(parts)] or [-inf]
+                at = scores.index(max(scores))
+                steps.append(_Step(parts[0], parts[-1], scores[at]))
+                parts[at : at + 2] = ["".join(parts[at : at + 2])]
+            self._histories[spelling] = steps
+        return self._histories[spelling]
+
+    def keeps_apart(self, left: str, right: str) -> bool:
+        """Whether two neighbours end as just these pieces. Each merges as it would alone until a merge joins them."""
+        lefts, rights = self._history(left), self._history(right)
+        if lefts[-1].last != left or rights[-1].first != right:
+            return False
+        on_left = on_right = 0
+        while left and right:
+            one, other = lefts[on_left], rights[on_right]
+            joining = self._scores.get(one.last + other.first, -inf)
+            if joining > one.score and joining >= other.score:
+                return False
+            if one.score == other.score == -inf:
+                break
+            if one.score >= other.score:
+                on_left += 1
+            else:
+                on_right += 1
+        return True
+
+
+@dataclass
+class _SolvedWords:
+    """The first words that a process encodes, up to a bound, and their ids. Most frequent words are among them."""
+
+    words: pa.StringArray
+    ids: pa.ListArray
+
+    def grow_to(self, words: pa.StringArray, ids: pa.ListArray) -> None:
+        """Keep a copy of as many as fit of ``words``, which start with the known ones."""
+        n_fitting = np.searchsorted(bytes_of(words)[1], _REMEMBERED_WORD_BYTES, "right") - 1
+        if n_fitting > len(self.words):
+            self.words, self.ids = words.take(np.arange(n_fitting)), ids.take(np.arange(n_fitting))
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary with byte fallback. ``unknown`` stands for a character that is no piece, and a path's start."""
@@ -65,9 +126,17 @@ class PieceModel:
 
     @cached_property
     def _recent_pairs(self) -> np.ndarray:
-        """A cache of ``_stay_apart``. A slot holds the number of a pair of pieces, and the answer in its lowest bit."""
+        """A cache of ``keeps_apart``. A slot holds the number of a pair of pieces, and the answer in its lowest bit."""
         return np.full(_REMEMBERED_PAIRS, -1)
 
+    @cached_property
+    def _merging(self) -> _Merging:
+        return _Merging({spelling: float(self.scores[piece]) for spelling, piece in self.ids.items()})
+
+    @cached_property
+    def _solved(self) -> _SolvedWords:
+        return _SolvedWords(pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
+
     @property
     def longest(self) -> int:
         """The most characters in a piece."""
@@ -81,14 +150,6 @@ class PieceModel:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         return pc.replace_substring(texts, _SPACE_MARK, " ")
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the best-scoring neighbours, again and again, ends in just these pieces."""
-        parts = list(left + right)
-        while merges := {at: self.ids[a + b] for at, (a, b) in enumerate(pairwise(parts)) if a + b in self.ids}:
-            at = max(merges, key=lambda place: self.scores[merges[place]])
-            parts[at : at + 2] = [self.spellings[merges[at]]]
-        return parts == [piece for piece in (left, right) if piece]
-
     def edge_weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The weight of each piece after the piece ``before`` it."""
         if not self.is_bpe:
@@ -98,7 +159,7 @@ class PieceModel:
         if len(missed := np.flatnonzero(answers >> 1 != pairs)):
             new, codes = np.unique(pairs[missed], return_inverse=True)
             left, right = ([self.spellings[piece] for piece in side] for side in np.divmod(new, len(self.spellings)))
-            found = 2 * new + np.fromiter(map(self._stay_apart, left, right), bool, len(new))
+            found = 2 * new + np.fromiter(map(self._merging.keeps_apart, left, right), bool, len(new))
             self._recent_pairs[new % _REMEMBERED_PAIRS], answers[missed] = found, found[codes]
         return np.array([-np.inf, 0.0])[answers & 1]
 
@@ -159,9 +220,13 @@ class PieceModel:
         is_bound[1:-1] = is_space[1:] > is_space[:-1]
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        words = binaries(content, bounds).view(pa.string()).dictionary_encode()
-        batches = list(bounded_slices(np.diff(bytes_of(words.dictionary)[1]), LATTICE_BYTES)) or [slice(0)]
-        per_word = pa.concat_arrays([self._backtrace(words.dictionary[some]) for some in batches]).take(words.indices)
+        known = self._solved
+        words = pa.concat_arrays([known.words, binaries(content, bounds).view(pa.string())]).dictionary_encode()
+        codes, new = words.indices[len(known.words) :], words.dictionary[len(known.words) :]
+        batches = bounded_slices(np.diff(bytes_of(new)[1]), LATTICE_BYTES)
+        solved = pa.concat_arrays([known.ids, *(self._backtrace(new[some]) for some in batches)])
+        known.grow_to(words.dictionary, solved)
+        per_word = solved.take(codes)
         return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(bounds, offsets)), per_word.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:

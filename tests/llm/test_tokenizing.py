@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ledgerwatch.errors import InvalidInputError
-from ledgerwatch.llm import jobs
+from ledgerwatch.llm import jobs, piece_lattice
 from ledgerwatch.llm.piece_lattice import parse_model
 from ledgerwatch.llm.tokenizing import Tokenizer, best_states
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, stored_texts, table
@@ -57,6 +57,21 @@ def test_any_text_encodes_and_decodes_like_the_library(model, library, texts):
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_ids_do_not_depend_on_the_words_seen_before(bpe_path, library, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_REMEMBERED_WORD_BYTES", 500)
+    model, draw = parse_model(bpe_path.read_bytes()), random.Random(4)
+    for texts in [[""], *([prose(draw, 40), "", prose(draw, 3)] for _ in range(6)), ["x" * 900], [""]] * 2:
+        assert model.encode(model.normalize(pa.array(texts))).to_pylist() == library.encode(texts, num_threads=1)
+    assert 400 < len("".join(model._solved.words.to_pylist()).encode()) <= 500
+
+
+def test_any_pieces_side_by_side_encode_like_the_library(model, library):
+    draw, spellings = random.Random(3), list(model.ids)
+    runs = [spelling for spelling in spellings if len(set(spelling)) == 1 < len(spelling)]
+    texts = ["".join(draw.choices(pieces, k=3)) for pieces in (spellings, runs) for _ in range(3000)]
+    assert model.encode(model.normalize(pa.array(texts))).to_pylist() == library.encode(texts, num_threads=1)
+
+
 def test_scan_finds_the_best_path():
     draw = np.random.default_rng(6)
     for n_chunks in range(1, 8):
