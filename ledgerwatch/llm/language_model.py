@@ -156,7 +156,7 @@ def score_documents(
     model = _untrained(counts, settings)
     round_of_row = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), settings.n_rounds)
     for number in range(settings.n_rounds):
-        due = rows.where(F.col("is_training") & (round_of_row == number))
+        due = shards.rows.where(F.col("is_training") & (round_of_row == number))
         own_shards = Shards.deal(due, ceil(shards.count / settings.n_rounds))
         model = _after_round(model, own_shards, settings.learning_rate / (1 + number) ** 0.5, [settings.seed, number])
 

@@ -245,11 +245,11 @@ def with_repeated_spans(
         lambda parcels: search.judge(parcels), "address long, number array<int>, lost array<long>"
     )
     uses = fragments.drop("number", "key", "owner", "content").groupBy("address")
-    found = settle(
-        uses.cogroup(verdicts.groupBy("address")).applyInArrow(
-            lambda own, told: search.spans(own, told), f"doc_id long, version long, spans {SPANS}"
-        )
+    by_shard = uses.cogroup(verdicts.groupBy("address")).applyInArrow(
+        lambda own, told: search.spans(own, told), f"doc_id long, version long, spans {SPANS}"
     )
+    # A row that is repeated very often lies in many shards, and each finds the same spans for it.
+    found = settle(by_shard.distinct())
     release(fragments)
 
     rows = docs.drop(column)

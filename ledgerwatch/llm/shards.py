@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import to_lists
 from ledgerwatch.llm.text import ROW_BYTES, flat, runs
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.session import configured
 from ledgerwatch.sources.scratch import materialize
 
@@ -77,6 +78,16 @@ def look_up_counts(counts: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.n
     return np.append(total, 0)[places], np.append(first, 0)[places]
 
 
+def _with_own_lots(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """Give a new ``lot`` to every row that has one of ``lots``.
+
+    Such rows differ only in their position, which a retry may change, so they are stored with what they drew.
+    """
+    lots, by_position = materialize(lots), F.xxhash64(F.monotonically_increasing_id())
+    spread = settle(lookup(rows, lots, "lot", "left_semi").withColumn("lot", by_position))
+    return lookup(rows, lots, "lot", "left_anti").unionByName(spread)
+
+
 @dataclass(frozen=True)
 class Shards:
     """Documents with an ``address`` below ``count``, drawn by hash, so that sources and copies spread evenly."""
@@ -85,16 +96,26 @@ class Shards:
     count: int
 
     @classmethod
-    def deal(cls, docs: DataFrame, count: int) -> Shards:
-        """Deal documents into ``count`` shards. Rows that are equal in ``doc_id`` and ``text`` stay together."""
-        return cls(docs.withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), count)), count)
+    def deal(cls, rows: DataFrame, count: int) -> Shards:
+        """Deal rows into ``count`` shards by their ``lot``, a random number."""
+        return cls(rows.withColumn("address", F.pmod("lot", count)), count)
 
     @classmethod
     def of_size(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
-        """Deal documents into shards of about ``shard_bytes``, or smaller ones where cores would else be idle."""
-        size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
+        """Deal documents into shards of about ``shard_bytes``, or smaller ones where cores would else be idle.
+
+        Rows that are equal in ``doc_id`` and ``text`` stay together, unless they alone would overfill a shard.
+        """
+        rows = docs.withColumn("lot", F.xxhash64("doc_id", "text"))
+        lots = rows.groupBy("lot").agg(
+            F.expr(f"sum(nvl(octet_length(text), 0) + {ROW_BYTES}L) AS size"), F.expr("count(*) AS n_rows")
+        )
+        overfills = f"n_rows > 1 AND size > {shard_bytes}"
+        size, n_overfull = lots.selectExpr("nvl(sum(size), 1)", f"count_if({overfills})").first()
+        if n_overfull:
+            rows = _with_own_lots(rows, lots.where(overfills).select("lot"))
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        return cls.deal(docs, max(ceil(size / shard_bytes), min(cores, ceil(16 * size / shard_bytes))))
+        return cls.deal(rows, max(ceil(size / shard_bytes), min(cores, ceil(16 * size / shard_bytes))))
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function`` on every shard."""
