@@ -9,7 +9,7 @@ from ledgerwatch.llm.html_templates import deduce_templates, extract_main_text
 from ledgerwatch.llm.jaccard import jaccard_components
 from ledgerwatch.llm.language_id import fit_tagger, with_language
 from ledgerwatch.llm.language_model import score_documents
-from ledgerwatch.llm.mixing import cyclic_weights, plan_mix
+from ledgerwatch.llm.mixing import Mix, cyclic_weights, plan_mix
 from ledgerwatch.llm.quality import fit_neighbour_vote, with_quality_score
 from ledgerwatch.llm.repeats import bytes_outside, with_repeated_spans
 from ledgerwatch.llm.tokenizing import Tokenizer
@@ -28,7 +28,7 @@ def held_out(n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2)
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
+def standard_mix(docs: DataFrame) -> Mix:
     """The plan that weighs sources 1, 2, 3 in turn. Ten runs of symbols per 1,000 bytes halve a document's weight."""
     quality = 1 / (1 + 100 * F.regexp_count("text", F.lit(f"{SYMBOL}+")) / (F.octet_length("text") + 1))
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), quality)
@@ -64,7 +64,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix of the sources takes."""
-    return standard_mix(read_table(spark, data_dir, "documents")).drop("identity")
+    return standard_mix(read_table(spark, data_dir, "documents")).report()
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

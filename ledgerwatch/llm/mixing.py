@@ -3,8 +3,12 @@
 A source is first taken whole as often as its target allows. The rest of the target is filled by weighted sampling
 without replacement, after Efraimidis and Spirakis: every document draws an exponential key divided by its quality
 weight, and documents are taken in order of their keys until their sizes add up to the rest.
+
+The key at which a source's rest is reached is its *cut*. Knowing it, every document is judged where it lies.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,8 +63,72 @@ def _words_per_weight(sources: DataFrame, budget_share: float) -> float:
         level, n_capped = totals.left / totals.weight, totals.n_capped
 
 
-def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("source", "text").alias("version"))
+def _group() -> Column:
+    """The source in a struct, where null matches itself in joins."""
+    return F.struct("source").alias("group")
+
+
+def _draw(quality: Column | None, seed: int) -> Column:
+    """A document's place in the order of sampling: its exponential ``key``, then what breaks ties."""
+    identity = F.struct("doc_id", F.xxhash64("source", "text").alias("version"))
+    quality = F.nanvl(F.lit(1.0) if quality is None else quality.cast("double"), F.lit(0.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 12) + 0.5) / 2.0**52
+    key = -F.log(uniform) / F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
+    return F.struct(key.alias("key"), identity.alias("identity")).alias("draw")
+
+
+def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source with words: its ``cut``, and ``n_drawn`` of the ``n_tied`` rows that have just that draw.
+
+    Repeated rows have one draw, and are merged before the sort.
+    """
+    draws = sized.where("size > 0").groupBy("group", "draw", "size").agg(F.count("*").alias("n_tied"))
+    # Whatever the weights, a step of this width in log(key) holds less than the square root of a source's documents.
+    stepped = lookup(draws, sources.select("group", "n_docs", "rest"), "group", "inner").withColumns(
+        {"step": F.floor(F.log("draw.key") * F.sqrt("n_docs")), "words": F.col("size") * F.col("n_tied")}
+    )
+    return (
+        _with_sum_before(stepped, ["group"], ["draw"], "words")
+        .where("before <= rest AND rest < before + words")
+        .selectExpr("group", "draw AS cut", "n_tied", "ceil((rest - before) / size - 0.5) AS n_drawn")
+    )
+
+
+@dataclass(frozen=True)
+class Mix:
+    """A planned mix of ``docs``. ``sources`` has each source's target, whole ``epochs`` and cut."""
+
+    docs: DataFrame
+    draw: Column
+    sized: DataFrame
+    sources: DataFrame
+
+    def report(self) -> DataFrame:
+        """Per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``source``.
+
+        Sizes count words, and ``taken`` is ``copies`` times ``size``.
+        """
+        rows = self._with_copies(self.sized).withColumn("copies", F.expr("IF(size > 0, copies, 0)"))
+        sizes = ("size", "source_size", "target", "copies * size AS taken")
+        return rows.selectExpr("draw.identity.doc_id", *sizes, "copies", "group.source")
+
+    def documents(self) -> DataFrame:
+        """The rows of ``docs`` with all their columns, each as often as the mix takes it."""
+        rows = self.docs.where(F.col("text").rlike(WORD)).select(_group(), self.draw, F.struct("*").alias("row"))
+        return self._with_copies(rows).selectExpr("row", "explode(array_repeat(0, int(copies)))").select("row.*")
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        """Add ``copies``. Where a cut falls among repeated rows, they are counted off, partition by partition."""
+        falls_within, is_at_cut = F.expr("0 < n_drawn AND n_drawn < n_tied"), F.expr("draw <=> cut")
+        clear = (
+            lookup(rows, self.sources, "group", "inner")
+            .where(~(is_at_cut & falls_within))
+            .withColumn("is_drawn", F.expr("IF(n_drawn > 0, draw <= cut, draw < cut)"))
+        )
+        tied = lookup(rows, self.sources.where(falls_within), "group", "inner").where(is_at_cut)
+        tied = materialize(tied.withColumns({"step": F.spark_partition_id(), "one": F.lit(1)}))
+        counted = _with_sum_before(tied, ["group"], ["draw"], "one").withColumn("is_drawn", F.expr("before < n_drawn"))
+        return clear.union(counted.select(clear.columns)).withColumn("copies", F.expr("epochs + int(is_drawn)"))
 
 
 def plan_mix(
@@ -70,55 +138,28 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
-) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``, ``source`` and
-    the ``identity`` by which ``apply_mix`` finds it. Sizes count words, and ``taken`` is ``copies`` times ``size``.
+) -> Mix:
+    """Plan a mix in which the sources share ``budget_share`` of all words by their ``weight`` in ``weights``.
 
-    The sources share ``budget_share`` of all words by their ``weight`` in ``weights``. No target passes ``max_epochs``
-    times its source's size; the excess goes to the others by weight. A source's taken words miss its target by at most
-    half a document. Draws depend only on ``seed`` and the row, so reruns agree.
+    No target passes ``max_epochs`` times its source's size; the excess goes to the others by weight. A source's taken
+    words miss its target by at most half a document. Draws depend only on ``seed`` and the row, so reruns agree;
+    ``quality`` too must depend on nothing but the row.
 
     The null source is a source like any other. One without a positive weight, and a document without words, is not
     taken. A document whose ``quality`` is null or not positive is drawn last. Repeated rows count separately, and
-    ``doc_id`` may be null. Other columns are ignored.
+    ``doc_id`` may be null. Other columns play no part, whatever their names.
     """
-    # Wrapped in a struct, the null source matches itself in joins.
-    group = F.struct("source").alias("group")
-    quality = F.nanvl(F.lit(1.0) if quality is None else quality.cast("double"), F.lit(0.0))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), _identity()), 12) + 0.5) / 2.0**52
-    key = -F.log(uniform) / F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
-    sized = materialize(
-        docs.select(group, _identity().alias("identity"), word_count("text").alias("size"), key.alias("key"))
-    )
-
+    draw = _draw(quality, seed)
+    sized = materialize(docs.select(_group(), draw, word_count("text").alias("size")))
     sources = materialize(
         sized.groupBy("group")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-        .join(weights.where("weight > 0").groupBy(group).agg(F.max("weight").alias("weight")), "group", "left")
+        .join(weights.where("weight > 0").groupBy(_group()).agg(F.max("weight").alias("weight")), "group", "left")
         .withColumns({"weight": F.expr("double(nvl(weight, 0))"), "cap": F.col("source_size") * float(max_epochs)})
     )
-    target = F.least(F.col("weight") * _words_per_weight(sources, budget_share), F.col("cap"))
-
-    # Whatever the weights, a step of this width in log(key) holds less than the square root of a source's documents.
-    stepped = lookup(sized, sources.withColumn("target", target), "group", "inner").withColumn(
-        "step", F.floor(F.log("key") * F.sqrt("n_docs"))
-    )
-    epochs = F.floor(F.col("target") / F.col("source_size"))
-    is_drawn = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
-    return (
-        _with_sum_before(stepped, ["group"], ["key", "identity"], "size")
-        .withColumn("copies", F.when(F.col("size") > 0, epochs + is_drawn.cast("long")).otherwise(0))
-        .withColumn("taken", F.col("copies") * F.col("size"))
-        .select("identity.doc_id", "size", "source_size", "target", "taken", "copies", "group.source", "identity")
-    )
-
-
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the ``plan`` made for them says. Repeated rows share their copies."""
-    wanted = plan.groupBy("identity").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-    rows = docs.select(_identity().alias("identity"), F.struct(docs["*"]).alias("row"))
-    numbered = rows.join(wanted.where("copies > 0"), "identity").withColumn(
-        "place", F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    targets = (
+        sources.withColumn("target", F.least(F.col("weight") * _words_per_weight(sources, budget_share), F.col("cap")))
+        .withColumn("rest", F.expr("target % greatest(source_size, 1)"))
+        .withColumn("epochs", F.expr("bigint(round((target - rest) / greatest(source_size, 1)))"))
     )
-    repeated = numbered.selectExpr("row", "explode(array_repeat(0, int((copies + n_rows - place) div n_rows)))")
-    return repeated.select("row.*")
+    return Mix(docs, draw, sized, materialize(targets.join(_cuts(sized, targets), "group", "left")))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.jaccard import jaccard_components
 from ledgerwatch.llm.jobs import GOOD_QUALITY, read_table, standard_mix
-from ledgerwatch.llm.mixing import apply_mix
 from ledgerwatch.llm.quality import fit_neighbour_vote, with_quality_score
 from ledgerwatch.llm.repeats import text_outside, with_repeated_spans
 from ledgerwatch.llm.tokenizing import Tokenizer
@@ -34,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     copies = jaccard_components(docs, width=5, threshold=0.8).where("doc_id <> component_id").select("doc_id")
     place, by_text = _unused_name(), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    originals = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    once = originals.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
-    return docs.where("doc_id IS NULL").unionByName(once)
+    # Ranking comes before the join, so that each task sends only its first row of a doc_id into the shuffle.
+    ranked = docs.where("doc_id IS NOT NULL").withColumn(place, F.row_number().over(by_text))
+    originals = ranked.where(F.col(place) == 1).drop(place).join(copies, "doc_id", "left_anti")
+    return docs.where("doc_id IS NULL").unionByName(originals)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Documents without words go.
     """
-    return apply_mix(docs, standard_mix(docs))
+    return standard_mix(docs).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

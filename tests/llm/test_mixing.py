@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import jobs
-from ledgerwatch.llm.mixing import apply_mix, cyclic_weights, plan_mix
+from ledgerwatch.llm.mixing import cyclic_weights, plan_mix
 from tests.llm.corpus import stored, table
 
 DOCS = "doc_id long, text string, source string"
@@ -44,9 +44,12 @@ def assert_mixed(rows, documents):
 def test_capped_sources_pass_their_excess_on(spark):
     sources = ["Z"] * 900 + ["a"] * 70 + ["é"] * 2 + ["😀"] * 40 + ["\uffff"] * 5 + [None] * 30
     documents = [(n, "w\t" * (n % 9), source) for n, source in enumerate(sources)] + [(-1, None, "empty")]
-    rows = jobs.standard_mix(table(spark, documents, DOCS)).collect()
+    rows = jobs.standard_mix(table(spark, documents, DOCS)).report().collect()
     assert_mixed(rows, documents)
-    assert sorted(jobs.standard_mix(table(spark, documents[::-1], DOCS).repartition(5)).collect()) == sorted(rows)
+    rerun = jobs.standard_mix(table(spark, documents[::-1], DOCS).repartition(5))
+    assert sorted(rerun.report().collect()) == sorted(rows)
+    taken = Counter(row.doc_id for row in rerun.documents().collect())
+    assert taken == {row.doc_id: row.copies for row in rows if row.copies}
 
 
 def test_sample_documents_mix_without_python(spark, small_dir):
@@ -61,7 +64,7 @@ def test_quality_weights_set_the_odds(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'word' AS text", "'s' AS source")
     quality = F.expr("element_at(array(1, 4, 0, NULL), int(doc_id % 4) + 1)")
     plan = plan_mix(docs, cyclic_weights(docs, (1,)), quality, budget_share=0.05)
-    taken = Counter(row.doc_id % 4 for row in plan.where("taken > 0").collect())
+    taken = Counter(row.doc_id % 4 for row in plan.report().where("taken > 0").collect())
     # Keys below t = 0.0428 fill the budget: 5000 (1 - exp(-t)) = 210 and 5000 (1 - exp(-4 t)) = 790.
     assert taken.total() == 1000 and set(taken) == {0, 1} and 170 < taken[0] < 250
 
@@ -70,11 +73,17 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     documents = [(1, "a b", "x")] * 4 + [(None, "c d", "y"), (2, "", "y"), (3, "e " * 10, "unweighted")]
     docs = table(spark, documents, DOCS).selectExpr("*", "7 AS copies", "8 AS size", "9 AS row")
     plan = plan_mix(docs, table(spark, [("x", 7.0), ("y", 3.0), ("absent", 5.0)], "source string, weight double"))
-    mixed = Counter(map(tuple, apply_mix(docs, plan).collect()))
+    mixed = Counter(map(tuple, plan.documents().collect()))
     assert mixed == {(1, "a b", "x", 7, 8, 9): 7, (None, "c d", "y", 7, 8, 9): 3}
 
 
+def test_a_cut_among_repeated_rows_of_many_partitions(spark):
+    docs = spark.range(0, 3000, numPartitions=7).selectExpr("bigint(NULL) AS doc_id", "'a b' AS text", "'s' AS source")
+    plan = plan_mix(docs, table(spark, [("s", 1.0)], "source string, weight double"), budget_share=1.4)
+    assert Counter(row.copies for row in plan.report().collect()) == {2: 1200, 1: 1800}
+
+
 @pytest.mark.parametrize("documents", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, documents):
-    rows = jobs.standard_mix(table(spark, documents, DOCS)).collect()
+    rows = jobs.standard_mix(table(spark, documents, DOCS)).report().collect()
     assert [(row.target, row.taken) for row in rows] == [(0, 0)] * len(documents)
