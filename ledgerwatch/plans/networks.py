@@ -128,7 +128,7 @@ def watchlist_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the risk of listed and reported accounts to their counterparties, by the money between them.
 
-    A listed party's own risk is 1, and any other's is the share of its payments that reviewers reported. Its network
+    A listed party's own risk is 1, and any other's is the share of its payments reported after review. Its network
     risk is half its own and half the weighted mean of its neighbours' network risks, to within 0.005% or 5e-10.
     """
     tables = Tables(spark, data_dir)
