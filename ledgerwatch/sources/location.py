@@ -32,6 +32,11 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system and working folder spelled out, as a task needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> Location:
         """The folder that holds this one."""
