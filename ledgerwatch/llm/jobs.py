@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.embedding_dedup import near_duplicate_vectors
+from ledgerwatch.llm.filter_audit import CorpusFilter, audit_filters
+from ledgerwatch.llm.hard_negatives import mine_hard_negatives
 from ledgerwatch.llm.host_rules import SYMBOL, judge_by_host
 from ledgerwatch.llm.html_templates import deduce_templates, extract_main_text
 from ledgerwatch.llm.jaccard import jaccard_components
@@ -12,7 +14,12 @@ from ledgerwatch.llm.language_model import score_documents
 from ledgerwatch.llm.mixing import Mix, cyclic_weights, plan_mix
 from ledgerwatch.llm.quality import fit_neighbour_vote, with_quality_score
 from ledgerwatch.llm.repeats import bytes_outside, with_repeated_spans
+from ledgerwatch.llm.text import WORD
+from ledgerwatch.llm.token_files import TokenFiles
+from ledgerwatch.llm.token_ids import TextEncoder, tokenizer_file
 from ledgerwatch.llm.tokenizing import Tokenizer
+from ledgerwatch.sources.location import Location
+from ledgerwatch.sources.scratch import scratch_path
 
 GOOD_QUALITY = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -99,3 +106,46 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_neighbour_vote(docs, read_table(spark, data_dir, "labels").where(~held_out(4)))
     predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     return with_quality_score(docs, model).select("doc_id", held_out(4).alias("held_out"), "score", predicted)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per source, what five filters remove in each of their orders, and how much of it is good or toxic.
+
+    A: under 50 words. B: under 65% distinct words. C: over 5% capitals. D: has a symbol. E: copies an earlier text.
+    """
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0).alias("words")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text", words)
+    filters = {
+        "A": F.expr("size(words) < 50"),
+        "B": F.expr("100L * size(array_distinct(words)) < 65L * size(words)"),
+        "C": F.expr("100L * regexp_count(text, '[A-Z]') > 5L * length(text)"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": CorpusFilter.EXACT_COPY,
+    }
+    marks = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(docs, filters, F.col("source"), marks, separator="")
+
+
+def token_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    by_word: bool = True,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write all documents' token ids as flat binary files, and read each one's place, length and checksum back.
+
+    Clear ``by_word`` for a tokenizer that encodes white space. Without ``out_dir`` the files last for the session.
+    """
+    encoder = TextEncoder(tokenizer_file(tokenizer_path, "word_bpe_49k.json").read_text(encoding="utf-8"), by_word)
+    folder = Location(spark, out_dir) if out_dir else scratch_path(spark)
+    files = TokenFiles.write(read_table(spark, data_dir, "documents"), encoder, end_id, folder)
+    return files.documents(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine positives and hard negatives for every hundredth embedding, with every seventh label moved to the next."""
+    label = F.expr("IF(vec_id % 7 = 0, (label + 1L) % 10, label)")
+    rows = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
