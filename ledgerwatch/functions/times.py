@@ -37,6 +37,11 @@ def epoch_micros(moment: str) -> Column:
     return micros_between("TIMESTAMP_NTZ'1970-01-01'", moment)
 
 
+def from_epoch_micros(micros: str) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return F.expr(f"TIMESTAMP_NTZ'1970-01-01' + {micros} * INTERVAL 1 MICROSECOND")
+
+
 def whole_days_between(start: str, end: str) -> Column:
     """Full 24-hour periods from ``start`` to ``end``, rounded down, so that minus twelve hours gives -1."""
     return F.expr(f"CAST(FLOOR(DOUBLE(FLOOR({_seconds_sql(start, end)})) / 86400) AS INT)")

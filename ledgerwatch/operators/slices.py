@@ -33,6 +33,12 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
+def rows_per_slice(spark: SparkSession, n_rows: int) -> int:
+    """How many rows a key may have, in a table of this size, before it is cut."""
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    return max(min_rows, n_rows // min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES))
+
+
 def without_copies(rows: DataFrame, identity: str, in_order: WindowSpec) -> DataFrame:
     """Drop each row whose ``identity`` column equals that of the row before it."""
     marked = rows.withColumn("_is_copy", F.lag(identity).over(in_order) == F.col(identity))
@@ -57,10 +63,8 @@ class Slices:
         A slice is an eighth of a task's fair share of the rows. Whatever the size of the table, there are at most
         32,768 cuts, drawn from a sample of 32 positions per cut.
         """
-        spark = rows.sparkSession
         n_rows = rows.count()
-        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        slice_rows = max(min_rows, n_rows // min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES))
+        slice_rows = rows_per_slice(rows.sparkSession, n_rows)
         if n_rows <= slice_rows:
             return cls(tuple(keys), tuple(order))
 

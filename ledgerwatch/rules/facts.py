@@ -36,6 +36,11 @@ def id_ends_with(suffix: str) -> Callable[[Column], Column]:
     return lambda entity_id: entity_id.endswith(suffix)
 
 
+def with_usable_fields(payments: DataFrame) -> DataFrame:
+    """The payments as rules see them: an absent field, or a NaN amount, is null."""
+    return with_defaults(payments, _OPTIONAL_FIELDS).withColumn("amount", nan_as_null("amount"))
+
+
 def _listed(watchlist: DataFrame, side: str) -> DataFrame:
     ids = watchlist.where("entity_id IS NOT NULL").selectExpr(f"entity_id AS {side}_id").distinct()
     return ids.withColumn(f"_{side}_listed", F.lit(True))
@@ -72,7 +77,7 @@ def payment_facts(
     watchlist = sanctions if isinstance(sanctions, DataFrame) else None
     per_payer = _per_payer(payments.columns, profiles, watchlist)
 
-    facts = with_defaults(payments, _OPTIONAL_FIELDS).withColumn("amount", nan_as_null("amount"))
+    facts = with_usable_fields(payments)
     if history:
         facts = with_history(facts, history, per_payer)
     else:

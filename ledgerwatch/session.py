@@ -51,14 +51,17 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a block. Blocks of different threads take turns."""
     with _CONFIGURING:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         for name, value in settings.items():
             spark.conf.set(name, value)
         try:
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)

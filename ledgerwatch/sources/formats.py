@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from ledgerwatch.errors import InvalidInputError
 
 _FORMATS = {"csv": "csv", "jsonl": "json", "parquet": "parquet"}
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV = {
     "header": "true",
     "escape": '"',
@@ -17,8 +17,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _WRITE_OPTIONS = {
-    "csv": {**_CSV, **_MICROSECONDS},
-    "json": {**_MICROSECONDS, "ignoreNullFields": "false"},
+    "csv": {**_CSV, **MICROSECONDS},
+    "json": {**MICROSECONDS, "ignoreNullFields": "false"},
     "parquet": {},
 }
 _READ_OPTIONS = {

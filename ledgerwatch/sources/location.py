@@ -70,6 +70,13 @@ class Location:
         with closing(self._files.create(self._path, False)) as stream:
             stream.write(text.encode())
 
+    def first_text(self, text: str) -> str:
+        """Keep ``text`` in a small file, unless an earlier run has written that, and return what the file holds."""
+        if not self.exists():
+            with self.publishing() as draft:
+                draft.write_text(text)
+        return self.read_text()
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet."""
         target.parent.make_folder()

@@ -1,6 +1,6 @@
 """Continuous monitoring with Structured Streaming.
 
-Every job resumes from its checkpoint after a stop, and writes no row twice. Jobs that need a payer's history keep it in
-tables rather than in keyed operator state, where one very active payer would be one task's work and one task's memory.
-Each micro-batch then runs the same sliced operators as the batch jobs.
+Every job resumes from its checkpoint after a stop, and writes no row twice. A micro-batch reads the stored history of
+its own payers only, and then runs the same sliced operators as the batch jobs, so that a very active payer is never one
+task's work.
 """

@@ -4,10 +4,10 @@ Each payer has a list of small payments. An entry leaves the list for good when
 than a day after it. Instead of replaying the list, each entry's *remover* is looked up: the first later arrival of its
 payer that is so much newer. The list's length at any arrival is then a running sum of entries and removals.
 
-The state is a log of entries and of the ids of removed ones. A batch reads it only for the payers in the batch.
+Between batches the lists are in keyed state (see ``listed_payments``), which is read only for the payers in a batch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import DAY, epoch_micros
+from ledgerwatch.functions.times import DAY, epoch_micros, from_epoch_micros
 from ledgerwatch.operators.running import Running, with_running
 from ledgerwatch.operators.slices import SLICE, Slices
-from ledgerwatch.session import concurrently, task_count
+from ledgerwatch.session import task_count
 from ledgerwatch.sources.location import Location
-from ledgerwatch.sources.scratch import materialize, release, store
-from ledgerwatch.streaming.stores import StreamState
+from ledgerwatch.sources.scratch import materialize, release
+from ledgerwatch.streaming.feeds import StreamJob, thinned
+from ledgerwatch.streaming.listed_payments import with_listed_payments
+from ledgerwatch.streaming.payer_state import first_busy_payers
 
 MAX_GUESTS = 100_000
 
@@ -83,80 +85,58 @@ def _removed_in_later_slices(unmatched: DataFrame, cut_rows: DataFrame) -> DataF
 def _with_list_length(arrivals: DataFrame, removed: DataFrame) -> DataFrame:
     key = ["payer_id", "beneficiary_id"]
     events = arrivals.where("beneficiary_id IS NOT NULL").selectExpr(
-        *key, "ts", *_ARRIVAL_ORDER, "true AS is_arrival", "INT(is_entry) AS change"
+        *key, "made", *_ARRIVAL_ORDER, "true AS is_arrival", "INT(is_entry) AS change"
     )
     removals = removed.groupBy(*key, *_REMOVER).count().selectExpr(*key, "NULL", *_REMOVER, "false", "-count")
     slices = Slices.sample(events.union(removals), key, [*_ARRIVAL_ORDER, "is_arrival"])
     return with_running(events.union(removals), slices, n_small=Running("sum", "change")).where("is_arrival")
 
 
-def _without(entries: DataFrame, removed: DataFrame) -> DataFrame:
-    return entries.join(removed, "tx_id", "left_anti")
+def _removed_entries(rows: DataFrame, slices: Slices, scratch: list[DataFrame]) -> DataFrame:
+    """The entries that have a remover, in their own slice or in a later one."""
+    removed = rows.where("is_entry AND remover_tx_id IS NOT NULL")
+    if not slices.has_cuts:
+        return removed
+    cut_rows = rows.where(slices.key_is_cut())
+    unmatched = _with_later_slice(cut_rows.where("is_entry AND remover_tx_id IS NULL"), cut_rows)
+    scratch.append(later := materialize(_removed_in_later_slices(unmatched, cut_rows)))
+    return removed.union(later.select(removed.columns))
 
 
 class ArrivalOrderLists:
     """Hands every payment to ``emit`` on arrival, with ``n_small``: its payer's listed payments to its beneficiary."""
 
     def __init__(
-        self, folder: Location, emit: Callable[[DataFrame, int], None], small_amount: float = 20000, span: int = DAY
+        self,
+        stream: DataFrame,
+        folder: Location,
+        emit: Callable[[DataFrame, int], None],
+        busy_payers: Mapping[str, int] | None = None,
+        small_amount: float = 20000,
+        span: int = DAY,
     ):
-        self.emit, self.small_amount, self.span = emit, small_amount, span
-        self.state = StreamState(folder / "state")
-
-    def process(self, arrivals: DataFrame, number: int) -> None:
-        """Take one micro-batch."""
-        if number <= self.state.last_number():
-            return
-        before = self.state.latest()
-        # Copies follow each other in the stream, so only the last payment of a batch can recur in the next.
-        arrivals = arrivals.where(~F.col("tx_id").eqNullSafe(before.notes.get("last_tx_id")))
-        last_tx_id = arrivals.agg(F.expr("max(struct(received_at, tx_id)).tx_id")).first()[0]
+        self.stream, self.folder, self.emit, self.small_amount, self.span = stream, folder, emit, small_amount, span
+        self.busy_payers = first_busy_payers(folder, busy_payers)
+
+    def job(self, result: Callable[[], DataFrame]) -> StreamJob:
+        """The job that keeps the lists."""
         is_entry = (F.col("amount") <= self.small_amount) & F.col("beneficiary_id").isNotNull()
-        new = arrivals.select(
-            "tx_id",
-            "payer_id",
-            "beneficiary_id",
-            "ts",
-            F.lit(number).cast("long").alias("batch_no"),
+        arrivals = thinned(self.stream, "tx_id").select(
+            *("tx_id", "payer_id", "beneficiary_id"),
             epoch_micros("received_at").alias("received"),
             epoch_micros("ts").alias("made"),
             (epoch_micros("ts") + self.span).alias("kept_until"),
             is_entry.eqNullSafe(True).alias("is_entry"),
         )
-        notes = before.notes if last_tx_id is None else {"last_tx_id": last_tx_id}
-        removal = new.select("payer_id", "tx_id")
-        scratch = [payers := materialize(new.select("payer_id").distinct())]
-        own_lists = _without(before.rows_of(payers, "entries", new), before.rows_of(payers, "removed", removal))
-        scratch.append(listed := materialize(new.union(own_lists)))
-        rows, removed, remaining = self._match(listed, scratch)
-
-        entries = remaining.where(f"batch_no = {number}").select(new.columns)
-        gone = removed.where(f"batch_no < {number}").select(removal.columns)
-        if before.needs_compaction:
-            all_gone, gone = gone.union(before.table("removed", removal)), gone.limit(0)
-            entries = entries.union(_without(before.table("entries", new), all_gone))
-        with self.state.advancing(number, notes, before.needs_compaction) as part:
-            concurrently(
-                arrivals.sparkSession,
-                lambda: self.emit(_with_list_length(rows, removed).where(f"batch_no = {number}"), number),
-                lambda: store(entries, part / "entries"),
-                lambda: store(gone, part / "removed"),
-            )
-        release(*scratch)
+        listed = with_listed_payments(arrivals, self.busy_payers)
+        return StreamJob(listed, self.folder / "checkpoint", self._process, result, output_mode="append")
 
-    @staticmethod
-    def _match(listed: DataFrame, scratch: list[DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The distinct rows, the entries among them that have a remover, and the entries that remain."""
+    def _process(self, listed: DataFrame, number: int) -> None:
+        scratch = [listed := materialize(listed)]
         slices = Slices.sample(listed, ["payer_id"], _ARRIVAL_ORDER)
         bundle = F.expr(f"pmod(xxhash64(payer_id), {_BUNDLES_PER_TASK * task_count(listed.sparkSession)})")
-        sliced = listed.distinct().withColumns({SLICE: slices.number(), "bundle": bundle})
+        sliced = listed.withColumns({SLICE: slices.number(), "bundle": bundle})
         scratch.append(rows := materialize(_with_removers(sliced, "bundle", SLICE)))
-        removed = rows.where("is_entry AND remover_tx_id IS NOT NULL")
-        unmatched = rows.where("is_entry AND remover_tx_id IS NULL")
-        if not slices.has_cuts:
-            return rows, removed, unmatched
-
-        cut_rows = rows.where(slices.key_is_cut())
-        unmatched = _with_later_slice(unmatched, cut_rows)
-        scratch.append(later := materialize(_removed_in_later_slices(unmatched, cut_rows)))
-        return rows, removed.union(later.select(removed.columns)), unmatched.where("later_slice IS NULL")
+        judged = _with_list_length(rows, _removed_entries(rows, slices, scratch)).where("batch_no = 1")
+        self.emit(judged.withColumn("ts", from_epoch_micros("made")), number)
+        release(*scratch)

@@ -1,5 +1,7 @@
 """Feeds: folders into which deliveries of Parquet files land, and the jobs that follow them."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,25 +16,30 @@ from ledgerwatch.errors import InvalidInputError
 from ledgerwatch.session import configured, no_rows
 from ledgerwatch.sources.location import Location
 
-# Ids are remembered for good, so Spark's own state must live on disk and not on the heap.
-_STATE_ON_DISK = {
+# State lives on disk and not on the heap, and a batch saves only what it changed. A busy key's sessions are merged
+# before the shuffle.
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose ``key`` was seen before, in any batch.
-
-    A stream's ``dropDuplicates`` shuffles every copy to one task, so copies are first thinned out where they are read.
-    """
+def thinned(stream: DataFrame, key: str) -> DataFrame:
+    """Drop copies that are read together, so that a mass of them is never shuffled to one task."""
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` was seen before, in any batch."""
+    return thinned(stream, key).dropDuplicates([key])
 
 
 @dataclass(frozen=True)
@@ -56,11 +63,8 @@ class Feed:
         """
         digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))
         first, last, content = (value or 0 for value in rows.agg(F.min(position), F.max(position), digest).first())
-        plan, recorded = f"rows with digest {content} in {n_deliveries} deliveries", self.folder / "_backfill"
-        if not recorded.exists():
-            with recorded.publishing() as draft:
-                draft.write_text(plan)
-        elif recorded.read_text() != plan:
+        plan = f"rows with digest {content} in {n_deliveries} deliveries"
+        if (self.folder / "_backfill").first_text(plan) != plan:
             raise InvalidInputError(f"{self.folder} holds another backfill; use a new output folder")
 
         width = (last - first) // n_deliveries + 1
@@ -85,29 +89,41 @@ class Feed:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its micro-batches and at its end, and how to read the result so far."""
+    """A stream, what to do with each of its micro-batches, and how to read the result so far.
+
+    ``announce_end`` tells a job that waits for later arrivals that none will come. A ``follower`` is a second job,
+    which reads what this one writes.
+    """
 
     stream: DataFrame
     checkpoint: Location
     process: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    at_end: Callable[[], None] = lambda: None
+    announce_end: Callable[[], None] = lambda: None
+    output_mode: str = "update"
+    follower: StreamJob | None = None
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume, with the arguments of ``DataStreamWriter.trigger``."""
+    def _start_own(self, trigger: dict) -> StreamingQuery:
         # A stateful query's own session has adaptive execution turned off. A union takes the session of its left
         # side, so this hands each batch to the caller's session, where skewed joins are split.
         own = no_rows(self.checkpoint.spark, self.stream.schema)
         writer = self.stream.writeStream.foreachBatch(lambda batch, number: self.process(own.union(batch), number))
-        writer = writer.outputMode("update").option("checkpointLocation", self.checkpoint.path)
-        with configured(self.stream.sparkSession, _STATE_ON_DISK):
+        writer = writer.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint.path)
+        with configured(self.stream.sparkSession, _STREAM_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, and stop."""
-        self.start(availableNow=True).awaitTermination()
+    def start(self, **trigger) -> list[StreamingQuery]:
+        """Start or resume the job and its follower, with the arguments of ``DataStreamWriter.trigger``."""
+        return [self._start_own(trigger), *(self.follower.start(**trigger) if self.follower else ())]
+
+    def catch_up(self) -> list[StreamingQuery]:
+        """Process everything that has arrived, and stop. The finished queries tell their progress."""
+        query = self._start_own({"availableNow": True})
+        query.awaitTermination()
+        return [query, *(self.follower.catch_up() if self.follower else ())]
 
     def close(self) -> None:
         """Catch up for the last time, and settle whatever still waits for later arrivals."""
         self.catch_up()
-        self.at_end()
+        self.announce_end()
+        self.catch_up()
