@@ -69,7 +69,8 @@ def row_rule_details(spark: SparkSession, data_dir: str, config_path: str = DEFA
     tables, engine = Tables(spark, data_dir), RuleEngine(RuleConfig.from_yaml(config_path)).only(_SINGLE_PAYMENT_RULES)
     payments = tables.read("payments", "tx_id", "ts", "payer_id", "amount", "payment_system")
     hits = payment_facts(payments, profiles=tables.read("payer_profiles")).select("tx_id", F.inline(engine.hits()))
-    return hits.selectExpr("tx_id", "name AS rule_name", "score", "reason", "map_values(metadata)[0] AS evidence")
+    evidence = "map_values(CAST(metadata AS map<string, double>))[0] AS evidence"
+    return hits.selectExpr("tx_id", "name AS rule_name", "score", "reason", evidence)
 
 
 def incremental_rule_scoring(
@@ -163,19 +164,8 @@ def alert_case_queue(
     engine = RuleEngine(RuleConfig.from_yaml(config_path))
     alerts = engine.judge(_facts(Tables(spark, data_dir), engine)).where(F.col("flag").isin(*CANDIDATE_FLAGS))
     alerts = materialize(alerts.select("tx_id", "payer_id", "ts", "amount", "score", "rules"))
-    fired = [F.when(F.bool_or(F.array_contains("rules", rule.name)), rule.name) for rule in engine.rules]
-    cases = materialize(
-        with_episodes(alerts, hours * HOUR + 1)
-        .groupBy(F.expr("episode.id AS case_id"), "payer_id")
-        .agg(
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr("count(*) AS n_alerts"),
-            F.expr("sum(amount) AS total_amount"),
-            F.expr("max(score) AS max_score"),
-            F.sort_array(F.array_compact(F.array(*fired).cast("array<string>"))).alias("rules"),
-        )
-    )
+    episodes = with_episodes(alerts, hours * HOUR + 1).groupBy(F.expr("episode.id AS case_id"), "payer_id")
+    cases = materialize(episodes.agg(*engine.case_aggregates()))
     ranked = cases.withColumns({"mildness": -F.col("max_score"), "brevity": -F.col("n_alerts")})
     return with_position(ranked, Slices.sample(ranked, [], ["mildness", "brevity", "case_id"])).select(
         *cases.columns[:-1], engine.flag("max_score").alias("flag"), "rules", F.expr("position AS priority")

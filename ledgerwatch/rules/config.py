@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import yaml
@@ -26,6 +26,10 @@ class RuleConfig:
     high_risk_threshold: int = 80
     medium_threshold: int = 40
 
+    def with_rules(self, *names: str) -> RuleConfig:
+        """This configuration with more rules at its end, with their defaults. Those that it has stay as they are."""
+        return replace(self, rules={**self.rules, **{name: {} for name in names if name not in self.rules}})
+
     @classmethod
     def from_mapping(cls, document: object) -> RuleConfig:
         """Build a configuration from parsed YAML or JSON. Anything absent or null keeps its default."""

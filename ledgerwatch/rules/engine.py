@@ -15,6 +15,7 @@ from ledgerwatch.functions.verdicts import CANDIDATE_FLAGS, HIGH_RISK, LOW, MEDI
 from ledgerwatch.operators.history import Count
 from ledgerwatch.rules.builtin import BUILTIN_RULES
 from ledgerwatch.rules.config import RuleConfig
+from ledgerwatch.rules.evidence import as_evidence
 from ledgerwatch.rules.facts import PAYMENT_FIELDS, Sanctions, payment_facts
 from ledgerwatch.rules.registry import Rule, RuleRegistry
 
@@ -23,16 +24,15 @@ log = logging.getLogger(__name__)
 ENGINE_VERSION = "ledgerwatch-rules-v1"
 CANDIDATE_FIELDS = ("tx_id", "ts", "payer_id", "beneficiary_id", "amount", "flag", "score")
 
-_HITS_TYPE = "array<struct<name string, score int, reason string, metadata map<string, double>>>"
+_HITS_TYPE = "array<struct<name string, score int, reason string, metadata variant>>"
 
 
 def _hit(rule: Rule) -> Column:
-    evidence = [part for key, value in rule.check.evidence.items() for part in (F.lit(key), value.cast("double"))]
     return F.struct(
         F.lit(rule.name).alias("name"),
         F.lit(rule.weight).alias("score"),
         F.lit(rule.check.reason).alias("reason"),
-        F.create_map(*evidence).alias("metadata"),
+        as_evidence(rule.check.evidence).alias("metadata"),
     )
 
 
@@ -79,6 +79,18 @@ class RuleEngine:
         hits = [F.when(rule.check.fires, _hit(rule)) for rule in self.rules if rule.weight > 0]
         return F.array_compact(F.array(*hits).cast(_HITS_TYPE))
 
+    def case_aggregates(self) -> list[Column]:
+        """What sums up judged payments as a case: their times, number, amount, highest score and ``rules`` in order."""
+        fired = [F.when(F.bool_or(F.array_contains("rules", rule.name)), rule.name) for rule in self.rules]
+        return [
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(ts) AS last_ts"),
+            F.expr("count(*) AS n_alerts"),
+            F.expr("sum(amount) AS total_amount"),
+            F.expr("max(score) AS max_score"),
+            F.sort_array(F.array_compact(F.array(*fired).cast("array<string>"))).alias("rules"),
+        ]
+
     def judge(self, facts: DataFrame) -> DataFrame:
         """Add ``score``, ``flag`` and the list of ``rules`` hit to rows from ``payment_facts``."""
         return facts.withColumns({"score": self.score(), "rules": self.hit_names()}).withColumn("flag", self.flag())

@@ -17,7 +17,7 @@ class Check:
     """A rule's test as columns over a payment and its facts.
 
     ``fires`` may be null, which counts as false. ``reason`` is a text or a text column for the auditor, ``evidence``
-    the numbers behind it, and ``history`` lists the counts that any of them uses.
+    the values behind it, of any type and however nested, and ``history`` lists the counts that any of them uses.
     """
 
     fires: Column

@@ -31,7 +31,12 @@ TABLES = {
 }
 
 # Tables in which a record may be stored more than once, and the columns that identify a record.
-RECORD_KEYS = {"payments": ("tx_id",), "audit_archive": ("tx_id",), "model_scores": ("tx_id", "model_name")}
+RECORD_KEYS = {
+    "payments": ("tx_id",),
+    "payment_history": ("payment_id",),
+    "audit_archive": ("tx_id",),
+    "model_scores": ("tx_id", "model_name"),
+}
 
 SCREENING_AUDIT = TABLES["audit_archive"] + ", last_active timestamp_ntz"
 SCREENING_SUMMARY = SCREENING_AUDIT.replace("reasons array<string>", "reasons string")
@@ -39,7 +44,7 @@ SCREENING_SUMMARY = SCREENING_AUDIT.replace("reasons array<string>", "reasons st
 RULE_AUDIT = """
     tx_id string, ts timestamp_ntz, payer_id string, beneficiary_id string, amount double, payment_system string,
     status string, kyc_verified boolean, score int, flag string,
-    rules_triggered array<struct<name string, score int, reason string, metadata map<string, double>>>,
+    rules_triggered array<struct<name string, score int, reason string, metadata variant>>,
     rule_config_version string, engine_version string"""
 
 ENSEMBLE_SCORES = "tx_id string, model_prob double, anom_score double, ensemble_prob double, ensemble_pred string"
