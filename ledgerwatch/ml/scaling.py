@@ -44,13 +44,14 @@ class Scaler:
         return F.expr(f"({feature} - DOUBLE('{self.means[feature]}')) / DOUBLE('{self.deviations[feature]}')")
 
 
-def _rail() -> Column:
+def rail_of_payment() -> Column:
+    """The ``rail``: ``payment_system`` as written, or the default for null."""
     return F.coalesce("payment_system", F.lit(DEFAULT_RAIL)).alias("rail")
 
 
 def learn_rails(records: DataFrame) -> DataFrame:
     """The distinct ``rail`` values, numbered from 0 by ``rail_index`` in code point order."""
-    rails = materialize(records.select(_rail()).distinct())
+    rails = materialize(records.select(rail_of_payment()).distinct())
     numbered = with_position(rails, Slices.sample(rails, [], ["rail"]))
     return numbered.selectExpr("rail", "INT(position - 1) AS rail_index")
 
@@ -58,4 +59,5 @@ def learn_rails(records: DataFrame) -> DataFrame:
 def with_rail_encoding(payments: DataFrame, rails: DataFrame) -> DataFrame:
     """Add ``rail``, ``rail_index`` and ``one_hot``. A rail that was not learned has no index and only zeros."""
     one_hot = f"transform(array_repeat(0, {rails.count()}), (zero, index) -> INT(index <=> rail_index))"
-    return payments.withColumn("rail", _rail()).join(rails, "rail", "left").withColumn("one_hot", F.expr(one_hot))
+    indexed = payments.withColumn("rail", rail_of_payment()).join(rails, "rail", "left")
+    return indexed.withColumn("one_hot", F.expr(one_hot))
