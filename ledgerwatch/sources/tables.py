@@ -10,6 +10,12 @@ from ledgerwatch.functions.columns import nan_as_null, require_columns
 from ledgerwatch.sources.location import Location
 
 
+def version_of(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files at some paths."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return str(listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 @dataclass(frozen=True)
 class Tables:
     """Reads the tables of one data folder with their declared schemas."""
@@ -31,10 +37,8 @@ class Tables:
         return self._location(name).exists()
 
     def version(self, *names: str) -> str:
-        """A digest of the names, sizes and times of some tables' files, which changes whenever the tables do."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        listed = files.load([self._existing_path(name) for name in names])
-        return str(listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+        """A digest that changes whenever these tables do."""
+        return version_of(self.spark, *map(self._existing_path, names))
 
     def validate(self, name: str) -> None:
         """Fail unless the stored table has every declared column with the declared type."""

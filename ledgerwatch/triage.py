@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 DEFAULT_MIN_SCORE = 0.3
 PAGE_ROWS = 200
 
+# A top-k sends this many rows at most from each task to a single one.
+MAX_TOP_ROWS = 1_000
+
 # In order of preference: the scored outputs, and the columns that can serve as a case's flag and score.
 SOURCES = (outputs.COMBINED_RISK, outputs.ENSEMBLE_SCORES, outputs.PREDICTIONS)
 FLAG_COLUMNS = ("final_flag", "ensemble_pred", "ml_pred_by_threshold")
@@ -100,12 +103,17 @@ def stored_or_empty(out: Outputs, name: str, schema: str) -> DataFrame:
 
 
 def paged(rows: DataFrame, order: Sequence[Column], page_rows: int, page_no: int | None = None) -> DataFrame:
-    """All rows, or one page, with ``row_no`` and ``page_no`` in front. ``order`` ascends, and must be unique."""
-    keys = {f"_order_{place}": value for place, value in enumerate(order)}
-    keyed = materialize(rows.withColumns(keys))
-    numbered = with_position(keyed, Slices.sample(keyed, [], list(keys))).selectExpr(
-        "position AS row_no", f"(position - 1) DIV {page_rows} + 1 AS page_no", *rows.columns
-    )
-    if page_no is None:
-        return numbered
-    return numbered.where(F.col("page_no") == page_no).orderBy("row_no").limit(page_rows)
+    """All rows, or one page, with ``row_no`` and ``page_no`` in front. ``order`` ascends, and must be unique.
+
+    An early page is the end of a top-k, taken in one scan. A later one needs all rows numbered; to open many of those,
+    keep the numbers in a ``RecordStore``.
+    """
+    if page_no is not None and page_no * page_rows <= MAX_TOP_ROWS:
+        top = rows.orderBy(*order).limit(max(page_no, 0) * page_rows)
+        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    else:
+        keys = {f"_order_{place}": value for place, value in enumerate(order)}
+        keyed = materialize(rows.withColumns(keys))
+        numbered = with_position(keyed, Slices.sample(keyed, [], list(keys)))
+    pages = numbered.selectExpr("position AS row_no", f"(position - 1) DIV {page_rows} + 1 AS page_no", *rows.columns)
+    return pages if page_no is None else pages.where(F.col("page_no") == page_no).orderBy("row_no").limit(page_rows)
