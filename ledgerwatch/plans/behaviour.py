@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.columns import null_as
 from ledgerwatch.functions.times import DAY, hour_start
 from ledgerwatch.ml.drift import drift_scores
+from ledgerwatch.operators.baselines import against_baselines
 from ledgerwatch.operators.history import with_exposure
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.running import Reach, Running, with_running
@@ -123,3 +124,10 @@ def behaviour_drift_scores(spark: SparkSession, data_dir: str, recent_days: int
     """Learn each payer's usual sequence of payments, and score how far the last two weeks drift from it."""
     payments = Tables(spark, data_dir).read("payments", "tx_id", "payer_id", "ts", "amount", "payment_system")
     return drift_scores(payments, recent_days)
+
+
+def customer_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set every current payment against its payer's own payments of the year before, to show amounts out of line."""
+    tables = Tables(spark, data_dir)
+    earlier = tables.distinct("payment_history", "payer_id", "amount", where="amount > 0")
+    return against_baselines(tables.distinct("payments", "payer_id", "amount"), earlier)

@@ -231,6 +231,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     listed = [("B7", "sanctions"), ("B7", "pep"), ("B7", "pep"), ("C9", None), ("absent", "pep"), (None, "pep")]
     return {
         "payments": payments,
+        "payment_history": [{**row, "payment_id": int(row["tx_id"])} for row in awkward_payments(300, 4, prefix="")],
         "payer_profiles": profiles,
         "watchlist": [
             {"entry_id": n, "entity_id": entity, "list_type": kind} for n, (entity, kind) in enumerate(listed)

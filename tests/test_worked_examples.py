@@ -246,3 +246,20 @@ def test_network_risk_equals_the_solution_of_the_linear_system(run):
     found = run(networks.network_risk_scores, **tables)
     assert [row[:3] for row in found] == close_to(*zip(parties, (matrix > 0).sum(axis=1), own, strict=True))
     assert [row[3] for row in found] == pytest.approx(risk, rel=1e-4, abs=1e-9)
+
+
+def test_payments_against_their_payers_baseline(run):
+    earlier = [("C1", amount) for amount in (10.0, 10.0, 30.0, 50.0, 0.0, -5.0, NAN, None)] + [("C2", 7.0), ("C3", 0.0)]
+    history = [{"payment_id": n, "ts": NOON, "payer_id": payer, "amount": x} for n, (payer, x) in enumerate(earlier)]
+    current = [("C1", 10.0), ("C1", 30.0), ("C1", 60.0), ("C1", -20.0), ("C1", NAN), ("C2", 7.0), ("C3", 1.0)]
+    payments = [payment(n, payer_id=payer, amount=amount) for n, (payer, amount) in enumerate(current)]
+    found = run(behaviour.customer_baseline_comparison, payments=payments * 2, payment_history=history + history[:3])
+    assert [row[2:] for row in found] == [
+        (10, 4, 20, 0.5, 0),
+        (30, 4, 20, 1.5, 0.5),
+        (60, 4, 20, 3, 1),
+        (-20, 4, 20, -1, 0),
+        (None, 4, 20, None, None),
+        (7, 1, 7, 1, 0),
+        (1, 0, None, None, None),
+    ]
