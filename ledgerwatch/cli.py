@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
@@ -10,25 +11,34 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from ledgerwatch.errors import MonitoringError
-from ledgerwatch.plans.catalog import JOBS
+from ledgerwatch.ml.training import Settings, settings_of
+from ledgerwatch.plans.catalog import COMMANDS
 from ledgerwatch.session import build_session
 
 
-def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
-    kind = setting.annotation
+def _reading(kind: type) -> dict:
+    """How to read an argument of a type. A learner's settings are written as JSON, as a search saves them."""
+    if kind in (Settings, *get_args(Settings)):
+        return {"type": lambda text: settings_of(json.loads(text)) if kind == Settings else kind(**json.loads(text))}
     if get_origin(kind) is UnionType:
         (kind,) = set(get_args(kind)) - {NoneType}
-    many = get_origin(kind) is Sequence
-    kind = get_args(kind)[0] if many else kind
+    if get_origin(kind) is Sequence:
+        return {**_reading(get_args(kind)[0]), "nargs": "*"}
     if kind is bool:
-        reading = {"action": argparse.BooleanOptionalAction}
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": datetime.fromisoformat if kind is datetime else kind}
+
+
+def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
+    reading = _reading(setting.annotation)
+    if setting.default is setting.empty:
+        parser.add_argument(setting.name, **reading)
     else:
-        reading = {"type": datetime.fromisoformat if kind is datetime else kind, "nargs": "*" if many else None}
-    option = f"--{setting.name.replace('_', '-')}"
-    parser.add_argument(option, default=setting.default, help="default: %(default)s", **reading)
+        option = f"--{setting.name.replace('_', '-')}"
+        parser.add_argument(option, default=setting.default, help="default: %(default)s", **reading)
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="ledgerwatch", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -36,20 +46,19 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--result", metavar="PATH", help="save the result as Parquet instead of showing its start")
-        for setting in list(inspect.signature(job).parameters.values())[2:]:
+        for setting in list(inspect.signature(job).parameters.values())[1:]:
             _add_setting(command, setting)
     return parser
 
 
-def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> int:
     """Run one job and return the exit code."""
-    arguments = vars(build_parser(jobs).parse_args(argv))
-    job, result_path = jobs[arguments.pop("job")], arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     try:
+        arguments = vars(build_parser(jobs).parse_args(argv))
+        job, result_path = jobs[arguments.pop("job")], arguments.pop("result")
         result = job(build_session(), **arguments)
     except MonitoringError as error:
         print(f"error: {error}", file=sys.stderr)

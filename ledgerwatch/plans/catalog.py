@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from ledgerwatch.plans import (
     alerts,
     behaviour,
+    bundles,
     cases,
     datasets,
     end_to_end,
     evaluation,
+    evidence,
     exports,
     ingestion,
+    lookback,
     networks,
     reporting,
+    risk_tables,
     rule_runs,
     scoring,
     screening,
@@ -30,6 +34,7 @@ _MODULES = (
     ingestion,
     screening,
     rule_runs,
+    evidence,
     alerts,
     behaviour,
     networks,
@@ -38,29 +43,38 @@ _MODULES = (
     evaluation,
     reporting,
     cases,
+    lookback,
     exports,
+    risk_tables,
     streams,
+    bundles,
     training,
     end_to_end,
 )
 _SQL = files("ledgerwatch.plans") / "sql"
 
 
-def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of some modules that need just a session and a data folder, by name."""
+def _required(function: Callable) -> list[str]:
+    return [name for name, given in inspect.signature(function).parameters.items() if given.default is given.empty]
 
-    def required(function: Callable) -> list[str]:
-        return [name for name, given in inspect.signature(function).parameters.items() if given.default is given.empty]
 
+def commands_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules that take a session first, by name."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and not name.startswith("_") and required(function) == ["spark", "data_dir"]
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_") and _required(function)[:1] == ["spark"]
     }
 
 
-JOBS = jobs_in(*_MODULES)
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Those of them that need nothing more than a data folder."""
+    return {name: job for name, job in commands_in(*modules).items() if _required(job) == ["spark", "data_dir"]}
+
+
+COMMANDS, JOBS = commands_in(*_MODULES), jobs_in(*_MODULES)
 
 
 def jobs_with_sql() -> list[str]:
