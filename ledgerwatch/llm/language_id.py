@@ -8,24 +8,32 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import product
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.errors import InvalidInputError
 from ledgerwatch.functions.arrays import to_lists
 from ledgerwatch.llm.text import bytes_of, ramps, runs, struct_of, text_function
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.session import broadcast_model
+from ledgerwatch.sources.scratch import materialize, materialize_and_measure, release
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 WINDOW = 64
 
+# Training holds about this many windows in memory at a time, however long the texts are.
+WINDOWS_PER_LOAD = 2**18
+
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 1024
+_PIECE_BYTES = 64 * WINDOW
+_BATCH_WINDOWS = 128
 _WINDOWS_PER_STEP = 1024
 _IN_TIME = (slice(None), slice(None, None, -1))
 
@@ -140,18 +148,68 @@ class Network(NamedTuple):
         return at_seen.reshape(shape), at_recalled.reshape(shape)
 
 
-def _train(windows: _Windows, languages: np.ndarray, n_units: int, n_steps: int, seed: int) -> Network:
-    """Adam with a falling rate, on batches in which all languages are equally likely."""
-    draw = np.random.default_rng(seed)
-    network = Network.random(languages.max() + 1, n_units, draw)
-    by_language = np.argsort(languages, kind="stable")
-    starts, sizes = runs(languages[by_language])
+def _drawn(labelled: DataFrame, max_documents: int, seed: int) -> tuple[DataFrame, float]:
+    """Distinct documents, drawn evenly over the languages, and the ``rank`` at which ``max_documents`` are reached."""
+    sizes, found = materialize_and_measure(labelled.groupBy("lang").count(), n_languages=F.count("*"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text", "lang"), 11) / 2.0**53
+    ranked = lookup(labelled, sizes, "lang", "inner").select("lang", "text", (draw * F.col("count")).alias("rank"))
+    in_quota = ranked.where(F.col("rank") * found["n_languages"] <= max_documents).where(F.col("text").rlike(_LETTER))
+    drawn = materialize(in_quota.distinct())
+    release(sizes)
+    return drawn, drawn.select("rank").orderBy("rank").limit(max_documents).agg(F.max("rank")).first()[0]
+
+
+@dataclass(frozen=True)
+class TrainingSample:
+    """The whole texts of some labelled documents, in ``pieces`` that are dealt at random into ``n_loads`` loads."""
+
+    pieces: DataFrame
+    n_loads: int
+    n_windows: dict[str, int]
+
+    @classmethod
+    def draw(cls, docs: DataFrame, max_documents: int, seed: int) -> TrainingSample:
+        """At most ``max_documents`` of the rows that have a ``lang`` and a letter. Repeated rows count once."""
+        labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
+        drawn, last_rank = _drawn(labelled, max_documents, seed)
+        cut = f"sequence(1, length(bytes), {_PIECE_BYTES}), start -> substring(bytes, start, {_PIECE_BYTES})"
+        # Passing the bytes through an array of one has them copied once, rather than for every piece.
+        pieces = materialize(
+            drawn.where(F.col("rank") <= last_rank)
+            .withColumn("bytes", F.explode(F.array(F.col("text").cast("binary"))))
+            .selectExpr("lang", "rank", f"posexplode(transform({cut})) AS (place, piece)")
+            .selectExpr("lang", "piece", "xxhash64(rank, place) AS lot")
+        )
+        release(drawn)
+        n_windows = dict(sorted(pieces.groupBy("lang").agg(F.sum(F.ceil(F.length("piece") / WINDOW))).collect()))
+        return cls(pieces, ceil(sum(n_windows.values()) / WINDOWS_PER_LOAD), n_windows)
+
+    def batches(self, n_epochs: int, draw: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every window once per epoch, in random order: its bytes, which of them are text, and its language's code."""
+
+        @lru_cache(maxsize=1)
+        def load(number: int) -> tuple[_Windows, np.ndarray]:
+            rows = self.pieces.where(F.pmod("lot", self.n_loads) == number).toArrow().sort_by("lot")
+            return _Windows.of(rows["piece"]), pc.index_in(rows["lang"], pa.array(list(self.n_windows))).to_numpy()
+
+        for _, number in product(range(n_epochs), range(self.n_loads)):
+            windows, languages = load(number)
+            shuffled = draw.permutation(len(windows.row))
+            for start in range(0, len(shuffled), _BATCH_WINDOWS):
+                rows = shuffled[start : start + _BATCH_WINDOWS]
+                yield windows.content[rows], windows.is_text[rows], languages[windows.row[rows]]
+
+
+def _train(sample: TrainingSample, n_units: int, n_steps: int, seed: int) -> Network:
+    """Adam with a falling rate, over whole epochs in which all languages weigh the same."""
+    draw, sizes = np.random.default_rng(seed), np.array(list(sample.n_windows.values()))
+    network = Network.random(len(sizes), n_units, draw)
+    n_epochs, n_seen = ceil(n_steps / ceil(sizes.sum() / _BATCH_WINDOWS)), 0
     moments = [np.zeros((2, *weights.shape), np.float32) for weights in network]
-    for step in range(1, n_steps + 1):
-        drawn = draw.integers(len(starts), size=64)
-        rows = by_language[starts[drawn] + draw.integers(sizes[drawn])]
-        gradient = network.gradient(windows.content[rows], windows.is_text[rows], languages[rows])
-        rate = 0.02 * min(1, 2 * (1 - step / (n_steps + 1))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+    for step, (windows, is_text, languages) in enumerate(sample.batches(n_epochs, draw), start=1):
+        gradient = network.gradient(windows, (is_text / sizes[languages, None]).astype(np.float32), languages)
+        left, n_seen = 1 - n_seen / (n_epochs * int(sizes.sum())), n_seen + len(windows)
+        rate = 0.02 * min(1, 2 * left) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, (mean, square) in zip(network, gradient, moments, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -159,25 +217,6 @@ def _train(windows: _Windows, languages: np.ndarray, n_units: int, n_steps: int,
     return network
 
 
-def _excerpts(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
-    """An excerpt from a random place of each of at most ``max_documents`` documents, evenly over the languages."""
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise InvalidInputError(f"lang has more than {MAX_LANGUAGES} values")
-    quota = max_documents / max(len(sizes), 1)
-    shares = F.create_map(*[F.lit(value) for lang, size in sizes for value in (lang, quota / size)])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11)
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    return (
-        labelled.where(draw / 2.0**53 < shares.cast("map<string, double>")[F.col("lang")])
-        .where(F.col("text").rlike(_LETTER))
-        .select("lang", F.substring("text", start, _EXCERPT_CHARS).alias("text"))
-        .orderBy(F.xxhash64("text"), "lang")
-        .limit(max_documents)
-        .toArrow()
-    )
-
-
 @dataclass(frozen=True)
 class LanguageTagger:
     """A trained network and the languages of its outputs."""
@@ -216,16 +255,16 @@ def fit_tagger(
 ) -> LanguageTagger:
     """Learn from ``text`` and ``lang``. Rows without a ``lang`` or without a letter teach nothing.
 
-    The sample is bounded: 1,024 characters of each of at most ``max_documents`` documents. The defaults suit a
-    handful of languages; raise ``n_units`` and ``n_steps`` for more.
+    The only bound is on the number of documents. Every byte of those is learned from, in as many whole epochs as give
+    at least ``n_steps`` steps. The defaults suit a handful of languages; raise ``n_units`` and ``n_steps`` for more.
     """
-    labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
-    sample = _excerpts(labelled, max_documents, seed)
-    if not len(sample):
-        return LanguageTagger((UNDETERMINED,), Network.random(1, 1, np.random.default_rng(seed)))
-    languages, codes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows = _Windows.of(sample["text"])
-    return LanguageTagger(tuple(languages), _train(windows, codes[windows.row], n_units, n_steps, seed))
+    sample = TrainingSample.draw(docs, max_documents, seed)
+    if sample.n_windows:
+        tagger = LanguageTagger(tuple(sample.n_windows), _train(sample, n_units, n_steps, seed))
+    else:
+        tagger = LanguageTagger((UNDETERMINED,), Network.random(1, 1, np.random.default_rng(seed)))
+    release(sample.pieces)
+    return tagger
 
 
 def with_language(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:

@@ -1,12 +1,20 @@
 """Language identification: correct gradients, held-out accuracy and odd texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from ledgerwatch.llm import jobs
-from ledgerwatch.llm.language_id import Network, fit_tagger, with_language, with_language_spans
+from ledgerwatch.llm import jobs, language_id
+from ledgerwatch.llm.language_id import (
+    LanguageTagger,
+    Network,
+    TrainingSample,
+    fit_tagger,
+    with_language,
+    with_language_spans,
+)
 from tests.llm.corpus import numbered, stored, table
 
 LABELLED = "doc_id long, text string, lang string"
@@ -43,6 +51,46 @@ def test_gradient_equals_finite_differences():
             assert slope[cell] == pytest.approx(measured, abs=1e-7)
 
 
+def test_probabilities_equal_a_plain_pass_byte_by_byte():
+    network, window = Network.random(3, 4, np.random.default_rng(4)), list(b"any window")
+    logits = np.zeros((len(window), 3))
+    for way, places in enumerate([range(len(window)), reversed(range(len(window)))]):
+        state = np.zeros(4)
+        for at in places:
+            seen = np.split(network.from_input[way] @ network.embedding[window[at]], 3)
+            recalled = np.split(network.from_state[way] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-2 * (seen[gate] + recalled[gate]))) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
+            logits[at] += network.to_language[way] @ state
+    expected = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+    assert network.probabilities(np.array([window]))[..., 0] == pytest.approx(expected, abs=1e-5)
+
+
+def test_every_window_of_a_chosen_document_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "WINDOWS_PER_LOAD", 700)
+    rows = [(1, "é" + speech("up", 30_000), "up"), (2, speech("down", 50), "down")]
+    sample = TrainingSample.draw(table(spark, rows * 2, LABELLED), max_documents=10, seed=0)
+    seen = Counter(
+        (bytes(window[is_text]), list(sample.n_windows)[code])
+        for batch in sample.batches(2, np.random.default_rng(0))
+        for window, is_text, code in zip(*batch, strict=True)
+    )
+    texts = {lang: text.encode() for _, text, lang in rows}
+    expected = [(text[at : at + 64], lang) for lang, text in texts.items() for at in range(0, len(text), 64)]
+    assert sample.n_loads > 1 and seen == Counter(expected * 2)
+
+
+def test_only_the_number_of_documents_is_bounded(spark):
+    docs = table(spark, [(n, "text", f"language {n % 600}") for n in range(1200)], LABELLED)
+    assert len(TrainingSample.draw(docs, max_documents=1200, seed=0).n_windows) == 600
+    assert 30 < sum(TrainingSample.draw(docs, max_documents=50, seed=0).n_windows.values()) <= 50
+
+
+def test_equally_likely_languages_go_by_name(spark):
+    undecided = Network(*map(np.zeros_like, Network.random(2, 1, np.random.default_rng(0))))
+    assert with_language(numbered(spark, ["words"]), LanguageTagger(("a", "b"), undecided)).first()[2:] == ("a", 0.5)
+
+
 def test_held_out_sample_documents(spark, small_dir):
     truth = {row["doc_id"]: row["lang"] for row in stored(small_dir).to_pylist()}
     rows = jobs.document_languages(spark, small_dir).collect()
