@@ -10,7 +10,7 @@ from ledgerwatch.llm.host_rules import SYMBOL, judge_by_host
 from ledgerwatch.llm.html_templates import deduce_templates, extract_main_text
 from ledgerwatch.llm.jaccard import jaccard_components
 from ledgerwatch.llm.language_id import fit_tagger, with_language
-from ledgerwatch.llm.language_model import score_documents
+from ledgerwatch.llm.language_model import Settings, score_documents
 from ledgerwatch.llm.mixing import Mix, cyclic_weights, plan_mix
 from ledgerwatch.llm.quality import fit_neighbour_vote, with_quality_score
 from ledgerwatch.llm.repeats import bytes_outside, with_repeated_spans
@@ -74,9 +74,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).report()
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a language model on six sevenths of the documents, and give every document its log10 probability."""
-    scores = score_documents(read_table(spark, data_dir, "documents"), ~held_out(7))
+def language_model_scores(spark: SparkSession, data_dir: str, max_symbols: int = Settings.max_symbols) -> DataFrame:
+    """Train a language model on six sevenths of the documents, and give every document its log10 probability.
+
+    The ``max_symbols`` most frequent words get an embedding each. The others share one, and keep their exact counts.
+    """
+    scores = score_documents(read_table(spark, data_dir, "documents"), ~held_out(7), Settings(max_symbols))
     return scores.withColumn("is_training", ~F.col("is_training")).withColumnRenamed("is_training", "held_out")
 
 

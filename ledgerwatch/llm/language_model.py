@@ -4,8 +4,9 @@ Every token of the corpus is counted exactly. The most frequent ones are symbols
 ``log_bilinear``). All others share one symbol, whose probability is divided among them by their smoothed counts, so
 that probabilities add up to one over all known tokens and the unknown one. Tokens are told apart by 64-bit hashes.
 
-Training goes once over every training token, in rounds. In a round, each shard trains a copy of the model on its own
-documents, and the copies are averaged.
+Training goes once over every training token, in rounds. In a round, several copies of the model are trained on
+documents of their own, and then averaged. Rounds and copies follow from the number of tokens alone, so the model is
+the same on any cluster.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ _COPY_SCHEMA = "address long, n_tokens long, weights binary"
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's size, which bounds all that is collected or broadcast, and its training."""
+    """The model's size, which bounds all that is collected or broadcast, and its training.
+
+    A corpus of up to ``copy_tokens`` takes ``n_rounds``, and one more for every fourfold of that.
+    """
 
     max_symbols: int = 16_384
     context: int = 2
@@ -41,6 +45,13 @@ class Settings:
     n_rounds: int = 3
     learning_rate: float = 0.1
     seed: int = 0
+    copy_tokens: int = 2**20
+
+    def schedule(self, n_tokens: int) -> tuple[int, int]:
+        """The number of rounds, and of copies in each, so that no copy learns from much more than ``copy_tokens``."""
+        n_shares = max(n_tokens / self.copy_tokens, 1)
+        n_rounds = self.n_rounds + ceil(log(n_shares, 4))
+        return n_rounds, ceil(n_shares / n_rounds)
 
 
 class _Tokens(NamedTuple):
@@ -154,11 +165,11 @@ def score_documents(
     counts = shards.count_keys(_training_tokens, at_least=1)
 
     model = _untrained(counts, settings)
-    round_of_row = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), settings.n_rounds)
-    for number in range(settings.n_rounds):
-        due = shards.rows.where(F.col("is_training") & (round_of_row == number))
-        own_shards = Shards.deal(due, ceil(shards.count / settings.n_rounds))
-        model = _after_round(model, own_shards, settings.learning_rate / (1 + number) ** 0.5, [settings.seed, number])
+    n_rounds, n_copies = settings.schedule(model.n_tokens)
+    round_of_row = F.pmod(F.xxhash64(F.lit(settings.seed), "lot"), n_rounds)
+    for number in range(n_rounds):
+        copies = Shards.deal(shards.rows.where(F.col("is_training") & (round_of_row == number)), n_copies)
+        model = _after_round(model, copies, settings.learning_rate / (1 + number) ** 0.5, [settings.seed, number])
 
     shared = broadcast_model(docs.sparkSession, model)
     schema = "n_tokens long, n_known long, train_tokens long, base_score double, score double"

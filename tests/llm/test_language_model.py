@@ -56,6 +56,36 @@ def test_word_order_is_learnt(spark):
     assert ordered.score > ordered.base_score / 2 and shuffled.score < shuffled.base_score
 
 
+def test_batched_scores_equal_a_plain_softmax_token_by_token(network):
+    texts, (inputs, mixing, outputs) = [[5, 0, 59, 5], [7], [1, 2, 30]], network.weights
+    class_mass, expected = np.bincount(network.class_of, network.mass), []
+    for text in texts:
+        for at, symbol in enumerate(text):
+            before = [text[at - back] if at >= back else 60 for back in (1, 2)]
+            odds = np.exp(outputs @ [*(inputs[before].ravel() @ mixing)[:-1], 1])
+            of_symbols, of_classes, own = odds[:60] * network.mass, odds[60:] * class_mass, network.class_of[symbol]
+            within_class = of_symbols[symbol] / of_symbols[network.class_of == own].sum()
+            expected.append(np.log(within_class * of_classes[own] / of_classes.sum()))
+    symbols = np.concatenate(texts)
+    found = network.log_probabilities(network.contexts(symbols, np.array([4, 1, 3])), symbols)
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_scores_do_not_depend_on_shards_or_partitions(spark, configure):
+    draw = random.Random(13)
+    docs = numbered(spark, [" ".join(VOCABULARY[start : start + 50]) for start in draw.choices(range(40), k=1000)])
+    settings, scores = Settings(n_rounds=1, copy_tokens=13_000), []
+    for n_partitions, shard_bytes in ((2, 2**26), (16, 50_000)):
+        configure({"spark.sql.shuffle.partitions": n_partitions})
+        rows = score_documents(docs.repartition(n_partitions), F.lit(True), settings, shard_bytes).collect()
+        scores.append([row.score - row.base_score for row in sorted(rows)])
+    assert min(scores[0]) > 0 and scores[0] == pytest.approx(scores[1], abs=1e-4)
+
+
+def test_larger_corpora_get_more_rounds_and_more_copies():
+    assert [Settings().schedule(2**power) for power in (0, 22, 30, 44)] == [(3, 1), (4, 1), (8, 128), (15, 1_118_482)]
+
+
 def test_sample_documents(spark, small_dir):
     documents, rows = stored(small_dir), rows_of(jobs.language_model_scores(spark, small_dir))
     ids = documents["doc_id"].to_pylist()
