@@ -6,17 +6,20 @@
    the other classes, each occurrence lying in a single gap of an outer one. An invalid class is split by element, and
    the parts are tried again.
 3. Valid classes are the template. Their text is boilerplate, and the gaps between their tokens are *slots*.
-4. The article is the innermost slot that holds most of the host's remaining text, or the title and a good share. Slots
-   of mostly links, repeated records that follow the text, and what the markup itself names as menus, adverts, comments
-   and the like count for nothing.
+4. The article's body is the innermost slot that holds most of the host's remaining text. A title or an ``<article>``
+   tag only decides among slots that have a good share. All prose slots beside it and under the same title belong to the
+   article too. Within it, slots of mostly links, signed records that follow the text, and what the markup itself names
+   as adverts, comments and the like are left out.
 
-Where a host has too few pages for a template, slots are weighed by the page's own text.
+A layout that only a small share of a host's pages have gets a template of its own. Where there are too few pages for
+any template, slots are weighed by the page's own text.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +35,15 @@ from ledgerwatch.sources.scratch import release
 _MAIN_SHARE, _TITLED_SHARE = 0.5, 0.25
 _LINK_SHARE = 0.5
 
+# Bare text between the title and the body is a lead if it has this many characters, and else a byline.
+_LEAD_CHARS = 60
+
+# What an author puts into one step or item. These do not make it a record of several fields.
+_INSERTS = frozenset("dd dt figcaption figure li pre td th".split())
+
+# The start tags that give a page its layout, each up to the end of its first class or to a number in that.
+_LAYOUT_TAG = r"""(?i)<(?:article|aside|div|footer|header|main|nav|table)\b(?:[^<>]{0,200}?\bclass=["']?[a-z_-]*)?"""
+
 _SUMMARY = """sequence array<long>,
     tokens array<struct<token: long, element: long, n: int, prose: long, chars: long, link_chars: long>>"""
 
@@ -113,22 +125,22 @@ def class_orders(sequence: list[int], class_of: dict[int, int]) -> dict[int, int
     return {name: 0 if name in faulty else hash(tuple(pattern)) | 1 for name, pattern in patterns.items()}
 
 
-def _per_host[T](hosts: pa.Array, lists: pa.Array, read: Callable[[list[dict]], T]) -> Iterator[T]:
-    """What ``read`` makes of each row's list, which is the same for all rows of a host."""
+def _per_family[T](families: pa.Array, lists: pa.Array, read: Callable[[list[dict]], T]) -> Iterator[T]:
+    """What ``read`` makes of each row's list, which is the same for all rows of a family."""
     seen = {}
-    for row, host in enumerate(hosts.to_pylist()):
-        if host not in seen:
-            seen[host] = read(lists[row].as_py() or [])
-        yield seen[host]
+    for row, family in enumerate(families.to_pylist()):
+        if family not in seen:
+            seen[family] = read(lists[row].as_py() or [])
+        yield seen[family]
 
 
-def _orders(hosts: pa.Array, sequences: pa.Array, candidates: pa.Array) -> pa.Array:
+def _orders(families: pa.Array, sequences: pa.Array, candidates: pa.Array) -> pa.Array:
     def classes(tokens: list[dict], level: str) -> dict[int, int]:
         ends = {token["token"] + 1: token[level] for token in tokens if token["token"] == token["element"]}
         with_markup = set(ends.values())
         return ends | {token["token"]: token[level] for token in tokens if token[level] in with_markup}
 
-    both_levels = _per_host(hosts, candidates, lambda tokens: [classes(tokens, "whole"), classes(tokens, "split")])
+    both_levels = _per_family(families, candidates, lambda tokens: [classes(tokens, "whole"), classes(tokens, "split")])
     found = [
         [order for class_of in levels for order in class_orders(sequence.values.to_numpy().tolist(), class_of).items()]
         for sequence, levels in zip(sequences, both_levels, strict=True)
@@ -145,8 +157,12 @@ def _inside(page: Page, outer: set[Element]) -> set[Element]:
 
 
 def _without_trailing_records(page: Page, free: list[Run], template: dict[int, _Part]) -> list[Run]:
-    """Drop what follows the text in repeated elements that have several fields and no heading, as comments do."""
-    boxes = [element for element in page.elements if element.tag in ("article", "div", "li") and element.children]
+    """Drop what follows the text in repeated elements that have several fields and no heading, as comments do.
+
+    A heading that introduces nothing but them goes too.
+    """
+    parents = [element for element in page.elements if element.children]
+    boxes = [e for e in parents if e.tag in ("article", "div") or (e.tag == "li" and not e.is_plain)]
     counts = Counter(box.role for box in boxes)
     boxes = {box for box in boxes if counts[box.role] > 1 or (box.role in template and template[box.role].repeats)}
     if not boxes:
@@ -155,75 +171,126 @@ def _without_trailing_records(page: Page, free: list[Run], template: dict[int, _
     for element in page.elements:
         box_of[element] = box_of.get(element.parent) or (element if element in boxes else None)
     for run in page.runs:
-        fields[box_of[run.element]].add(run.element.role)
+        if run.element.tag not in _INSERTS or run.element is box_of[run.element]:
+            fields[box_of[run.element]].add(run.element.role)
     headed = {box_of[run.element] for run in free if run.element.tag in HEADINGS}
     records = {box for box in boxes - headed if len(fields[box]) > 1}
 
-    text = [(len(run.text), at) for at, run in enumerate(free) if box_of[run.element] not in records]
-    _, longest = max((entry for entry in text if free[entry[1]].element.tag not in HEADINGS), default=(0, len(free)))
-    return [run for at, run in enumerate(free) if at < longest or box_of[run.element] not in records]
+    in_record = [box_of[run.element] in records for run in free] + [False]
+    text = [run for run in free if box_of[run.element] not in records and run.element.tag not in HEADINGS]
+    if not text:
+        return free
+    story = max(text, key=lambda run: len(run.text)).element.role
+    end = max(at for at, run in enumerate(free) if run.element.role == story)
+    return [run for at, run in enumerate(free) if at <= end or not in_record[at + (run.element.tag in HEADINGS)]]
+
 
+class _Slots:
+    """A page's elements, weighed by the text that the template leaves in them."""
 
-def _article(page: Page, free: list[Run], template: dict[int, _Part]) -> list[Element]:
-    """The elements from the page's root down to the slot that holds the article."""
-    own, n_runs = _prose(page, free), page.totals(Counter(run.element for run in free))
-    own_by_role, with_fixed = _by_role(own), _by_role(_prose(page, page.runs))
-    marked = page.totals(Counter(element for element in n_runs if element.tag in ("article", "main")))
-    titled = page.totals(Counter(element.parent for element in n_runs if element.tag == "h1"))
+    def __init__(self, page: Page, free: list[Run], template: dict[int, _Part]):
+        self.page, self.template = page, template
+        self.own, self.n_runs = _prose(page, free), page.totals(Counter(run.element for run in free))
+        self.own_by_role, self.with_fixed = _by_role(self.own), _by_role(_prose(page, page.runs))
+        self.titled = page.totals(Counter(element.parent for element in self.n_runs if element.tag == "h1"))
+        tagged = [element for element in self.n_runs if element.tag in ("article", "main")]
+        roles = Counter(element.role for element in tagged)
+        self.marked = page.totals(Counter(e for e in tagged if roles[e.role] == 1 or e in self.titled))
 
-    def weight(role: int) -> float:
+    def _weight(self, role: int) -> float:
         """A slot's mean prose on this host, less the share of it that is boilerplate on this page."""
-        return own_by_role[role] * (template[role].prose / max(with_fixed[role], 1) if role in template else 1)
+        part = self.template.get(role)
+        return self.own_by_role[role] * (part.prose / max(self.with_fixed[role], 1) if part and part.prose else 1)
+
+    def _filled(self, element: Element) -> list[Element]:
+        return [child for child in element.children if child in self.n_runs]
 
-    path = [page.elements[0]]
-    while (here := path[-1]).tag != "article" and (filled := [child for child in here.children if child in n_runs]):
+    def _body_within(self, here: Element) -> Element | None:
+        """The one child that holds the article's body, if any does. The first wins a tie."""
+        if here.tag == "article" or not (filled := self._filled(here)):
+            return None
         roles = Counter(child.role for child in filled)
-        total = max(sum(map(weight, roles)) + own[here] - sum(own[child] for child in filled), 1)
-        shares = {child: weight(child.role) / total for child in filled}
-        with_title = {child for child in filled if n_runs[child] > titled[child] > 0 and shares[child] >= _TITLED_SHARE}
-        chosen = max(filled, key=lambda child: (child in marked, child in with_title, shares[child], own[child]))
-        is_certain = chosen in marked or chosen in with_title
+        total = max(sum(map(self._weight, roles)) + self.own[here] - sum(self.own[child] for child in filled), 1)
+        shares = {child: self._weight(child.role) / total for child in filled}
+
+        def standing(child: Element) -> int:
+            if child in self.marked and child in self.titled:
+                return 2
+            is_hinted = child in self.marked or self.n_runs[child] > self.titled[child] > 0
+            return int(is_hinted and shares[child] >= _TITLED_SHARE)
+
+        chosen = max(filled, key=lambda child: (standing(child), shares[child], self.own[child]))
+        is_certain = standing(chosen) > 0
         has_paragraphs = any(child.tag in PROSE and child.tag != "h1" for child in filled)
         if has_paragraphs and (any(child.tag == "h1" for child in filled) or (here.parent and not is_certain)):
-            break
-        is_slot = chosen.tag not in PROSE and roles[chosen.role] == 1 and (chosen.is_named or n_runs[chosen] > 1)
-        if chosen.is_header or not (chosen in marked or (is_slot and (is_certain or shares[chosen] >= _MAIN_SHARE))):
-            break
-        path.append(chosen)
-    return path
+            return None
+        is_slot = chosen.tag not in PROSE and roles[chosen.role] == 1 and (chosen.words or self.n_runs[chosen] > 1)
+        holds_body = (is_slot or chosen in self.marked) and (is_certain or shares[chosen] >= _MAIN_SHARE)
+        return chosen if holds_body and chosen.tag != "header" and not chosen.is_header else None
+
+    def article(self) -> set[Element]:
+        """The body, with the title, the lead and the further sections that stand beside the way down to it.
+
+        Where title and body share nothing smaller than the whole page, only sections count, since columns look alike.
+        """
+        all_runs = self.page.totals(Counter(run.element for run in self.page.runs))
+        here, beside, is_under_title, is_enclosed = self.page.elements[0], set(), False, False
+        while body := self._body_within(here):
+            filled = self._filled(here)
+            if body not in self.titled:
+                titles = {e for child in filled for e in (child, *self._filled(child)) if e.tag == "h1"}
+                beside |= titles
+                is_under_title |= bool(titles) or here.tag == "main"
+                is_enclosed |= here.tag == "main" or (bool(titles) and all_runs[here] < len(self.page.runs))
+            if is_under_title and body not in self.marked:
+                leads = {e for e in filled[: filled.index(body)] if self.own[e] >= _LEAD_CHARS and not e.is_byline}
+                prose = leads | {e for e in filled if any(inner.tag in PROSE for inner in self._filled(e))}
+                beside |= {e for e in prose - {body} if is_enclosed or e.tag in ("header", "section")}
+            here = body
+        return _inside(self.page, {here, *beside})
 
 
 def _is_authored(element: Element) -> bool:
     """Plain paragraphs right inside an article belong to it, even where every page of the host has the same."""
-    return element.tag in PROSE and not element.is_named and element.parent.tag == "article"
+    return element.is_plain and element.tag in PROSE and element.parent.tag == "article"
 
 
 def main_text(html: str, template: dict[int, _Part]) -> str:
-    """The text in a page's article slot, without what its host's template put there."""
-    page = Page(html)
+    """The text in a page's article slots, without what its host's template put there."""
+    page = Page(html, template)
     chars, link_chars = _chars_by_role(page.runs)
 
+    def is_lead(element: Element) -> bool:
+        is_known = element.role in template or element.parent.parent.tag in ("article", "main")
+        return element.tag == "p" and is_known and not element.is_byline
+
     def is_content(element: Element) -> bool:
-        if element.is_furniture or (element.is_header and element.tag not in HEADINGS):
+        if element.is_furniture:
+            return False
+        if element.is_header and element.tag not in HEADINGS and not (element.parent.parent and is_lead(element)):
             return False
         if element.tag == "h1" or _is_authored(element):
             return True
         part = template.get(element.role)
         return (part.link_share if part else link_chars[element.role] / chars[element.role]) <= _LINK_SHARE
 
-    content = [run for run in page.runs if is_content(run.element)]
-    free = [run for run in content if run.token not in template or _is_authored(run.element)]
+    def is_own(run: Run | None) -> bool:
+        is_plain_prose = run is not None and run.element.is_plain and run.element.tag in PROSE
+        return run is not None and (run.token not in template or is_plain_prose) and is_content(run.element)
+
+    def is_subheading(run: Run, following: Run | None) -> bool:
+        """A heading such as "Usage" may be on every page, and still belongs to the text that it introduces."""
+        is_heading = run.element.tag in HEADINGS and run.element.tag != "h1" and is_content(run.element)
+        return is_heading and is_own(following) and following.element.tag not in HEADINGS
+
+    free = [run for run, following in pairwise([*page.runs, None]) if is_own(run) or is_subheading(run, following)]
     free = _without_trailing_records(page, free, template)
-    path = _article(page, free, template)
-    inside = _inside(page, {path[-1]})
-    if not any(element.tag == "h1" for element in inside):
-        beside = {child for element in path for child in element.children}
-        inside.update(e for e in page.elements if e.tag == "h1" and (e in beside or e.parent.parent is path[-1].parent))
+    inside = _Slots(page, free, template).article()
     return " ".join(run.text for run in free if run.element in inside)
 
 
-def _main_texts(hosts: pa.Array, pages: pa.Array, templates: pa.Array) -> pa.Array:
-    by_token = _per_host(hosts, templates, lambda parts: {part["token"]: _Part(**part) for part in parts})
+def _main_texts(families: pa.Array, pages: pa.Array, templates: pa.Array) -> pa.Array:
+    by_token = _per_family(families, templates, lambda parts: {part["token"]: _Part(**part) for part in parts})
     texts = (main_text(html.as_py() or "", template) for html, template in zip(pages, by_token, strict=True))
     return pa.array(texts, pa.string())
 
@@ -234,64 +301,93 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """Per ``host`` with a template, its ``parts``.
+def _with_site(pages: DataFrame, *others: Column) -> DataFrame:
+    """Each page's ``host``, valid ``html`` and ``layout``: a hash of its distinct structural tags and classes."""
+    valid = pages.select(*others, host_of("url").alias("host"), F.make_valid_utf8("html").alias("html"))
+    tags = F.sort_array(F.array_distinct(F.regexp_extract_all("html", F.lit(_LAYOUT_TAG), 0)))
+    return valid.withColumn("layout", F.xxhash64("host", tags))
+
 
-    A token is frequent if ``min_pages`` of its host's distinct pages have it, and ``min_share`` of them. So a template
-    is at most ``1 / min_share`` times as large as a mean page, however many pages the host has. Occurrence vectors are
-    compared by a hash that is summed page by page, so no task sees all pages of a host.
+def token_classes(summaries: DataFrame) -> DataFrame:
+    """Per ``family`` and ``token``: its ``support``, its statistics, and as ``whole`` a hash of its occurrence vector.
+
+    The hash is summed page by page, so no task sees all pages of a host.
     """
-    summaries = settle(
-        pages.select(host_of("url").alias("host"), F.make_valid_utf8("html").alias("html"))
-        .dropna()
-        .select("host", text_function(_summaries, _SUMMARY)("html").alias("summary"))
-        .selectExpr("host", "xxhash64(summary.sequence) AS page", "summary.*")
-        .dropDuplicates(["host", "page"])
+    tokens = summaries.selectExpr("family", "page", "inline(tokens)")
+    return tokens.groupBy("family", "token", "element").agg(
+        F.expr("count(*) AS support"),
+        F.expr("bit_xor(xxhash64(page, n)) AS whole"),
+        F.expr("avg(prose) AS prose"),
+        F.expr("max(n) > 1 AS repeats"),
+        F.expr("sum(link_chars) / greatest(sum(chars), 1) AS link_share"),
     )
-    tokens = (
-        summaries.selectExpr("host", "page", "inline(tokens)")
-        .groupBy("host", "token", "element")
-        .agg(
-            F.expr("count(*) AS support"),
-            F.expr("bit_xor(xxhash64(page, n)) AS whole"),
-            F.expr("avg(prose) AS prose"),
-            F.expr("max(n) > 1 AS repeats"),
-            F.expr("sum(link_chars) / greatest(sum(chars), 1) AS link_share"),
-        )
-        .where(F.col("support") >= min_pages)
+
+
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """Each distinct ``page`` of a ``host`` and ``layout``, with its ``sequence`` and the counts of its ``tokens``."""
+    return (
+        _with_site(pages)
+        .dropna(subset=["host", "html"])
+        .select("host", "layout", text_function(_summaries, _SUMMARY)("html").alias("summary"))
+        .selectExpr("host", "layout", "xxhash64(layout, summary.sequence) AS page", "summary.*")
+        .dropDuplicates(["page"])
     )
+
+
+def _families(summaries: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Each ``layout`` with its ``n_pages`` and the ``family`` of layouts that it shares a template with.
+
+    That is its host's, unless it has pages enough for a template, but too small a share to be frequent there.
+    """
+    layouts = summaries.groupBy("host", "layout").agg(F.expr("count(*) AS n_pages"))
+    is_rare = f"n_pages >= {min_pages} AND n_pages < {2 * min_share} * count"
+    sized = lookup(layouts, summaries.groupBy("host").count(), "host", "inner")
+    return sized.selectExpr("layout", "n_pages", f"IF({is_rare}, layout, xxhash64(host)) AS family")
+
+
+def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
+    """For each ``layout`` of a host that has a template, the template's ``family`` and its ``parts``.
+
+    A token is frequent if ``min_pages`` of a family's distinct pages have it, and ``min_share`` of them. So a template
+    is at most ``1 / min_share`` times as large as a mean page, however many pages and layouts the host has.
+    """
+    stored = settle(page_summaries(pages))
+    families = settle(_families(stored, min_pages, min_share))
+    summaries = lookup(stored, families, "layout", "inner")
+    sizes = families.groupBy("family").agg(F.sum("n_pages").alias("n_pages"))
     candidates = settle(
-        lookup(tokens, summaries.groupBy("host").count(), "host", "inner")
-        .where(F.col("support") >= min_share * F.col("count"))
+        lookup(token_classes(summaries).where(F.col("support") >= min_pages), sizes, "family", "inner")
+        .where(F.col("support") >= min_share * F.col("n_pages"))
         .withColumn("split", F.xxhash64("whole", "element"))
-        .groupBy("host")
+        .groupBy("family")
         .agg(F.expr("collect_list(struct(token, element, whole, split, prose, link_share, repeats)) AS candidates"))
     )
 
-    orders = F.arrow_udf(_orders, "array<struct<name: long, pattern: long>>")("host", "sequence", "candidates")
+    orders = F.arrow_udf(_orders, "array<struct<name: long, pattern: long>>")("family", "sequence", "candidates")
     valid = (
-        lookup(summaries, candidates, "host", "inner")
-        .select("host", F.inline(orders))
-        .groupBy("host", "name")
+        lookup(summaries, candidates, "family", "inner")
+        .select("family", F.inline(orders))
+        .groupBy("family", "name")
         .agg(F.expr("min(pattern) = max(pattern) AND min(pattern) <> 0 AS is_valid"))
         .where("is_valid")
-        .groupBy("host")
+        .groupBy("family")
         .agg(F.collect_list("name").alias("valid"))
     )
     parts = """transform(filter(candidates, c -> array_contains(valid, c.whole) OR array_contains(valid, c.split)),
                          c -> struct(c.token, c.prose, c.link_share, c.repeats)) AS parts"""
-    templates = settle(candidates.join(valid, "host").selectExpr("host", parts))
-    release(summaries, candidates)
+    per_family = candidates.join(valid, "family").selectExpr("family", parts)
+    templates = settle(lookup(families.drop("n_pages"), per_family, "family", "inner"))
+    release(stored, families, candidates)
     return templates
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``: the article's blocks in page order, with references decoded and single spaces.
 
-    The text is empty if the page is null or has no article. A page whose ``url`` has no host, or whose host has no
-    template, is judged by itself. Every row and every other column stays, but for one named ``text``.
+    Pages of any length are read whole. The text is empty if the page is null or has no article. Of two slots that weigh
+    the same, the first is the article. A page whose ``url`` has no host, or whose layout has no template, is judged by
+    itself. Every row and every other column stays, but for one named ``text``.
     """
     others = F.struct(*[pages[f"`{name}`"] for name in pages.drop("html", "text").columns])
-    rows = pages.select(others.alias("others"), host_of("url").alias("host"), F.make_valid_utf8("html").alias("html"))
-    text = F.arrow_udf(_main_texts, "string")("host", "html", "parts")
-    return lookup(rows, templates, "host").select("others.*", text.alias("text"))
+    text = F.arrow_udf(_main_texts, "string")("family", "html", "parts")
+    return lookup(_with_site(pages, others.alias("others")), templates, "layout").select("others.*", text.alias("text"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -34,12 +35,20 @@ _ENDED_BY_START = {
 }
 
 # Words in a class, id or ARIA role by which sites name what is not the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe
-    widget""".split()
+_COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words that go with those in a name and say nothing of a subject, and words that name a byline.
+_FILLER_WORDS = frozenset(
+    """area articles bar block bottom box container content left links list main page post posts reader right section
+    site stories top user wrap wrapper""".split()
+)
+_BYLINE_WORDS = frozenset("author byline date dateline meta published time".split())
+# A class such as ``category-social`` tells the subject of a page, not what an element is.
+_SUBJECT_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic)[-_]\S*")
 
 _MARKUP = re.compile(
     r"""<(?: (script|style|title|textarea|noscript|template|iframe) (?=[\s/>]) .*? (?: </\1\s*> | \Z )
@@ -62,18 +71,27 @@ def _token(role: int, name: str) -> int:
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. *Furniture* is what surrounds an article, and a *suspect* is furniture by its name only."""
+    """A block element. *Furniture* is what surrounds an article, and a *suspect* is furniture by its name only.
+
+    An element is *plain* if nothing but sections and nameless prose lead to it from an ``<article>``.
+    """
 
     tag: str
     role: int = 0
     parent: Element | None = None
-    is_named: bool = False
+    words: tuple[str, ...] = ()
+    is_plain: bool = False
     is_furniture: bool = False
     is_suspect: bool = False
     is_header: bool = False
     children: list[Element] = field(default_factory=list)
     n_nameless: int = 0
 
+    @property
+    def is_byline(self) -> bool:
+        """Whether its name says that it tells who wrote the article, or when."""
+        return not _BYLINE_WORDS.isdisjoint(self.words)
+
 
 class Run(NamedTuple):
     """The text between two block tags, and how many of its characters are in links."""
@@ -85,9 +103,12 @@ class Run(NamedTuple):
 
 
 class Page:
-    """A parsed page: its ``elements``, parents before children, its text ``runs``, and the ``sequence`` of tokens."""
+    """A parsed page: its ``elements``, parents before children, its text ``runs``, and the ``sequence`` of tokens.
 
-    def __init__(self, html: str):
+    ``fixed`` holds the tokens of the page's template, if that is known.
+    """
+
+    def __init__(self, html: str, fixed: Container[int] = ()):
         self.elements = [Element("")]
         self.runs: list[Run] = []
         self.sequence: list[int] = []
@@ -105,7 +126,7 @@ class Page:
         self._end_run()
         while self._current.parent:
             self._close()
-        self._settle_furniture()
+        self._settle_furniture([run for run in self.runs if run.token not in fixed])
 
     def _tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -124,15 +145,15 @@ class Page:
         elif is_end or tag in _VOID or tag in ("html", "body") or self._open["pre"]:
             pass
         elif attributes or tag in _FURNITURE:
-            words, is_hidden = _described(attributes)
-            if (tag in _FURNITURE or is_hidden or not _FURNITURE_WORDS.isdisjoint(words)) and attributes[-1:] != "/":
+            _, is_hidden, is_suspect = _described(tag, attributes)
+            if (tag in _FURNITURE or is_hidden or is_suspect) and attributes[-1:] != "/":
                 self._skipped_tag, self._skipped_depth, self._skipped_in = tag, 1, self._current
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._current.tag == "p" or self._current.tag in _ENDED_BY_START.get(tag, ()):
             self._close()
         parent = self._current
-        words, is_hidden = _described(attributes) if attributes else ((), False)
+        words, is_hidden, is_suspect = _described(tag, attributes) if attributes else ((), False, False)
         name = " ".join([tag, *words])
         if not words and tag in _LAYOUT:
             parent.n_nameless = min(parent.n_nameless + 1, _LAST_PLACE)
@@ -141,9 +162,10 @@ class Page:
             tag,
             _token(parent.role, f"<{name}"),
             parent,
-            is_named=bool(words),
-            is_furniture=is_hidden or tag in _FURNITURE,
-            is_suspect=tag == "form" or not _FURNITURE_WORDS.isdisjoint(words),
+            words,
+            is_plain=tag == "article" or (parent.is_plain and (tag == "section" or (tag in PROSE and not words))),
+            is_furniture=is_hidden or tag in _FURNITURE or parent.is_furniture,
+            is_suspect=tag == "form" or is_suspect,
             is_header=tag == "header" or "header" in words,
         )
         parent.children.append(element)
@@ -176,17 +198,25 @@ class Page:
                 totals[element.parent] += totals[element]
         return totals
 
-    def _settle_furniture(self) -> None:
-        """Clear suspects that wrap the page's main part, such as ``has-sidebar``, and pass furniture on downwards."""
-        prose = Counter()
-        for run in self.runs:
-            prose[run.element] += (len(run.text) - run.link_chars) * (run.element.tag not in HEADINGS)
-        prose = self.totals(prose)
+    def _settle_furniture(self, varying: list[Run]) -> None:
+        """Overrule the names of what wraps the page's main part, such as ``has-sidebar``, and pass furniture downwards.
+
+        The main part has the title and most of the prose, of the text that the template does not explain.
+        """
+        prose, headings = Counter(), []
+        for run in (run for run in varying if not run.element.is_furniture):
+            if run.element.tag in HEADINGS:
+                headings.append(run.element)
+            else:
+                prose[run.element] += len(run.text) - run.link_chars
+        prose, first_title = self.totals(prose), self.totals(Counter(sorted(headings, key=lambda e: e.tag)[:1]))
         titles, mains = (self.totals(Counter(e for e in self.elements if e.tag == tag)) for tag in ("h1", "main"))
         articles = self.totals(Counter(e for e in titles if e.tag == "article"))
         for element in self.elements[1:]:
             if element.is_suspect or element.is_header:
-                has_most = element in titles and 2 * prose[element] > prose[self.elements[0]]
+                has_title = element in titles or (element in first_title and _COMMENT_WORDS.isdisjoint(element.words))
+                needed = 0.5 if element in titles or element.tag == "article" else 0.9
+                has_most = has_title and prose[element] > needed * prose[self.elements[0]]
                 is_wrapper = has_most or element in mains or element in articles
                 is_site_header = element.is_header and element.parent is self.elements[0] and element.tag != "h1"
                 element.is_furniture |= (element.is_suspect or is_site_header) and not is_wrapper
@@ -195,9 +225,15 @@ class Page:
             element.is_header |= element.parent.is_header
 
 
-def _described(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _described(tag: str, attributes: str) -> tuple[tuple[str, ...], bool, bool]:
+    """The words of an element's class, role and id, whether it is hidden, and whether they name it as furniture.
+
+    The id of a section or heading is mostly an anchor made from its subject, as in ``related-work``. It counts only if
+    it has no word of its own.
+    """
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    words = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    kind = re.findall("[a-z]+", f"{_SUBJECT_CLASS.sub('', values.get('class', ''))} {values.get('role', '')}")
+    own = re.findall("[a-z]+", values.get("id", ""))
+    is_anchor = (tag == "section" or tag in HEADINGS) and bool(set(own) - _FURNITURE_WORDS - _FILLER_WORDS)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return words, bool(is_hidden)
+    return (*kind, *own), bool(is_hidden), not _FURNITURE_WORDS.isdisjoint(kind if is_anchor else kind + own)

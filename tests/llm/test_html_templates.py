@@ -3,12 +3,20 @@
 import html
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from ledgerwatch.llm import jobs
-from ledgerwatch.llm.html_templates import class_orders, deduce_templates, extract_main_text, main_text
+from ledgerwatch.llm.html_templates import (
+    class_orders,
+    deduce_templates,
+    extract_main_text,
+    main_text,
+    page_summaries,
+    token_classes,
+)
+from ledgerwatch.llm.html_tokens import Page
 from tests.llm.corpus import prose, stored, table
 
 PAGES = "page_id long, url string, html string"
@@ -60,6 +68,63 @@ def test_each_host_loses_its_own_template(spark):
     assert main_text(rows[0][2], {}) != expected[0]
 
 
+# Each @ stands for prose of the article, # for a few words of it, = for a fixed heading, and ? for foreign prose.
+ARTICLES = [
+    "<article><h1>#</h1><p>@</p><ol><li><p>#</p><pre>#</pre></li><li><p>#</p><pre>#</pre></li></ol></article>",
+    "<div class=x><h1>#</h1><p>@</p><ol class=steps><li><p>#</p><pre>#</pre><li><p>#</p><pre>#</pre></ol></div>",
+    "<article><p>@</p><ul><li>#<ul><li>#<li>#</ul><li>#<ul><li>#</ul></ul></article>",
+    "<main><h1>#</h1><section id=history><h2>=</h2><p>@<p>@</section><section id=usage><h2>=</h2><p>#</section></main>",
+    "<div class=content><p>@<p>@</div><article>five words of a teaser</article>",
+    '<article class="post category-social"><h2>#</h2><p>@</p></article>',
+    '<div class="social-story"><h2>#</h2><p>@<p>@</div>',
+    "<article><h1>#</h1><p>@<section id=related-work><p>@</section><section id=related-posts><p>?</section></article>",
+    "<article><header><h1>#</h1><p class=byline>?</p><p>@</p></header><p>@<p>@<p>@</article>",
+    "<div class=x><h1>#</h1><div class=y>@</div><div class=z><p>@<p>@<p>@</div><div class=w><p>#</div></div><div>?",
+    "<div class=x><h1>#</h1><p>@<div class=f>#<p>#</div><div class=f>#<p>#</div><p>#</p><h3>Said</h3>{replies}</div>",
+]
+
+
+def test_articles_keep_their_lists_sections_and_leads(spark, tmp_path):
+    draw, rows, expected = random.Random(11), [], []
+
+    def filled(mark):
+        text = "Usage" if mark[0] == "=" else prose(draw, 4 if mark[0] == "#" else draw.randrange(30, 50))
+        expected[-1] += [text] * (mark[0] != "?")
+        return text
+
+    for host, article in enumerate(ARTICLES):
+        around = "<div class=sidebar><p>?</div><div id=comments><h2>Said</h2><p>?<p>?</div>" * (host != 6)
+        layout = f"<nav>?</nav>{article.format(replies='<div class=r>?<p>?</div>' * 2)}{around}<footer>?</footer>"
+        for _ in range(12):
+            expected.append([])
+            rows.append((len(rows), f"http://h{host}.example/", re.sub("[@#?]|(?<=>)=", filled, layout)))
+    table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    found = sorted(jobs.page_texts(spark, str(tmp_path)).collect())
+    assert {row.url for row, texts in zip(found, expected, strict=True) if row.text != " ".join(texts)} == set()
+
+
+def test_each_of_twenty_layouts_of_a_host_has_its_template_even_for_a_very_long_page(spark):
+    draw, pages = random.Random(12), []
+    for name in "abcdefghijklmnopqrst":
+        pages += [site_page(draw, LAYOUTS["plain.example"].replace("class=", f"class={name}")) for _ in range(4)]
+    more = [prose(draw, 20) for _ in range(20_000)]
+    lengthened = pages[0][0].replace("<div class=ac>", f"<p>{'<p>'.join(more)}<div class=ac>")
+    pages[0] = lengthened, " ".join([pages[0][1], *more])
+    rows = [(n, "http://a.example/", page) for n, (page, _) in enumerate(pages)]
+    assert [row.text for row in sorted(extracted(spark, rows))] == [text for _, text in pages]
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    draw = random.Random(13)
+    pages = [site_page(draw, LAYOUTS["talkative.example"])[0] for _ in range(8)]
+    counts, expected = [Counter(Page(page).sequence) for page in pages], defaultdict(set)
+    for token in {token for own in counts for token in own if token % 2 == 0}:
+        expected[tuple(own[token] for own in counts)].add(token)
+    summaries = page_summaries(table(spark, [(0, "http://a.example/", page) for page in pages * 2], PAGES))
+    found = token_classes(summaries.withColumnRenamed("host", "family")).groupBy("whole").agg({"token": "collect_set"})
+    assert sorted(sorted(tokens) for _, tokens in found.collect()) == sorted(map(sorted, expected.values()))
+
+
 def test_copies_of_an_article_are_no_template(spark):
     draw = random.Random(10)
     pages = [site_page(draw, LAYOUTS["plain.example"]) for _ in range(6)]
@@ -92,6 +157,7 @@ def test_classes_must_be_ordered_and_nested():
         ("<h1>T</h1><p>intro" + "<div class=part><h2>S</h2><p>text</div>" * 2, "T intro S text S text"),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<nav>only a menu</nav>", ""),
+        ("<div class=a><p>first</div><div class=b><p>other</div>", "first"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("<p>long</p>" * 50_000, " ".join(["long"] * 50_000), id="long"),
     ],
