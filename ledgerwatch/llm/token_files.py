@@ -16,9 +16,9 @@ import json
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 from math import ceil
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -31,15 +31,17 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.errors import InvalidInputError, MissingInputError
 from ledgerwatch.functions.arrays import to_lists
-from ledgerwatch.llm.text import ROW_BYTES, binaries, bounded_slices, bytes_of, text_function
+from ledgerwatch.llm.shards import settle
+from ledgerwatch.llm.text import ROW_BYTES, binaries, bounded_slices, text_slices
 from ledgerwatch.llm.token_ids import TextEncoder
 from ledgerwatch.operators.running import Reach, Running, with_running
 from ledgerwatch.operators.slices import Slices
-from ledgerwatch.session import broadcast_model
+from ledgerwatch.session import broadcast_model, task_count
 from ledgerwatch.sources.location import Location
-from ledgerwatch.sources.scratch import materialize, materialize_and_measure, release
+from ledgerwatch.sources.scratch import release
 
-PART_BYTES = 2**26
+# A part holds the ids of about this much text, or of down to a sixteenth of it where cores would else be idle.
+PART_BYTES = 2**25
 
 _BATCH_TOKENS = 2**20
 _KINDS = ("tokens", "offsets", "doc_ids")
@@ -66,7 +68,30 @@ def _numbers(file: pa.NativeFile, number_type: str, start: int, stop: int) -> np
     return np.frombuffer(file.read_buffer(stop - start), number_type)
 
 
-def _write_part(batches: Iterator[pa.RecordBatch], folder: str, width: int) -> Iterator[pa.RecordBatch]:
+def _in_ranges(docs: DataFrame, part_bytes: int, scratch: list[DataFrame]) -> DataFrame:
+    """The texts in order, with one partition per part. They are encoded there, so ids are never shuffled or staged."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    size = F.expr("sum(nvl(octet_length(text), 0) + 16L) AS size")
+    per_id = texts.groupBy("doc_id").agg(size, F.expr("count(*) AS n"))
+    total, largest_repeated = per_id.selectExpr("nvl(sum(size), 1)", "nvl(max(IF(n > 1, size, 0)), 0)").first()
+    n_parts = max(ceil(total / part_bytes), min(task_count(docs.sparkSession), ceil(16 * total / part_bytes)))
+    place = F.lit(0)
+    if largest_repeated > part_bytes / 16:
+        # A stored row's place is the same in every attempt. As a last key, it lets a mass of equal rows be cut.
+        scratch.append(texts := settle(texts))
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    order = [F.asc_nulls_last("doc_id"), "digest", "place"]
+    ranged = texts.withColumns({"digest": F.xxhash64("text"), "place": place}).repartitionByRange(n_parts, *order)
+    return ranged.sortWithinPartitions(*order).select("doc_id", F.make_valid_utf8("text").alias("text"))
+
+
+class _Encoded(NamedTuple):
+    doc_ids: pa.Array
+    ids: np.ndarray
+    sizes: np.ndarray
+
+
+def _write_part(batches: Iterator[_Encoded], folder: str) -> Iterator[pa.RecordBatch]:
     """Stream a partition into files whose name no other attempt has, and give its row of the manifest."""
     first = next(batches, None)
     if first is None:
@@ -77,11 +102,10 @@ def _write_part(batches: Iterator[pa.RecordBatch], folder: str, width: int) -> I
         tokens, offsets, doc_ids = (stack.enter_context(files.open_output_stream(f"{path}/{name}.{k}")) for k in _KINDS)
         offsets.write(np.zeros(1, "<u8"))
         for batch in chain([first], batches):
-            content, bounds = bytes_of(batch["ids"])
-            tokens.write(content)
-            offsets.write((n_tokens + bounds[1:] // width).astype("<u8"))
-            doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
-            n_documents, n_tokens = n_documents + len(batch), n_tokens + len(content) // width
+            tokens.write(batch.ids)
+            offsets.write((n_tokens + np.cumsum(batch.sizes)).astype("<u8"))
+            doc_ids.write(batch.doc_ids.drop_null().to_numpy().astype("<i8"))
+            n_documents, n_tokens = n_documents + len(batch.sizes), n_tokens + len(batch.ids)
     sizes = {"n_documents": [n_documents], "n_tokens": [n_tokens]}
     yield pa.record_batch({"part": np.array([part], np.int32), "name": [name], **sizes})
 
@@ -133,29 +157,22 @@ class TokenFiles:
         width = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
         shared = broadcast_model(docs.sparkSession, encoder)
 
-        def encode(texts: pa.Array) -> pa.Array:
-            ids, bounds = shared.value.encode(texts)
-            ended = np.insert(ids.astype(f"<u{width}"), bounds[1:], end_id)
-            return binaries(ended, width * (bounds + np.arange(len(bounds))))
-
-        ids = text_function(encode, "binary")(F.make_valid_utf8("text")).alias("ids")
-        size = F.expr("nvl(sum(octet_length(ids) + 16L), 1)")
-        encoded, totals = materialize_and_measure(docs.select(F.col("doc_id").cast("long"), ids), size=size)
-        # A stored row's place is the same in every attempt. As a last key, it lets a mass of equal rows be cut.
-        order = [F.asc_nulls_last("doc_id"), "digest", "place"]
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        ranged = encoded.withColumns({"digest": F.xxhash64("ids"), "place": place})
-        ranged = ranged.repartitionByRange(ceil(totals["size"] / part_bytes), *order).sortWithinPartitions(*order)
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
+            for rows in (batch[some] for batch in batches for some in text_slices(batch["text"])):
+                ids, bounds = shared.value.encode(rows["text"])
+                ended = np.insert(ids.astype(f"<u{width}"), bounds[1:], end_id)
+                yield _Encoded(rows["doc_id"], ended, np.diff(bounds) + 1)
 
+        scratch = []
         with folder.publishing() as draft:
             draft.make_folder()
-            write_part = partial(_write_part, folder=draft.uri, width=width)
-            parts = materialize(ranged.select("doc_id", "ids").mapInArrow(write_part, _PART_SCHEMA))
+            address, ranged = draft.uri, _in_ranges(docs, part_bytes, scratch)
+            parts = settle(ranged.mapInArrow(lambda batches: _write_part(encode(batches), address), _PART_SCHEMA))
             prefix_sum = Running("sum", "n_tokens", Reach.BEFORE)
             based = with_running(parts, Slices.sample(parts, [], ["part"]), base=prefix_sum)
             based.fillna({"base": 0}).write.parquet((draft / _MANIFEST).path)
             (draft / _LAYOUT).write_text(json.dumps({"bytes_per_id": width, "end_id": end_id}))
-        release(encoded, parts)
+        release(*scratch, parts)
         shared.destroy()
         return cls(folder, width)
 
