@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from ledgerwatch.plans import alerts, behaviour, cases, evaluation, networks, rule_runs
+from ledgerwatch.plans import alerts, behaviour, cases, datasets, evaluation, networks, reporting, rule_runs, scoring
 from tests import made_up
 from tests.made_up import MICROSECOND, NAN, NOON, payment
 
@@ -263,3 +263,91 @@ def test_payments_against_their_payers_baseline(run):
         (7, 1, 7, 1, 0),
         (1, 0, None, None, None),
     ]
+
+
+def test_night_payments_against_earlier_days(run):
+    hours = [0, 5.99, 6, 12, 36, 48 + 3, 48 + 23]
+    payments = [payment(n, ts=NOON + (hour - 12) * HOUR) for n, hour in enumerate(hours)]
+    assert run(behaviour.night_activity_shift, payments=payments * 2) == close_to(
+        ("C1", NOON.date(), 2, 4, 0, None, None), ("C1", (NOON + 2 * DAY).date(), 1, 2, 5, 0.4, 0.8)
+    )
+
+
+def test_a_switch_changes_both_device_and_address(run):
+    channels = [("a", "1"), ("b", "1"), (None, "9"), ("", "2"), ("a", "1")]
+    payments = [payment(n, device_id=device, ip=ip) for n, (device, ip) in enumerate(channels)]
+    payments += [payment(8, payer_id="C2", device_id="b"), payment(9, payer_id="C3")]
+    assert run(behaviour.device_ip_changes, payments=payments * 2) == [
+        ("C1", 5, 3, 3, 1, 2), ("C2", 1, 1, 0, 1, 0), ("C3", 1, 0, 0, 0, 0)
+    ]
+
+
+TRANSFERS = [
+    payment(n, payer_id=payer, beneficiary_id=beneficiary, amount=amount, payment_system="RTGS")
+    for n, (payer, beneficiary, amount) in enumerate(
+        [("C1", "B1", 5.0), ("C1", "B1", 200000.0), ("C1", "C1", NAN), ("C1", None, 1.0), ("C2", "B1", 2.0)]
+    )
+]
+
+
+def test_fan_in_and_fan_out(run):
+    assert [row[1:] for row in run(networks.daily_fan_in_out, payments=TRANSFERS * 2)] == [
+        ("B1", 0, 0, 0, 3, 2, 200007), ("C1", 4, 2, 200006, 1, 1, 0), ("C2", 1, 1, 2, 0, 0, 0)
+    ]
+
+
+def test_corridors(run):
+    profiles = [{"customer_id": "C1", "risk_tier": "HIGH"}]
+    assert run(networks.rtgs_corridors, payments=[*TRANSFERS * 2, payment(9)], payer_profiles=profiles) == close_to(
+        ("C1", "B1", "HIGH", 2, 1, 200005.0, 200000.0, 2 / 3),
+        ("C1", "C1", "HIGH", 1, 0, None, None, 1 / 3),
+        ("C2", "B1", None, 1, 1, 2.0, 2.0, 1.0),
+    )
+
+
+def test_reasons_against_reviews_and_the_model(run):
+    tables = logged("boosted", ("Low", 0.8, 0.2, 0.0), ("Low", 0.4, 0.6, 0.0))
+    tables["audit_archive"] = [payment(n, reasons=own) for n, own in enumerate([["a", "a", None], ["a", "b"], ["c"]])]
+    verdicts = [("TX0000", "Low"), ("TX0000", "STR"), ("TX0001", "STR"), ("TX0001", None)]
+    reviews = [{"flag_id": n, "tx_id": tx_id, "flag": flag} for n, (tx_id, flag) in enumerate(verdicts)]
+    assert run(evaluation.rule_review_agreement, **tables, review_flags=reviews) == close_to(
+        ("a", 2, 2, 1, 0.5, 1, 0.4), ("b", 1, 1, 0, 0.0, 0, 0.6), ("c", 1, 0, 0, None, 1, None)
+    )
+
+
+# Without rule scores, the blend gives STR, High-Risk, Low and Low. F1 is highest at the threshold 0.4.
+LAYERED = logged(
+    "forest", ("STR", 0.3, 0.7, 0.0), ("STR", 0.6, 0.4, 0.0), (None, 0.2, 0.3, 0.5), (None, 0.9, 0.1, 0.0)
+)
+
+
+def test_funnel_threshold_and_summary(run):
+    assert run(reporting.escalation_funnel, **LAYERED) == [
+        ("STR", "STR_review", "STR", 1, 0.5),
+        ("STR", "Suspicious", "High-Risk", 1, 0.5),
+        ("none", "Normal", "Low", 2, 1),
+    ]
+    verdicts = [row[3] for row in run(scoring.thresholded_predictions, **LAYERED)]
+    assert verdicts == ["STR_review", "STR_review", "Suspicious", "Normal"]
+    layers = {
+        "final_flag": {"High-Risk": 1, "Low": 2, "STR": 1},
+        "ml_pred_by_threshold": {"Normal": 1, "STR_review": 2, "Suspicious": 1},
+        "rule_flag": {"STR": 2, "none": 2},
+    }
+    assert run(reporting.compliance_summary, **LAYERED) == [
+        (layer, verdict, n, 4, n / 4) for layer, counts in layers.items() for verdict, n in counts.items()
+    ]
+
+
+def test_scaling_is_learned_from_the_training_slice_only(run):
+    amounts = [1.0, 5.0, NAN, 9.0, 3.0]
+    archive = [payment(n, ts=NOON + n * DAY, amount=amount, score=n // 4) for n, amount in enumerate(amounts)]
+    assert [(row[1], row[2], row[-1]) for row in run(datasets.standardized_features, audit_archive=archive * 2)] == [
+        (False, -1, 0), (False, 1, 0), (False, None, 0), (True, 3, 0), (True, 0, 1)
+    ]
+
+
+def test_searches_ignore_case_and_find_each_case_once(run):
+    archive = [payment(105, payer_id="C105", score=100), payment(2, payer_id="c000000102", score=100)]
+    found = run(cases.case_search, audit_archive=[*archive * 2, payment(1050, score=99)])
+    assert [row[:2] for row in found] == [(2, "TX0002"), (3, "TX0105"), (4, "TX0002"), (4, "TX0105")]
