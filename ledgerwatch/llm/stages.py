@@ -1,6 +1,7 @@
 """The stages that turn raw documents into training tokens. Each takes the documents that the one before it kept.
 
-All but the last return the columns that they were given, whatever these are named. An empty table stays empty.
+All but the last return the columns that they were given, whatever these are named. An empty table stays empty. Every
+stage reads texts of any length whole. Repeated rows are treated alike, unless a stage says otherwise.
 """
 
 from uuid import uuid4
@@ -20,7 +21,10 @@ def _unused_name() -> str:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that their nearest labelled neighbours vote for. Null and blank texts go."""
+    """Keep the documents that their nearest labelled neighbours vote for. Null and blank texts go.
+
+    If no label belongs to any of the documents, there is no vote and all others stay.
+    """
     model, score = fit_neighbour_vote(docs, read_table(spark, data_dir, "labels")), _unused_name()
     return with_quality_score(docs, model, score).where(F.col(score) >= GOOD_QUALITY).drop(score)
 
@@ -54,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat each document up to three times, or leave it out, so that the sources reach their weights.
 
-    Documents without words go.
+    Documents without words go. A source's cut may fall among repeated rows, and take only some of them once more.
     """
     return standard_mix(docs).documents()
 

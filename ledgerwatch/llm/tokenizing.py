@@ -7,12 +7,10 @@ states of the whole text's best path. Given those, each chunk is backtraced on i
 between known states, and is backtraced where it lies, without a shuffle.
 """
 
-import os
 import re
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import batched
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.arrays import to_lists
 from ledgerwatch.llm.piece_lattice import LATTICE_BYTES, PieceModel, parse_model
 from ledgerwatch.llm.text import bounded_slices, flat, struct_of, text_function, text_slices
+from ledgerwatch.llm.token_ids import tokenizer_file
 from ledgerwatch.session import broadcast_model, task_count
 
 CHUNK_CHARS = 2**14
@@ -111,7 +110,7 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
         """``model_path`` is read by the calling process. It defaults to the 32k model in the folder TOKENIZER_DIR."""
-        model = parse_model(Path(model_path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL)).read_bytes())
+        model = parse_model(tokenizer_file(model_path, _DEFAULT_MODEL).read_bytes())
         self._longest = model.longest
         self._shared: Broadcast = broadcast_model(spark, model)
 

@@ -65,5 +65,15 @@ def test_large_bad_hosts_go_and_small_unlucky_ones_stay(spark):
     assert kept == {host: size - bad for host, (size, bad) in hosts.items() if host != "spam"}
 
 
+def test_shrunk_rates_equal_a_plain_recomputation(spark):
+    good, sizes, failures = prose(random.Random(15), 40), np.array([40, 10, 30, 2]), np.array([4, 6, 6, 1])
+    rows = [(None, good * int(n >= failures[host]), str(host)) for host, size in enumerate(sizes) for n in range(size)]
+    mean, n_others = failures.sum() / sizes.sum(), len(sizes) - 1
+    spread = (sizes * (failures / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    strength = ((sizes * (1 - sizes / sizes.sum())).sum() - n_others) / (spread - n_others) - 1
+    rates = dict(judge_by_host(table(spark, rows, DOCS)).select("host", "host_failure_rate").collect())
+    assert [rates[host] for host in "0123"] == pytest.approx((failures + strength * mean) / (sizes + strength))
+
+
 def test_no_documents(spark):
     assert judge_by_host(table(spark, [], DOCS)).collect() == []

@@ -87,3 +87,18 @@ def test_a_cut_among_repeated_rows_of_many_partitions(spark):
 def test_nothing_to_mix(spark, documents):
     rows = jobs.standard_mix(table(spark, documents, DOCS)).report().collect()
     assert [(row.target, row.taken) for row in rows] == [(0, 0)] * len(documents)
+
+
+def test_the_draw_equals_a_plain_sort_and_prefix_sum_even_beside_a_very_long_text(spark):
+    documents = [(n, "w " * (1 + n * 37 % 900), "abc"[n % 3]) for n in range(300)] + [(300, "w " * 200_000, "b")]
+    docs = table(spark, documents, DOCS)
+    mix = plan_mix(docs, cyclic_weights(docs, (1, 2, 3)), quality=F.col("doc_id") % 5 + 1)
+    drawn, sizes, expected = sorted(mix.sized.collect(), key=lambda row: row.draw.key), Counter(), {}
+    for row in drawn:
+        sizes[row.group.source] += row.size
+    for source, target in expected_targets(sizes).items():
+        epochs, rest = divmod(target, sizes[source])
+        for row in (row for row in drawn if row.group.source == source):
+            expected[row.draw.identity.doc_id] = epochs + (2 * rest > row.size)
+            rest -= row.size
+    assert dict(mix.report().select("doc_id", "copies").collect()) == expected
