@@ -75,7 +75,8 @@ def test_edges(last_audit_record, name):
     ],
 )
 def test_hits_carry_reason_and_evidence(last_audit_record, name, hit):
-    assert tuple(last_audit_record[name].rules_triggered[0]) == hit
+    *verdict, evidence = last_audit_record[name].rules_triggered[0]
+    assert (*verdict, evidence.toPython()) == hit
 
 
 def test_flag_cutoffs(spark):
