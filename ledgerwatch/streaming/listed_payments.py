@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
+from ledgerwatch.streaming.packed_list import PackedList, values_of
 from ledgerwatch.streaming.payer_state import n_slices_of
 
 _ROW_SCHEMA = "received long, tx_id string, beneficiary_id string, made long, kept_until long, is_entry boolean"
@@ -35,13 +36,12 @@ class _ListedPayments(StatefulProcessor):
     """The stored list ends with the key's last arrival, entry or not, because only a copy of that can still come."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.listed = handle.getListState("listed", _ROW_SCHEMA)
+        self.listed = PackedList(handle, "listed", _Arrival)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], clock: TimerValues) -> Iterator[pd.DataFrame]:
-        before, is_own = list(map(_Arrival._make, self.listed.get())), {}
+        before, is_own = self.listed.read(), {}
         for frame in rows:
-            arrivals = map(_Arrival, *[frame[name].tolist() for name in _Arrival._fields])
-            is_own.update(zip(arrivals, frame["is_own"].tolist(), strict=True))
+            is_own |= {_Arrival(*values): own for own, *values in values_of(frame, ["is_own", *_Arrival._fields])}
         arrived = sorted(is_own.keys() - before[-1:])
         own = [arrival for arrival in arrived if is_own[arrival]]
 
@@ -51,8 +51,7 @@ class _ListedPayments(StatefulProcessor):
             if is_own.get(row, True) and (stays or not kept):
                 kept.append(row._replace(is_entry=stays))
             newest = max(newest, row.made)
-        if kept:
-            self.listed.put(kept[::-1])
+        self.listed.replace(kept[::-1])
 
         handed_back = [(key[0], 0, *entry._replace(made=_LONG_AGO)) for entry in before if entry.is_entry]
         handed_back += [(key[0], 1, *arrival) for arrival in own]
