@@ -119,16 +119,18 @@ class Network(NamedTuple):
         errors *= is_text.T[:, None] / is_text.sum()
 
         def over_all(outputs: np.ndarray, sources: np.ndarray) -> np.ndarray:
-            return np.tensordot(outputs, sources, ([0, 2], [0, 2]))
+            return (outputs @ sources.transpose(0, 2, 1)).sum(axis=0)
 
-        result = Network(*map(np.zeros_like, self))
+        result, at_inputs = Network(*map(np.zeros_like, self)), 0
         for way, in_time in enumerate(_IN_TIME):
             before = np.concatenate([np.zeros_like(passes[way].state[:1]), passes[way].state[:-1]])
             at_seen, at_recalled = self._unroll(passes[way], before, self.to_language[way].T @ errors[in_time], way)
             result.to_language[way] = over_all(errors[in_time], passes[way].state)
             result.from_state[way] = over_all(at_recalled, before)
             result.from_input[way] = over_all(at_seen, inputs[in_time].transpose(0, 2, 1))
-            np.add.at(result.embedding, windows.T[in_time], at_seen.transpose(0, 2, 1) @ self.from_input[way])
+            at_inputs += (self.from_input[way].T @ at_seen)[in_time]
+        places = windows.T.astype(np.intp).ravel()
+        result.embedding.T[:] = [np.bincount(places, own.ravel(), 256) for own in at_inputs.transpose(1, 0, 2)]
         return result
 
     def _unroll(self, steps: _Step, before: np.ndarray, at_state: np.ndarray, direction: int):
