@@ -3,6 +3,9 @@
 PartEnum signatures (see ``signatures``) are counted over the corpus, documents that share one meet in a neighbourhood
 (see ``tiles``), and there their sets are intersected. Documents with equal sets take part once. Shingles are compared
 as 64-bit hashes.
+
+Members of a crowded neighbourhood are first compared in small random blocks, which connects a group of near copies.
+Where that leaves several components, the sets are partitioned again (see ``crowds``), which finds every missing link.
 """
 
 from __future__ import annotations
@@ -18,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import to_lists
+from ledgerwatch.llm.crowds import partition_again
 from ledgerwatch.llm.shards import SHARD_BYTES, Occurrences, Shards, look_up_counts, settle
 from ledgerwatch.llm.signatures import ShingleSets, Signatures
 from ledgerwatch.llm.text import offsets_of, run_starts
-from ledgerwatch.llm.tiles import apply_to_tiles, in_tiles, random_block, with_block_count
+from ledgerwatch.llm.tiles import apply_to_tiles, in_open_tiles, in_tiles, random_block, with_block_count
 from ledgerwatch.operators.graph import connected_components
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.scratch import materialize, release
@@ -31,6 +35,9 @@ BLOCK_SHINGLES = 1_000_000
 # What a set weighs in a block besides its shingles, which bounds the number of small sets in a tile.
 _SET_WEIGHT = 400
 
+# A neighbourhood of more sets than this is crowded.
+_CROWD_SETS = 48
+
 
 def _signatures(shard: pa.Table, width: int, threshold: Fraction) -> Occurrences:
     bands = Signatures.in_both_bands(ShingleSets.of(shard["text"], width), threshold)
@@ -66,22 +73,25 @@ def _candidates(shard: pa.Table, counts: pa.Table, width: int, threshold: Fracti
 
 
 def _verify(tile: pa.RecordBatch, threshold: Fraction, spanning: bool) -> dict[str, np.ndarray]:
-    """The links among a tile's sets. With ``spanning``, a set that was reached is not compared with again."""
-    sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)
+    """The links of a tile's active sets. With ``spanning``, a set that was reached is not compared with again."""
+    is_active = tile["is_active"].to_numpy(zero_copy_only=False)
+    if not is_active.all():
+        tile = tile.take(np.argsort(~is_active, kind="stable"))
+    sizes, lengths = tile["n_shingles"].to_numpy(), tile["shingles"].value_lengths().to_numpy().astype(np.int64)
     encoded = tile["shingles"].flatten().dictionary_encode()
-    codes, offsets = encoded.indices.to_numpy().astype(np.intp), offsets_of(sizes)
-    in_current = np.zeros(len(encoded.dictionary), np.int32)
+    codes, offsets = encoded.indices.to_numpy().astype(np.intp), offsets_of(lengths)
+    in_current, n_active = np.zeros(len(encoded.dictionary), np.int32), is_active.sum()
 
     waiting, waiting_codes, reached = np.arange(len(tile)), codes, []
     links = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    while len(waiting) > (not reached):
+    while len(waiting) > (not reached) and (reached or waiting[0] < n_active):
         if reached:
             current = reached.pop()
         else:
-            current, waiting, waiting_codes = waiting[0], waiting[1:], waiting_codes[sizes[waiting[0]] :]
+            current, waiting, waiting_codes = waiting[0], waiting[1:], waiting_codes[lengths[waiting[0]] :]
         own = codes[offsets[current] : offsets[current + 1]]
         in_current[own] = 1
-        common = np.add.reduceat(in_current[waiting_codes], offsets_of(sizes[waiting])[:-1], dtype=np.int64)
+        common = np.add.reduceat(in_current[waiting_codes], offsets_of(lengths[waiting])[:-1], dtype=np.int64)
         in_current[own] = 0
         union = sizes[waiting] + sizes[current] - common
         linked = common * threshold.denominator >= union * threshold.numerator
@@ -89,7 +99,7 @@ def _verify(tile: pa.RecordBatch, threshold: Fraction, spanning: bool) -> dict[s
             links.append((np.full(linked.sum(), current), waiting[linked], common[linked] / union[linked]))
             if spanning:
                 reached.extend(waiting[linked])
-                waiting, waiting_codes = waiting[~linked], waiting_codes[np.repeat(~linked, sizes[waiting])]
+                waiting, waiting_codes = waiting[~linked], waiting_codes[np.repeat(~linked, lengths[waiting])]
     one, other, similarity = map(np.concatenate, zip(*links, strict=True))
     ends = tile["doc_id"].to_numpy()[[one, other]]
     return {"a": ends.min(axis=0), "b": ends.max(axis=0), "similarity": similarity}
@@ -97,13 +107,13 @@ def _verify(tile: pa.RecordBatch, threshold: Fraction, spanning: bool) -> dict[s
 
 @dataclass(frozen=True)
 class _Join:
-    """``docs`` has a row per document, and ``members`` one per distinct set and neighbourhood that it lies in."""
+    """``docs`` has a row per document, and ``sets`` one per distinct set that may have a partner."""
 
     threshold: Fraction
     block_shingles: int
+    shard_bytes: int
     docs: DataFrame
     sets: DataFrame
-    members: DataFrame
 
     @classmethod
     def prepare(cls, docs: DataFrame, width: int, threshold: float, block_shingles: int, shard_bytes: int) -> _Join:
@@ -127,8 +137,13 @@ class _Join:
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "leaders", "shingles")])
         )
-        members = sets.withColumns({"leader": F.explode("leaders"), "weight": F.col("n_shingles") + _SET_WEIGHT})
-        return cls(exact, block_shingles, candidates, sets, with_block_count(members, block_shingles))
+        return cls(exact, block_shingles, shard_bytes, candidates, sets)
+
+    def members(self, least_weight: int = 0) -> DataFrame:
+        """A row per set and neighbourhood that it lies in, with the neighbourhood's number of blocks."""
+        weight = F.greatest(F.col("n_shingles") + _SET_WEIGHT, F.lit(least_weight))
+        members = self.sets.withColumns({"leader": F.explode("leaders"), "weight": weight, "is_active": F.lit(True)})
+        return with_block_count(members, self.block_shingles)
 
     def membership(self) -> DataFrame:
         """Each document's set size, and as ``class_id`` the smallest ``doc_id`` with the same non-empty set."""
@@ -140,34 +155,38 @@ class _Join:
     def links(self, tiled: DataFrame, spanning: bool) -> DataFrame:
         """Verified links ``(a, b)`` among the members of each tile."""
         threshold, schema = self.threshold, "a long, b long, similarity double"
-        return apply_to_tiles(tiled, ["doc_id", "shingles"], lambda tile: _verify(tile, threshold, spanning), schema)
+        columns = ["doc_id", "is_active", "n_shingles", "shingles"]
+        return apply_to_tiles(tiled, columns, lambda tile: _verify(tile, threshold, spanning), schema)
 
-    def links_within_blocks(self) -> DataFrame:
+    def links_within_blocks(self, members: DataFrame) -> DataFrame:
         """Spanning links in each block. A member lies in two blocks, so that a large group of near copies holds."""
         blocks = F.array_distinct(F.array(*[random_block("digest", draw=draw) for draw in range(2)]))
-        return self.links(self.members.withColumn("low", F.explode(blocks)).withColumn("high", F.col("low")), True)
-
-    def links_of_outsiders(self, components: DataFrame) -> DataFrame | None:
-        """What blocks may have missed: compare those outside a split neighbourhood's main component with all of it."""
-        known = components.selectExpr("node AS doc_id", "leader AS component")
-        split = lookup(self.members.where("n_blocks > 1"), known, "doc_id")
-        split = split.withColumn("component", F.coalesce("component", "doc_id"))
-        unsettled = materialize(
-            split.groupBy("leader", "component")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy("leader")
-            .agg(
-                F.expr("max(struct(weight, component)).component AS main"),
-                F.expr(f"ceil((sum(weight) - max(weight)) / {self.block_shingles}) AS n_outer"),
-            )
-            .where("n_outer > 0")
-        )
+        return self.links(members.withColumn("low", F.explode(blocks)).withColumn("high", F.col("low")), True)
+
+    def completed(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """Merge the ``components`` that links between the blocks of crowded neighbourhoods join."""
+        known = components.selectExpr("node AS doc_id", "leader AS circle")
+        split = lookup(members.where("n_blocks > 1").select("digest", "doc_id", "leader"), known, "doc_id")
+        split = split.withColumn("circle", F.coalesce("circle", "doc_id"))
+        mixed = split.groupBy("leader").agg(F.expr("min(circle) < max(circle) AS is_mixed")).where("is_mixed")
+        unsettled = materialize(lookup(split, mixed, "leader", "left_semi"))
         if unsettled.isEmpty():
-            return None
-        is_outsider, n_outer = F.col("component") != F.col("main"), F.col("n_outer")
-        block = F.when(is_outsider, random_block("digest", "n_outer")).otherwise(n_outer + random_block("digest"))
-        blocked = lookup(split, unsettled, "leader", "inner").withColumn("block", block)
-        return self.links(in_tiles(blocked, F.when(is_outsider, n_outer + F.col("n_blocks")).otherwise(n_outer)), True)
+            release(unsettled)
+            return components
+
+        crowds = connected_components(unsettled.selectExpr("circle AS a", "leader AS b").distinct())
+        crowded = unsettled.select("digest", "circle").distinct()
+        crowded = lookup(crowded, crowds.selectExpr("node AS circle", "leader AS crowd"), "circle")
+        crowded = crowded.withColumn("crowd", F.coalesce("crowd", "circle"))
+        crowded = settle(crowded.join(self.sets.drop("leaders"), "digest"))
+        sets = partition_again(crowded, self.threshold, self.shard_bytes)
+        finer = sets.select("*", F.posexplode(F.concat("hosts", "visits")).alias("place", "leader")).withColumns(
+            {"is_guest": F.col("place") >= F.size("hosts"), "weight": F.col("n_shingles") + _SET_WEIGHT}
+        )
+        tiled, plans = in_open_tiles(finer.where("size(shingles) > 0"), "digest", self.block_shingles)
+        merged = connected_components(self.links(tiled, spanning=True).select("a", "b").union(components))
+        release(unsettled, crowded, sets, plans)
+        return merged
 
 
 def jaccard_components(
@@ -187,11 +206,9 @@ def jaccard_components(
     ``doc_id`` are in one component. Other columns are ignored. The last two parameters only shape the work.
     """
     join = _Join.prepare(docs, width, threshold, block_shingles, shard_bytes)
-    membership = materialize(join.membership())
-    edges = join.links_within_blocks().select("a", "b").union(membership.select("doc_id", "class_id"))
-    components = connected_components(edges)
-    if (missed := join.links_of_outsiders(components)) is not None:
-        components = connected_components(missed.select("a", "b").union(components))
+    membership, members = materialize(join.membership()), join.members(least_weight=block_shingles // _CROWD_SETS)
+    edges = join.links_within_blocks(members).select("a", "b").union(membership.select("doc_id", "class_id"))
+    components = join.completed(members, connected_components(edges))
     release(join.docs, join.sets)
     found = lookup(membership, components.withColumnRenamed("node", "doc_id"), "doc_id")
     return found.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS component_id", "class_id")
@@ -210,5 +227,5 @@ def jaccard_pairs(
     its size, so prefer that function where the groups are all that is needed.
     """
     join = _Join.prepare(docs, width, threshold, block_shingles, shard_bytes)
-    tiled = in_tiles(join.members.withColumn("block", random_block("digest")), F.col("n_blocks"))
+    tiled = in_tiles(join.members().withColumn("block", random_block("digest")), F.col("n_blocks"))
     return join.links(tiled, spanning=False).where("a < b").distinct(), join.membership()

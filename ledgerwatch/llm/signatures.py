@@ -116,3 +116,51 @@ class Signatures:
         # The first difference in a part spoils two of its signatures, and the second the third.
         n_common = _CELLS * self.n_parts - self.max_differences - np.minimum(self.max_differences, self.n_parts)
         return most_frequent_first[ramps(np.bincount(sets)) >= n_common[sets] - 1]
+
+
+def _level(differences: np.ndarray) -> np.ndarray:
+    """How often to halve the domain for more parts than ``differences``, and a quarter to spare."""
+    return np.frexp(differences + differences // 4)[1].astype(np.int64)
+
+
+@dataclass(frozen=True)
+class CrowdSignatures:
+    """A second partition, for *crowds* of sets that are alike without being similar, such as form letters.
+
+    A similar pair differs in at most ``(1 - t) / (1 + t)`` of the sum of its sizes, so each set brings an allowance of
+    its own. Shingles that no other set has are left out and charged to it; what remains is the set's *slack*. The
+    trimmed sets differ in at most twice the larger slack, which in a crowd is small, so few and large parts will do.
+
+    A set *hosts* one more part than twice its slack, and one with a negative slack none. It is a guest in every
+    partition that a partner with more slack could host. Each similar pair shares a signature that one of them hosts.
+    """
+
+    rows: np.ndarray
+    values: np.ndarray
+    is_hosted: np.ndarray
+
+    @classmethod
+    def of(cls, trimmed: ShingleSets, sizes: np.ndarray, crowds: np.ndarray, threshold: Fraction) -> CrowdSignatures:
+        """Signatures of sets that had ``sizes`` before they were trimmed. Sets of different ``crowds`` share none."""
+        above, below = threshold.numerator, threshold.denominator
+        slack = sizes * (below - above) - (sizes - trimmed.sizes) * (below + above)
+        differences = 2 * np.abs(slack) // (below + above)
+        own = _level(differences)
+        finest = _level(2 * (sizes * below // above) * (below - above) // (below + above))
+
+        found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))]
+        for level in range(finest.max(initial=-1) + 1):
+            takes_part, n_parts = (own <= level) & (level <= finest), 1 << level
+            rows = np.flatnonzero(takes_part)
+            shingles = trimmed.shingles[np.repeat(takes_part, trimmed.sizes)]
+            parts = ((shingles >> 33).view(np.int64) * n_parts) >> 31
+            parts += np.repeat(np.arange(len(rows)) * n_parts, trimmed.sizes[rows])
+            places = scramble(crowds[rows].view(np.uint64))[:, None] + np.arange(n_parts, 2 * n_parts, dtype=np.uint64)
+            sums = scramble(places.ravel())
+            np.add.at(sums, parts, shingles)
+
+            fullness = np.bincount(parts, minlength=len(sums)).reshape(-1, n_parts)
+            rank = np.argsort(np.argsort(-fullness, axis=1, kind="stable"), axis=1)
+            n_hosted = np.where((own == level) & (slack >= 0), differences + 1, 0)[rows]
+            found.append((np.repeat(rows, n_parts), scramble(sums), (rank < n_hosted[:, None]).ravel()))
+        return cls(*map(np.concatenate, zip(*found, strict=True)))

@@ -32,11 +32,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group whose five-word shingles have a similarity of 0.8 or more.
 
-    Of several rows with that ``doc_id``, the one whose text comes first stays. Rows without one all stay, and so do
-    texts without words.
+    Of several rows with that ``doc_id``, the one whose text comes first stays, and of those the one whose other
+    columns come first as JSON. Rows without a ``doc_id`` all stay, and so do texts without words.
     """
     copies = jaccard_components(docs, width=5, threshold=0.8).where("doc_id <> component_id").select("doc_id")
-    place, by_text = _unused_name(), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+    others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
+    place, by_text = _unused_name(), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), others)
     # Ranking comes before the join, so that each task sends only its first row of a doc_id into the shuffle.
     ranked = docs.where("doc_id IS NOT NULL").withColumn(place, F.row_number().over(by_text))
     originals = ranked.where(F.col(place) == 1).drop(place).join(copies, "doc_id", "left_anti")

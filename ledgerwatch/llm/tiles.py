@@ -37,6 +37,39 @@ def in_tiles(members: DataFrame, n_partner_blocks: Column) -> DataFrame:
     return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
+def in_open_tiles(members: DataFrame, identity: str, block_weight: int) -> tuple[DataFrame, DataFrame]:
+    """Repeat members for the tiles that can hold an open pair. Also gives a scratch table to release after their use.
+
+    Two members of one non-null ``circle`` need no comparison, nor do two with ``is_guest``. So it is enough to compare
+    all members with those outside the heaviest circle, or with those that are no guests. The lighter of these two
+    sides gets ``is_active``, and a neighbourhood that is one circle is left out.
+    """
+    plans = materialize(
+        members.groupBy("leader", "circle")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(IF(is_guest, 0, weight)) AS hosts"))
+        .groupBy("leader")
+        .agg(
+            F.expr("sum(weight) AS total"),
+            F.expr("sum(hosts) AS hosts"),
+            F.expr("max(IF(circle IS NULL, NULL, struct(weight, circle))) AS main"),
+        )
+        .withColumn("active", F.expr("least(hosts, total - main.weight)"))
+        .where(f"total > {block_weight} OR active = 0")
+        .selectExpr(
+            "leader",
+            "IF(active < hosts, main.circle, NULL) AS main",
+            f"ceil(active / {block_weight}) AS n_active",
+            f"ceil((total - active) / {block_weight}) AS n_passive",
+        )
+    )
+    planned = lookup(members, plans, "leader").fillna({"n_active": 1, "n_passive": 0}).where("n_active > 0")
+    planned = planned.withColumn("is_active", F.expr("IF(main IS NULL, NOT is_guest, NOT circle <=> main)"))
+    in_front, n_active = F.expr("is_active OR n_passive = 0"), F.col("n_active")
+    front, back = random_block(identity, "n_active"), n_active + random_block(identity, "n_passive")
+    blocked = planned.withColumn("block", F.when(in_front, front).otherwise(back))
+    return in_tiles(blocked, F.when(in_front, n_active + F.col("n_passive")).otherwise(n_active)), plans
+
+
 def apply_to_tiles(
     members: DataFrame, columns: list[str], compare: Callable[[pa.RecordBatch], dict[str, np.ndarray]], schema: str
 ) -> DataFrame:

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerwatch.llm import jobs
+from ledgerwatch.llm import jaccard, jobs
 from ledgerwatch.llm.jaccard import jaccard_components, jaccard_pairs
-from ledgerwatch.llm.signatures import ShingleSets, Signatures
+from ledgerwatch.llm.signatures import CrowdSignatures, ShingleSets, Signatures
 from tests.llm.corpus import ODD_TEXTS, edited, numbered, prose, stored_texts, table
 
 
@@ -106,6 +106,50 @@ def test_shared_boilerplate_makes_few_candidates():
     assert 500 <= len(joined) < 1500
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+def test_trimmed_pairs_right_at_the_threshold_share_a_hosted_signature(threshold):
+    draw, sets, sizes = np.random.default_rng(4), [], []
+    for union in [*range(1, 300), 2000, 5001] * 3:
+        values = draw.integers(2**64, size=union, dtype=np.uint64)
+        spare = int(union * (1 - threshold))
+        own = draw.integers(spare + 1)
+        sets += [values[draw.integers(own + 1) : union - spare + own]]
+        sets += [values[own : union - draw.integers(spare - own + 1)]]
+        sizes += [union - spare + own, union - own]
+    trimmed = ShingleSets(np.concatenate(sets), np.array([len(s) for s in sets]))
+    found = CrowdSignatures.of(trimmed, np.array(sizes), np.zeros(len(sets), np.int64), threshold)
+    for row in range(0, len(sets), 2):
+        one, other = found.rows == row, found.rows == row + 1
+        assert set(found.values[one]) & set(found.values[other]) & set(found.values[(one | other) & found.is_hosted])
+
+
+@pytest.mark.parametrize(("width", "threshold", "block_shingles"), [(3, 0.9, 1_000_000), (5, 0.8, 8000)])
+def test_form_letters_keep_their_rare_links(spark, width, threshold, block_shingles):
+    draw = random.Random(5)
+    forms = [prose(draw, 200), prose(draw, 120)]
+    letters = [edited(draw, form, draw.choice([2, 3, 4, 4, 5])) for form in forms for _ in range(300)]
+    letters += [forms[0], *[edited(draw, letter, draw.choice([1, 2, 3])) for letter in letters[::10]]]
+    draw.shuffle(letters)
+    expected = expected_rows(dict(enumerate(letters)), width, threshold)
+    assert 200 < len({component for _, _, component in expected}) < 600
+    assert found_rows(jaccard_components(numbered(spark, letters), width, threshold, block_shingles)) == expected
+
+
+def test_candidates_among_form_letters_grow_far_slower_than_their_pairs(spark, monkeypatch):
+    draw, apply_to_tiles, candidates = random.Random(6), jaccard.apply_to_tiles, Counter()
+
+    def counting(tiled, *arguments):
+        for tile in tiled.groupBy("leader", "low", "high").pivot("is_active", [True, False]).count().fillna(0).collect():
+            candidates[n_letters] += tile.true * (tile.true - 1) // 2 + tile.true * tile.false
+        return apply_to_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(jaccard, "apply_to_tiles", counting)
+    form = prose(draw, 200)
+    for n_letters in (1000, 4000):
+        jaccard_components(numbered(spark, [edited(draw, form, 4) for _ in range(n_letters)]), 3, 0.9)
+    assert candidates[4000] < 7 * candidates[1000] and candidates[4000] < 4000**2 / 2
+
+
 def test_missing_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a b c", 0), (None, "a b c", 0), (7, "a b c", 0), (7, "a b c", 0), (9, "A  b\nc", 0), (-3, None, 0)]
     result = jaccard_components(table(spark, rows, "doc_id long, text string, component_id long"))
