@@ -3,6 +3,10 @@
 A hash rotates a vector by three rounds of random signs and the fast Hadamard transform, and names the nearest signed
 axis. A table's bucket is several such hashes. A vector also probes the buckets in which its least certain hashes take
 their second-nearest axis. Vectors that meet in a bucket are compared exactly, tile by tile (see ``tiles``).
+
+Two things keep the comparisons few. Vectors that share a direction get more hashes per bucket, and more tables to keep
+the recall. And the *core* of a large group, its vectors within half the linking angle of their mean, all link with each
+other by the triangle inequality, so their links are counted without comparing them.
 """
 
 from __future__ import annotations
@@ -20,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.arrays import rows_to_lists, to_matrix
 from ledgerwatch.llm.shards import settle
-from ledgerwatch.llm.text import scramble
-from ledgerwatch.llm.tiles import apply_to_tiles, in_tiles, random_block, with_block_count
+from ledgerwatch.llm.text import flat, scramble
+from ledgerwatch.llm.tiles import apply_to_tiles, in_open_tiles
 from ledgerwatch.operators.graph import connected_components, lowest_connected
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.scratch import release
@@ -32,8 +36,20 @@ _BUCKETS_PER_VECTOR = 64
 _TRIAL_PAIRS = 2000
 _VALUES_PER_STEP = 2**17
 
+# Buckets are made finer while that saves a fifth of the work, and the trial pairs can still tell the tables needed.
+# A candidate's vector is shuffled and compared with its whole neighbourhood, which costs as much as many hashes.
+_LEAST_SAVING = 0.2
+_MOST_TABLES = 512
+_HASHES_PER_CANDIDATE = 32
+_TRIAL_COSINES = np.linspace(0, 1, 21)
+
+# A vector this close to the edge of a core is compared like any other, so that rounding cannot make a link.
+_CORE_MARGIN = 1e-9
+
 # The probes of all tables outweigh the vectors several times, so only those of a few tables are on disk at once.
+# Few vectors take more tables in a pass, so that each pass is worth its start.
 _TABLES_PER_PASS = 4
+_LEAST_PROBES_PER_PASS = 2**20
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -56,6 +72,24 @@ def _padded_width(dimension: int) -> int:
     return max(1 << (dimension - 1).bit_length(), _LEAST_WIDTH)
 
 
+def _trial_pairs(dimension: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    one, aside = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, max(dimension, 2)))
+    one = _unit(one)
+    aside = _unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
+    return one, cosine * one + (1 - cosine**2) ** 0.5 * aside
+
+
+def _needless_collisions(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """For each pair of a sample that does not link, how often a single hash is the same for both."""
+    single, rates = CrossPolytopeHash(n_tables=1, n_hashes=1, n_probes=1), []
+    for cosine in _TRIAL_COSINES:
+        a, b = (single.buckets(side, [0]) for side in _trial_pairs(sample.shape[1], cosine))
+        rates.append((a == b).mean())
+    cosines = _unit(sample) @ _unit(sample).T
+    np.fill_diagonal(cosines, np.inf)
+    return np.interp(cosines, _TRIAL_COSINES, rates) * (cosines < threshold)
+
+
 @dataclass(frozen=True)
 class CrossPolytopeHash:
     """``n_tables`` tables of ``n_hashes`` hashes each, of which a vector probes ``n_probes`` buckets."""
@@ -67,16 +101,34 @@ class CrossPolytopeHash:
 
     @classmethod
     def tuned(cls, n_vectors: int, dimension: int, threshold: float, recall: float) -> CrossPolytopeHash:
-        """Enough hashes to keep unrelated vectors apart, and enough tables to find ``recall`` of the weakest links.
+        """Enough hashes to keep random vectors apart, and enough tables to find ``recall`` of the weakest links."""
+        n_hashes = max(ceil(log(_BUCKETS_PER_VECTOR * max(n_vectors, 1), 2 * _padded_width(dimension))), 2)
+        return cls._with_recall(n_hashes, dimension, threshold, recall)
 
-        How often one table finds a pair at ``threshold`` is measured on random pairs; it does not depend on the data.
+    @classmethod
+    def fitted(cls, n_vectors: int, sample: np.ndarray, threshold: float, recall: float) -> CrossPolytopeHash:
+        """``tuned``, with further hashes for as long as they save the median vector of ``sample`` work.
+
+        The sample decides only how much work there is. The recall is the same for any data.
         """
-        n_hashes = max(ceil(log(_BUCKETS_PER_VECTOR * max(n_vectors, 1), 2 * _padded_width(dimension))), 2)
+        collisions = _needless_collisions(sample, threshold)
+
+        def work(hashing: CrossPolytopeHash) -> float:
+            candidates = n_vectors * hashing.n_probes * np.median((collisions**hashing.n_hashes).mean(axis=1))
+            return hashing.n_tables * (hashing.n_hashes + _HASHES_PER_CANDIDATE * candidates)
+
+        best = cls.tuned(n_vectors, sample.shape[1], threshold, recall)
+        while True:
+            finer = cls._with_recall(best.n_hashes + 1, sample.shape[1], threshold, recall)
+            if finer.n_tables > _MOST_TABLES or work(finer) > (1 - _LEAST_SAVING) * work(best):
+                return best
+            best = finer
+
+    @classmethod
+    def _with_recall(cls, n_hashes: int, dimension: int, threshold: float, recall: float) -> CrossPolytopeHash:
+        """How often one table finds a pair at ``threshold`` does not depend on the data, so random pairs tell."""
         table = cls(1, n_hashes, n_probes=min(n_hashes + 1, 4))
-        one, aside = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, max(dimension, 2)))
-        one = _unit(one)
-        aside = _unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
-        a, b = (table.buckets(side, [0]) for side in (one, threshold * one + (1 - threshold**2) ** 0.5 * aside))
+        a, b = (table.buckets(side, [0]) for side in _trial_pairs(dimension, threshold))
         found = np.clip(((a[:, :1] == b) | (b[:, :1] == a)).any(axis=1).mean(), 1 / _TRIAL_PAIRS, 0.9)
         return replace(table, n_tables=ceil(log(1 - recall) / log(1 - found)))
 
@@ -143,6 +195,8 @@ def _verify(tile: pa.RecordBatch, threshold: float) -> dict[str, np.ndarray]:
     if tile["low"][0] != tile["high"][0]:
         linked &= blocks[:, None] != blocks
     if linked.any():
+        in_core = tile["in_core"].to_numpy(zero_copy_only=False)
+        linked &= ~(in_core[:, None] & in_core)
         linked &= ~_met_before(tile["leaders"], tile["leader"][0].as_py())
     n_links = (linked | linked.T) @ tile["copies"].to_numpy()
     ids, found = tile["vec_id"].to_numpy(), n_links > 0
@@ -161,22 +215,85 @@ def _meetings(forms: DataFrame, hashing: CrossPolytopeHash, tables: Sequence[int
     return meetings
 
 
-def _leaders(forms: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """For each distinct vector that meets another in a bucket, the leaders of those buckets."""
-    passes = [_meetings(forms, hashing, tables) for tables in batched(range(hashing.n_tables), _TABLES_PER_PASS)]
+def _leaders(forms: DataFrame, n_forms: int, hashing: CrossPolytopeHash) -> DataFrame:
+    """For each distinct vector that meets another in a bucket, their ``leaders``, and the smallest as ``family``."""
+    per_pass = max(_TABLES_PER_PASS, _LEAST_PROBES_PER_PASS // max(n_forms * hashing.n_probes, 1))
+    passes = [_meetings(forms, hashing, tables) for tables in batched(range(hashing.n_tables), per_pass)]
     met = reduce(DataFrame.union, passes)
-    leaders = settle(met.groupBy("form").agg(F.collect_set("leader").alias("leaders")).join(forms, "form"))
+    leaders = met.groupBy("form").agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("family"))
+    leaders = settle(leaders.join(forms, "form"))
     release(*passes)
     return leaders
 
 
+def _fit_hashing(forms: DataFrame, n_forms: int, threshold: float, recall: float, sample_rows: int) -> CrossPolytopeHash:
+    """Fit the buckets to the vectors of the commonest length among the ``sample_rows`` with the lowest hash."""
+    drawn = flat(forms.orderBy(F.xxhash64("embedding")).limit(sample_rows).select("embedding").toArrow()["embedding"])
+    if not len(drawn):
+        return CrossPolytopeHash.tuned(0, 1, threshold, recall)
+    lengths = drawn.value_lengths().to_numpy()
+    sample = to_matrix(drawn.filter(lengths == np.bincount(lengths).argmax()))
+    return CrossPolytopeHash.fitted(n_forms, sample, threshold, recall)
+
+
+def _with_direction(vectors: DataFrame) -> DataFrame:
+    """Add ``direction``, the embedding at length 1. It is scaled first, so that its squares cannot overflow."""
+    return (
+        vectors.withColumn("peak", F.expr("double(greatest(array_max(embedding), -array_min(embedding)))"))
+        .withColumn("norm", F.expr("sqrt(aggregate(embedding, 0d, (sum, x) -> sum + pow(x / peak, 2)))"))
+        .withColumn("divisors", F.expr("array_repeat(struct(peak, norm), size(embedding))"))
+        .withColumn("direction", F.expr("zip_with(embedding, divisors, (x, by) -> x / by.peak / by.norm)"))
+    )
+
+
+def _cores(candidates: DataFrame, threshold: float, least_rows: int) -> DataFrame:
+    """Each ``form`` in the core of a family of over ``least_rows``, with its links there, shaped like a tile's."""
+    large = candidates.groupBy("family").count().where(F.col("count") > least_rows)
+    members = _with_direction(lookup(candidates, large, "family", "left_semi"))
+    centres = settle(
+        members.select("family", F.posexplode_outer("direction").alias("axis", "x"))
+        .groupBy("family", "axis")
+        .agg(F.avg("x").alias("x"))
+        .groupBy("family")
+        .agg(F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"), F.expr("sqrt(sum(x * x)) AS radius"))
+    )
+    closeness = F.expr("aggregate(zip_with(direction, centre, (x, c) -> x * c), 0d, (sum, x) -> sum + x)")
+    half_angle = ((1 + threshold) / 2) ** 0.5 + _CORE_MARGIN
+    inside = lookup(members, centres, "family", "inner").where(closeness > half_angle * F.col("radius"))
+    inside = settle(inside.select("family", "form", "vec_id", "copies"))
+    totals = inside.groupBy("family").agg(F.sum("copies").alias("total"), F.min("vec_id").alias("b"))
+    cores = settle(lookup(inside, totals, "family").selectExpr("form", "total - copies AS n_links", "vec_id AS a", "b"))
+    release(centres, inside)
+    return cores
+
+
+def _links(candidates: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Count every link once, in the neighbourhood with the smallest leader that both ends lie in.
+
+    Two vectors of one family are therefore compared only in that family's neighbourhood, and not at all in its core.
+    """
+    cores = _cores(candidates, threshold, block_rows)
+    members = (
+        candidates.join(cores.selectExpr("form", "true AS is_core"), "form", "left")
+        .withColumns({"leader": F.explode("leaders"), "weight": F.lit(1), "is_guest": F.lit(False)})
+        .withColumn("in_core", F.expr("is_core IS NOT NULL AND family = leader"))
+        .withColumn("circle", F.expr("IF(in_core OR family < leader, family, NULL)"))
+    )
+    tiled, plans = in_open_tiles(members, "form", block_rows)
+    columns = ["block", "form", "vec_id", "copies", "in_core", "leaders", "embedding"]
+    schema = "form long, n_links long, a long, b long"
+    links = settle(apply_to_tiles(tiled, columns, lambda tile: _verify(tile, threshold), schema).union(cores))
+    release(cores, plans)
+    return links
+
+
 def _digest() -> Column:
     """A 128-bit hash of ``embedding``, by which equal vectors find each other without being shuffled."""
     return F.struct(*[F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")]).alias("digest")
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999, block_rows: int = 512
+    vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999, block_rows: int = 512, sample_rows: int = 1000
 ) -> DataFrame:
     """Per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -188,8 +305,9 @@ def near_duplicate_vectors(
     with one of another length. A row without ``vec_id`` links with nothing, has no component and is kept. Repeated rows
     link with each other. Other columns are ignored.
 
-    Links are counted inside tiles of ``block_rows`` by ``block_rows`` vectors and never become rows. Counting them
-    still takes time in proportion to the square of a group's number of distinct vectors.
+    Links are counted inside tiles of ``block_rows`` by ``block_rows`` vectors and never become rows. A group takes
+    time in proportion to its size times the number of its distinct vectors outside the core. The width of the buckets
+    is fitted to at most ``sample_rows`` vectors, and every vector is hashed.
     """
     is_usable = F.expr(
         """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
@@ -202,15 +320,9 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("form", F.monotonically_increasing_id())
     )
-    n_forms, dimension = forms.select(F.count("*"), F.avg(F.size("embedding"))).first()
-    hashing = CrossPolytopeHash.tuned(n_forms, round(dimension or 1), threshold, recall)
-
-    candidates = _leaders(forms, hashing)
-    members = with_block_count(candidates.withColumns({"leader": F.explode("leaders"), "weight": F.lit(1)}), block_rows)
-    tiled = in_tiles(members.withColumn("block", random_block("form")), F.col("n_blocks"))
-    columns = ["block", "form", "vec_id", "copies", "leaders", "embedding"]
-    schema = "form long, n_links long, a long, b long"
-    links = settle(apply_to_tiles(tiled, columns, lambda tile: _verify(tile, threshold), schema))
+    n_forms = forms.count()
+    candidates = _leaders(forms, n_forms, _fit_hashing(forms, n_forms, threshold, recall, sample_rows))
+    links = _links(candidates, threshold, block_rows)
     release(candidates)
 
     verdicts = (

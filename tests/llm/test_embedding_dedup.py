@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerwatch.llm import jobs
+from ledgerwatch.llm import embedding_dedup, jobs
 from ledgerwatch.llm.embedding_dedup import CrossPolytopeHash, hadamard, near_duplicate_vectors
 from tests.llm.corpus import stored, table
 
@@ -65,6 +65,46 @@ def test_larger_tables_get_finer_buckets_and_more_of_them():
     assert large.n_hashes > small.n_hashes and small.n_tables < large.n_tables < 100
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs lay in the tiles of each run."""
+    apply_to_tiles, totals = embedding_dedup.apply_to_tiles, []
+
+    def counting(tiled, *arguments):
+        tiles = tiled.groupBy("leader", "low", "high").count()
+        totals.append(tiles.selectExpr("nvl(sum(count * (count - 1) / 2), 0)").first()[0])
+        return apply_to_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "apply_to_tiles", counting)
+    return totals
+
+
+def around_one_direction(draw, n, cosine):
+    return turned(draw, np.tile(unit(draw.normal(size=64)), (n, 1)), cosine)
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_vectors_that_share_a_direction_make_few_candidates_and_keep_their_recall(spark, compared, mean_cosine):
+    for n in (2500, 10_000):
+        draw = np.random.default_rng(18)
+        vectors = around_one_direction(draw, n, mean_cosine**0.5)
+        rows = found_rows(spark, np.vstack([vectors, turned(draw, vectors[:300], 0.950001)]))
+        assert np.mean([rows[n + at][2] == at for at in range(300)]) > 0.98
+    assert compared[1] < 10 * compared[0] and compared[1] < 0.02 * 10_000**2 / 2
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, compared):
+    rows = found_rows(spark, around_one_direction(np.random.default_rng(19), 20_000, 0.995))
+    assert {row[2] for row in rows} == {0} and np.mean([row[1] for row in rows]) > 0.999 * 19_999
+    assert max(row[1] for row in rows) == 19_999 and compared[0] < 20_000
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    """The second vector has length 20, so its cosine with the first is 19 / 20."""
+    rows = found_rows(spark, np.array([[1.0, 0, 0, 0, 0], [19, 6, 1, 1, 1], [19, -6, -1, -1, -1.000001]]))
+    assert rows == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_sample_embeddings(spark, small_dir):
     vectors = np.array(stored(small_dir, "embeddings").sort_by("vec_id")["embedding"].to_pylist())
     assert sorted(map(tuple, jobs.similar_embeddings(spark, small_dir).collect())) == expected_rows(vectors)
