@@ -26,7 +26,7 @@ from ledgerwatch.llm.text import (
     window_hashes,
 )
 from ledgerwatch.session import broadcast_model
-from ledgerwatch.sources.scratch import materialize
+from ledgerwatch.sources.scratch import materialize, release
 
 _WORD_TERMS = 768
 _FORM_TERMS = 512
@@ -136,6 +136,7 @@ def fit_neighbour_vote(
     shares = text_function(lambda texts: rows_to_lists(term_shares(texts)), "array<float>")
     described = worded.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", shares("text").alias("terms"))
     sample = described.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).toArrow().sort_by("doc_id")
+    release(chosen)
     if not len(sample):
         return NeighbourVote(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), n_neighbours)
 
