@@ -13,9 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerwatch.errors import InvalidInputError
+from ledgerwatch.functions.times import DAY
 from ledgerwatch.session import configured, no_rows
 from ledgerwatch.sources.location import Location
 
+# For this long after a row was first read, a copy of it is recognized.
+REDELIVERY_SPAN = 30 * DAY
+
 # State lives on disk and not on the heap, and a batch saves only what it changed. A busy key's sessions are merged
 # before the shuffle.
 _STREAM_SETTINGS = {
@@ -37,9 +41,19 @@ def thinned(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(first_of_each, stream.schema)
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose ``key`` was seen before, in any batch."""
-    return thinned(stream, key).dropDuplicates([key])
+def once_each(stream: DataFrame, key: str, remember: int | None = REDELIVERY_SPAN) -> DataFrame:
+    """Drop rows whose ``key`` was read in the last ``remember`` microseconds or, without that limit, ever before.
+
+    The watermark follows the time of the batch, which a replay keeps, and not a time in the row. So no row is too old
+    to count. A key leaves the state once rows are read twice that span after it, and a copy then counts as new.
+    """
+    if remember is None:
+        return thinned(stream, key).dropDuplicates([key])
+    if remember < 1000:
+        raise InvalidInputError(f"keys must be remembered for a millisecond at least, not {remember} microseconds")
+    clocked = thinned(stream, key).withColumn("_read_at", F.current_timestamp())
+    watermarked = clocked.withWatermark("_read_at", f"{remember} microseconds")
+    return watermarked.dropDuplicatesWithinWatermark([key]).drop("_read_at")
 
 
 @dataclass(frozen=True)
