@@ -22,6 +22,8 @@ SCREENING_AUDIT = "screening_audit.jsonl"
 SCREENING_SUMMARY = "screening_summary.csv"
 RULE_AUDIT = "rule_audit.jsonl"
 CANDIDATES = "candidates.csv"
+LATE_PAYMENTS = "late_payments.parquet"
+CORRECTIONS = "corrections.jsonl"
 MODEL = "model"
 EXAMPLES = "examples.parquet"
 PREDICTIONS = "predictions.csv"
