@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.errors import InvalidInputError
 from ledgerwatch.operators.joins import lookup
+from ledgerwatch.plans.lookback import index_audit_trail
 from ledgerwatch.plans.rule_runs import publish_audit
 from ledgerwatch.rules import (
     BUILTIN_RULES,
@@ -18,7 +19,8 @@ from ledgerwatch.rules import (
     RuleRegistry,
     payment_facts,
 )
-from ledgerwatch.rules.evidence import evidence_scalars, has_evidence
+from ledgerwatch.rules.evidence import Scalar, evidence_catalog, evidence_scalars, has_evidence, shared_evidence
+from ledgerwatch.rules.evidence_index import EvidenceIndex
 from ledgerwatch.rules.facts import PAYMENT_FIELDS
 from ledgerwatch.rules.screening import address_ok
 from ledgerwatch.sources import outputs
@@ -48,37 +50,84 @@ def _with_names_and_entries(facts: DataFrame, tables: Tables) -> DataFrame:
     return facts
 
 
-def rule_evidence_trail(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_path: str = DEFAULT_CONFIG_PATH
-) -> DataFrame:
-    """Keep every fired rule's evidence in the audit trail, nested and typed, and read each value back with its path.
+def _stored_trail(out: Outputs) -> DataFrame:
+    return out.read(outputs.RULE_AUDIT, schemas.RULE_AUDIT)
 
-    This job is the template for rules with evidence of their own. Beside the configured rules, one records the channel
-    and the payer of a payment from a bad address, and one the watchlist entries that match either party.
-    """
+
+def _new_trail(tables: Tables, out: Outputs, config_path: str) -> DataFrame:
     registry, standard = RuleRegistry(inherit=BUILTIN_RULES), RuleConfig.from_yaml(config_path)
     registry.register("bad_address", weight=90)(_bad_address)
     registry.register("listed_party", weight=10)(_listed_party)
     engine = RuleEngine(standard.with_rules("bad_address", "listed_party"), registry)
 
-    tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
     payments = tables.read("payments", *PAYMENT_FIELDS, "device_id", "ip")
     facts = payment_facts(payments, engine.history, tables.read("payer_profiles"), tables.read("watchlist"))
     release(publish_audit(engine.audit_records(_with_names_and_entries(facts, tables)), out))
-    return evidence_scalars(out.read(outputs.RULE_AUDIT, schemas.RULE_AUDIT))
-
+    return _stored_trail(out)
 
-def records_with_evidence(spark: SparkSession, run_dir: str, rule_name: str, path: str, json_value: str) -> DataFrame:
-    """Find the records of a stored audit trail in which a rule recorded a value at a path.
 
-    The value is written as JSON, so that ``"7"``, ``7``, ``true`` and ``null`` all differ. In the path, ``*`` stands
-    for any position of a list: ``matches.*.list_type``.
-    """
+def _scalar_of(json_value: str) -> Scalar:
     try:
         wanted = json.loads(json_value)
     except json.JSONDecodeError as error:
         raise InvalidInputError(f"{json_value} is not a JSON value; put a text in double quotes") from error
     if isinstance(wanted, list | dict):
         raise InvalidInputError("only a single value can be looked for; extend the path to reach one")
-    trail = Outputs(spark, run_dir).read(outputs.RULE_AUDIT, schemas.RULE_AUDIT)
-    return trail.where(has_evidence(rule_name, path, wanted))
+    return wanted
+
+
+def rule_evidence_trail(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_path: str = DEFAULT_CONFIG_PATH
+) -> DataFrame:
+    """Keep every fired rule's evidence in the audit trail, nested and typed, and read each value back with its path.
+
+    This job is the template for rules with evidence of their own. Beside the configured rules, one records the channel
+    and the payer of a payment from a bad address, and one the watchlist entries that match either party.
+    """
+    return evidence_scalars(_new_trail(Tables(spark, data_dir), Outputs(spark, out_dir), config_path))
+
+
+def _trail_of(spark: SparkSession, data_dir: str, run_dir: str | None) -> DataFrame:
+    out = Outputs(spark, run_dir)
+    return _stored_trail(out) if run_dir else _new_trail(Tables(spark, data_dir), out, DEFAULT_CONFIG_PATH)
+
+
+def evidence_path_catalog(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """List the paths and types that each rule's evidence has, so that an auditor knows what can be asked for.
+
+    It reads the audit trail in ``run_dir`` or, without one, first writes that of ``rule_evidence_trail``.
+    """
+    return evidence_catalog(_trail_of(spark, data_dir, run_dir))
+
+
+def shared_evidence_leads(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, min_payers: int = 2
+) -> DataFrame:
+    """Find the devices, addresses, listed parties and other texts that turn up in the evidence of several payers.
+
+    It reads the audit trail in ``run_dir`` or, without one, first writes that of ``rule_evidence_trail``.
+    """
+    return shared_evidence(_trail_of(spark, data_dir, run_dir), min_payers)
+
+
+def records_with_evidence(spark: SparkSession, run_dir: str, rule_name: str, path: str, json_value: str) -> DataFrame:
+    """Find the records of a stored audit trail in which a rule recorded a value at a path.
+
+    The value is written as JSON, so that ``"7"``, ``7``, ``true`` and ``null`` all differ. In the path, ``*`` stands
+    for any position of a list: ``matches.*.list_type``.
+    """
+    wanted = _scalar_of(json_value)
+    return _stored_trail(Outputs(spark, run_dir)).where(has_evidence(rule_name, path, wanted))
+
+
+def index_evidence(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Index a stored audit trail's records and their evidence, unless that has been done, and give its first page."""
+    first_page = index_audit_trail(spark, run_dir)
+    EvidenceIndex.build(Outputs(spark, run_dir))
+    return first_page
+
+
+def stored_evidence(spark: SparkSession, run_dir: str, rule_name: str, path: str, json_value: str) -> DataFrame:
+    """Answer as ``records_with_evidence`` does, from the trail as last indexed, without a scan for a rare value."""
+    wanted = _scalar_of(json_value)
+    return EvidenceIndex.open(Outputs(spark, run_dir)).search(rule_name, path, wanted)

@@ -3,7 +3,7 @@
 A *path* leads into evidence by names and zero-based positions, joined with dots: ``matches.0.list_type``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,10 +54,23 @@ def values_at(evidence: Column, path: str) -> Column:
     return reduce(_step_into, path.split("."), F.array(evidence))
 
 
+def _kind_of(value: Scalar) -> str:
+    if value is None:
+        return "null"
+    return "boolean" if isinstance(value, bool) else "text" if isinstance(value, str) else "number"
+
+
+def as_scalar(value: Scalar) -> dict[str, Column]:
+    """A value in the columns that ``evidence_scalars`` gives it."""
+    own = _kind_of(value)
+    typed = {f"{kind}_value": F.lit(value if kind == own else None).cast(to) for kind, to in _SQL_TYPES.items()}
+    return {"value_type": F.lit(own), **typed}
+
+
 def _equals(value: Column, wanted: Scalar) -> Column:
     if wanted is None:
         return F.is_variant_null(value)
-    kind = "boolean" if isinstance(wanted, bool) else "text" if isinstance(wanted, str) else "number"
+    kind = _kind_of(wanted)
     return F.when(_type_of(value) == kind, value.cast(_SQL_TYPES[kind]) == F.lit(wanted))
 
 
@@ -71,14 +84,16 @@ def has_evidence(rule_name: str, path: str, wanted: Scalar) -> Column:
     return F.exists("rules_triggered", fits)
 
 
-def evidence_scalars(trail: DataFrame) -> DataFrame:
-    """One row per ``tx_id``, ``rule_name`` and ``path`` to a scalar, nulls included, at any depth.
+def evidence_scalars(trail: DataFrame, fields: Sequence[str] = ("tx_id",), positions: bool = True) -> DataFrame:
+    """One row per scalar, nulls included, at any depth: some ``fields`` of its record, ``rule_name`` and ``path``.
 
     ``value_type`` says which of ``number_value``, ``text_value`` and ``boolean_value`` holds it. Empty lists and
-    objects give no row. Each pass opens one level, of only the values that are still nested.
+    objects give no row. Without ``positions``, paths have ``*`` in their place. Each pass opens one level, of only the
+    values that are still nested.
     """
-    hits = trail.select("tx_id", F.inline("rules_triggered"))
-    nested = hits.selectExpr("tx_id", "name AS rule_name", "STRING(NULL) AS path", "metadata AS nested")
+    position = F.col("pos").cast("string") if positions else F.lit(ANY_POSITION)
+    hits = trail.select(*fields, F.expr("explode(rules_triggered) AS hit"))
+    nested = hits.selectExpr(*fields, "hit.name AS rule_name", "STRING(NULL) AS path", "hit.metadata AS nested")
     parts = trail.sparkSession.tvf.variant_explode(F.col("nested").outer())
     typed = {f"{kind}_value": (kind, F.col("value").cast(sql_type)) for kind, sql_type in _SQL_TYPES.items()}
     typed["nested"] = ("nested", F.col("value"))
@@ -87,9 +102,9 @@ def evidence_scalars(trail: DataFrame) -> DataFrame:
         opened = nested.lateralJoin(parts).withColumn("value_type", _type_of(F.col("value")))
         level, found = materialize_and_measure(
             opened.select(
-                "tx_id",
+                *fields,
                 "rule_name",
-                F.expr("concat_ws('.', path, nvl(key, STRING(pos))) AS path"),
+                F.concat_ws(".", "path", F.coalesce("key", position)).alias("path"),
                 "value_type",
                 *[F.when(F.col("value_type") == kind, value).alias(name) for name, (kind, value) in typed.items()],
             ),
@@ -98,3 +113,34 @@ def evidence_scalars(trail: DataFrame) -> DataFrame:
         levels.append(level.where("value_type <> 'nested'").drop("nested"))
         nested, n_nested = level.where("value_type = 'nested'").select(nested.columns), found["n_nested"]
     return reduce(DataFrame.union, levels)
+
+
+def evidence_catalog(trail: DataFrame) -> DataFrame:
+    """What there is to ask for: per ``rule_name``, ``path`` and ``value_type``, counts and the range of its numbers.
+
+    A path has ``*`` for all positions of a list. One that holds values of several types has a row for each.
+    """
+    scalars = evidence_scalars(trail, positions=False)
+    value = F.when(F.col("value_type") != "null", F.struct(*[f"{kind}_value" for kind in _SQL_TYPES]))
+    return scalars.groupBy("rule_name", "path", "value_type").agg(
+        F.expr("count(*) AS n_values"),
+        F.expr("count(DISTINCT tx_id) AS n_records"),
+        F.count_distinct(value).alias("n_distinct"),
+        F.expr("min(number_value) AS min_number"),
+        F.expr("max(number_value) AS max_number"),
+    )
+
+
+def shared_evidence(trail: DataFrame, min_payers: int = 2) -> DataFrame:
+    """The texts, other than the empty one, that a rule recorded at one path for ``min_payers`` or more payers.
+
+    Payers are counted and never paired, so a text that most records share is still one row.
+    """
+    texts = evidence_scalars(trail, ("tx_id", "payer_id", "ts"), positions=False).where("text_value <> ''")
+    leads = texts.groupBy("rule_name", "path", "text_value").agg(
+        F.expr("count(DISTINCT payer_id) AS n_payers"),
+        F.expr("count(DISTINCT tx_id) AS n_records"),
+        F.expr("min(ts) AS first_ts"),
+        F.expr("max(ts) AS last_ts"),
+    )
+    return leads.where(F.col("n_payers") >= min_payers)

@@ -69,7 +69,12 @@ class RecordStore:
     def _table(self, name: str) -> SortedTable:
         return SortedTable.open(self.folder / name)
 
-    def _records_at(self, places: DataFrame) -> DataFrame:
+    def version(self) -> str:
+        """The version of the records that the store was built from."""
+        return (self.folder / _VERSION).read_text()
+
+    def records_at(self, places: DataFrame) -> DataFrame:
+        """The records whose ``row_no`` an index has found, once each."""
         first = [row.row_no for row in places.select("row_no").take(MAX_FETCHED + 1)]
         records = self._table("records")
         return records.at(first) if len(first) <= MAX_FETCHED else records.all().join(places, "row_no", "left_semi")
@@ -80,7 +85,7 @@ class RecordStore:
 
     def record(self, tx_id: str) -> DataFrame:
         """The record with exactly this id, if there is one. It takes one row group of each of two tables."""
-        return self._records_at(self._table("ids").at([tx_id]))
+        return self.records_at(self._table("ids").at([tx_id]))
 
     def page(self, page_no: int, page_rows: int = PAGE_ROWS) -> DataFrame:
         """One page, counted from 1, in order. A page before the first or after the last is empty."""
@@ -91,7 +96,7 @@ class RecordStore:
         """All records whose payment or payer id contains the text, ignoring case and spaces around it."""
         wanted = substrings.search_form(F.lit(text))
         probe = self.folder.spark.range(1).select(substrings.probe_of(wanted)).first()[0]
-        candidates = self._records_at(self._table("grams").starting_with(probe))
+        candidates = self.records_at(self._table("grams").starting_with(probe))
         return candidates.where(substrings.contains_text(SEARCHED_FIELDS, wanted))
 
     def search_all(self, searches: DataFrame) -> DataFrame:

@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.errors import InvalidInputError, MissingInputError
-from ledgerwatch.plans.evidence import records_with_evidence, rule_evidence_trail
+from ledgerwatch.plans.evidence import (
+    evidence_path_catalog,
+    index_evidence,
+    records_with_evidence,
+    rule_evidence_trail,
+    stored_evidence,
+)
 from ledgerwatch.plans.rule_runs import publish_audit
 from ledgerwatch.rules import Check, RuleConfig, RuleEngine, RuleRegistry
-from ledgerwatch.rules.evidence import evidence_scalars
+from ledgerwatch.rules.evidence import evidence_scalars, shared_evidence
+from ledgerwatch.rules.evidence_index import EvidenceIndex
 from ledgerwatch.sources import outputs
 from ledgerwatch.sources.outputs import Outputs
+from ledgerwatch.sources.record_store import RecordStore
 from tests import made_up
 from tests.made_up import payment
+from tests.test_record_store import SMALL, rows_read
 
 # Awkward texts, made up for the test.
 TEXTS = ["", " 7 ", "7", "true", "null", '{"a": 1}', 'say "no"\\\n\t\x00', "漢字 😀"]
@@ -40,6 +49,7 @@ def run_dir(spark, tmp_path_factory):
         made_up.frame(spark, "payments", payments).drop("received_at")
     )
     publish_audit(audit, Outputs(spark, folder))
+    index_evidence(spark, str(folder))
     return folder
 
 
@@ -84,8 +94,9 @@ def test_every_scalar_comes_back_with_its_path_and_type(spark, run_dir):
         ("texts.*", "", [1, 2]),
     ],
 )
-def test_records_are_found_by_path_and_typed_value(spark, run_dir, path, value, found):
-    records = records_with_evidence(spark, str(run_dir), "anything", path, json.dumps(value))
+@pytest.mark.parametrize("search", [records_with_evidence, stored_evidence])
+def test_records_are_found_by_path_and_typed_value(spark, run_dir, search, path, value, found):
+    records = search(spark, str(run_dir), "anything", path, json.dumps(value))
     assert sorted(int(row.tx_id[2:]) for row in records.collect()) == found
 
 
@@ -107,3 +118,47 @@ def test_watchlist_entries_of_both_sides_are_listed_once_in_order(spark, tmp_pat
         *("C1", "sanctions", "B1", None, "C1", "pep"),
         *("C1", "sanctions", "C1", "pep"),
     ]
+
+
+def test_the_catalog_merges_positions_but_not_names_or_types(spark, run_dir):
+    assert {row[1:3]: row[3:] for row in evidence_path_catalog(spark, "", str(run_dir)).collect()} == {
+        ("texts.*", "text"): (2 * len(TEXTS), 2, len(TEXTS), None, None),
+        ("deep.*.0.*.n", "number"): (2, 2, 2, 0.1, 1e15),
+        ("deep.*.0.*.none", "null"): (2, 2, 0, None, None),
+        ("free", "text"): (1, 1, 1, None, None),
+        ("free.*", "boolean"): (1, 1, 1, None, None),
+        ("free.*", "number"): (1, 1, 1, 7, 7),
+        ("free.*.k", "text"): (1, 1, 1, None, None),
+        ("on", "text"): (2, 2, 1, None, None),
+    }
+
+
+def device_trail(spark, n_records):
+    """Every third record names the default device twice, and the others one of their own. Payers take turns."""
+    devices = "IF(id % 3 = 0, array('default', '', 'default'), array('device ' || id))"
+    evidence = f"parse_json(to_json(struct({devices} AS ids)))"
+    return spark.range(n_records).selectExpr(
+        "format_string('TX%04d', id) AS tx_id",
+        "'C' || id % 5 AS payer_id",
+        "TIMESTAMP_NTZ'2025-03-10 12:00:00' + id * INTERVAL 1 MICROSECOND AS ts",
+        f"array(struct('device' AS name, {evidence} AS metadata)) AS rules_triggered",
+    )
+
+
+def test_shared_texts_count_each_payer_and_record_once(spark):
+    trail, last = device_trail(spark, 19), made_up.NOON + 18 * made_up.MICROSECOND
+    assert shared_evidence(trail).collect() == [("device", "ids.*", "default", 5, 7, made_up.NOON, last)]
+    assert shared_evidence(trail, min_payers=6).isEmpty()
+
+
+def test_the_index_reads_little_for_a_rare_value_and_loses_nothing_of_a_frequent_one(spark, tmp_path):
+    out = Outputs(spark, tmp_path)
+    RecordStore.of(device_trail(spark, 3300), "first", out, SMALL)
+    index = EvidenceIndex.build(out, SMALL)
+    rare = index.search("device", "ids.0", "device 1234")
+    assert 0 < rows_read(rare) <= SMALL.group_rows and [row.tx_id for row in rare.collect()] == ["TX1234"]
+    assert [index.search("device", path, "default").count() for path in ("ids.*", "ids.1")] == [1100, 0]
+
+    RecordStore.of(device_trail(spark, 5), "second", out)
+    with pytest.raises(MissingInputError, match="no evidence index"):
+        EvidenceIndex.open(out)
