@@ -23,7 +23,7 @@ from ledgerwatch.sources.location import Location
 from ledgerwatch.sources.scratch import materialize, release
 from ledgerwatch.streaming.feeds import StreamJob, thinned
 from ledgerwatch.streaming.listed_payments import with_listed_payments
-from ledgerwatch.streaming.payer_state import first_busy_payers
+from ledgerwatch.streaming.payer_state import KeyLayout
 
 MAX_GUESTS = 100_000
 
@@ -116,7 +116,7 @@ class ArrivalOrderLists:
         span: int = DAY,
     ):
         self.stream, self.folder, self.emit, self.small_amount, self.span = stream, folder, emit, small_amount, span
-        self.busy_payers = first_busy_payers(folder, busy_payers)
+        self._layout = KeyLayout.first(folder, busy_payers, 0)
 
     def job(self, result: Callable[[], DataFrame]) -> StreamJob:
         """The job that keeps the lists."""
@@ -128,7 +128,7 @@ class ArrivalOrderLists:
             (epoch_micros("ts") + self.span).alias("kept_until"),
             is_entry.eqNullSafe(True).alias("is_entry"),
         )
-        listed = with_listed_payments(arrivals, self.busy_payers)
+        listed = with_listed_payments(arrivals, self._layout)
         return StreamJob(listed, self.folder / "checkpoint", self._process, result, output_mode="append")
 
     def _process(self, listed: DataFrame, number: int) -> None:

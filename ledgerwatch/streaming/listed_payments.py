@@ -5,7 +5,7 @@ that none of them removes. A busy payer is dealt over several slices. Of the oth
 the *peaks*: those made after every payment that arrived later. Whatever any arrival removes, a peak removes too.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from ledgerwatch.streaming.packed_list import PackedList, values_of
-from ledgerwatch.streaming.payer_state import n_slices_of
+from ledgerwatch.streaming.payer_state import KeyLayout
 
 _ROW_SCHEMA = "received long, tx_id string, beneficiary_id string, made long, kept_until long, is_entry boolean"
 
@@ -73,9 +73,9 @@ def _with_peaks(arrivals: DataFrame) -> DataFrame:
     return arrivals.mapInArrow(mark, arrivals.withColumn("is_peak", F.expr("BOOLEAN(NULL)")).schema)
 
 
-def with_listed_payments(arrivals: DataFrame, busy_payers: Mapping[str, int]) -> DataFrame:
+def with_listed_payments(arrivals: DataFrame, layout: KeyLayout) -> DataFrame:
     """A stream of each distinct arrival, with ``batch_no`` 1, and of its payer's entries so far, with 0."""
-    dealt = _with_peaks(arrivals.withColumn("n_slices", n_slices_of(busy_payers))).selectExpr(
+    dealt = _with_peaks(arrivals.withColumn("n_slices", layout.n_slices())).selectExpr(
         "*", "explode(IF(is_peak, sequence(0, n_slices - 1), array(pmod(hash(tx_id), n_slices)))) AS slice"
     )
     keyed = dealt.selectExpr("payer_id", "slice", *_Arrival._fields, "slice = pmod(hash(tx_id), n_slices) AS is_own")
