@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup
+from ledgerwatch.session import in_bounded_tasks
 
 # A trigram and the characters after it.
 GRAM_CHARS = 3 + 9
 
+MAX_BROADCAST_TEXTS = 1_000_000
+
+# A task verifies the candidates that this many cut grams give.
+GRAMS_PER_TASK = 2_000_000
+
 
 def search_form(text: Column | str) -> Column:
     """A search text as it is matched: in lower case, without spaces around it."""
@@ -49,13 +55,16 @@ def match_all(searches: DataFrame, index: DataFrame, rows: DataFrame, fields: Se
     not the product of searches and rows.
     """
     probes = searches.select("search_text", probe_of(F.col("search_text")).alias("probe"))
-    lengths = F.lit(probes.agg(F.collect_set(F.length("probe"))).first()[0]).cast("array<int>")
+    lengths, n_texts = probes.agg(F.collect_set(F.length("probe")), F.count("*")).first()
+    # Most rows share some short grams. Either hash join lets those stream by, where a merge join would sort them.
+    probes = probes.hint("broadcast" if n_texts <= MAX_BROADCAST_TEXTS else "shuffle_hash")
     beginnings = (
-        index.withColumn("n_chars", F.explode(lengths))
+        index.withColumn("n_chars", F.explode(F.lit(lengths).cast("array<int>")))
         .where("n_chars <= length(gram)")
         .selectExpr("left(gram, n_chars) AS probe", row_id)
     )
     candidates = lookup(beginnings, probes, "probe", "inner").select(row_id, "search_text")
     # Sharing one partitioning, the join and the removal of repeats shuffle the candidates once.
-    once_each = candidates.repartition(row_id).distinct()
+    n_tasks = index.count() * len(lengths) / GRAMS_PER_TASK
+    once_each = in_bounded_tasks(candidates.repartition(row_id), n_tasks, row_id).distinct()
     return once_each.join(rows, row_id).where(contains_text(fields, F.col("search_text")))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.operators.substrings import search_form
+from ledgerwatch.session import configured, task_count
 from ledgerwatch.sources import outputs
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.record_store import PAGE_ROWS, RecordStore
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.tables import Tables, version_of
 
+# A record matches dozens of short texts, and counting their payers takes a hash table entry for each.
+_RECORDS_PER_TASK = 20_000
+
 
 def _archive_store(tables: Tables, store_dir: str | None) -> RecordStore:
     records, version = tables.read("audit_archive"), tables.version("audit_archive")
@@ -29,7 +33,13 @@ def archive_lookback_search(spark: SparkSession, data_dir: str, store_dir: str |
     searches = materialize(texts.distinct())
     store = _archive_store(tables, store_dir)
     counts = ("count(*) AS n_matches", "count(DISTINCT payer_id) AS n_payers", "min(row_no) AS row_no")
-    found = store.search_all(searches).groupBy("search_text").agg(*map(F.expr, counts))
+    n_tasks = max(store.all().count() // _RECORDS_PER_TASK, task_count(spark))
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    with configured(spark, small_tasks):
+        found = materialize(store.search_all(searches).groupBy("search_text").agg(*map(F.expr, counts)))
     return searches.join(found.join(store.all(), "row_no"), "search_text", "left").selectExpr(
         "search_text",
         "nvl(n_matches, 0) AS n_matches",

@@ -50,9 +50,7 @@ class SortedTable:
             f"parquet.bloom.filter.expected.ndv#{table.key}": layout.group_rows,
         }
         rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**options).parquet(table._path())
-        by_file = table.all().groupBy(F.col("_metadata.file_name").alias("file"))
-        fences = by_file.agg(F.min(table.key).alias("low"), F.max(table.key).alias("high"))
-        fences.write.parquet((folder / _FENCES).path)
+        table._find_fences().write.parquet((folder / _FENCES).path)
         (folder / _ABOUT).write_text(json.dumps({"key": table.key, "schema": rows.schema.jsonValue()}))
         return table
 
@@ -81,6 +79,13 @@ class SortedTable:
         overlaps = (F.substring("low", 1, len(prefix)) <= prefix) & (F.col("high") >= prefix)
         return self._files(overlaps).where(F.col(self.key).startswith(prefix))
 
+    def _find_fences(self) -> DataFrame:
+        """Each file's first and last key. Spark would sort all rows to take the least and the greatest of texts."""
+        keys = self.all().selectExpr("_metadata.file_name AS file", "_metadata.row_index AS at", f"{self.key} AS key")
+        ends = keys.groupBy("file").agg(F.max("at").alias("last"))
+        outermost = keys.join(F.broadcast(ends), "file").where("at = 0 OR at = last")
+        return outermost.groupBy("file").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+
     def _path(self, file: str = "") -> str:
         return (self.folder / _ROWS / file).path
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import cli, triage
 from ledgerwatch.errors import MissingInputError
+from ledgerwatch.operators import substrings
 from ledgerwatch.plans import lookback, rule_runs
 from ledgerwatch.session import concurrently
 from ledgerwatch.sources import record_store
@@ -100,6 +101,17 @@ def test_all_fragments_at_once_equal_a_scan(spark, store, records):
     assert [sorted(found.get(text, [])) for text in texts] == [matches(records, text) for text in texts]
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_a_larger_index_is_searched_in_more_tasks(spark, store, records, monkeypatch, max_broadcast):
+    monkeypatch.setattr(substrings, "GRAMS_PER_TASK", 500)
+    monkeypatch.setattr(substrings, "MAX_BROADCAST_TEXTS", max_broadcast)
+    searches = materialize(spark.createDataFrame([("0",)], "search_text string"))
+    placed = store.search_all(searches).withColumn("task", F.spark_partition_id())
+    per_task = placed.groupBy("task").agg(F.collect_list("row_no")).collect()
+    assert sorted(row_no for _, found in per_task for row_no in found) == matches(records, "0")
+    assert max(len(found) for _, found in per_task) < len(records) / 20
+
+
 def test_lookback_reuses_its_store_until_the_archive_changes(spark, tmp_path):
     archive = [payment(n, ts=NOON - timedelta(minutes=n), payer_id=f"C{n % 2}") for n in range(60)]
     watchlist = [{"entry_id": n, "entity_id": text} for n, text in enumerate([" TX0003 ", "c1", "  ", "zz", None])]
