@@ -1,4 +1,4 @@
-"""Groups, routes and diffusion over tables of edges. Every pass is stored, so lineage stays short."""
+"""Groups and routes over tables of edges. Every pass is stored, so lineage stays short."""
 
 from functools import reduce
 from math import ceil
@@ -145,33 +145,3 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
         settled = nodes.where("settled AND best IS NOT NULL")
         reached.append(settled.selectExpr("node", "INT(best.length) AS hops", "best.target"))
         routes = _extend_routes(routes, nodes)
-
-
-def diffuse(nodes: DataFrame, edges: DataFrame, relative_error: float, absolute_error: float) -> DataFrame:
-    """Solve ``value = own / 2 + (weighted mean of the neighbours' values) / 2`` for every ``node`` with an ``own`` of
-    0 or more, and add ``n_neighbours``. ``edges`` has a ``weight`` for both directions of each ``(node, neighbour)``.
-
-    The weights are symmetric, so over-relaxed passes cut the error to a quarter each, where plain ones halve it. What a
-    plain step would still change bounds the error that is left, and decides when to stop.
-    """
-    sizes = edges.groupBy("node").agg(F.expr("count(*) AS n_neighbours"), F.expr("sum(weight) AS total_weight"))
-    fixed = ("node", "own", "n_neighbours", "total_weight")
-    known = materialize(nodes.join(sizes, "node", "left").fillna({"n_neighbours": 0}))
-    state, spent = known.where("n_neighbours > 0").selectExpr(*fixed, "own AS guess", "own AS last_guess"), []
-    relaxation = 2 / (1 + (1 - 0.5**2) ** 0.5)
-    while True:
-        heard = lookup(edges, state.selectExpr("node AS neighbour", "guess"), "neighbour", "inner")
-        state, errors = materialize_and_measure(
-            state.join(heard.groupBy("node").agg(F.expr("sum(weight * guess) AS heard")), "node")
-            .withColumn("value", F.expr("(own + heard / total_weight) / 2"))
-            .selectExpr(
-                *fixed, "value", "guess AS last_guess", f"last_guess + {relaxation}D * (value - last_guess) AS guess"
-            ),
-            bound=F.expr("nvl(max(abs(value - last_guess)), 0)"),
-            least=F.expr("nvl(min(value), 0)"),
-        )
-        release(*spent)
-        spent = [state]
-        if not errors["bound"] > max(absolute_error, relative_error * (errors["least"] - errors["bound"])):
-            alone = known.where("n_neighbours = 0").withColumn("value", F.col("own"))
-            return alone.unionByName(state.select(alone.columns)).drop("total_weight")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.times import HOUR
 from ledgerwatch.functions.verdicts import STR
 from ledgerwatch.ml.labels import latest_reviews
+from ledgerwatch.operators.diffusion import diffuse
 from ledgerwatch.operators.flows import with_onward_transfers
-from ledgerwatch.operators.graph import connected_components, diffuse, nearest_targets
+from ledgerwatch.operators.graph import connected_components, nearest_targets
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.outputs import Outputs
 from ledgerwatch.sources.scratch import materialize
