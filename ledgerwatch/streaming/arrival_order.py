@@ -114,9 +114,10 @@ class ArrivalOrderLists:
         busy_payers: Mapping[str, int] | None = None,
         small_amount: float = 20000,
         span: int = DAY,
+        n_bundles: int = 0,
     ):
         self.stream, self.folder, self.emit, self.small_amount, self.span = stream, folder, emit, small_amount, span
-        self._layout = KeyLayout.first(folder, busy_payers, 0)
+        self._layout = KeyLayout.first(folder, busy_payers, n_bundles)
 
     def job(self, result: Callable[[], DataFrame]) -> StreamJob:
         """The job that keeps the lists."""

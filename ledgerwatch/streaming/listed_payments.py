@@ -3,9 +3,11 @@
 A key is read only when a payment arrives for it. It hands back its list and the new arrivals, and keeps the entries
 that none of them removes. A busy payer is dealt over several slices. Of the other slices' arrivals, a slice needs only
 the *peaks*: those made after every payment that arrived later. Whatever any arrival removes, a peak removes too.
+Ordinary payers may share a key, as in ``payer_state``.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pandas as pd
@@ -17,7 +19,8 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from ledgerwatch.streaming.packed_list import PackedList, values_of
 from ledgerwatch.streaming.payer_state import KeyLayout
 
-_ROW_SCHEMA = "received long, tx_id string, beneficiary_id string, made long, kept_until long, is_entry boolean"
+_ROW_SCHEMA = """
+    received long, tx_id string, beneficiary_id string, made long, kept_until long, is_entry boolean, member string"""
 
 # An entry that is handed back removes nothing any more.
 _LONG_AGO = -(2**62)
@@ -30,33 +33,44 @@ class _Arrival(NamedTuple):
     made: int
     kept_until: int
     is_entry: bool
+    member: str | None = None
+
+
+def _advance(before: list[_Arrival], is_own: Mapping[_Arrival, bool]) -> tuple[list[_Arrival], list[tuple]]:
+    """One payer's list after some arrivals, and the rows to hand back with their ``batch_no``."""
+    arrived = sorted(is_own.keys() - before[-1:])
+    kept, newest = [], _LONG_AGO
+    for row in reversed(before + arrived):
+        stays = row.is_entry and row.kept_until >= newest
+        if (stays or not kept) and is_own.get(row, True):
+            kept.append(row._replace(is_entry=stays))
+        newest = max(newest, row.made)
+    entries = [(0, *entry._replace(made=_LONG_AGO)) for entry in before if entry.is_entry]
+    return kept[::-1], entries + [(1, *arrival) for arrival in arrived if is_own[arrival]]
 
 
 class _ListedPayments(StatefulProcessor):
-    """The stored list ends with the key's last arrival, entry or not, because only a copy of that can still come."""
+    """A payer's stored list ends with its last arrival, entry or not, because only a copy of that can still come."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.listed = PackedList(handle, "listed", _Arrival)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], clock: TimerValues) -> Iterator[pd.DataFrame]:
-        before, is_own = self.listed.read(), {}
+        lists, arrivals, handed_back = defaultdict(list), defaultdict(dict), []
+        for entry in self.listed.read():
+            lists[entry.member].append(entry)
         for frame in rows:
-            is_own |= {_Arrival(*values): own for own, *values in values_of(frame, ["is_own", *_Arrival._fields])}
-        arrived = sorted(is_own.keys() - before[-1:])
-        own = [arrival for arrival in arrived if is_own[arrival]]
-
-        kept, newest = [], _LONG_AGO
-        for row in reversed(before + arrived):
-            stays = row.is_entry and row.kept_until >= newest
-            if is_own.get(row, True) and (stays or not kept):
-                kept.append(row._replace(is_entry=stays))
-            newest = max(newest, row.made)
-        self.listed.replace(kept[::-1])
-
-        handed_back = [(key[0], 0, *entry._replace(made=_LONG_AGO)) for entry in before if entry.is_entry]
-        handed_back += [(key[0], 1, *arrival) for arrival in own]
+            for is_own, *values in values_of(frame, ["is_own", *_Arrival._fields]):
+                arrival = _Arrival._make(values)
+                arrivals[arrival.member][arrival] = is_own
+
+        for member, arrived in arrivals.items():
+            lists[member], shown = _advance(lists[member], arrived)
+            handed_back += shown
+        self.listed.replace([entry for entries in lists.values() for entry in entries])
         if handed_back:
-            yield pd.DataFrame(handed_back, columns=["payer_id", "batch_no", *_Arrival._fields])
+            columns = ["payer_id", "batch_no", *_Arrival._fields]
+            yield pd.DataFrame([(key[0], *row) for row in handed_back], columns=columns)
 
 
 def _with_peaks(arrivals: DataFrame) -> DataFrame:
@@ -78,6 +92,8 @@ def with_listed_payments(arrivals: DataFrame, layout: KeyLayout) -> DataFrame:
     dealt = _with_peaks(arrivals.withColumn("n_slices", layout.n_slices())).selectExpr(
         "*", "explode(IF(is_peak, sequence(0, n_slices - 1), array(pmod(hash(tx_id), n_slices)))) AS slice"
     )
-    keyed = dealt.selectExpr("payer_id", "slice", *_Arrival._fields, "slice = pmod(hash(tx_id), n_slices) AS is_own")
+    is_own = F.expr("slice = pmod(hash(tx_id), n_slices) AS is_own")
+    keyed = dealt.withColumn("member", layout.member()).select(is_own, *layout.key(F.col("slice")), *_Arrival._fields)
     schema = f"payer_id string, batch_no long, {_ROW_SCHEMA}"
-    return keyed.groupBy("payer_id", "slice").transformWithStateInPandas(_ListedPayments(), schema, "append", "none")
+    listed = keyed.groupBy("payer_id", "slice").transformWithStateInPandas(_ListedPayments(), schema, "append", "none")
+    return listed.withColumn("payer_id", F.coalesce("member", "payer_id")).drop("member")
