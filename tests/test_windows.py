@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -117,6 +118,17 @@ def test_a_payment_repeated_very_often_is_merged_before_the_shuffle(spark):
     assert sliced.where("tx_id = 'TX0077'").count() == 1
 
 
+@pytest.mark.parametrize("n_payers", [1, 4000])
+def test_more_payments_are_counted_in_more_tasks(spark, monkeypatch, n_payers):
+    monkeypatch.setattr("ledgerwatch.operators.history.ROWS_PER_TASK", 50)
+    payments = spark.range(8000).selectExpr(
+        "format_string('%04d', id) AS tx_id", f"STRING(id % {n_payers}) AS payer_id", "TIMESTAMP_NTZ'2025-03-01' AS ts"
+    )
+    counted = with_history(payments, [Count()]).withColumn("task", F.spark_partition_id()).collect()
+    assert {int(row.tx_id): row[Count().name] for row in counted} == {n: n // n_payers + 1 for n in range(8000)}
+    assert max(Counter(row.task for row in counted).values()) < 800
+
+
 def test_contradictory_counts_are_refused():
     with pytest.raises(ValueError, match="among_last"):
         Count(within=MINUTE, among_last=5)
