@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,21 @@ def test_stored_fragments_may_come_back_in_any_order(spark, configure, monkeypat
     assert found == {0: [], 1: [(0, len(text.encode()))]}
 
 
+def test_crowded_copies_are_stored_in_few_uses_and_small_row_groups(spark, monkeypatch):
+    spent = []
+    monkeypatch.setattr(repeats, "_FRAGMENTS_PER_ROW", 10_000)
+    monkeypatch.setattr(repeats, "release", spent.append)
+    text = prose(random.Random(6), 100)
+    n_bytes, marked = len(text.encode()), with_repeated_spans(numbered(spark, [text] * 200), crowded_from=5)
+    assert dict(marked.select("doc_id", "repeated").collect()) == {n: [(0, n_bytes)] if n else [] for n in range(200)}
+
+    (fragments,) = (stored for stored in spent if "use_form" in stored.columns)
+    assert fragments.selectExpr("sum(size(use_form))").first()[0] < 200 * n_bytes / 5
+    files = [pq.read_metadata(path) for path in fragments.inputFiles()]
+    group_rows = [file.row_group(at).num_rows for file in files for at in range(file.num_row_groups)]
+    assert sum(group_rows) > 4 and max(group_rows) <= 2
+
+
 def test_sample_documents(spark, small_dir):
     texts = stored_texts(small_dir)
     expected = []
