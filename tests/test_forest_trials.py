@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 
 from ledgerwatch.ml.forests import grow_trees
+from ledgerwatch.ml.halving import successive_halving
+from ledgerwatch.ml.search import CrossValidation
 from ledgerwatch.ml.training import Examples, ForestSettings
 from ledgerwatch.ml.trees import Part, TreeBatch, tree_rows
 from ledgerwatch.ml.trials import fit_forests
+from ledgerwatch.sources.scratch import materialize
 from tests.test_boosted_trials import followed, random_tree
 
 
@@ -65,3 +68,14 @@ def test_trials_share_one_pass_through_their_trees():
     parts = [Part(range(6)), Part(range(4), 3), Part(range(1, 6), None, 0.2), Part(range(6), 5, 0.3), Part(range(7, 9))]
     expected = np.hstack([followed(trees[ids.start : ids.stop], rows, *cut) for ids, *cut in parts])
     assert np.array_equal(TreeBatch(pa.table(tree_rows(trees, 0))).sums_of_parts(rows, 3, parts), expected)
+
+
+def test_halving_takes_no_more_jobs_for_deeper_forests(spark):
+    label = "IF(id DIV 8 % 2 = 0, 'Normal', 'Suspicious') AS label"
+    stripes = spark.range(800).selectExpr("STRING(id) AS tx_id", label, "id + 99D * (id DIV 8) AS x")
+
+    def jobs_at(depth):
+        folds = CrossValidation(materialize(stripes), ["x"])
+        return n_jobs(spark, f"halving {depth}", lambda: successive_halving(folds, [ForestSettings(2, depth)], 1))
+
+    assert jobs_at(None) < jobs_at(1) + 10
