@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerwatch.ml import forests, search
 from ledgerwatch.ml.forests import grow_trees
 from ledgerwatch.ml.halving import successive_halving
+from ledgerwatch.ml.model import TreeModel
 from ledgerwatch.ml.search import CrossValidation
 from ledgerwatch.ml.training import Examples, ForestSettings
 from ledgerwatch.ml.trees import Part, TreeBatch, tree_rows
@@ -79,3 +81,26 @@ def test_halving_takes_no_more_jobs_for_deeper_forests(spark):
         return n_jobs(spark, f"halving {depth}", lambda: successive_halving(folds, [ForestSettings(2, depth)], 1))
 
     assert jobs_at(None) < jobs_at(1) + 10
+
+
+def test_trial_forests_score_as_stored_ones_do_without_leaving_their_tasks(spark, monkeypatch):
+    label = "array('Normal', 'Suspicious', 'STR_review')[(id % 50 DIV 20 + INT(id % 11 = 0)) % 3] AS label"
+    features = ("DOUBLE(id % 50) AS x", "IF(id % 13 = 0, NULL, DOUBLE(id % 3)) AS y")
+    rows = materialize(spark.range(900).selectExpr("STRING(id) AS tx_id", label, *features))
+    folds = CrossValidation(rows, ["x", "y"])
+    settings = [ForestSettings(9, None, 2, 1, True), ForestSettings(4, 1, 5, 1, True), ForestSettings(5, 3, 2, 4)]
+
+    def scores():
+        return sorted(folds.scores(dict(enumerate(settings)), folds.trial_examples).collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(search, "TASK_ROWS", 0)
+        stored = scores()
+    monkeypatch.setattr(TreeModel, "_batches", lambda _: pytest.fail("trial trees were collected"))
+    assert scores() == stored and len({row.mean_f1 for row in stored}) > 1
+
+
+def test_looked_up_draws_are_those_of_the_whole_hash():
+    keys, tree_key = np.arange(500_000, dtype=np.uint64), np.array([7], np.uint64)
+    expected = np.searchsorted(forests._POISSON_LIMITS, forests._mixed(keys ^ tree_key))
+    assert np.array_equal(forests._draws(keys, tree_key), expected)
