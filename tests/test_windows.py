@@ -134,3 +134,13 @@ def test_contradictory_counts_are_refused():
         Count(within=MINUTE, among_last=5)
     with pytest.raises(ValueError, match="negative"):
         Count(within=-1)
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_a_slice_holds_the_rows_that_have_its_number(spark, small_slices, keys):
+    rows = spark.range(150).selectExpr("IF(id < 140, id % 2, id) AS key", "nullif(id % 7, 3) AS at", "STRING(id) AS id")
+    slices = Slices.sample(rows, keys, ["at", "id"])
+    numbers = range(len(slices.cut_hashes) + 3)
+    assert slices.has_cuts
+    for own, *held in rows.select(slices.number(), *map(slices.holds, numbers)).collect():
+        assert held == [number == own for number in numbers]
